@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
 
-STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_END_OF_FRAME = "end of frame"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -28,20 +24,16 @@ def object_schema(keys: Iterable[str]) -> str:
 
 
 def parse_strict(text: Column, schema: str) -> Column:
-    """The document as ``schema``; null unless the whole text is strict JSON of that shape.
+    """The document as ``schema``; null unless the whole text is strict JSON.
 
-    ``from_json`` stops after the first value and turns an object into a one-element array on
-    request. Parsing the text as part of a larger document rules out both.
+    A part that does not have the shape of its type is null. Spark's parser stops after the first
+    value and ignores the rest, so the text is parsed inside an array that has to end as expected.
     """
-    framed = F.concat(F.lit('{"framed":['), text, F.lit('],"end_of_frame":true}'))
-    parsed = F.from_json(
-        framed, f"framed array<{schema}>, end_of_frame boolean, rejected string", STRICT_OPTIONS
-    )
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_FRAME}"]')))
     return let(
-        parsed,
+        framed,
         lambda frame: F.when(
-            frame["rejected"].isNull() & frame["end_of_frame"] & (F.size(frame["framed"]) == 1),
-            frame["framed"][0],
+            F.try_variant_get(frame, "$[1]", "string") == _END_OF_FRAME, F.try_variant_get(frame, "$[0]", schema)
         ),
     )
 

@@ -32,7 +32,7 @@ REQUIRED_KEYS = ("price", "category", "rating")
 def parse_responses(responses: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Add ``is_good``, ``shape``, ``records``, ``n_records`` and the envelope's ``total``.
 
-    Each record holds the given keys as variants; the rest of the body is checked but not built.
+    Each record holds only the given keys, as variants.
     A response that is not good has the shape ``error`` and null records.
     """
     allow_repeated_keys(responses.sparkSession)
@@ -58,10 +58,17 @@ def parse_responses(responses: DataFrame, keys: Sequence[str] = ("id",)) -> Data
 
 def record_texts() -> Column:
     """For a parsed response, the JSON text of each record with its keys in order; null unless good."""
-    return F.when(F.col("shape") == "array", F.from_json("body", "array<string>")).when(
+    texts = F.when(F.col("shape") == "array", F.from_json("body", "array<string>")).when(
         F.col("shape") == "envelope", F.from_json("body", f"{ENVELOPE_KEY} array<string>")[ENVELOPE_KEY]
     )
 
+    def restored(text: Column) -> Column:
+        # Spark respells a number that is too large for a double as the string "Infinity".
+        has_overflow = text.contains('Infinity"') & ~F.col("body").contains("Infinity")
+        return F.when(has_overflow, F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")).otherwise(text)
+
+    return F.transform(texts, restored)
+
 
 def unwrap_records(responses: DataFrame, keep: Sequence[str] = ("response_id",), strict: bool = False) -> DataFrame:
     """One row per record, with ``record_no`` from 0 and its JSON text in ``record``.
@@ -71,7 +78,7 @@ def unwrap_records(responses: DataFrame, keep: Sequence[str] = ("response_id",),
     texts = record_texts()
     if strict:
         problem = F.concat_ws(" ", F.lit("Not a list of records:"), "url", F.col("http_status").cast("string"))
-        texts = texts.otherwise(F.raise_error(problem))
+        texts = F.coalesce(texts, F.raise_error(problem))
     records = parse_responses(responses).select(*keep, F.posexplode(texts).alias("record_no", "record"))
     return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
