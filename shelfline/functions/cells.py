@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import is_one_of
 from shelfline.functions.text import strip
 
 # Cell texts that mean "no value". They match the whole cell, by exact case, before stripping.
@@ -28,7 +29,7 @@ _INTEGER, _HUGE_INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 def present(cell: Column, missing: Collection[str] = MISSING_TOKENS) -> Column:
     """The cell as written, or null if it is a missing token."""
-    return F.when(~cell.isin(*missing), cell)
+    return F.when(~is_one_of(cell, missing), cell)
 
 
 def clean_cell(cell: Column) -> Column:

@@ -1,6 +1,7 @@
 """Small tools for building expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,16 @@ def exact_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of text. ``lit`` would make several calls to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def is_one_of(text: Column, values: Iterable[str]) -> Column:
+    """Like ``isin``, but as quick to build for many values as for one."""
+    return F.array_contains(text_array(values), text)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -41,11 +41,22 @@ def ends_inside_quotes(text: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """The unquoted cells of one record."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_quoted_cells(record), unquote)).otherwise(F.split(record, ","))
 
 
-def _unquote(cell: Column) -> Column:
+def written_cells(record: Column) -> Column:
+    """The cells of one record with their quotes still on.
+
+    Unlike ``split_cells`` this has no lambda, which would keep Spark from generating code for it.
+    """
+    return F.when(record.contains('"'), _quoted_cells(record)).otherwise(F.split(record, ","))
+
+
+def _quoted_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+
+
+def unquote(cell: Column) -> Column:
     quoted = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)\z'
     inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, quoted, 2))).otherwise(cell)

@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     components = edges.repartition(1).mapInArrow(_union_find, schema) if counts["rows"] else moves.pop()
     for earlier in reversed(moves):
         final = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        components = lookup(earlier, final, ["component"], "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = lookup(earlier, final, ["component"], "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
@@ -45,8 +46,10 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, move: Dimension) -> DataFrame:
-    half = move.join_to(edges.select(F.col("a").alias("node"), "b")).select(F.col("component").alias("a"), F.col("b").alias("node"))
-    moved = move.join_to(half).where(F.col("a") != F.col("component"))
+    """The edges between different components, once both of their ends have moved."""
+    one_end = move.join_to(edges.select(F.col("a").alias("node"), "b"))
+    moved = move.join_to(one_end.select(F.col("component").alias("a"), F.col("b").alias("node")))
+    moved = moved.where(F.col("a") != F.col("component"))
     return moved.select(F.least("a", "component").alias("a"), F.greatest("a", "component").alias("b")).distinct()
 
 

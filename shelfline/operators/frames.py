@@ -70,9 +70,18 @@ def widen(schema: StructType, other: StructType) -> StructType:
     return StructType([*schema, *[field for field in other if field.name not in known]])
 
 
+def measuring(df: DataFrame, write: Callable[[DataFrame], T], **totals: Column) -> tuple[T, dict[str, int]]:
+    """Run ``write(df)`` and sum up some columns on the way, without another pass. ``rows`` is the count.
+
+    ``write`` must not shuffle the rows: only the last stage of a job counts a retried task once.
+    """
+    observation = Observation()
+    sums = [F.sum(value).alias(name) for name, value in totals.items()]
+    result = write(df.observe(observation, F.count(F.lit(1)).alias("rows"), *sums))
+    found = observation.get
+    return result, {name: found[name] or 0 for name in ("rows", *totals)}
+
+
 def counting(df: DataFrame, write: Callable[[DataFrame], T], **conditions: Column) -> tuple[T, dict[str, int]]:
     """Run ``write(df)`` and count rows on the way: all as ``rows``, and some for each condition."""
-    observation = Observation()
-    counts = [F.count_if(holds).alias(name) for name, holds in conditions.items()]
-    result = write(df.observe(observation, F.count(F.lit(1)).alias("rows"), *counts))
-    return result, observation.get
+    return measuring(df, write, **{name: holds.cast("int") for name, holds in conditions.items()})

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from shelfline.operators.frames import counting
-from shelfline.storage import files
-from shelfline.storage.scratch import materialize, temporary_folder
+from shelfline.operators.frames import measuring
+from shelfline.storage.scratch import materialize
 
-# Compressed size alone says too little about the memory that a hash table of the rows needs.
-MAX_BROADCAST_ROWS = 1_000_000
+_SLOT_BYTES = 8
 
 _SALT, _SALTS, _ROWS = "_salt", "_salts", "_rows"
 
@@ -26,19 +25,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 class Dimension:
     """The side of a join with few rows per key, written once and measured.
 
-    It is broadcast if it is within the session's broadcast threshold and ``MAX_BROADCAST_ROWS``.
+    It is broadcast only if its rows, uncompressed, are within the session's broadcast threshold.
     Otherwise the facts of each hot key are split over several tasks. Adaptive execution would
     not do that here: it leaves a skewed join alone when one side comes out of an aggregation.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        folder = temporary_folder(spark, "dimension")
         self.keys = list(keys)
-        self.rows, counts = counting(rows, lambda df: materialize(df, folder))
-        self.n_rows = counts["rows"]
-        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        self.is_small = self.n_rows <= MAX_BROADCAST_ROWS and files.size(spark, folder) <= threshold
+        self.rows, size = measuring(rows, materialize, bytes=_bytes_of(F.struct("*"), rows.schema))
+        self.n_rows = size["rows"]
+        threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        self.is_small = size["bytes"] <= threshold
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
@@ -63,6 +60,22 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """The memory that a value takes in a row: a slot of fixed size, and any content beyond it."""
+    if isinstance(data_type, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        content = _bytes_of(F.map_entries(value), ArrayType(entry))
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, data_type.elementType))
+    elif isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than half of a fair partition, and how many ways to split each.
 

@@ -46,15 +46,15 @@ def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction, lon
     masks_by_size = [
         [mask for mask in range(1, 1 << size) if mask.bit_count() >= threshold * size] for size in range(1, longest + 1)
     ]
-    masks = F.from_json(F.lit(str(masks_by_size)), "array<array<int>>")
+    masks = F.element_at(F.from_json(F.lit(str(masks_by_size)), "array<array<int>>"), F.size("words"))
 
     def subsets(sets: DataFrame) -> DataFrame:
-        masked = sets.where(F.size("words") <= longest).withColumn("mask", F.explode(F.element_at(masks, F.size("words"))))
+        masked = sets.where(F.size("words") <= longest).withColumn("mask", F.explode(masks))
         chosen = F.filter("words", lambda _, place: F.bit_get("mask", place) == 1)
         return masked.withColumn("subset", F.array_join(chosen, " "))
 
-    smallest = F.min(F.struct(F.size("words").alias("size"), "partner"))
-    partners = subsets(right).groupBy("subset").agg(smallest["size"].alias("partner_size"), smallest["partner"].alias("partner"))
+    smallest = F.min(F.struct(F.size("words").alias("partner_size"), "partner"))
+    partners = subsets(right).groupBy("subset").agg(smallest.alias("smallest")).select("subset", "smallest.*")
     pairs = lookup(subsets(left), partners, ["subset"])
     return _similar(pairs, F.bit_count("mask"), F.size("words"), threshold).select("words", "partner", "similarity")
 
@@ -62,34 +62,42 @@ def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction, lon
 def _through_rare_words(left: DataFrame, right: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
     """Match pairs with a long set. Two similar sets share one of the rarest few words of each.
 
-    Words that only one side uses cannot be shared, so they are left out and only count towards the
-    size. Sets that are then equal, like one template with many serial numbers, are matched once.
+    Sets that differ only in words that the other side never uses, like one template with many
+    serial numbers, are matched once.
     """
-    sides = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)), allowMissingColumns=True)
-    sets = materialize(
-        sides.where(F.size("words") >= math.ceil(threshold * (longest_short + 1))).withColumn("set_id", F.monotonically_increasing_id())
+    sets = _with_shared_words(left, right, min_size=math.ceil(threshold * (longest_short + 1)))
+    must_share = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
+    rare_word = F.explode(F.slice("shared", 1, F.greatest(F.size("shared") - must_share + 1, F.lit(0))))
+
+    probes = sets.where("is_left").select("shared", "size").distinct().withColumn("word", rare_word)
+    partners = (
+        sets.where(~F.col("is_left"))
+        .groupBy("shared", "size")
+        .agg(F.min("partner").alias("partner"))
+        .withColumn("word", rare_word)
+        .withColumnsRenamed({"shared": "partner_shared", "size": "partner_size"})
     )
+    pairs = lookup(probes, partners, ["word"]).where(F.greatest("size", "partner_size") > longest_short)
+    similar = _similar(pairs, F.size(F.array_intersect("shared", "partner_shared")), F.col("size"), threshold)
+    best = similar.groupBy("shared", "size").agg(F.max(F.struct("similarity", "partner")).alias("best"))
+    return lookup(sets.where("is_left"), best, ["shared", "size"]).select("words", "best.partner", "best.similarity")
+
+
+def _with_shared_words(left: DataFrame, right: DataFrame, min_size: int) -> DataFrame:
+    """The sets of both sides, with their ``size`` and, rarest first, the words ``shared`` by the sides."""
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
+    sets = materialize(sides.where(F.size("words") >= min_size).withColumn("set_id", F.monotonically_increasing_id()))
     uses = sets.select("set_id", "is_left", F.explode("words").alias("word"))
     n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     vocabulary = uses.groupBy("word").agg(n_pairs.alias("n_pairs")).where(F.col("n_pairs") > 0)
     rarest_first = F.sort_array(F.collect_list(F.struct("n_pairs", "word")))["word"]
     shared = lookup(uses, vocabulary, ["word"]).groupBy("set_id").agg(rarest_first.alias("shared"))
-    reduced = materialize(sets.join(shared, "set_id").withColumn("size", F.size("words")))
-
-    def by_rare_word(distinct_sets: DataFrame) -> DataFrame:
-        must_share = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
-        rare = F.slice("shared", 1, F.greatest(F.size("shared") - must_share + 1, F.lit(0)))
-        return distinct_sets.withColumn("word", F.explode(rare))
-
-    probes = by_rare_word(reduced.where("is_left").select("shared", "size").distinct())
-    partners = by_rare_word(reduced.where(~F.col("is_left")).groupBy("shared", "size").agg(F.min("partner").alias("partner")))
-    partners = partners.withColumnsRenamed({"shared": "partner_shared", "size": "partner_size"})
-    pairs = lookup(probes, partners, ["word"]).where(F.greatest("size", "partner_size") > longest_short)
-    similar = _similar(pairs, F.size(F.array_intersect("shared", "partner_shared")), F.col("size"), threshold)
-    best = similar.groupBy("shared", "size").agg(F.max(F.struct("similarity", "partner")).alias("best"))
-    return lookup(reduced.where("is_left"), best, ["shared", "size"]).select("words", "best.partner", "best.similarity")
+    return materialize(sets.join(shared, "set_id").withColumn("size", F.size("words")))
 
 
 def _similar(pairs: DataFrame, n_shared: Column, size: Column, threshold: Fraction) -> DataFrame:
     n_either = size + F.col("partner_size") - n_shared
-    return pairs.where(n_shared * threshold.denominator >= n_either * threshold.numerator).withColumn("similarity", n_shared / n_either)
+    is_similar = n_shared * threshold.denominator >= n_either * threshold.numerator
+    return pairs.where(is_similar).withColumn("similarity", n_shared / n_either)

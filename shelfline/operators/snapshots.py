@@ -1,7 +1,6 @@
 """From a log of pulled records to the state of each product, overall or night by night."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +26,6 @@ def with_night(records: DataFrame) -> DataFrame:
     return records.withColumn("night", F.col("fetched_at").cast("date"))
 
 
-def rows_per_day(df: DataFrame, time: str) -> dict[date, int]:
-    """How many rows fall on each date of a time column. The calendar bounds the size of this."""
-    return dict(df.groupBy(F.col(time).cast("date")).count().collect())
-
-
 def current_products(records: DataFrame) -> DataFrame:
     """The newest record of each product, complete or not. Records without an id are left out."""
     return latest(records.where(F.col("product_id").isNotNull()), PRODUCT, RECENCY)

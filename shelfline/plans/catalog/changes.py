@@ -42,13 +42,12 @@ def catalog_nightly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     old, new = F.col("old"), F.col("new")
-    return pairs.where(~old.eqNullSafe(new)).select(
-        "feed_id",
-        "night",
-        "product_id",
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
-        *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("price", "category", "rating") for side in ("old", "new")],
-    )
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    both_sides = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in ("price", "category", "rating") for side in ("old", "new")
+    ]
+    differences = pairs.where(~old.eqNullSafe(new))
+    return differences.select("feed_id", "night", "product_id", change.alias("change"), *both_sides)
 
 
 def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,10 +56,11 @@ def product_history(spark: SparkSession, data_dir: str, output: str | None = Non
     catalogs = nightly_catalogs(read_flat_products(spark, data_dir))
     starts_version = ~F.struct(*tracked).eqNullSafe(_over_nights(F.lag(F.struct(*tracked))))
     numbered = catalogs.withColumn("starts", starts_version).withColumn("version", _over_nights(F.count_if("starts")))
-    versions = numbered.groupBy(*PRODUCT, "version", *tracked).agg(F.min("night").alias("night"), F.count(F.lit(1)).alias("n_nights"))
-    history = versions.select(
-        *PRODUCT, "version", F.col("night").alias("valid_from"), _over_nights(F.lead("night")).alias("valid_to"), *tracked, "n_nights"
+    versions = numbered.groupBy(*PRODUCT, "version", *tracked).agg(
+        F.min("night").alias("night"), F.count(F.lit(1)).alias("n_nights")
     )
+    validity = [F.col("night").alias("valid_from"), _over_nights(F.lead("night")).alias("valid_to")]
+    history = versions.select(*PRODUCT, "version", *validity, *tracked, "n_nights")
     with Store.at(spark, output, "product-history").transaction() as transaction:
         return transaction.replace("history", history)
 
@@ -77,13 +77,15 @@ def price_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("category", "from_tier", "to_tier")
         .agg(F.sum("count").alias("n_steps"), F.count(F.lit(1)).alias("n_products"))
     )
-    return moves.withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("category", "from_tier")))
+    steps_from_tier = F.sum("n_steps").over(Window.partitionBy("category", "from_tier"))
+    return moves.withColumn("share", F.col("n_steps") / steps_from_tier)
 
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained price index per category, from products that were priced on two nights running."""
     price = F.col("price")
-    priced = nightly_products(read_flat_products(spark, data_dir)).where(F.col("category").isNotNull() & is_finite(price) & (price > 0))
+    products = nightly_products(read_flat_products(spark, data_dir))
+    priced = products.where(F.col("category").isNotNull() & is_finite(price) & (price > 0))
     pairs = normalize_category(priced).select(
         "category",
         "night",
@@ -93,13 +95,13 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     links = pairs.where(F.col("gap") == 1).groupBy("category", "night").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.avg("log_ratio").alias("log_link")
     )
-    chained = F.sum("log_link").over(Window.partitionBy("category").orderBy("night"))
-    return links.select("category", "night", "n_pairs", F.exp("log_link").alias("link"), (100 * F.exp(chained)).alias("price_index"))
+    index = 100 * F.exp(F.sum("log_link").over(Window.partitionBy("category").orderBy("night")))
+    return links.select("category", "night", "n_pairs", F.exp("log_link").alias("link"), index.alias("price_index"))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of nights in which a product was listed without stock, and when it came back."""
-    levels = nightly_products(read_flat_products(spark, data_dir)).select(*PRODUCT, "night", F.col("rating_count").alias("stock"))
+    levels = nightly_products(read_flat_products(spark, data_dir)).withColumnRenamed("rating_count", "stock")
     levels = levels.where(F.col("stock").isNotNull())
     is_out = F.col("stock") <= 0
     # The nights of a spell and the restocking that ends it follow the same number of stocked nights.

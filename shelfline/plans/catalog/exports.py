@@ -36,11 +36,13 @@ def export_to_folder(records: DataFrame, folder: str, at: datetime | None = None
     return products, RunReport(rows_in, written["rows"], products.columns, folder).logged()
 
 
-def export_to_file(records: DataFrame, uri: str, order_by: list[str], at: datetime | None = None) -> tuple[DataFrame, RunReport]:
+def export_to_file(
+    records: DataFrame, uri: str, order_by: list[str], at: datetime | None = None
+) -> tuple[DataFrame, RunReport]:
     """Like ``export_to_folder``, but as one named file in order. The returned rows have their ``position``."""
     products, rows_in = _curated(records, at)
     numbered = number_rows(products, order_by, "position").select("position", *map(exact_column, products.columns))
-    write_csv_file(numbered, uri, ["position"], products.columns)
+    write_csv_file(numbered, uri, position="position")
     return numbered, RunReport(rows_in, numbered.count(), products.columns, uri).logged()
 
 
@@ -56,7 +58,8 @@ def flat_feed_export_job(
     spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DEFAULT_STAMP
 ) -> DataFrame:
     """Export the curated records of the flat dialect as CSV files, and return them with undotted names."""
-    products, _ = export_to_folder(read_table(spark, data_dir, "product_records"), output or new_folder(spark, "flat-export"), at)
+    records = read_table(spark, data_dir, "product_records")
+    products, _ = export_to_folder(records, output or new_folder(spark, "flat-export"), at)
     return products.toDF(*[name.replace(".", "_") for name in products.columns])
 
 
@@ -107,7 +110,8 @@ def csv_sink_round_trip(spark: SparkSession, data_dir: str, output: str | None =
     folder = output or new_folder(spark, "csv-files")
     _, written = counting(records, lambda df: write_csv(df, folder))
     RunReport(written["rows"], written["rows"], records.columns, folder).logged()
-    return read_exported_csv(spark, folder, records.schema).select(*columns, F.array_size("tags").cast("bigint").alias("n_tags"))
+    read_back = read_exported_csv(spark, folder, records.schema)
+    return read_back.select(*columns, F.array_size("tags").cast("bigint").alias("n_tags"))
 
 
 def catalog_child_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

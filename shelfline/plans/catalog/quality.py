@@ -49,7 +49,9 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_volume_drops(spark: SparkSession, data_dir: str, baseline_nights: int = 7, min_share: float = 0.5) -> DataFrame:
+def feed_volume_drops(
+    spark: SparkSession, data_dir: str, baseline_nights: int = 7, min_share: float = 0.5
+) -> DataFrame:
     """Flag the nights on which a feed delivered less than ``min_share`` of its recent median of products."""
     nights = with_night(read_flat_products(spark, data_dir)).groupBy("feed_id", "night").agg(
         F.count_distinct("product_id").alias("n_products")
@@ -69,9 +71,8 @@ def price_outliers(spark: SparkSession, data_dir: str, max_spreads: float = 20)
     """
     price, median, spread = F.col("price"), F.col("median_price"), F.col("spread")
     current = current_products(read_flat_products(spark, data_dir))
-    products = materialize(
-        normalize_category(current.where(is_finite(price) & F.col("category").isNotNull()).select(*PRODUCT, "category", "price"))
-    )
+    priced = current.where(is_finite(price) & F.col("category").isNotNull())
+    products = materialize(normalize_category(priced.select(*PRODUCT, "category", "price")))
     medians = exact_quantiles(products, ["category"], "price", {"median_price": 0.5})
     distances = lookup(products, medians, ["category"]).withColumn("distance", F.abs(price - median))
     spreads = exact_quantiles(distances, ["category", "median_price"], "distance", {"spread": 0.5})

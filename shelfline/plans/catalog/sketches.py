@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import is_finite
 from shelfline.functions.text import normalize_label
+from shelfline.operators.cleaning import require_values
 from shelfline.operators.curation import normalize_category
 from shelfline.operators.snapshots import PRODUCT, with_night
 from shelfline.sources.tables import read_all_products, read_flat_products
@@ -27,7 +28,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, output: str | N
 
     The nightly sketches are stored, and any longer period is a union of them.
     """
-    records = with_night(read_flat_products(spark, data_dir)).where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+    records = require_values(with_night(read_flat_products(spark, data_dir)), ["product_id", "category"])
     nightly = normalize_category(records).groupBy("category", "night").agg(
         F.hll_sketch_agg(F.xxhash64(*PRODUCT), HLL_PRECISION).alias("sketch")
     )
@@ -46,10 +47,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_prices"),
         F.percentile_approx("price", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY).alias("prices"),
     )
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "prices")
-    return estimates.select("category", "n_prices", F.explode(by_percentile).alias("percentile", "approx_price")).select(
-        "category", "percentile", "n_prices", "approx_price"
-    )
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "prices"))
+    rows = estimates.select("*", by_percentile.alias("percentile", "approx_price"))
+    return rows.select("category", "percentile", "n_prices", "approx_price")
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

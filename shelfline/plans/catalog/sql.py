@@ -120,7 +120,8 @@ SELECT *, 100 * product(link) OVER (PARTITION BY category ORDER BY night) AS pri
 
 STOCKOUT_SPELLS = f"""
 WITH levels AS (
-    SELECT feed_id, product_id, night, stock, lead(night) OVER product AS next_night, lead(stock) OVER product AS next_stock,
+    SELECT feed_id, product_id, night, stock, lead(night) OVER product AS next_night,
+           lead(stock) OVER product AS next_stock,
            row_number() OVER product
                - row_number() OVER (PARTITION BY feed_id, product_id, stock <= 0 ORDER BY night) AS spell
     FROM {NIGHTLY} WHERE stock IS NOT NULL WINDOW product AS (PARTITION BY feed_id, product_id ORDER BY night))
@@ -166,7 +167,8 @@ REBUILT_NIGHTS = f"""
 WITH records AS (SELECT *, landed_at >= TIMESTAMP '2025-03-10' AS is_arrival FROM {FLAT}),
 earlier AS (SELECT * FROM records WHERE NOT is_arrival),
 built AS (
-    SELECT feed_id, night, count(*) AS n FROM {newest("earlier", "feed_id, product_id, night")} WHERE complete GROUP BY ALL),
+    SELECT feed_id, night, count(*) AS n FROM {newest("earlier", "feed_id, product_id, night")}
+    WHERE complete GROUP BY ALL),
 refreshed AS (SELECT feed_id, night, count(*) AS n FROM {NIGHTLY} WHERE complete GROUP BY ALL),
 pulls AS (SELECT feed_id, night, count(DISTINCT record_id) FILTER (is_arrival) AS n_arrivals FROM records GROUP BY ALL)
 SELECT feed_id, night, coalesce(built.n, 0) AS rows_before, coalesce(refreshed.n, 0) AS rows_after, n_arrivals,

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import ntz_literal
 from shelfline.operators.curation import complete_products
+from shelfline.operators.days import Calendar, days_of
 from shelfline.operators.joins import lookup
-from shelfline.operators.snapshots import PRODUCT, RECENCY, rows_per_day, with_night
+from shelfline.operators.snapshots import PRODUCT, RECENCY, with_night
 from shelfline.plans.catalog.changes import nightly_catalogs
-from shelfline.plans.runs import on_days
 from shelfline.sources.tables import read_flat_products
 from shelfline.storage.keyed import KeyedTable
 from shelfline.storage.scratch import cleaned_up, materialize
 from shelfline.storage.store import Store, Transaction
 
+MEASURES = ("price", "rating_rate", "rating_count", "price_tier", "rating_label")
 CATALOG_VALUES = ("title", "price", "category", "rating_rate", "rating_count", "price_tier", "rating_label")
 
 # Where the dated store is first built up to, before the rest of the records refresh it.
@@ -35,25 +36,25 @@ def merge_arrivals(records: DataFrame, store: Store, max_batches: int | None = N
 
     A day is skipped if it was merged before and has not grown since.
     """
-    n_records = rows_per_day(records, "landed_at")
-    snapshot = store.snapshot()
-    days = sorted(day for day, count in n_records.items() if snapshot.progress.get(str(day)) != count)[:max_batches]
-    changes = complete_products(records.where(F.col("product_id").isNotNull())).select(
-        *PRODUCT, F.struct(*RECENCY, *CATALOG_VALUES).alias("newest"), F.col("fetched_at").alias("first_seen"), "landed_at"
-    )
-    if not days and CATALOG.name not in snapshot.tables:
+    calendar, snapshot = Calendar(records, "landed_at", "record_id"), store.snapshot()
+    batches = calendar.unfinished(snapshot.progress, days_per_batch=1)[:max_batches]
+    if not batches and CATALOG.name not in snapshot.tables:
+        batches = [()]
+    usable = complete_products(records.where(F.col("product_id").isNotNull()))
+    newest, first_seen = F.struct(*RECENCY, *CATALOG_VALUES).alias("newest"), F.col("fetched_at").alias("first_seen")
+    for days in batches:
         with store.transaction() as transaction:
-            CATALOG.merge(transaction, changes.drop("landed_at").limit(0))
-    for day in days:
-        with store.transaction() as transaction:
-            CATALOG.merge(transaction, changes.where(on_days("landed_at", [day])).drop("landed_at"))
-            transaction.progress[str(day)] = n_records[day]
-    return len(days)
+            CATALOG.merge(transaction, usable.where(calendar.on(days)).select(*PRODUCT, newest, first_seen))
+            transaction.progress.update(calendar.progress(days))
+    return len(batches)
 
 
 def read_catalog(store: Store) -> DataFrame:
     return CATALOG.read(store.snapshot()).select(
-        *PRODUCT, *[f"newest.{name}" for name in CATALOG_VALUES], "first_seen", F.col("newest.fetched_at").alias("last_seen")
+        *PRODUCT,
+        *[f"newest.{name}" for name in CATALOG_VALUES],
+        "first_seen",
+        F.col("newest.fetched_at").alias("last_seen"),
     )
 
 
@@ -64,37 +65,44 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     return read_catalog(store)
 
 
-def rebuild_nights(records: DataFrame, arrivals: DataFrame, store: Store) -> list[date]:
-    """Rebuild the nights of ``catalogs`` that the arrivals belong to, and return those nights.
+def rebuild_nights(records: DataFrame, store: Store, arrivals: DataFrame | None = None) -> list[date]:
+    """Rebuild the nights of ``catalogs`` that the arrivals belong to, by default all, and return them.
 
     They are rebuilt from ``records``, which include the arrivals. The stored rows alone would not
     do: they do not show that a product's newest record was incomplete.
     """
-    nights = sorted(rows_per_day(arrivals, "fetched_at"))
-    catalogs = nightly_catalogs(records.where(on_days("fetched_at", nights)))
+    calendar = Calendar(records, "fetched_at", "record_id")
+    nights = list(calendar.n_rows) if arrivals is None else days_of(arrivals, "fetched_at")
+    catalogs = nightly_catalogs(records.where(calendar.on(nights))).select(*PRODUCT, "night", *RECENCY, *CATALOG_VALUES)
     with store.transaction() as transaction:
-        transaction.replace_partitions("catalogs", catalogs.select(*PRODUCT, "night", *RECENCY, *CATALOG_VALUES), "night", nights)
+        transaction.replace_partitions("catalogs", catalogs, "night", nights)
     return nights
 
 
-def late_night_rebuild(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def late_night_rebuild(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Build the dated store from what landed before ``cutoff``, refresh it with the rest, and compare."""
     records, store = read_flat_products(spark, data_dir), Store.at(spark, output, "dated-catalogs")
     is_arrival = F.col("landed_at") >= ntz_literal(cutoff)
-    earlier = records.where(~is_arrival)
-    rebuild_nights(earlier, earlier, store)
+    rebuild_nights(records.where(~is_arrival), store)
     before = store.read("catalogs")
-    rewritten = rebuild_nights(records, records.where(is_arrival), store)
+    rewritten = rebuild_nights(records, store, records.where(is_arrival))
+
+    pull = ["feed_id", "night"]
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("feed_id", "night").agg(F.count(F.lit(1)).alias(name))
+        return rows.groupBy(*pull).agg(F.count(F.lit(1)).alias(name))
 
-    pulls = with_night(records).groupBy("feed_id", "night").agg(F.count_distinct(F.when(is_arrival, F.col("record_id"))).alias("n_arrivals"))
     return (
-        pulls.join(counted(before, "rows_before"), ["feed_id", "night"], "left")
-        .join(counted(store.read("catalogs"), "rows_after"), ["feed_id", "night"], "left")
+        with_night(records)
+        .groupBy(*pull)
+        .agg(F.count_distinct(F.when(is_arrival, F.col("record_id"))).alias("n_arrivals"))
+        .join(counted(before, "rows_before"), pull, "left")
+        .join(counted(store.read("catalogs"), "rows_after"), pull, "left")
         .na.fill(0)
-        .select("feed_id", "night", "rows_before", "rows_after", "n_arrivals", F.col("night").isin(rewritten).alias("night_rewritten"))
+        .select(*pull, "rows_before", "rows_after", "n_arrivals")
+        .withColumn("night_rewritten", F.col("night").isin(rewritten))
     )
 
 
@@ -104,18 +112,21 @@ def load_star(records: DataFrame, store: Store) -> None:
     Known products and categories keep their keys, and the facts of these nights are replaced.
     """
     with cleaned_up(store.spark), store.transaction() as transaction:
-        nights = rows_per_day(records, "fetched_at")
+        nights = days_of(records, "fetched_at")
         listings = materialize(nightly_catalogs(records).select(*PRODUCT, "night", *CATALOG_VALUES))
         newest = F.max(F.struct("night", "title"))
         seen = listings.groupBy(*PRODUCT).agg(newest["night"].alias("last_night"), newest["title"].alias("title"))
         products = _load_dimension(transaction, "product", PRODUCT, seen, newer_by="last_night")
         categories = _load_dimension(transaction, "category", ["category"], listings.select("category").distinct())
         # A product has one listing per night at most, while one category may have most of them.
-        facts = lookup(listings.drop("title"), categories, ["category"]).join(products.select(*PRODUCT, "product_key"), PRODUCT)
-        transaction.replace_partitions("fact_listing", facts.drop(*PRODUCT, "category"), "night", nights)
+        facts = lookup(listings, categories, ["category"]).join(products.select(*PRODUCT, "product_key"), PRODUCT)
+        facts = facts.select("night", "product_key", "category_key", *MEASURES)
+        transaction.replace_partitions("fact_listing", facts, "night", nights)
 
 
-def _load_dimension(transaction: Transaction, entity: str, natural_key: list[str], seen: DataFrame, newer_by: str | None = None) -> DataFrame:
+def _load_dimension(
+    transaction: Transaction, entity: str, natural_key: list[str], seen: DataFrame, newer_by: str | None = None
+) -> DataFrame:
     """Give new members keys above all that exist. Keys have gaps, as each task numbers its own rows."""
     name, key = f"dim_{entity}", f"{entity}_key"
     if name not in transaction.tables:
@@ -141,7 +152,7 @@ def read_star(store: Store) -> DataFrame:
     snapshot = store.snapshot()
     facts = lookup(snapshot.read("fact_listing"), snapshot.read("dim_category"), ["category_key"])
     return facts.join(snapshot.read("dim_product"), "product_key").select(
-        *PRODUCT, "night", "product_key", "category_key", "title", "category", "price", "rating_rate", "rating_count", "price_tier", "rating_label"
+        *PRODUCT, "night", "product_key", "category_key", "title", "category", *MEASURES
     )
 
 

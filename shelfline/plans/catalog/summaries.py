@@ -16,12 +16,11 @@ from shelfline.sources.tables import read_flat_products, read_nested_products
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalog of both dialects by category, tier and label, with all subtotals; null means all."""
     dimensions = ["category", "price_tier", "rating_label"]
-    flat, nested = [
-        complete_products(current_products(read(spark, data_dir))).select(*dimensions, "feed_id", "price", "rating_rate")
-        for read in (read_flat_products, read_nested_products)
-    ]
+    flat = current_products(read_flat_products(spark, data_dir))
+    nested = current_products(read_nested_products(spark, data_dir))
+    products = complete_products(flat.unionByName(nested, allowMissingColumns=True))
     # The cube copies its input eight times, so it gets sums per feed instead of the products.
-    per_feed = flat.unionByName(nested).groupBy(*dimensions, "feed_id").agg(
+    per_feed = products.groupBy(*dimensions, "feed_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"), F.sum("rating_rate").alias("rating")
     )
     return per_feed.cube(*dimensions).agg(
@@ -38,11 +37,12 @@ def top_rated_per_category(spark: SparkSession, data_dir: str, places: int = 10)
     Spark applies the limit in each partition before the shuffle, so a huge category sends few rows.
     """
     products = complete_products(current_products(read_nested_products(spark, data_dir)))
-    best_first = Window.partitionBy("category", "price_tier").orderBy(F.desc("rating_rate"), F.desc("rating_count"), *PRODUCT)
+    group, values = ["category", "price_tier"], ["title", "price", "rating_rate", "rating_count"]
+    best_first = Window.partitionBy(*group).orderBy(F.desc("rating_rate"), F.desc("rating_count"), *PRODUCT)
     return (
         products.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
-        .select("category", "price_tier", F.col("place").cast("bigint").alias("place"), *PRODUCT, "title", "price", "rating_rate", "rating_count")
+        .select(*group, F.col("place").cast("bigint").alias("place"), *PRODUCT, *values)
     )
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.curation import complete_products
-from shelfline.operators.frames import counting
+from shelfline.operators.days import Calendar
 from shelfline.operators.joins import lookup
-from shelfline.operators.snapshots import rows_per_day
-from shelfline.plans.runs import commits_of, log, on_days
+from shelfline.plans.runs import log
 from shelfline.sources.responses import RUN, explode_products, parse_products
 from shelfline.sources.tables import read_responses
 from shelfline.storage.scratch import cleaned_up, materialize
@@ -24,16 +23,14 @@ def backfill(responses: DataFrame, store: Store, nights_per_commit: int = 7, max
     A night is finished once it is committed with as many responses as it has now; one that has
     gained late pages since is replayed. Returns the number of commits made.
     """
-    n_responses = rows_per_day(responses, "started_at")
-    snapshot = store.snapshot()
-    unfinished = [night for night, count in n_responses.items() if snapshot.progress.get(str(night)) != count]
-    commits = commits_of(unfinished, nights_per_commit, max_commits)
+    calendar, snapshot = Calendar(responses, "started_at", "response_id"), store.snapshot()
+    commits = calendar.unfinished(snapshot.progress, nights_per_commit)[:max_commits]
     if not commits and "history" not in snapshot.tables:
         commits = [()]
     for nights in commits:
         with cleaned_up(store.spark), store.transaction() as transaction:
-            _replay(responses.where(on_days("started_at", nights)), nights, transaction)
-            transaction.progress.update({str(night): n_responses[night] for night in nights})
+            _replay(responses.where(calendar.on(nights)), nights, transaction)
+            transaction.progress.update(calendar.progress(nights))
     return len(commits)
 
 
@@ -48,9 +45,9 @@ def _replay(responses: DataFrame, nights: Sequence[date], transaction: Transacti
     transaction.replace_partitions("history", products.withColumn("night", night), "night", nights)
 
     failed = runs.where(F.col("n_bad") > 0).select(*RUN, "n_bad", night.alias("night"))
-    _, counts = counting(failed, lambda df: transaction.replace_partitions("failed_runs", df, "night", nights))
-    if counts["rows"]:
-        log.warning("%d runs have bad responses; they are listed in %s", counts["rows"], transaction.root)
+    n_failed = transaction.replace_partitions("failed_runs", failed, "night", nights).count()
+    if n_failed:
+        log.warning("%d runs have bad responses; they are listed in %s", n_failed, transaction.root)
 
 
 def catalog_backfill_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,6 +55,5 @@ def catalog_backfill_restart(spark: SparkSession, data_dir: str, output: str | N
     responses, store = read_responses(spark, data_dir), Store.at(spark, output, "backfill")
     backfill(responses, store, max_commits=1)
     backfill(responses, store)
-    return store.read("history").select(
-        "response_id", "record_no", *RUN, "night", "product_id", "price", "category", "rating_rate", "price_tier", "rating_label"
-    )
+    values = ["product_id", "price", "category", "rating_rate", "price_tier", "rating_label"]
+    return store.read("history").select("response_id", "record_no", *RUN, "night", *values)

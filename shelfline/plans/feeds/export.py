@@ -7,17 +7,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import Config, ConfigError, ConfigSource, resolve_export_configs, save_config
+from shelfline.functions.columns import is_one_of, text_array
 from shelfline.functions.instants import STAMP_COLUMN, stamp_of
 from shelfline.operators.curation import ADDED_COLUMNS, REQUIRED_COLUMNS, label_products
 from shelfline.operators.frames import compute_once
 from shelfline.operators.joins import Dimension, lookup
-from shelfline.operators.nested import leaf_texts, leaves_of
+from shelfline.operators.nested import distinct_layouts, leaf_texts, leaves_of
 from shelfline.operators.ordered import running_sum
 from shelfline.operators.snapshots import latest
-from shelfline.plans.feeds.layout import PAGE_ORDER, RECORD_ORDER, catalog_layouts
+from shelfline.plans.feeds.layout import catalog_columns
 from shelfline.plans.runs import RunReport, log
 from shelfline.sinks.csv_export import write_csv_files
-from shelfline.sources.responses import REQUIRED_KEYS, RUN, is_kept, parse_products, product_columns, record_texts
+from shelfline.sources.responses import (
+    PAGE_ORDER,
+    RECORD_ORDER,
+    REQUIRED_KEYS,
+    RUN,
+    is_kept,
+    parse_products,
+    product_columns,
+    record_texts,
+)
 from shelfline.sources.rest import read_rest
 from shelfline.sources.tables import read_documents, read_responses, read_table, table_path
 from shelfline.storage import files
@@ -87,18 +97,17 @@ def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
     published = Dimension(latest(runs.where(F.col("status") == "ok"), ["feed_id"], ["started_at"]), RUN)
     records = materialize(_numbered_records(responses, published.join_to(pages)))
 
-    layouts = published.rows.join(catalog_layouts(records, RUN), RUN, "left")
-    names = F.coalesce("names", F.array().cast("array<string>"))
-    header = F.array_union(names, F.lit([*REQUIRED_COLUMNS, *ADDED_COLUMNS]))
-    described = layouts.select(*RUN, "rows_in", "rows_out", "sources", header.alias("columns"), destination.alias("destination"))
+    columns = catalog_columns(distinct_layouts(records, RUN, RECORD_ORDER))
+    header = F.array_union(F.coalesce("names", text_array([])), text_array([*REQUIRED_COLUMNS, *ADDED_COLUMNS]))
+    described = published.rows.join(columns, RUN, "left").select(
+        *RUN, "rows_in", "rows_out", "sources", header.alias("columns"), destination.alias("destination")
+    )
     report = Dimension(described, RUN)
 
     products = label_products(records.where(F.col("position").isNotNull()))
     products = products.withColumn(STAMP_COLUMN, stamp_of(F.col("started_at")))
-    write_csv_files(
-        _file_rows(report.join_to(products)),
-        report.rows.select(F.col("feed_id").alias("file_no"), F.col("destination").alias("uri"), F.col("columns").alias("header")),
-    )
+    targets = report.rows.select("feed_id", "destination", "columns").toDF("file_no", "uri", "header")
+    write_csv_files(_file_rows(report.join_to(products)), targets)
     log.info("Published %d catalogs", report.n_rows)
     return CatalogExport(products.select("feed_id", "position", *CURATED_COLUMNS), report.rows.drop("sources"), runs)
 
@@ -139,15 +148,15 @@ def _numbered_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _file_rows(products: DataFrame) -> DataFrame:
     """Each product's cells in the order of its own feed's header."""
-    curated = F.map_from_arrays(F.lit(list(CURATED_COLUMNS)), F.array(*[F.col(name).cast("string") for name in CURATED_COLUMNS]))
-    cells = F.transform(
-        "columns",
-        lambda name, place: F.when(name.isin(*CURATED_COLUMNS), F.col("curated")[name]).otherwise(
-            F.col("passed")[F.get("sources", place)]
-        ),
-    )
+
+    def cell(name: Column, place: Column) -> Column:
+        passed = F.col("passed")[F.get("sources", place)]
+        return F.when(is_one_of(name, CURATED_COLUMNS), F.col("curated")[name]).otherwise(passed)
+
+    texts = F.array(*[F.col(name).cast("string") for name in CURATED_COLUMNS])
+    curated = F.map_from_arrays(text_array(CURATED_COLUMNS), texts)
     return compute_once(products, curated=curated, passed=leaf_texts(F.col("leaves"))).select(
-        F.col("feed_id").alias("file_no"), "position", cells.alias("cells")
+        F.col("feed_id").alias("file_no"), "position", F.transform("columns", cell).alias("cells")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import is_finite
+from shelfline.functions.columns import is_finite, text_array
 from shelfline.functions.labels import price_tier, rating_label
 from shelfline.functions.text import normalize_label, words
 from shelfline.operators.snapshots import PRODUCT, current_products
@@ -40,19 +40,7 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
     category = F.nullif(normalize_label(F.col("category")), F.lit(""))
     tags = F.transform("tags", normalize_label)
     tokens = _tokens(title=words(F.col("title")), text=words(F.col("description")), brand=_label("brand"), tag=tags)
-    products = _examples(spark, data_dir, category, tokens)
-    counts = products.where(_IS_TRAIN).groupBy("known").count()
-    categories = [row.known for row in counts.orderBy(F.desc("count"), "known").take(MAX_CATEGORIES)]
-
-    if len(categories) > 1:
-        names = F.lit(categories)
-        hashed = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=MAX_WEIGHTS // max(len(categories), 32))
-        train = products.where(_IS_TRAIN).withColumn("label", F.array_position(names, F.col("known")) - 1.0)
-        model = NaiveBayes(smoothing=0.1).fit(hashed.transform(train.where(F.col("label") >= 0)))
-        predicted = model.transform(hashed.transform(products)).withColumn("estimate", F.get(names, F.col("prediction").cast("int")))
-    else:
-        predicted = products.withColumn("estimate", F.lit(categories[0] if categories else None).cast("string"))
-
+    predicted = _classify(_examples(spark, data_dir, category, tokens))
     result = _measured(predicted, "Category accuracy", (F.col("estimate") == F.col("known")).cast("double"))
     return result.toDF(*PRODUCT, "split", "category", "predicted_category")
 
@@ -62,14 +50,14 @@ def missing_price_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is a ridge regression on the price's logarithm, where errors are ratios.
     """
-    price = F.col("price")
-    sizes = {name: F.col(column) for name, column in (("weight", "weight"), *[(side, f"dimensions.{side}") for side in ("width", "height", "depth")])}
-    logs = {name: F.when(is_finite(size) & (size > 0), F.log(size)) for name, size in sizes.items()}
+    sizes = {"weight": F.col("weight")} | {side: F.col("dimensions")[side] for side in ("width", "height", "depth")}
+    logs = {name: F.log(_if_positive(size)) for name, size in sizes.items()}
     tokens = _tokens(category=_label("category"), brand=_label("brand"), title=words(F.col("title")))
-    products = _examples(spark, data_dir, F.when(is_finite(price) & (price > 0), price), tokens, **logs)
+    products = _examples(spark, data_dir, _if_positive(F.col("price")), tokens, **logs)
     predicted = _regress(products, F.log("known"), list(logs), shrinkage=3).withColumn("estimate", F.exp("estimate"))
     result = _measured(predicted, "Mean absolute error of the log price", F.abs(F.log("estimate") - F.log("known")))
-    return result.withColumn("tier", price_tier(F.col("estimate"))).toDF(*PRODUCT, "split", "price", "estimated_price", "estimated_tier")
+    labelled = result.withColumn("tier", price_tier(F.col("estimate")))
+    return labelled.toDF(*PRODUCT, "split", "price", "estimated_price", "estimated_tier")
 
 
 def missing_rating_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +66,25 @@ def missing_rating_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     The mean of a product's stars is a separate feature for one, two and more reviews, so the model
     learns how far to trust each.
     """
-    rating = F.col("rating_rate")
-    stars = F.filter(F.col("reviews.stars"), lambda given: given.between(LOWEST_RATING, HIGHEST_RATING))
+    rating = F.when(_is_in_scale(F.col("rating_rate")), F.col("rating_rate"))
+    stars = F.filter(F.col("reviews.stars"), _is_in_scale)
     n_reviews = F.least(F.coalesce(F.array_size(stars), F.lit(0)), F.lit(3))
     mean_stars = F.try_divide(F.aggregate(stars, F.lit(0.0), lambda total, given: total + given), F.array_size(stars))
     by_count = {f"stars_of_{count}": F.when(n_reviews == count, mean_stars) for count in (1, 2, 3)}
     tokens = _tokens(category=_label("category"), brand=_label("brand"), reviews=F.array(n_reviews.cast("string")))
-    products = _examples(spark, data_dir, F.when(rating.between(LOWEST_RATING, HIGHEST_RATING), rating), tokens, **by_count)
+    products = _examples(spark, data_dir, rating, tokens, **by_count)
     predicted = _regress(products, F.col("known"), list(by_count), shrinkage=5)
     result = _measured(predicted, "Mean absolute error of the rating", F.abs(F.col("estimate") - F.col("known")))
-    return result.withColumn("label", rating_label(F.col("estimate"))).toDF(*PRODUCT, "split", "rating", "estimated_rating", "estimated_label")
+    labelled = result.withColumn("label", rating_label(F.col("estimate")))
+    return labelled.toDF(*PRODUCT, "split", "rating", "estimated_rating", "estimated_label")
+
+
+def _if_positive(number: Column) -> Column:
+    return F.when(is_finite(number) & (number > 0), number)
+
+
+def _is_in_scale(rating: Column) -> Column:
+    return rating.between(LOWEST_RATING, HIGHEST_RATING)
 
 
 def _label(column: str) -> Column:
@@ -100,7 +97,8 @@ def _tokens(**fields: Column) -> Column:
     def marked(field: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat(F.lit(f"{field}:"), value))
 
-    return F.array_compact(F.flatten(F.array_compact(F.array(*[marked(field, values) for field, values in fields.items()]))))
+    lists = F.array(*[marked(field, values) for field, values in fields.items()])
+    return F.array_compact(F.flatten(F.array_compact(lists)))
 
 
 def _examples(spark: SparkSession, data_dir: str, known: Column, tokens: Column, **numbers: Column) -> DataFrame:
@@ -111,20 +109,36 @@ def _examples(spark: SparkSession, data_dir: str, known: Column, tokens: Column,
     return materialize(current.select(*PRODUCT, *[column.alias(name) for name, column in columns.items()]))
 
 
+def _classify(products: DataFrame) -> DataFrame:
+    """Add an ``estimate`` that is one of the ``known`` texts of the training rows; null without any."""
+    counts = products.where(_IS_TRAIN).groupBy("known").count()
+    categories = [row.known for row in counts.orderBy(F.desc("count"), "known").take(MAX_CATEGORIES)]
+    names = text_array(categories)
+    if len(categories) < 2:
+        return products.withColumn("estimate", F.get(names, 0))
+    n_features = MAX_WEIGHTS // max(len(categories), 32)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=n_features)
+    examples = hasher.transform(products)
+    labelled = examples.where(_IS_TRAIN).withColumn("label", F.array_position(names, F.col("known")) - 1.0)
+    model = NaiveBayes(smoothing=0.1).fit(labelled.where(F.col("label") >= 0))
+    return model.transform(examples).withColumn("estimate", F.get(names, F.col("prediction").cast("int")))
+
+
 def _regress(products: DataFrame, label: Column, numbers: Sequence[str], shrinkage: float) -> DataFrame:
     """Add an ``estimate`` of ``label``, within the range seen in training; null without training rows.
 
     A token needs about ``shrinkage`` examples to get half of its weight. A null number counts as average.
     """
-    n_train, low, high, deviation, *means = (
-        products.where(_IS_TRAIN).agg(F.count(label), F.min(label), F.max(label), F.stddev_pop(label), *map(F.avg, numbers)).first()
-    )
+    statistics = [F.count(label), F.min(label), F.max(label), F.stddev_pop(label), *map(F.avg, numbers)]
+    n_train, low, high, deviation, *means = products.where(_IS_TRAIN).agg(*statistics).first()
     if not n_train or low == high:
         return products.withColumn("estimate", F.lit(low).cast("double"))
-    centred = products.withColumns({name: F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0)) for name, mean in zip(numbers, means)})
-    hashed = HashingTF(inputCol="tokens", outputCol="hashed", binary=True, numFeatures=REGRESSION_FEATURES).transform(centred)
-    examples = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features").transform(hashed)
-    ridge = LinearRegression(regParam=shrinkage * deviation / n_train, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
+    centred = {name: F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0)) for name, mean in zip(numbers, means)}
+    hasher = HashingTF(inputCol="tokens", outputCol="hashed", binary=True, numFeatures=REGRESSION_FEATURES)
+    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
+    examples = assembler.transform(hasher.transform(products.withColumns(centred)))
+    penalty = shrinkage * deviation / n_train
+    ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
     model = ridge.fit(examples.where(_IS_TRAIN).select("features", label.alias("label")))
     return model.transform(examples).withColumn("estimate", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 

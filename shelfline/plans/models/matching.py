@@ -25,11 +25,11 @@ def match_products_by_title(spark: SparkSession, data_dir: str, threshold: float
         return products.where(F.size("words") > 0)
 
     legacy = materialize(titled(read_nested_products(spark, data_dir)))
-    candidates = materialize(titled(read_flat_products(spark, data_dir)).groupBy("words").agg(F.min(F.struct(*PRODUCT)).alias("partner")))
+    flat = titled(read_flat_products(spark, data_dir))
+    candidates = materialize(flat.groupBy("words").agg(F.min(F.struct(*PRODUCT)).alias("partner")))
     matches = best_partners(legacy.select("words").distinct(), candidates, Fraction(str(threshold)))
-    return lookup(legacy, matches, ["words"]).select(
-        *PRODUCT, F.col("partner.feed_id").alias("match_feed_id"), F.col("partner.product_id").alias("match_product_id"), "similarity"
-    )
+    partner = [F.col("partner")[name].alias(f"match_{name}") for name in PRODUCT]
+    return lookup(legacy, matches, ["words"]).select(*PRODUCT, *partner, "similarity")
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +47,13 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     components = connected_components(products.select("a", "b").dropna().distinct())
-    anchored = products.select(*PRODUCT, "record_id", F.coalesce("a", "b", F.concat(F.lit("r"), "record_id")).alias("node"))
-    members = materialize(
-        lookup(anchored, components, ["node"], "left").select(*PRODUCT, "record_id", F.coalesce("component", "node").alias("component"))
-    )
+    # A product without codes is a node of its own, and a code without an edge its own component.
+    anchored = products.withColumn("node", F.coalesce("a", "b", F.concat(F.lit("r"), "record_id")))
+    placed = lookup(anchored, components, ["node"], "left")
+    members = materialize(placed.select(*PRODUCT, "record_id", F.coalesce("component", "node").alias("component")))
     groups = members.groupBy("component").agg(
-        F.min("record_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"), F.count_distinct("feed_id").alias("n_feeds")
+        F.min("record_id").alias("group_id"),
+        F.count(F.lit(1)).alias("group_size"),
+        F.count_distinct("feed_id").alias("n_feeds"),
     )
     return lookup(members, groups, ["component"]).select(*PRODUCT, "group_id", "group_size", "n_feeds")

@@ -38,9 +38,11 @@ def product_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) ->
     the products themselves then make the segments and their means exact.
     """
     price, rating = F.col("price"), F.col("rating_rate")
-    current = current_products(read_flat_products(spark, data_dir)).where(is_finite(price) & (price > 0) & is_finite(rating))
-    products = materialize(current.select(*PRODUCT, F.log(price).alias("log_price"), rating.alias("rating")))
-    moments = products.agg(*[moment(axis) for axis in ("log_price", "rating") for moment in (F.avg, F.stddev_pop)]).first()
+    current = current_products(read_flat_products(spark, data_dir))
+    usable = current.where(is_finite(price) & (price > 0) & is_finite(rating))
+    products = materialize(usable.select(*PRODUCT, F.log(price).alias("log_price"), rating.alias("rating")))
+    axes = ("log_price", "rating")
+    moments = products.agg(*[moment(axis) for axis in axes for moment in (F.avg, F.stddev_pop)]).first()
     x, y = _Scale(moments[0] or 0.0, moments[1]), _Scale(moments[2] or 0.0, moments[3])
     points = products.withColumns({"x": x.standardize(F.col("log_price")), "y": y.standardize(F.col("rating"))})
 
@@ -64,10 +66,11 @@ def product_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) ->
 
 def _grid_centres(points: DataFrame, n_segments: int) -> Centres:
     cell = [F.floor(F.asinh(axis) * CELLS_PER_DEVIATION) for axis in ("x", "y")]
-    grid = materialize(points.groupBy(*cell).agg(F.array(F.avg("x"), F.avg("y")).alias("point"), F.count(F.lit(1)).alias("weight")).select("point", "weight"))
-    model = KMeans(k=n_segments, weightCol="weight", maxIter=30, tol=0.01, seed=1).fit(
-        grid.select(array_to_vector("point").alias("features"), "weight")
-    )
+    cells = points.groupBy(*cell).agg(F.array(F.avg("x"), F.avg("y")).alias("point"), F.count(F.lit(1)).alias("weight"))
+    grid = materialize(cells.select("point", "weight"))
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=n_segments, weightCol="weight", maxIter=30, tol=0.01, seed=1, solver="row")
+    model = k_means.fit(grid.select(array_to_vector("point").alias("features"), "weight"))
     return dict(enumerate(sorted((float(x), float(y)) for x, y in model.clusterCenters())))
 
 

@@ -1,15 +1,8 @@
-"""What the jobs have in common: their default instant, their report and their commits by date."""
+"""What the jobs have in common: their log, their default instant and their report."""
 
 import logging
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta, timezone
-from itertools import batched
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from shelfline.functions.instants import ntz_literal
+from datetime import datetime, timezone
 
 log = logging.getLogger("shelfline")
 
@@ -30,17 +23,3 @@ class RunReport:
     def logged(self) -> "RunReport":
         log.info("%s", self)
         return self
-
-
-def commits_of(days: Iterable[date], days_per_commit: int, max_commits: int | None) -> list[tuple[date, ...]]:
-    """Unfinished days in date order, grouped into the commits that this run is to make."""
-    return list(batched(sorted(days), days_per_commit))[:max_commits]
-
-
-def on_days(column: str, days: Sequence[date]) -> Column:
-    """Whether a time falls on one of these days. The enclosing range lets the scan skip files."""
-    if not days:
-        return F.lit(False)
-    start, end = datetime.combine(min(days), time()), datetime.combine(max(days) + timedelta(days=1), time())
-    moment = F.col(column)
-    return (moment >= ntz_literal(start)) & (moment < ntz_literal(end)) & moment.cast("date").isin(*days)

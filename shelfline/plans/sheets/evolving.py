@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, present
+from shelfline.functions.columns import text_array
 from shelfline.functions.headers import column_names_of
 from shelfline.functions.instants import STAMP_COLUMN
 from shelfline.operators.cleaning import stamp
@@ -26,8 +27,8 @@ def load_evolving(objects: DataFrame, store: Store, at: datetime | None = None)
     How often each column occurs goes to ``columns``, and the unreadable sheets to ``unreadable``.
     """
     with cleaned_up(store.spark), store.transaction() as transaction:
-        names = column_names_of(F.col("header")).alias("names")
-        parsed = materialize(parse_sheets(objects).select("object_id", "bucket", "object_key", "uploaded_at", "fault", names, "rows"))
+        named = parse_sheets(objects).withColumn("names", column_names_of(F.col("header")))
+        parsed = materialize(named.drop("content", "header"))
         report_unreadable(parsed, transaction)
         sheets = parsed.where(F.col("fault").isNull() & (F.size("rows") > 0))
         usage = transaction.append("columns", _column_usage(sheets))
@@ -58,9 +59,8 @@ def _column_usage(sheets: DataFrame) -> DataFrame:
 
 
 def _wide_rows(sheets: DataFrame, columns: list[str]) -> DataFrame:
-    wanted = F.lit(columns).cast("array<string>")
-    placed = compute_once(sheets, places=F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1))
-    rows = placed.select("places", F.explode("rows").alias("cells"))
+    places = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
+    rows = compute_once(sheets, places=places).select("places", F.explode("rows").alias("cells"))
     return rows.select(*[clean_cell(F.get("cells", F.col("places")[n])).alias(name) for n, name in enumerate(columns)])
 
 

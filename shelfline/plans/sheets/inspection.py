@@ -63,13 +63,13 @@ def csv_object_quarantine(spark: SparkSession, data_dir: str, output: str | None
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each sheet has gained or lost since the same sender's previous upload."""
     names = F.array_distinct(normal_names_of(F.col("header"))).alias("names")
-    headers = materialize(readable_sheets(read_uploads(spark, data_dir)).select("bucket", "uploaded_at", "object_id", names))
+    sheets = readable_sheets(read_uploads(spark, data_dir))
+    headers = materialize(sheets.select("bucket", "uploaded_at", "object_id", names))
     pairs = with_previous(headers, ["bucket"], ["uploaded_at", "object_id"], ["names"])
 
     def changes(only_in: str, not_in: str, change: str) -> Column:
-        return F.transform(
-            F.array_except(only_in, not_in), lambda name: F.struct(name.alias("column_name"), F.lit(change).alias("change"))
-        )
+        kind = F.lit(change).alias("change")
+        return F.transform(F.array_except(only_in, not_in), lambda name: F.struct(name.alias("column_name"), kind))
 
     differences = F.concat(changes("names", "previous.names", "added"), changes("previous.names", "names", "removed"))
     return pairs.select(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfline.config import Config, ConfigSource, save_config
 from shelfline.operators.cleaning import clean_table, stamp
+from shelfline.operators.days import Calendar
 from shelfline.operators.frames import counting
 from shelfline.operators.joins import lookup
-from shelfline.operators.snapshots import rows_per_day
-from shelfline.plans.runs import DEFAULT_STAMP, RunReport, commits_of, log, on_days
+from shelfline.plans.runs import DEFAULT_STAMP, RunReport, log
 from shelfline.sinks.targets import open_target, serverless_target
 from shelfline.sources.csv_file import read_csv
 from shelfline.sources.sheets import accepted_rows, refusals, screen_sheets
@@ -59,7 +59,9 @@ def run_sheet_load(spark: SparkSession, config: ConfigSource, at: datetime | Non
     return RunReport(rows_in, rows_out, rows.columns, target.address, refused["rows"]).logged()
 
 
-def csv_load_job(spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DEFAULT_STAMP) -> DataFrame:
+def csv_load_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DEFAULT_STAMP
+) -> DataFrame:
     """Load all uploaded stock sheets into a table, and return that table."""
     output = output or new_folder(spark, "csv-load")
     settings = {
@@ -72,7 +74,11 @@ def csv_load_job(spark: SparkSession, data_dir: str, output: str | None = None,
 
 
 def load_new_sheets(
-    objects: DataFrame, store: Store, at: datetime | None = None, days_per_commit: int = 7, max_commits: int | None = None
+    objects: DataFrame,
+    store: Store,
+    at: datetime | None = None,
+    days_per_commit: int = 7,
+    max_commits: int | None = None,
 ) -> int:
     """Load the sheets that the store has not seen yet, each exactly once. Returns the commits made.
 
@@ -83,14 +89,15 @@ def load_new_sheets(
     snapshot = store.snapshot()
     if "objects" in snapshot.tables:
         uploads = uploads.join(snapshot.read("objects"), "object_id", "anti")
-    commits = commits_of(rows_per_day(uploads, "uploaded_at"), days_per_commit, max_commits)
+    calendar = Calendar(uploads, "uploaded_at", "object_id")
+    commits = calendar.unfinished({}, days_per_commit)[:max_commits]
     if not commits and "objects" not in snapshot.tables:
         commits = [()]
     for days in commits:
         with cleaned_up(store.spark), store.transaction() as transaction:
-            batch = objects.where(on_days("uploaded_at", days))
-            if "objects" in transaction.tables:
-                finished = transaction.read("objects").where(on_days("uploaded_at", days)).select("object_id")
+            batch = objects.where(calendar.on(days))
+            if "objects" in snapshot.tables:
+                finished = snapshot.read("objects").where(calendar.on(days)).select("object_id")
                 batch = lookup(batch, finished, ["object_id"], "anti")
             _load_batch(transaction, batch, at)
     return len(commits)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, value_kind
+from shelfline.functions.columns import is_one_of, text_array
 from shelfline.functions.headers import normal_names_of
 from shelfline.functions.instants import STAMP_COLUMN
 from shelfline.operators.frames import compute_once
@@ -35,15 +36,16 @@ def suggest_columns(objects: DataFrame, loaded: DataFrame) -> DataFrame:
     ``suggested_column`` is null where nothing reaches ``MIN_SCORE``.
     """
     columns = materialize(_unknown_columns(objects))
-    looks = columns.select(*_COLUMN, F.size("values").alias("n_values"), F.explode("values").alias("text"))
-    shares = looks.groupBy(*_COLUMN, _look(F.col("text")).alias("look")).agg(F.sum(1 / F.col("n_values")).alias("share"))
+    values = columns.select(*_COLUMN, F.size("values").alias("n_values"), F.explode("values").alias("text"))
+    looks = values.withColumn("look", _look(F.col("text")))
+    shares = looks.groupBy(*_COLUMN, "look").agg(F.sum(1 / F.col("n_values")).alias("share"))
     value_scores = (
         lookup(shares, _target_looks(loaded), ["look"])
         .groupBy(*_COLUMN, "target")
         .agg(F.sum(F.least("share", "target_share")).alias("value_score"))
     )
 
-    pairs = columns.drop("values").withColumn("target", F.explode(F.lit(list(STOCK_COLUMNS))))
+    pairs = columns.drop("values").withColumn("target", F.explode(text_array(STOCK_COLUMNS)))
     pairs = pairs.withColumn("is_taken", F.array_contains("names", F.col("target"))).drop("names")
     coexistence = pairs.groupBy("name", "target").agg(F.avg(F.col("is_taken").cast("double")).alias("coexistence"))
     scored = (
@@ -56,13 +58,14 @@ def suggest_columns(objects: DataFrame, loaded: DataFrame) -> DataFrame:
     scored = scored.withColumn("score", F.when(F.col("is_taken"), 0.0).otherwise(evidence * (1 - F.col("coexistence"))))
 
     # These windows span one header's eight candidates, and one sheet's headers.
-    best_target = F.row_number().over(Window.partitionBy(*_COLUMN).orderBy(F.desc("score"), "target")) == 1
-    best_header = F.row_number().over(Window.partitionBy("object_id", "target").orderBy(F.desc("score"), "column_no")) == 1
-    best = scored.withColumn("is_best", best_target).where("is_best")
+    of_header = Window.partitionBy(*_COLUMN).orderBy(F.desc("score"), "target")
+    of_target = Window.partitionBy("object_id", "target").orderBy(F.desc("score"), "column_no")
+    best = scored.withColumn("rank", F.row_number().over(of_header)).where(F.col("rank") == 1)
+    is_suggested = (F.row_number().over(of_target) == 1) & (F.col("score") >= MIN_SCORE)
     return best.select(
         *_COLUMN,
         "header",
-        F.when(best_header & (F.col("score") >= MIN_SCORE), F.col("target")).alias("suggested_column"),
+        F.when(is_suggested, F.col("target")).alias("suggested_column"),
         "score",
         "name_score",
         "value_score",
@@ -75,18 +78,28 @@ def _unknown_columns(objects: DataFrame) -> DataFrame:
     def column(name: Column, place: Column) -> Column:
         values = F.array_compact(F.transform("rows", lambda cells: clean_cell(F.get(cells, place))))
         described = F.struct(
-            place.cast("bigint").alias("column_no"), F.get("header", place).alias("header"), name.alias("name"), values.alias("values")
+            place.cast("bigint").alias("column_no"),
+            F.get("header", place).alias("header"),
+            name.alias("name"),
+            values.alias("values"),
         )
-        return F.when(~name.isin(*STOCK_COLUMNS, STAMP_COLUMN), described)
+        return F.when(~is_one_of(name, [*STOCK_COLUMNS, STAMP_COLUMN]), described)
 
     return sheets.select("object_id", "names", F.inline(F.array_compact(F.transform("names", column))))
 
 
 def _target_looks(loaded: DataFrame) -> DataFrame:
     """The share of each look in each column. There are a few thousand possible looks, whatever the data."""
-    texts = loaded.select(*[F.col(name).cast("string") for name in STOCK_COLUMNS]).unpivot([], list(STOCK_COLUMNS), "target", "text")
-    counts = texts.select("target", clean_cell(F.col("text")).alias("text")).dropna().groupBy("target", _look(F.col("text")).alias("look")).count()
-    return counts.select("look", "target", (F.col("count") / F.sum("count").over(Window.partitionBy("target"))).alias("target_share"))
+    counts = (
+        loaded.select(*[F.col(name).cast("string") for name in STOCK_COLUMNS])
+        .unpivot([], list(STOCK_COLUMNS), "target", "text")
+        .withColumn("text", clean_cell(F.col("text")))
+        .dropna()
+        .groupBy("target", _look(F.col("text")).alias("look"))
+        .count()
+    )
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("target"))
+    return counts.select("look", "target", share.alias("target_share"))
 
 
 def _look(text: Column) -> Column:
@@ -103,4 +116,5 @@ def _name_likeness(name: Column, target: Column) -> Column:
     extra = F.length(wanted) - F.length(given)
     distance = F.levenshtein(given, wanted)
     abbreviates = (distance == extra) & (F.length(given) >= 3)
-    return F.greatest(1 - distance / F.greatest(F.length(given), F.length(wanted)), F.when(abbreviates | given.contains(wanted), 0.8))
+    closeness = 1 - distance / F.greatest(F.length(given), F.length(wanted))
+    return F.greatest(closeness, F.when(abbreviates | given.contains(wanted), 0.8))

@@ -7,8 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, misfits, parse_as, present
-from shelfline.functions.columns import after_first, let, names_where
-from shelfline.functions.csv_text import ends_inside_quotes, join_cells, split_cells, split_lines, split_records, without_bom
+from shelfline.functions.columns import after_first, is_one_of, let, names_where, text_array
+from shelfline.functions.csv_text import (
+    ends_inside_quotes,
+    join_cells,
+    split_cells,
+    split_lines,
+    split_records,
+    without_bom,
+)
 from shelfline.functions.headers import column_names_of, normal_names_of
 from shelfline.operators.frames import compute_once
 from shelfline.sources.sheets import STOCK_COLUMNS, parse_sheets
@@ -40,7 +47,7 @@ def repair_sheets(objects: DataFrame) -> DataFrame:
     cleaned = rows.withColumns({name: clean_cell(_cell_of(cells, name)) for name in STOCK_COLUMNS})
     cleaned = cleaned.withColumn("unit_price", _with_decimal_point(F.col("unit_price")))
     faults = {name: misfits(F.col(name), cell_type) for name, cell_type in _TYPED_COLUMNS.items()}
-    unknown = F.filter(cells, lambda _, place: ~F.coalesce(F.get("names", place).isin(*STOCK_COLUMNS), F.lit(False)))
+    unknown = F.filter(cells, lambda _, place: ~F.coalesce(is_one_of(F.get("names", place), STOCK_COLUMNS), F.lit(False)))
     misfit_values = F.array(*[F.when(fault, F.col(name)) for name, fault in faults.items()])
     left_over = F.filter(F.concat(misfit_values, unknown), lambda cell: present(cell).isNotNull())
     repairs = F.concat_ws(
@@ -66,12 +73,13 @@ def _malformed(objects: DataFrame) -> DataFrame:
 
     def merit(separator: Column, rank: Column) -> Column:
         names = normal_names_of(split_cells(_swap_with_comma(F.col("first_line"), separator)))
-        n_known = F.size(F.array_intersect(names, F.lit(list(STOCK_COLUMNS))))
-        return F.struct(n_known.alias("n_known"), (F.size(names) > 1).alias("splits"), (-rank).alias("rank"), separator.alias("separator"))
+        n_known = F.size(F.array_intersect(names, text_array(STOCK_COLUMNS)))
+        return F.struct(n_known, F.size(names) > 1, -rank, separator.alias("separator"))
 
     sheets = compute_once(parse_sheets(objects).where(F.col("header").isNotNull()), first_line=first_line)
-    sheets = compute_once(sheets, separator=F.array_max(F.transform(F.lit(list(SEPARATORS)), merit))["separator"])
-    return sheets.where(F.col("fault").isNotNull() | (F.col("separator") != ",")).select("object_id", "content", "separator")
+    sheets = compute_once(sheets, separator=F.array_max(F.transform(text_array(SEPARATORS), merit))["separator"])
+    is_malformed = F.col("fault").isNotNull() | (F.col("separator") != ",")
+    return sheets.where(is_malformed).select("object_id", "content", "separator")
 
 
 def _rows(sheets: DataFrame) -> DataFrame:
@@ -86,16 +94,16 @@ def _rows(sheets: DataFrame) -> DataFrame:
         return F.transform(split_cells(record), lambda cell: _swap_with_comma(cell, separator))
 
     def sound_parts(record: Column) -> Column:
-        is_damaged = ends_inside_quotes(record) | (record.rlike(r"[\r\n]") & (F.size(split_cells(record)) != F.col("width")))
-        return F.when(is_damaged, split_lines(record)).otherwise(F.array(record))
+        swallows_lines = record.rlike(r"[\r\n]") & (F.size(split_cells(record)) != F.col("width"))
+        return F.when(ends_inside_quotes(record) | swallows_lines, split_lines(record)).otherwise(F.array(record))
 
     split = compute_once(sheets, records=split_records(_swap_with_comma(without_bom(F.col("content")), separator)))
     split = compute_once(split, width=F.size(split_cells(F.get("records", 0))))
     split = compute_once(split, lines=F.flatten(F.transform("records", sound_parts)))
     named = compute_once(split, names=column_names_of(cells_of(F.get("lines", 0))))
-    rows = named.select("object_id", "separator", "names", F.posexplode(after_first(F.col("lines"))).alias("index", "record"))
+    data_rows = F.posexplode(after_first(F.col("lines"))).alias("index", "record")
     return compute_once(
-        rows,
+        named.select("object_id", "separator", "names", data_rows),
         row_no=(F.col("index") + 1).cast("bigint"),
         was_open=ends_inside_quotes(F.col("record")),
         cells=cells_of(F.col("record")),
@@ -116,8 +124,8 @@ def _realigned(rows: DataFrame) -> DataFrame:
 
     def joined_at(name: Column, place: Column) -> Column:
         pieces = F.slice(cells, place + 1, surplus + 1)
-        text = F.array_join(pieces, ",")
-        is_price = (name == "unit_price") & (F.col("separator") == ",") & (_with_decimal_point(clean_cell(text)) != clean_cell(text))
+        text = clean_cell(F.array_join(pieces, ","))
+        is_price = (name == "unit_price") & (F.col("separator") == ",") & (_with_decimal_point(text) != text)
         is_prose = F.forall(after_first(pieces), lambda piece: piece.startswith(" "))
         rank = F.when(is_price, 1).when(name.isin(*FREE_TEXT_COLUMNS), F.when(is_prose, 1).otherwise(3))
         rejoined = F.call_function("array_join", pieces, F.col("separator"))

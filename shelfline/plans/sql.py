@@ -37,7 +37,8 @@ def typed(text: str, cell_type: str) -> str:
 
 
 def tier(price: str) -> str:
-    return f"CASE WHEN {price} < 20 THEN 'budget' WHEN {price} <= 100 THEN 'mid-range' WHEN {price} > 100 THEN 'premium' END"
+    return f"""CASE WHEN {price} < 20 THEN 'budget' WHEN {price} <= 100 THEN 'mid-range'
+                    WHEN {price} > 100 THEN 'premium' END"""
 
 
 def _products(table: str, dialect: str, rate: str, count: str) -> str:

@@ -28,7 +28,10 @@ _HEX_DIGITS_PER_PIECE, _PIECES = 15, 4
 
 
 def clean_any_table(
-    spark: SparkSession, data_dir: str, table: str = "stock_rows", at: datetime = DEFAULT_STAMP + timedelta(milliseconds=250)
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "stock_rows",
+    at: datetime = DEFAULT_STAMP + timedelta(milliseconds=250),
 ) -> DataFrame:
     """Normalise the column names of any landed table, strip its text and stamp its rows."""
     return clean_table(read_table(spark, data_dir, table), at)
@@ -39,9 +42,8 @@ def load_with_quarantine(raw: DataFrame, store: Store, at: datetime | None = Non
 
     A rejected row has its ``raw`` cells, and in ``rejected_for`` the columns that do not fit.
     """
-    cleaned = raw.select(
-        "row_id", F.struct(*STOCK_COLUMNS).alias("raw"), *[clean_cell(F.col(name)).alias(name) for name in STOCK_COLUMNS]
-    )
+    cells = [clean_cell(F.col(name)).alias(name) for name in STOCK_COLUMNS]
+    cleaned = raw.select("row_id", F.struct(*STOCK_COLUMNS).alias("raw"), *cells)
     typed_columns = {name: cell_type for name, cell_type in STOCK_COLUMNS.items() if cell_type != "string"}
     faults = {name: misfits(F.col(name), cell_type) for name, cell_type in typed_columns.items()}
     checked = compute_once(cleaned, rejected_for=names_where(faults))
@@ -51,8 +53,8 @@ def load_with_quarantine(raw: DataFrame, store: Store, at: datetime | None = Non
     with store.transaction() as transaction:
         _, loaded = counting(accepted, lambda df: transaction.append("stock", df))
         _, rejected = counting(rows.where(~is_accepted), lambda df: transaction.append("quarantine", df))
-    destination = files.join(store.root, "stock")
-    return RunReport(loaded["rows"] + rejected["rows"], loaded["rows"], accepted.columns, destination, rejected["rows"]).logged()
+    rows_in, destination = loaded["rows"] + rejected["rows"], files.join(store.root, "stock")
+    return RunReport(rows_in, loaded["rows"], accepted.columns, destination, rejected["rows"]).logged()
 
 
 def stock_load_with_quarantine(
@@ -93,13 +95,14 @@ def merge_stock_levels(raw: DataFrame, store: Store, at: datetime | None = None)
         action = F.when(new.isNull(), "kept").when(old.isNull() | is_repeated_insert, "inserted").otherwise("updated")
         values = [F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in _MERGED_VALUES]
         fates = {fate: F.col("action") == fate for fate in ("inserted", "updated", "kept")}
-        _, merged = counting(
-            sides.select(*STOCK_KEY, *values, action.alias("action")), lambda df: transaction.replace("levels", df), **fates
-        )
+        levels = sides.select(*STOCK_KEY, *values, action.alias("action"))
+        _, merged = counting(levels, lambda df: transaction.replace("levels", df), **fates)
     return {**{fate: merged[fate] for fate in fates}, "left_out": seen["left_out"]}
 
 
-def stock_upsert(spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DEFAULT_STAMP) -> DataFrame:
+def stock_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DEFAULT_STAMP
+) -> DataFrame:
     """Merge the new stock sheet into the loaded table, leaving one current row per sku and warehouse."""
     store = Store.at(spark, output, "stock-levels")
     left_out = 0
@@ -123,13 +126,10 @@ def find_reruns(table: DataFrame) -> DataFrame:
 
     row = F.struct(*[comparable(name).alias(name) for name in table.columns if name != STAMP_COLUMN])
     digests = compute_once(table, _digest=F.sha2(F.to_json(row), 256))
-    pieces = [
-        F.conv(F.substring("_digest", 1 + n * _HEX_DIGITS_PER_PIECE, _HEX_DIGITS_PER_PIECE), 16, 10).cast("decimal(28,0)")
-        for n in range(_PIECES)
-    ]
-    loads = materialize(
-        digests.groupBy(STAMP_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"), F.array(*map(F.sum, pieces)).alias("fingerprint"))
-    )
+    pieces = [F.substring("_digest", 1 + n * _HEX_DIGITS_PER_PIECE, _HEX_DIGITS_PER_PIECE) for n in range(_PIECES)]
+    fingerprint = F.array(*[F.sum(F.conv(piece, 16, 10).cast("decimal(28,0)")) for piece in pieces])
+    n_rows = F.count(F.lit(1))
+    loads = materialize(digests.groupBy(STAMP_COLUMN).agg(n_rows.alias("n_rows"), fingerprint.alias("fingerprint")))
     originals = loads.groupBy("n_rows", "fingerprint").agg(F.min(STAMP_COLUMN).alias("original_load"))
     return lookup(loads, originals, ["n_rows", "fingerprint"]).select(
         STAMP_COLUMN, "n_rows", "original_load", (F.col("original_load") != F.col(STAMP_COLUMN)).alias("is_rerun")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import parse_as, present
-from shelfline.functions.columns import is_finite
+from shelfline.functions.columns import is_finite, text_array
 from shelfline.functions.text import strip, strip_to_null
 from shelfline.operators.ordered import as_of_join
 from shelfline.operators.snapshots import RECENCY, current_products, latest
@@ -23,7 +23,7 @@ def profile_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
     )
     # A count of zero for each column keeps it in the result when there are no rows.
     no_rows = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("n"), F.lit(0).alias("n_padded")
+        F.explode(text_array(columns)).alias("column_name"), F.lit(0).alias("n"), F.lit(0).alias("n_padded")
     )
     text, n = F.col("text"), F.col("n")
     top = F.min(F.when(text.isNotNull(), F.struct((-n).alias("minus_n"), text)))
@@ -52,7 +52,8 @@ def stock_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each stock count at the price that any feed last gave its sku before the count arrived."""
-    counts = type_stock_rows(read_table(spark, data_dir, "stock_rows")).select("row_id", "sku", "quantity", "received_at")
+    typed = type_stock_rows(read_table(spark, data_dir, "stock_rows"))
+    counts = typed.select("row_id", "sku", "quantity", "received_at")
     sightings = (
         read_flat_products(spark, data_dir)
         .select(strip_to_null(F.col("sku")).alias("sku"), *RECENCY, "price")

@@ -32,7 +32,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
 
 MERGED_LEVELS = f"""
 WITH stored AS (
-    SELECT * FROM (SELECT * REPLACE (CASE WHEN NOT isnan(unit_price) THEN unit_price END AS unit_price) FROM loaded_stock)
+    SELECT * FROM (SELECT * REPLACE (CASE WHEN NOT isnan(unit_price) THEN unit_price END AS unit_price)
+                   FROM loaded_stock)
     WHERE sku IS NOT NULL AND warehouse IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY sku, warehouse
         ORDER BY ingestion_timestamp DESC, quantity DESC NULLS LAST, unit_price DESC NULLS LAST) = 1),
@@ -50,7 +51,8 @@ REPEATED_LOADS = f"""
 WITH loads AS (
     SELECT ingestion_timestamp, count(*) AS n_rows, list_sort(list(struct_pack({", ".join(STOCK_COLUMNS)}))) AS content
     FROM loaded_stock GROUP BY ALL),
-compared AS (SELECT ingestion_timestamp, n_rows, min(ingestion_timestamp) OVER (PARTITION BY content) AS original_load FROM loads)
+compared AS (
+    SELECT ingestion_timestamp, n_rows, min(ingestion_timestamp) OVER (PARTITION BY content) AS original_load FROM loads)
 SELECT *, original_load <> ingestion_timestamp AS is_rerun,
        CASE WHEN original_load = ingestion_timestamp THEN n_rows ELSE 0 END AS rows_kept
 FROM compared"""
@@ -60,11 +62,13 @@ WITH sightings AS (
     SELECT {strip('sku')} AS code, fetched_at, record_id, price FROM {FLAT} WHERE isfinite(price) AND code <> ''
     QUALIFY row_number() OVER (PARTITION BY code, fetched_at ORDER BY record_id DESC) = 1)
 SELECT row_id, sku, quantity, record_id, fetched_at AS priced_at, price, quantity * price AS stock_value
-FROM {STOCK} counts ASOF LEFT JOIN sightings ON counts.sku = sightings.code AND counts.received_at >= sightings.fetched_at"""
+FROM {STOCK} counts
+ASOF LEFT JOIN sightings ON counts.sku = sightings.code AND counts.received_at >= sightings.fetched_at"""
 
 OFFERS_AGAINST_HOLDINGS = f"""
 WITH listed AS (
-    SELECT {strip('sku')} AS sku, count(*) AS n_listings, count(*) FILTER (stock > 0) AS n_offered FROM {CURRENT} GROUP BY 1),
+    SELECT {strip('sku')} AS sku, count(*) AS n_listings, count(*) FILTER (stock > 0) AS n_offered
+    FROM {CURRENT} GROUP BY 1),
 counted AS (
     SELECT sku, count(*) AS n_warehouses, count(*) FILTER (quantity > 0) AS n_holding
     FROM (SELECT * FROM {STOCK} WHERE warehouse IS NOT NULL

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from shelfline.functions.cells import CELL_TYPES, MISSING_TOKENS, inferred_type, parse_as, present, value_kind
-from shelfline.functions.csv_text import ends_inside_quotes, is_blank, split_cells, split_records
+from shelfline.functions.csv_text import (
+    ends_inside_quotes,
+    is_blank,
+    split_cells,
+    split_records,
+    unquote,
+    written_cells,
+)
 from shelfline.functions.headers import distinct_names, read_names
 from shelfline.functions.text import strip
 from shelfline.operators.frames import compute_once
@@ -51,7 +58,8 @@ def read_csv(
     lines = spark.read.text(pattern)
     records = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("record"))
     records = records.where(~is_blank(F.col("record")))
-    first = records.where(F.col("_metadata.file_block_start") == 0).select("record", split_cells(F.col("record"))).first()
+    starts = records.where(F.col("_metadata.file_block_start") == 0)
+    first = starts.select("record", split_cells(F.col("record"))).first()
 
     profile = None
     if first is not None:
@@ -73,11 +81,11 @@ def read_csv(
         columns = {field.name: field.dataType.simpleString() for field in fields}
         if len(columns) != len(header):
             raise ValueError(f"{path} has {len(header)} columns, but the schema has {len(columns)}")
-    rows = compute_once(records.where(~F.col("is_header")), cells=split_cells(F.col("record")))
-    cells = rows.select(*[present(F.get("cells", n), missing).alias(f"_{n}") for n in range(len(columns))])
+    rows = compute_once(records.where(~F.col("is_header")), cells=written_cells(F.col("record")))
+    cells = rows.select(*[unquote(F.get("cells", n)).alias(f"_{n}") for n in range(len(columns))])
     return cells.select(
         *[
-            _typed(F.col(f"_{n}"), name, cell_type, is_checked=schema is None).alias(name)
+            _typed(present(F.col(f"_{n}"), missing), name, cell_type, is_checked=schema is None).alias(name)
             for n, (name, cell_type) in enumerate(columns.items())
         ]
     )
@@ -113,8 +121,8 @@ def _profile(records: DataFrame, missing: Collection[str], infer: bool) -> _Prof
     cells = checked.select(
         F.when(F.col("is_header"), F.col("file")).alias("header_of"),
         "is_open",
-        F.posexplode(split_cells(F.col("record"))).alias("column_no", "cell"),
-    )
+        F.posexplode(written_cells(F.col("record"))).alias("column_no", "cell"),
+    ).withColumn("cell", unquote(F.col("cell")))
     text = F.when(F.col("header_of").isNull(), strip(present(F.col("cell"), missing)))
     columns = (
         cells.withColumn("text", text if infer else F.lit(None).cast("string"))
@@ -205,9 +213,8 @@ def _scan_quotes(pieces: DataFrame, window: WindowSpec) -> DataFrame:
     fixed = F.when(F.col("from_closed") == F.col("from_open"), F.col("from_closed") != F.col("_swapped"))
     pieces = pieces.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(so_far))
     cases = {"closed": False, "open": True}
-    pieces = pieces.withColumns(
-        {f"open_if_{case}": F.coalesce("_fixed", F.lit(is_open)) != F.col("_swapped") for case, is_open in cases.items()}
-    )
+    unswapped = {case: F.coalesce("_fixed", F.lit(is_open)) for case, is_open in cases.items()}
+    pieces = pieces.withColumns({f"open_if_{case}": state != F.col("_swapped") for case, state in unswapped.items()})
     pieces = pieces.withColumns(
         {f"was_open_if_{case}": F.lag(f"open_if_{case}", 1, is_open).over(window) for case, is_open in cases.items()}
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, misfits, parse_as
-from shelfline.functions.columns import after_first, let
+from shelfline.functions.columns import after_first, let, text_array
 from shelfline.functions.csv_text import ends_inside_quotes, split_cells, split_records, without_bom
 from shelfline.functions.headers import normal_names_of
 from shelfline.functions.instants import STAMP_COLUMN
@@ -65,7 +65,7 @@ def judge_sheets(objects: DataFrame, columns: Mapping[str, str] = STOCK_COLUMNS)
     Adds ``reason``, which is null for an accepted sheet, and ``bad_rows``, the numbers of the rows
     at fault for ``long_row`` and ``bad_value``. A sheet may bring its own ``ingestion_timestamp``.
     """
-    names, wanted = F.col("_names"), F.lit(list(columns))
+    names, wanted = F.col("_names"), text_array(columns)
     sheets = compute_once(parse_sheets(objects), _names=normal_names_of(F.col("header")))
     sheets = compute_once(
         sheets,
@@ -104,7 +104,8 @@ def screen_sheets(objects: DataFrame, columns: Mapping[str, str] = STOCK_COLUMNS
 
 def accepted_rows(judged: DataFrame, keep: Sequence[str] = (), columns: Mapping[str, str] = STOCK_COLUMNS) -> DataFrame:
     """The cleaned, typed rows of the accepted sheets, after the ``keep`` columns and ``row_no``."""
-    rows = judged.where(F.col("reason").isNull()).select(*keep, "places", F.posexplode("rows").alias("_index", "_cells"))
+    accepted = judged.where(F.col("reason").isNull())
+    rows = accepted.select(*keep, "places", F.posexplode("rows").alias("_index", "_cells"))
     cleaned = rows.select(
         *keep,
         (F.col("_index") + 1).cast("bigint").alias("row_no"),

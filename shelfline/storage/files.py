@@ -5,6 +5,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Writer options for folders whose completeness is recorded elsewhere than in a _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])

@@ -47,7 +47,7 @@ def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now, and return a DataFrame that reads them back."""
     spark = df.sparkSession
     folder = folder or temporary_folder(spark, "rows")
-    df.write.parquet(folder)
+    df.write.options(**files.WITHOUT_MARKER).parquet(folder)
     return spark.read.schema(df.schema).parquet(files.escape_glob(folder))
 
 

@@ -57,6 +57,10 @@ class Snapshot:
         folders = table.folders if partitions is None else _of_partitions(table.folders, partitions)
         return self._read_folders(name, folders)
 
+    def partitions(self, name: str) -> set[str]:
+        """The values of a table's partition column, as text."""
+        return set(map(_partition_of, self.tables[name].folders))
+
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         table, base = self.tables[name], files.join(self.root, name)
         schema = StructType.fromJson(table.schema)
@@ -97,12 +101,12 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> DataFrame:
         base, write_id = files.join(self.root, name), f"w{self.version + 1}-{uuid.uuid4().hex}"
         if partition_by is None:
-            rows.write.parquet(files.join(base, write_id))
+            rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, write_id))
             written = [write_id]
         else:
             # Rebalancing gathers small partitions into few files and splits large ones.
             tagged = rows.hint("rebalance", partition_by).withColumn(_WRITE, F.lit(write_id))
-            tagged.write.mode("append").partitionBy(partition_by, _WRITE).parquet(base)
+            tagged.write.options(**files.WITHOUT_MARKER).parquet(base, "append", [partition_by, _WRITE])
             written = files.matching(self.spark, base, f"*/{_WRITE}={write_id}")
         self.tables[name] = Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written)
         return self._read_folders(name, written)
@@ -147,4 +151,8 @@ def _commit_text(snapshot: Snapshot) -> str:
 
 def _of_partitions(folders: list[str], partitions: Collection[object]) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if unquote(folder.split("/")[0].partition("=")[2]) in wanted]
+    return [folder for folder in folders if _partition_of(folder) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.split("/")[0].partition("=")[2])

@@ -1,20 +1,23 @@
 """Tables that a stream keeps current, and corrects when records come late or twice."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import is_finite
 from shelfline.functions.instants import hour_start
 from shelfline.operators.curation import is_complete, label_products
+from shelfline.operators.days import days_of
 from shelfline.operators.frames import spread
 from shelfline.operators.joins import lookup
 from shelfline.operators.ordered import running_sum, with_previous
-from shelfline.operators.snapshots import PRODUCT, RECENCY, current_products, latest, rows_per_day, with_night
+from shelfline.operators.snapshots import PRODUCT, RECENCY, current_products, latest, with_night
 from shelfline.sources.responses import RUN, parse_responses
 from shelfline.sources.tables import as_products
 from shelfline.storage.keyed import KeyedTable
 from shelfline.storage.scratch import materialize
-from shelfline.storage.store import Store, Transaction
+from shelfline.storage.store import Snapshot, Store, Transaction
 from shelfline.streaming.runner import Pace, consume, read_arrivals
 
 LATE_AFTER_HOURS = 6
@@ -27,6 +30,7 @@ def _sum_metrics(rows: DataFrame) -> DataFrame:
 
 # A withdrawn product keeps its row, which is what stops an older record from bringing it back.
 LIVE_CATALOG = KeyedTable("catalog", current_products)
+NEWEST_PRICES = KeyedTable("newest_prices", current_products)
 METRICS = KeyedTable("metrics", _sum_metrics)
 
 # In these two the row from the latest commit wins.
@@ -34,10 +38,13 @@ ALERTS = KeyedTable("alerts", lambda rows: latest(rows, ["record_id"], ["revisio
 RUNS = KeyedTable("runs", lambda rows: latest(rows, RUN, ["revision"]))
 
 
-def stream_current_catalog(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_current_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """A live catalog in which each product's newest record decides, and withdraws it if incomplete."""
     records = as_products(read_arrivals(spark, data_dir, "legacy_products", pace), "nested")
-    changes = label_products(records.select(*PRODUCT, *RECENCY, "title", "price", "category", "rating_rate", "rating_count"))
+    values = ["title", "price", "category", "rating_rate", "rating_count"]
+    changes = label_products(records.select(*PRODUCT, *RECENCY, *values))
     changes = changes.withColumn("is_withdrawn", ~is_complete(changes))
     store = Store.at(spark, output, "live-catalog")
     consume(changes, store, lambda batch, transaction: LIVE_CATALOG.merge(transaction, batch), pace)
@@ -49,35 +56,31 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Alerts for prices that fall by more than ``min_drop`` from one record of a product to the next.
 
-    A batch changes only the steps that lead to or from one of its new records. Those steps are
-    worked out again from the stored prices of the products it touches.
+    A step is a record with the one before it. A batch changes only the steps that lead to or from
+    one of its new records, and only those are worked out and stored.
     """
-    price, previous = F.col("price"), F.col("previous")
+    price, is_new, previous = F.col("price"), F.col("is_new"), F.col("previous")
 
     def update(batch: DataFrame, transaction: Transaction) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
-        if "prices" in transaction.tables:
-            known = lookup(transaction.read("prices"), batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
-            rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
-        prices = materialize(rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
-        transaction.append("prices", prices.where("is_new").drop("is_new"))
-
-        steps = with_previous(prices, PRODUCT, RECENCY, ["price", "is_new"]).withColumn(
-            "is_raised", price < previous["price"] * (1 - min_drop)
-        )
+        records = batch.withColumn("is_new", F.lit(True))
+        if "steps" in transaction.tables:
+            records = records.unionByName(_neighbours(batch, transaction).withColumn("is_new", F.lit(False)))
+        records = records.groupBy(*batch.columns).agg(F.bool_and(is_new).alias("is_new"))
+        changed = with_previous(records, PRODUCT, RECENCY, ["price", "is_new"]).where(is_new | previous["is_new"])
+        steps = transaction.append("steps", with_night(changed), "night")
+        NEWEST_PRICES.merge(transaction, steps.select(*batch.columns))
+
+        is_raised = price < previous["price"] * (1 - min_drop)
         # A known record that has a new predecessor may have had an alert, which is then withdrawn.
-        changed = steps.where(F.when(F.col("is_new"), F.col("is_raised")).otherwise(previous["is_new"]))
-        ALERTS.merge(
-            transaction,
-            changed.select(
-                *batch.columns,
-                previous["record_id"].alias("previous_record_id"),
-                previous["price"].alias("previous_price"),
-                (1 - price / previous["price"]).alias("drop_share"),
-                "is_raised",
-                _revision(transaction),
-            ),
+        alerts = steps.where(is_raised | ~is_new).select(
+            *batch.columns,
+            previous["record_id"].alias("previous_record_id"),
+            previous["price"].alias("previous_price"),
+            (1 - price / previous["price"]).alias("drop_share"),
+            is_raised.alias("is_raised"),
+            _revision(transaction),
         )
+        ALERTS.merge(transaction, alerts)
 
     records = as_products(read_arrivals(spark, data_dir, "product_records", pace), "flat")
     priced = records.where(F.col("product_id").isNotNull() & is_finite(price) & (price > 0))
@@ -86,7 +89,22 @@ def stream_price_alerts(
     return ALERTS.read(store.snapshot()).where("is_raised").drop("is_raised", "revision")
 
 
-def stream_ingest_metrics(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The stored records that can lie next to those of a batch, without reading older history.
+
+    They are those from the batch's first night on, and each product's last one before that. The
+    latter is the start of one of those nights' steps, or else it is the product's newest record.
+    """
+    first_night = str(min(days_of(batch, "fetched_at"), default=date.max))
+    steps = snapshot.read("steps", [night for night in snapshot.partitions("steps") if night >= first_night])
+    starts = steps.where(F.col("previous").isNotNull()).select(*PRODUCT, "previous.*")
+    known = steps.select(*batch.columns).union(starts.select(*batch.columns)).union(snapshot.read(NEWEST_PRICES.name))
+    return lookup(known, batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
+
+
+def stream_ingest_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Records, incomplete records and late arrivals per feed and hour, with redeliveries counted once.
 
     A redelivered record has the same night as the original, so a batch is only compared with the
@@ -96,7 +114,7 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str, output: str | None
     def update(batch: DataFrame, transaction: Transaction) -> None:
         new = with_night(batch).distinct()
         if "seen" in transaction.tables:
-            new = new.join(transaction.read("seen", rows_per_day(batch, "fetched_at")), "record_id", "anti")
+            new = new.join(transaction.read("seen", days_of(batch, "fetched_at")), "record_id", "anti")
         new = materialize(new)
         transaction.append("seen", new.select("record_id", "night"), "night")
         is_late = F.col("landed_at") > F.col("fetched_at") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS))
@@ -113,7 +131,8 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str, output: str | None
         )
 
     records = as_products(read_arrivals(spark, data_dir, "product_records", pace), "flat")
-    facts = records.select("record_id", "feed_id", "fetched_at", "landed_at", (~is_complete(records)).alias("is_incomplete"))
+    is_incomplete = (~is_complete(records)).alias("is_incomplete")
+    facts = records.select("record_id", "feed_id", "fetched_at", "landed_at", is_incomplete)
     store = Store.at(spark, output, "ingest-metrics")
     consume(facts, store, update, pace)
     return METRICS.read(store.snapshot())
@@ -144,7 +163,9 @@ def run_completion(pages: DataFrame) -> DataFrame:
     return runs.select(*RUN, n_records, stated_total, status.alias("status"), completed_at.alias("completed_at"))
 
 
-def stream_run_completion(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_run_completion(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Assemble arriving pages into runs, and tell when each run is whole and may be published.
 
     Each body is parsed once. Only the runs that a batch touches are judged again, from the
@@ -152,13 +173,12 @@ def stream_run_completion(spark: SparkSession, data_dir: str, output: str | None
     """
 
     def update(responses: DataFrame, transaction: Transaction) -> None:
-        summaries = parse_responses(spread(responses, "response_id")).select(
-            *RUN, "response_id", "fetched_at", "is_good", "n_records", "total", F.col("started_at").cast("date").alias("night")
-        )
+        parsed = parse_responses(spread(responses, "response_id")).withColumn("night", F.col("started_at").cast("date"))
+        summaries = parsed.select(*RUN, "response_id", "fetched_at", "is_good", "n_records", "total", "night")
         is_first_batch = "pages" not in transaction.tables
         pages = transaction.append("pages", summaries, "night")
         if not is_first_batch:
-            stored = transaction.read("pages", rows_per_day(pages, "started_at"))
+            stored = transaction.read("pages", days_of(pages, "started_at"))
             pages = lookup(stored, pages.select(*RUN).distinct(), RUN, "semi")
         RUNS.merge(transaction, run_completion(pages).select("*", _revision(transaction)))
 

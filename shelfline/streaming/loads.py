@@ -32,16 +32,20 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read("stock")
 
 
-def stream_catalog_curation(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_catalog_curation(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Curate each API page on its own as it arrives, into a folder per night; quarantine the bad ones."""
 
     def curate(responses: DataFrame, transaction: Transaction) -> None:
-        parsed = parse_products(spread(responses, "response_id")).withColumn("body", F.when(~F.col("is_good"), F.col("body")))
+        is_bad = ~F.col("is_good")
+        parsed = parse_products(spread(responses, "response_id")).withColumn("body", F.when(is_bad, F.col("body")))
         pages = materialize(parsed.select(*responses.columns, "is_good", "has_flat_rate", "products"))
         dated = pages.withColumn("night", F.col("started_at").cast("date"))
         products = complete_products(explode_products(dated, ["response_id", "feed_id", "night"]))
-        transaction.append("products", products.select("response_id", "record_no", *products.drop("response_id", "record_no").columns), "night")
-        transaction.append("quarantine", pages.where(~F.col("is_good")).select(*responses.columns))
+        key = ["response_id", "record_no"]
+        transaction.append("products", products.select(*key, *products.drop(*key).columns), "night")
+        transaction.append("quarantine", pages.where(is_bad).select(*responses.columns))
 
     store = Store.at(spark, output, "curation-stream")
     consume(read_arrivals(spark, data_dir, "api_responses", pace), store, curate, pace)
@@ -55,13 +59,15 @@ def cheapest_offers(records: DataFrame) -> DataFrame:
     return products.where(F.col("sku").isNotNull()).groupBy("sku").agg(cheapest).select("sku", "offer.*")
 
 
-def stream_stock_enrichment(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_stock_enrichment(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Add the cheapest offer of its sku to each stock count as it streams in.
 
     The offers are worked out once, when the stream starts.
     """
     store = Store.at(spark, output, "enriched-stock")
-    counts = type_stock_rows(read_arrivals(spark, data_dir, "stock_rows", pace)).select("row_id", "sku", "warehouse", "quantity")
+    counts = type_stock_rows(read_arrivals(spark, data_dir, "stock_rows", pace))
     with cleaned_up(spark):
         offers = Dimension(cheapest_offers(read_flat_products(spark, data_dir)), ["sku"])
 
@@ -69,5 +75,5 @@ def stream_stock_enrichment(spark: SparkSession, data_dir: str, output: str | No
             enriched = offers.join_to(batch, "left")
             transaction.append("stock", enriched.select(*batch.columns, *PRODUCT, "category", "price", "price_tier"))
 
-        consume(counts, store, enrich, pace)
+        consume(counts.select("row_id", "sku", "warehouse", "quantity"), store, enrich, pace)
     return store.read("stock")

@@ -17,26 +17,27 @@ IN_THE_GAP = datetime(2025, 3, 9, 2, 30)
 SHEETS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     " \t\r\n\n",
     "sku,quantity",
-    "﻿\n  \nSKU,Quantity\rA,1\r\r\nB\n\t\nC,NA",
+    "\ufeff\n  \nSKU,Quantity\rA,1\r\r\nB\n\t\nC,NA",
     'sku,notes\n"a ""b"", c","line\r\nbreak\n\n"\n"x"y"z,12" pipe\\\n"",""""\n',
     'sku,notes\nA,"never closed\nB,x\n',
     'sku,notes\nA,"closed by an escape""',
     '"sku\n',
     "sku,quantity\nA,1\nB,2,\nC,3\nD,4,5,6\n",
     'sku,quantity\nA,1,2\nB,"open',
-    "sku,quantity,unit_price,in_stock\nA,+007,-.5, TRUE\nB,-9223372036854775808,1.2e+03,fAlse\nC,　1 ,5.,\nD,0,1e999,\n",
+    "sku,quantity,unit_price,in_stock\nA,+007,-.5, TRUE\nB,-9223372036854775808,1.2e+03,fAlse\n"
+    "C,\u30001\u2003,5.,\nD,0,1e999,\n",
     "sku,quantity\nA,9223372036854775808\nB,1\nC,2.5\nD, \nE, NA \nF,٣\n",
     "sku,unit_price,in_stock\nA,1d,true\nB,1,yes\nC,Infinity,1\nD,.,t\nE,0x10,true\n",
-    'sku,item_name\n NA ,   \n"NA",​\nnan,Nan\n,\n""\n',
+    'sku,item_name\n NA ,   \n"NA",\u200b\nnan,Nan\n,\n""\n',
     "SKU,sku\nA,B\n",
     "Ingestion Timestamp,sku\nyesterday,A\n",
     "ingestion_timestamp\nx\n",
     "a,a,a.1,,A,a_1, ,a,Unnamed: 3\n1,2,3,4,5,6,7,8,9\n",
     "a,a,,B\n",
-    "Price ($),a - b,Prénom,İl,ΟΔΟΣ,x  y,½ ²,`q`,😀\n1,2,3,4,5,6,7,8,9\n",
+    "Price ($),a - b,Prénom,İl,ΟΔΟΣ,x\u00a0\u2003y,½ ²,`q`,😀\n1,2,3,4,5,6,7,8,9\n",
     "big,mixed,gaps,flags,none\n99999999999999999999,99999999999999999999,1,true,\n1,1.5,NA,FALSE,null\n",
     "\x1f\n\x0c\n",
     "sku,notes\n" + 'A,"' + 'long, ""text""\n' * 3000 + '"\n',
@@ -64,7 +65,7 @@ BODIES = [
     '[{"price": NaN}]',
     '[{"id": 01}]',
     '[{"title": "raw\ttab"}]',
-    "﻿[]",
+    "\ufeff[]",
     '{"products": null}',
     '{"products": {}}',
     '{"products": ""}',
@@ -79,18 +80,21 @@ BODIES = [
     '{"total": "9", "products": [{"id": -9223372036854775808, "ID": 2, "id ": null}]}',
     '[{"id": 1, "id": 2, "price": "x", "price": 100.0, "category": "A", "rating": {"rate": 1, "rate": 4, "count": 3}}]',
     '[{"a.b": 1, "a": {"b": "two", "c": {}, "d": {"e": {"f": [1, [2], {"g": null}]}}}, "z": null, "": {"": 1}}]',
-    '[{"a": {"b": 2}, "a.b": false, "text": "\\u00e9\\ud83d\\ude00\\n\\"\\\\\\/", "n": -1.5E-7, "big": 12345678901234567890123}]',
+    '[{"a": {"b": 2}, "a.b": false, "text": "\\u00e9\\ud83d\\ude00\\n\\"\\\\\\/",'
+    ' "n": -1.5E-7, "big": 12345678901234567890123}]',
     '[{"price": 1e400, "category": "a", "rating": 4}]',
     json.dumps([{**_GOOD, "rating": None}, {**_GOOD, "rating": {"rate": 3, "count": 2}, "stock": 5, "meta": None}]),
     json.dumps([{**_GOOD, "stock": "many", "rating": {"count": 2, "rate": 2.99}}, {**_GOOD, "rating": "good"}]),
     json.dumps([{**_GOOD, "rating": 4, "price_tier": "own", "SKU": "x", "sku": "y", "meta": {"a": 1}}, {"meta": None}]),
     json.dumps([{"price": None, "category": None, "rating": None}]),
     json.dumps([{"price": {}, "category": {}, "rating": {}}]),
-    json.dumps([{**_GOOD, "category": "", "title": 7, "price": -0.5, "rating": 9, "note": 'a,"b"\r\n', "list": ["é", 1]}]),
+    json.dumps([{**_GOOD, "category": "", "title": 7, "price": -0.5, "rating": 9, "note": 'a,"b"\r\n'}]),
+    json.dumps([{**_GOOD, "rating": 1, "list": ["é", 1]}]),
 ]
 
-CELLS = [None, "", " ", "NA", " NA ", "nan", "0", "-3", "+4", "2.5", "12,50", "1d", "1e3", "yes", " True　", "​", "9" * 20]
-CATEGORIES = [None, "", " ", "Toys", " toys ", "TOYS​", "İÇ", "ΟΔΟΣ", "\U0001f600", "～"]
+CELLS = [None, "", " ", "NA", " NA ", "nan", "0", "-3", "+4", "2.5", "12,50", "1d", "1e3", "yes"]
+CELLS += [" True\u3000", "\u200b", "9" * 20]
+CATEGORIES = [None, "", " ", "Toys", " toys\u00a0", "TOYS\u200b", "İÇ", "ΟΔΟΣ", "\U0001f600", "～"]
 PRICES = [None, NAN, INFINITY, -INFINITY, -1.0, 0.0, 7.5, 10.0, 19.99, 20.0, 100.0, 100.01, 1e9]
 RATINGS = [None, NAN, 0.0, 2.99, 3.0, 3.99, 4.0, 4.0, 7.0]
 CODES = [None, "", " ", "ODD-1", " ODD-1\t", "odd-1", "ODD-2", "000", "0001"]
@@ -143,10 +147,8 @@ def _load_configs(objects: list[Row], dice: random.Random) -> list[Row]:
         {"DB_TABLE": "a/b=c*"}, {"DB_TABLE": "ETL_output"}, {"DB_NAME": ""}, {"DB_USER": None}, {"DB_HOST": 1},
         {"INPUT_KEY_NAME": "5.CSV"},
     ]
-    bodies = [
-        json.dumps({"INPUT_BUCKET_NAME": o["bucket"], "INPUT_KEY_NAME": o["object_key"], **login, **dice.choice(options)})
-        for o in [*objects[:60], *objects[:30]]
-    ]
+    inputs = [{"INPUT_BUCKET_NAME": o["bucket"], "INPUT_KEY_NAME": o["object_key"]} for o in objects]
+    bodies = [json.dumps({**named, **login, **dice.choice(options)}) for named in [*inputs[:60], *inputs[:30]]]
     bodies += [None, "", "[]", f"[{bodies[4]}]", bodies[4] + "}", bodies[5].replace('"', "'")]
     return [{"config_id": FIRST_ID + n, "config_path": f"odd/{n}", "body": body} for n, body in enumerate(bodies)]
 
@@ -176,11 +178,12 @@ def _responses(dice: random.Random) -> list[Row]:
 
 
 def _random_page(dice: random.Random) -> str:
+    nested_ratings = [{"rate": 4.5, "count": 7}, {"rate": 2}, {"rate": 3.5, "count": 1}, None, {}]
     values = {
         "id": [1, 2, 3, None, "4"],
         "price": [5, 20.0, 100.5, 100.5, None, "9.99"],
         "category": ["Toys ", "toys", "", None, 3],
-        "rating": [{"rate": 4.5, "count": 7}, {"rate": 2}, {"rate": 3.5, "count": 1}, None, {}] + [3.5] * dice.randint(0, 1),
+        "rating": nested_ratings + [3.5] * dice.randint(0, 1),
         "stock": [0, 5, None, 1.5],
         "extra": [None, True, [], {"deep": None}, {"deep": {"er": 1}}],
     }
@@ -193,7 +196,10 @@ def _random_page(dice: random.Random) -> str:
 
 def _export_configs(responses: list[Row]) -> list[Row]:
     base = {"API_URL": "https://feed.invalid/", "OUTPUT_BUCKET_NAME": "odd"}
-    options = [{}, {"OUTPUT_PREFIX": "/a//"}, {"OUTPUT_PREFIX": "", "OUTPUT_FILE_NAME": 1}, {"OUTPUT_PREFIX": "%s/ "}, {"API_URL": 1}]
+    options = [
+        {}, {"OUTPUT_PREFIX": "/a//"}, {"OUTPUT_PREFIX": "", "OUTPUT_FILE_NAME": 1}, {"OUTPUT_PREFIX": "%s/ "},
+        {"API_URL": 1},
+    ]
     feeds = sorted({response["feed_id"] for response in responses})[1:]
     return [
         {"feed_id": feed, "config_path": f"odd/{n}", "body": None if n == 3 else json.dumps({**base, **options[n % 5]})}
@@ -257,5 +263,6 @@ def _stock_rows(dice: random.Random) -> list[Row]:
 def _loaded_stock() -> list[Row]:
     a = {"sku": "ODD-1", "warehouse": "W1", "unit_price": NAN, "quantity": None, "notes": "nan"}
     b = {"sku": "nan", "warehouse": "", "unit_price": INFINITY, "quantity": 1, "item_name": "é" * 40_000}
-    loads = [[a, a, b], [b, a, a], [a, b, b], [a, b], [{**a, "notes": None}, a, b], [a, b, a], [{"sku": "x"}], [{"notes": "x"}]]
+    loads = [[a, a, b], [b, a, a], [a, b, b], [a, b], [{**a, "notes": None}, a, b], [a, b, a]]
+    loads += [[{"sku": "x"}], [{"notes": "x"}]]
     return [{**row, "ingestion_timestamp": f"2025-02-30T0{n}"} for n, load in enumerate(loads) for row in load]

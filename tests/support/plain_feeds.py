@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from shelfline.operators.curation import DROPPED_FIELDS
-from tests.support.plain_sheets import option, valid_config
+from tests.support.plain_sheets import first_of, option, stamp, valid_config
 from tests.support.tables import Row, Tables
 
 KINDS = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
+APPENDED = ("price_tier", "rating_label", "ingestion_timestamp")
 
 
 def decode(body: str | None) -> object:
@@ -41,7 +42,9 @@ class Page:
         has_records = isinstance(records, list) and all(isinstance(record, dict) for record in records)
         if row["http_status"] is None or row["http_status"] >= 400 or not has_records:
             return cls(row)
-        return cls(row, "envelope" if is_envelope else "array", records, integer(payload.get("total")) if is_envelope else None)
+        if is_envelope:
+            return cls(row, "envelope", records, integer(payload.get("total")))
+        return cls(row, "array", records)
 
 
 @dataclass
@@ -72,7 +75,8 @@ class Run:
             return "bad_response"
         if not self.records:
             return "no_records"
-        return "ok" if {"price", "category", "rating"} <= {key for record in self.records for key in record} else "missing_column"
+        keys = {key for record in self.records for key in record}
+        return "ok" if {"price", "category", "rating"} <= keys else "missing_column"
 
 
 def pages(tables: Tables) -> list[Page]:
@@ -80,7 +84,8 @@ def pages(tables: Tables) -> list[Page]:
 
 
 def runs(tables: Tables) -> list[Run]:
-    ordered = sorted(pages(tables), key=lambda page: [page.row[name] for name in ("feed_id", "started_at", "page_no", "response_id")])
+    order = ("feed_id", "started_at", "page_no", "response_id")
+    ordered = sorted(pages(tables), key=lambda page: [page.row[name] for name in order])
     groups = itertools.groupby(ordered, lambda page: (page.row["feed_id"], page.row["started_at"]))
     return [Run(*key, list(group)) for key, group in groups]
 
@@ -138,24 +143,26 @@ def published_runs(tables: Tables) -> list[Run]:
 
 def catalog_export_job(tables: Tables) -> list[Row]:
     return [
-        {"feed_id": run.feed_id, "position": position, **row, "ingestion_timestamp": run.started_at.isoformat() + "+00:00"}
+        {"feed_id": run.feed_id, "position": position, **row, "ingestion_timestamp": stamp(run.started_at)}
         for run in published_runs(tables)
         for position, (_, row) in enumerate(kept(run.records, run.records), 1)
     ]
 
 
 def catalog_export_run_report(tables: Tables) -> list[Row]:
-    configs = {row["feed_id"]: valid_config(row["body"], ("API_URL", "OUTPUT_BUCKET_NAME")) for row in tables.rows("export_configs")}
+    required = ("API_URL", "OUTPUT_BUCKET_NAME")
+    configs = {row["feed_id"]: valid_config(row["body"], required) for row in tables.rows("export_configs")}
     result = []
     for run in runs(tables):
         config = configs.get(run.feed_id)
         status = run.status if config else "bad_config"
         prefix = config and option(config, "OUTPUT_PREFIX", "products/processed").rstrip("/")
+        name = config and option(config, "OUTPUT_FILE_NAME", "catalog.csv")
         result.append(
             {
                 **run.key,
                 "status": status,
-                "destination": config and f"s3://{config['OUTPUT_BUCKET_NAME']}/{prefix}/{option(config, 'OUTPUT_FILE_NAME', 'catalog.csv')}",
+                "destination": config and f"s3://{config['OUTPUT_BUCKET_NAME']}/{prefix}/{name}",
                 "rows_in": len(run.records) if status == "ok" else None,
                 "rows_out": len(kept(run.records, run.records)) if status == "ok" else None,
             }
@@ -181,7 +188,13 @@ def catalog_backfill_restart(tables: Tables) -> list[Row]:
 
 def stream_catalog_curation(tables: Tables) -> list[Row]:
     return [
-        {"response_id": page.row["response_id"], "record_no": n, "feed_id": page.row["feed_id"], "night": page.row["started_at"].date(), **row}
+        {
+            "response_id": page.row["response_id"],
+            "record_no": n,
+            "feed_id": page.row["feed_id"],
+            "night": page.row["started_at"].date(),
+            **row,
+        }
         for page in pages(tables)
         for n, row in kept(page.records or [], page.records)
     ]
@@ -192,7 +205,10 @@ def unwrap_responses(tables: Tables) -> list[Row]:
     names = ("response_id", "record_no", "shape", "product_id", "n_fields", "record")
     result = []
     for page in pages(tables):
-        found = [(n, page.shape, integer(record.get("id")), len(record), json.dumps(record)) for n, record in enumerate(page.records or [])]
+        found = [
+            (n, page.shape, integer(record.get("id")), len(record), json.dumps(record))
+            for n, record in enumerate(page.records or [])
+        ]
         for values in [(-1, "error", None, None, None)] if page.records is None else found:
             result.append(dict(zip(names, (page.row["response_id"], *values))))
     return result
@@ -227,7 +243,10 @@ def header_sources(run: Run) -> dict[str, str]:
             if not is_ignored and path not in paths:
                 paths.append(path)
     names = {"id": "product_id", "stock": "rating_count"}
-    names |= {"rating": "rating_rate"} if "rating" in paths else {"rating.rate": "rating_rate", "rating.count": "rating_count"}
+    if "rating" in paths:
+        names["rating"] = "rating_rate"
+    else:
+        names |= {"rating.rate": "rating_rate", "rating.count": "rating_count"}
     sources = {}
     for path in paths:
         name = names.get(path, path)
@@ -240,7 +259,7 @@ def catalog_output_columns(tables: Tables) -> list[Row]:
         {**run.key, "position": position, "column_name": name}
         for run in runs(tables)
         if run.is_good and {"price", "category", "rating_rate"} <= set(sources := header_sources(run))
-        for position, name in enumerate(dict.fromkeys([*sources, "price_tier", "rating_label", "ingestion_timestamp"]), 1)
+        for position, name in enumerate(dict.fromkeys([*sources, *APPENDED]), 1)
     ]
 
 
@@ -333,13 +352,10 @@ def stream_run_completion(tables: Tables) -> list[Row]:
     result = []
     for run in runs(tables):
         n_records, total = len(run.records), run.total
-        status = (
-            "failed" if not run.is_good else "unknown" if total is None else "empty" if not n_records else "short" if n_records < total else "complete"
-        )
-        reached = [
-            page.row["fetched_at"]
-            for page in (run.pages if status == "complete" else [])
-            if sum(len(other.records) for other in run.pages if other.row["fetched_at"] <= page.row["fetched_at"]) >= total
-        ]
-        result.append({**run.key, "n_records": n_records, "stated_total": total, "status": status, "completed_at": min(reached, default=None)})
+        faults = {"failed": not run.is_good, "unknown": total is None, "empty": not n_records}
+        status = first_of({**faults, "short": total is not None and n_records < total}, "complete")
+        times = [page.row["fetched_at"] for page in run.pages if status == "complete"]
+        reached = [t for t in times if sum(len(p.records) for p in run.pages if p.row["fetched_at"] <= t) >= total]
+        outcome = {"status": status, "completed_at": min(reached, default=None)}
+        result.append({**run.key, "n_records": n_records, "stated_total": total, **outcome})
     return result

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from shelfline.functions.cells import MISSING_TOKENS
 from tests.support.tables import Row, Tables
@@ -27,7 +28,7 @@ class Sheet:
 
 
 def parse(content: str | None) -> Sheet:
-    text, records = (content or "").removeprefix("﻿") + "\n", []
+    text, records = (content or "").removeprefix("\ufeff") + "\n", []
     cells, cell, state, start, at = [], "", "start", 0, 0
     while at < len(text):
         char = text[at]
@@ -57,6 +58,14 @@ def parse(content: str | None) -> Sheet:
     return Sheet(header, rows, "long_row" if any(len(row) > len(header) for row in rows) else None)
 
 
+def stamp(utc_time: datetime) -> str:
+    return utc_time.isoformat() + "+00:00"
+
+
+def first_of(conditions: dict[str, object], otherwise: str) -> str:
+    return next((name for name, holds in conditions.items() if holds), otherwise)
+
+
 def normal(name: str) -> str:
     joined = "_".join(name.strip().lower().split())
     return "".join(char if char.isalnum() else "_" for char in joined)
@@ -146,7 +155,7 @@ def csv_load_job(tables: Tables) -> list[Row]:
 
 def stream_csv_load(tables: Tables) -> list[Row]:
     return [
-        {"object_id": upload["object_id"], "row_no": n, **row, "ingestion_timestamp": upload["uploaded_at"].isoformat() + "+00:00"}
+        {"object_id": upload["object_id"], "row_no": n, **row, "ingestion_timestamp": stamp(upload["uploaded_at"])}
         for upload, sheet in uploads(tables)
         for n, row in enumerate(typed_rows(sheet), 1)
     ]
@@ -205,7 +214,12 @@ def csv_type_inference(tables: Tables) -> list[Row]:
 
 def normalize_column_names(tables: Tables) -> list[Row]:
     return [
-        {"object_id": upload["object_id"], "column_no": number, "read_name": read, "column_name": name if sheet.rows else read}
+        {
+            "object_id": upload["object_id"],
+            "column_no": number,
+            "read_name": read,
+            "column_name": name if sheet.rows else read,
+        }
         for upload, sheet in readable(tables)
         for number, (read, name) in enumerate(zip(read_names(sheet.header), column_names(sheet.header)))
     ]
@@ -235,7 +249,8 @@ def csv_load_evolving_schema(tables: Tables) -> list[Row]:
     columns = {}
     for upload, sheet in readable(tables):
         for number, name in enumerate(column_names(sheet.header) if sheet.rows else []):
-            column = columns.setdefault(name, {"column_name": name, "n_objects": 0, "n_values": 0, "first_object_id": upload["object_id"]})
+            new = {"column_name": name, "n_objects": 0, "n_values": 0, "first_object_id": upload["object_id"]}
+            column = columns.setdefault(name, new)
             column["n_objects"] += 1
             column["n_values"] += sum(cell is not None for cell in sheet.column(number))
     return [column for name, column in columns.items() if name != "ingestion_timestamp"]
@@ -267,9 +282,8 @@ def requested_loads(tables: Tables) -> list[tuple[int, dict | None, Row | None,
 def csv_load_preflight(tables: Tables) -> list[Row]:
     result = []
     for config_id, config, upload, sheet in requested_loads(tables):
-        status = (
-            "bad_config" if not config else "no_object" if not upload else "unreadable" if sheet.fault else "ready" if sheet.rows else "empty"
-        )
+        faults = {"bad_config": not config, "no_object": not upload, "unreadable": sheet and sheet.fault}
+        status = first_of({**faults, "empty": sheet and not sheet.rows}, "ready")
         port = config and (config["DB_PORT"] if type(config.get("DB_PORT")) in (str, int) else 5432)
         result.append(
             {

@@ -1,7 +1,10 @@
 """A folder of landed tables, and comparing a job's result with what is expected of it."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,7 +23,8 @@ class Tables:
     def extended(cls, source: Path, extra: Mapping[str, list[Row]], folder: Path) -> "Tables":
         for name, rows in extra.items():
             table = pq.read_table(source / f"{name}.parquet")
-            pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
+            both = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+            pq.write_table(both, folder / f"{name}.parquet")
         return cls(folder, extra)
 
     def replaced(self, rows_by_table: Mapping[str, list[Row]], folder: Path) -> "Tables":
@@ -52,6 +56,27 @@ def rows_of(df: DataFrame) -> list[Row]:
     return df.toArrow().to_pylist()
 
 
+def tuples_of(df: DataFrame) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
+
+
+def read_csv_text(path: Path) -> list[list[str]]:
+    """A file as Python's own CSV reader sees it."""
+    with open(path, encoding="utf-8", newline="") as file:
+        return list(csv.reader(file, strict=True))
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Sequence[Row], expected: Sequence[Row]) -> None:
     """Equal as bags of rows, with the same columns in the same order. Doubles may differ in their last digits."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else actual
