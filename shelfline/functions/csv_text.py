@@ -13,6 +13,7 @@ from shelfline.functions.columns import let
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?|(?!"))[^,\r\n]*+'
 _CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+_REGULAR_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,\r\n]*+)'
 _NOT_BLANK = r"(?![ \t]*+(?:[\r\n]|\z))"
 
 
@@ -39,6 +40,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(rf"\A{_CLOSED_CELL}(?:[,\r\n]{_CLOSED_CELL})*+\z")
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quoted cell of a record is closed, with no text after its closing quote."""
+    return record.rlike(rf"\A{_REGULAR_CELL}(?:,{_REGULAR_CELL})*+\z")
+
+
 def split_cells(record: Column) -> Column:
     """The unquoted cells of one record."""
     return F.when(record.contains('"'), F.transform(_quoted_cells(record), unquote)).otherwise(F.split(record, ","))

@@ -9,7 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import lookup
+from shelfline.functions.columns import after_first
+from shelfline.operators.joins import Dimension, lookup
 from shelfline.storage.scratch import materialize
 
 # Sets are matched through their subsets as long as they have no more of those than this.
@@ -26,8 +27,7 @@ def best_partners(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     found = _through_subsets(left, right, threshold, longest_short)
     if any(not side.where(F.size("words") > longest_short).isEmpty() for side in (left, right)):
         found = found.unionByName(_through_rare_words(left, right, threshold, longest_short))
-    best = F.max(F.struct("similarity", "partner"))
-    return found.groupBy("words").agg(best["partner"].alias("partner"), best["similarity"].alias("similarity"))
+    return _best(found, ["words"])
 
 
 def _longest_short_set(threshold: Fraction) -> int:
@@ -62,29 +62,47 @@ def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction, lon
 def _through_rare_words(left: DataFrame, right: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
     """Match pairs with a long set. Two similar sets share one of the rarest few words of each.
 
-    Sets that differ only in words that the other side never uses, like one template with many
-    serial numbers, are matched once.
+    A set first tries only its rarest word. A partner found that way raises the bar, which leaves
+    fewer words, and often none, through which a better one could come. So the sets of one template
+    meet through their serial numbers, and never all with all through the words they all have.
     """
     sets = _with_shared_words(left, right, min_size=math.ceil(threshold * (longest_short + 1)))
-    must_share = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
-    rare_word = F.explode(F.slice("shared", 1, F.greatest(F.size("shared") - must_share + 1, F.lit(0))))
+    size, outline = F.col("size"), ["shared", "size"]
+    must_share = F.ceil(size * threshold.numerator / threshold.denominator)
+
+    def rare_words(n_to_share: Column) -> Column:
+        return F.slice("shared", 1, F.greatest(F.size("shared") - n_to_share + 1, F.lit(0)).cast("int"))
 
-    probes = sets.where("is_left").select("shared", "size").distinct().withColumn("word", rare_word)
-    partners = (
+    partners = Dimension(
         sets.where(~F.col("is_left"))
-        .groupBy("shared", "size")
+        .groupBy(*outline)
         .agg(F.min("partner").alias("partner"))
-        .withColumn("word", rare_word)
-        .withColumnsRenamed({"shared": "partner_shared", "size": "partner_size"})
+        .select("*", F.explode(rare_words(must_share)).alias("word"), (size > longest_short).alias("is_long"))
+        .withColumnsRenamed({"shared": "partner_shared", "size": "partner_size"}),
+        ["word", "is_long"],
     )
-    pairs = lookup(probes, partners, ["word"]).where(F.greatest("size", "partner_size") > longest_short)
-    similar = _similar(pairs, F.size(F.array_intersect("shared", "partner_shared")), F.col("size"), threshold)
-    best = similar.groupBy("shared", "size").agg(F.max(F.struct("similarity", "partner")).alias("best"))
-    return lookup(sets.where("is_left"), best, ["shared", "size"]).select("words", "best.partner", "best.similarity")
+
+    def best_through(probes: DataFrame, words: Column) -> DataFrame:
+        # Two short sets have already met through their subsets.
+        kinds = F.when(size > longest_short, F.lit([True, False])).otherwise(F.lit([True]))
+        tries = probes.select(*outline, F.explode(words).alias("word")).withColumn("is_long", F.explode(kinds))
+        n_shared = F.size(F.array_intersect("shared", "partner_shared"))
+        return _best(_similar(partners.join_to(tries), n_shared, size, threshold), outline)
+
+    wanted = sets.where("is_left").select("words", *outline)
+    probes = wanted.select(*outline).distinct()
+    first = materialize(best_through(probes, F.slice(rare_words(must_share), 1, 1)))
+    to_do_better = F.greatest(must_share, F.floor(F.col("similarity") * size) + 1)
+    better = best_through(probes.join(first, outline, "left"), after_first(rare_words(to_do_better)))
+    found = _best(first.unionByName(better), outline)
+    return lookup(wanted, found, outline).drop(*outline)
 
 
 def _with_shared_words(left: DataFrame, right: DataFrame, min_size: int) -> DataFrame:
-    """The sets of both sides, with their ``size`` and, rarest first, the words ``shared`` by the sides."""
+    """The sets of both sides, with their ``size`` and, rarest first, the words ``shared`` by the sides.
+
+    Sets that differ only in words that the other side never uses are then equal, and are matched once.
+    """
     sides = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
@@ -101,3 +119,8 @@ def _similar(pairs: DataFrame, n_shared: Column, size: Column, threshold: Fracti
     n_either = size + F.col("partner_size") - n_shared
     is_similar = n_shared * threshold.denominator >= n_either * threshold.numerator
     return pairs.where(is_similar).withColumn("similarity", n_shared / n_either)
+
+
+def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    best = F.max(F.struct("similarity", "partner"))
+    return pairs.groupBy(*keys).agg(best["partner"].alias("partner"), best["similarity"].alias("similarity"))

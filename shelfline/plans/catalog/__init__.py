@@ -15,7 +15,13 @@ from shelfline.plans.catalog.exports import (
     incomplete_products_quarantine,
     nested_feed_export_job,
 )
-from shelfline.plans.catalog.quality import category_spellings, feed_volume_drops, nightly_run_counts, price_outliers
+from shelfline.plans.catalog.quality import (
+    category_merge_suggestions,
+    category_spellings,
+    feed_volume_drops,
+    nightly_run_counts,
+    price_outliers,
+)
 from shelfline.plans.catalog.sketches import approx_distinct_products, approx_frequent_tags, approx_price_quantiles
 from shelfline.plans.catalog.stores import catalog_star_load, catalog_upsert, late_night_rebuild
 from shelfline.plans.catalog.summaries import (
@@ -34,6 +40,7 @@ __all__ = [
     "catalog_nightly_changes",
     "catalog_star_load",
     "catalog_upsert",
+    "category_merge_suggestions",
     "category_price_index",
     "category_price_quartiles",
     "category_spellings",

@@ -61,8 +61,7 @@ def product_history(spark: SparkSession, data_dir: str, output: str | None = Non
     )
     validity = [F.col("night").alias("valid_from"), _over_nights(F.lead("night")).alias("valid_to")]
     history = versions.select(*PRODUCT, "version", *validity, *tracked, "n_nights")
-    with Store.at(spark, output, "product-history").transaction() as transaction:
-        return transaction.replace("history", history)
+    return Store.at(spark, output, "product-history").replace("history", history)
 
 
 def price_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:

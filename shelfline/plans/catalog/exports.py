@@ -98,8 +98,7 @@ def incomplete_products_quarantine(spark: SparkSession, data_dir: str, output: s
     records = read_all_products(spark, data_dir)
     missing = names_where({name: ~has_value(records, name) for name in REQUIRED_COLUMNS})
     dropped = records.where(~is_complete(records)).distinct().withColumn("missing", missing)
-    with Store.at(spark, output, "product-quarantine").transaction() as transaction:
-        stored = transaction.replace("quarantine", dropped)
+    stored = Store.at(spark, output, "product-quarantine").replace("quarantine", dropped)
     return stored.select("dialect", "record_id", *PRODUCT, "fetched_at", "title", "missing")
 
 
@@ -119,10 +118,9 @@ def catalog_child_tables(spark: SparkSession, data_dir: str, output: str | None
     store = Store.at(spark, output, "child-tables")
     with cleaned_up(spark), store.transaction() as transaction:
         products = materialize(current_products(read_flat_products(spark, data_dir)).select(*PRODUCT, *CHILD_LISTS))
-        children = [
-            transaction.replace(field, _child_rows(products, field, text)).withColumn("field", F.lit(field))
-            for field, text in CHILD_LISTS.items()
-        ]
+        for field, text in CHILD_LISTS.items():
+            transaction.replace(field, _child_rows(products, field, text))
+    children = [store.read(field).withColumn("field", F.lit(field)) for field in CHILD_LISTS]
     united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), children)
     return united.select(*PRODUCT, "field", "position", "text_value", "stars", "posted_at")
 

@@ -32,8 +32,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str, output: str | N
     nightly = normalize_category(records).groupBy("category", "night").agg(
         F.hll_sketch_agg(F.xxhash64(*PRODUCT), HLL_PRECISION).alias("sketch")
     )
-    with Store.at(spark, output, "product-sketches").transaction() as transaction:
-        stored = transaction.replace("sketches", nightly)
+    stored = Store.at(spark, output, "product-sketches").replace("sketches", nightly)
     overall = stored.groupBy("category").agg(F.hll_union_agg("sketch").alias("sketch"))
     return stored.unionByName(overall, allowMissingColumns=True).select(
         "category", "night", F.hll_sketch_estimate("sketch").alias("approx_products")

@@ -116,8 +116,9 @@ def load_star(records: DataFrame, store: Store) -> None:
         listings = materialize(nightly_catalogs(records).select(*PRODUCT, "night", *CATALOG_VALUES))
         newest = F.max(F.struct("night", "title"))
         seen = listings.groupBy(*PRODUCT).agg(newest["night"].alias("last_night"), newest["title"].alias("title"))
-        products = _load_dimension(transaction, "product", PRODUCT, seen, newer_by="last_night")
-        categories = _load_dimension(transaction, "category", ["category"], listings.select("category").distinct())
+        _load_dimension(transaction, "product", PRODUCT, seen, newer_by="last_night")
+        _load_dimension(transaction, "category", ["category"], listings.select("category").distinct())
+        products, categories = transaction.read("dim_product"), transaction.read("dim_category")
         # A product has one listing per night at most, while one category may have most of them.
         facts = lookup(listings, categories, ["category"]).join(products.select(*PRODUCT, "product_key"), PRODUCT)
         facts = facts.select("night", "product_key", "category_key", *MEASURES)
@@ -126,11 +127,12 @@ def load_star(records: DataFrame, store: Store) -> None:
 
 def _load_dimension(
     transaction: Transaction, entity: str, natural_key: list[str], seen: DataFrame, newer_by: str | None = None
-) -> DataFrame:
+) -> None:
     """Give new members keys above all that exist. Keys have gaps, as each task numbers its own rows."""
     name, key = f"dim_{entity}", f"{entity}_key"
     if name not in transaction.tables:
-        return transaction.replace(name, seen.withColumn(key, F.monotonically_increasing_id() + 1))
+        transaction.replace(name, seen.withColumn(key, F.monotonically_increasing_id() + 1))
+        return
     known = transaction.read(name)
     last_key = known.agg(F.max(key)).first()[0] or 0
     attributes = [column for column in seen.columns if column not in natural_key]
@@ -144,7 +146,7 @@ def _load_dimension(
         *[F.when(takes_new, new[column]).otherwise(old[column]).alias(column) for column in attributes],
         F.coalesce(old[key], F.monotonically_increasing_id() + last_key + 1).alias(key),
     )
-    return transaction.replace(name, merged)
+    transaction.replace(name, merged)
 
 
 def read_star(store: Store) -> DataFrame:

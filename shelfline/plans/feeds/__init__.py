@@ -10,6 +10,7 @@ from shelfline.plans.feeds.layout import (
     flatten_json_records,
     unwrap_responses,
 )
+from shelfline.plans.feeds.records import feed_records_load
 
 __all__ = [
     "catalog_backfill_restart",
@@ -17,6 +18,7 @@ __all__ = [
     "catalog_export_run_report",
     "catalog_output_columns",
     "feed_outages",
+    "feed_records_load",
     "feed_schema_drift",
     "feed_schema_profile",
     "flatten_json_records",

@@ -45,7 +45,8 @@ def _replay(responses: DataFrame, nights: Sequence[date], transaction: Transacti
     transaction.replace_partitions("history", products.withColumn("night", night), "night", nights)
 
     failed = runs.where(F.col("n_bad") > 0).select(*RUN, "n_bad", night.alias("night"))
-    n_failed = transaction.replace_partitions("failed_runs", failed, "night", nights).count()
+    transaction.replace_partitions("failed_runs", failed, "night", nights)
+    n_failed = transaction.written("failed_runs").count()
     if n_failed:
         log.warning("%d runs have bad responses; they are listed in %s", n_failed, transaction.root)
 

@@ -1,14 +1,14 @@
 """Estimates for the values whose absence makes curation drop a product.
 
 Each model learns from the current products that have the value, except for those whose id is
-divisible by five, which are held out to measure it. Text is hashed into a fixed number of
-features, so a model does not grow with the vocabulary and predicting takes no join.
+divisible by five, which are held out to measure it. A model has a bounded number of features and
+is fitted from sums, so training takes a fixed number of passes and predicting takes no join.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ HELD_OUT_EVERY = 5
 MAX_CATEGORIES = 2_000
 MAX_WEIGHTS = 1 << 21
 
-REGRESSION_FEATURES = 1 << 15
+# A regression has a weight for each of this many commonest tokens, few enough to solve it exactly.
+MAX_TOKENS = 1_000
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -109,10 +110,15 @@ def _examples(spark: SparkSession, data_dir: str, known: Column, tokens: Column,
     return materialize(current.select(*PRODUCT, *[column.alias(name) for name, column in columns.items()]))
 
 
+def _commonest(products: DataFrame, value: Column, at_most: int) -> list[str]:
+    """The values that the most training rows have, commonest first."""
+    counts = products.where(_IS_TRAIN).select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(at_most)]
+
+
 def _classify(products: DataFrame) -> DataFrame:
     """Add an ``estimate`` that is one of the ``known`` texts of the training rows; null without any."""
-    counts = products.where(_IS_TRAIN).groupBy("known").count()
-    categories = [row.known for row in counts.orderBy(F.desc("count"), "known").take(MAX_CATEGORIES)]
+    categories = _commonest(products, F.col("known"), MAX_CATEGORIES)
     names = text_array(categories)
     if len(categories) < 2:
         return products.withColumn("estimate", F.get(names, 0))
@@ -134,11 +140,11 @@ def _regress(products: DataFrame, label: Column, numbers: Sequence[str], shrinka
     if not n_train or low == high:
         return products.withColumn("estimate", F.lit(low).cast("double"))
     centred = {name: F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0)) for name, mean in zip(numbers, means)}
-    hasher = HashingTF(inputCol="tokens", outputCol="hashed", binary=True, numFeatures=REGRESSION_FEATURES)
-    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    examples = assembler.transform(hasher.transform(products.withColumns(centred)))
-    penalty = shrinkage * deviation / n_train
-    ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
+    vocabulary = _commonest(products, F.explode("tokens"), MAX_TOKENS) or ["no token"]
+    flagger = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags", binary=True)
+    assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
+    examples = assembler.transform(flagger.transform(products.withColumns(centred)))
+    ridge = LinearRegression(regParam=shrinkage * deviation / n_train, standardization=False, solver="normal")
     model = ridge.fit(examples.where(_IS_TRAIN).select("features", label.alias("label")))
     return model.transform(examples).withColumn("estimate", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 

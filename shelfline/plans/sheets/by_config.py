@@ -75,7 +75,8 @@ def load_by_config(configs: DataFrame, objects: DataFrame, store: Store, at: dat
         verdict = [(F.size(unknown) == 0).alias("accepted"), unknown.alias("unknown_columns")]
         targeted = lookup(loads, transaction.read("targets"), TARGET)
         verdicts = targeted.select("config_id", *TARGET, "object_id", *verdict)
-        accepted = transaction.append("loads", verdicts).where("accepted")
+        transaction.append("loads", verdicts)
+        accepted = transaction.written("loads").where("accepted")
         transaction.append("rows", _rows_of(accepted, sheets, at), partition_by="target")
 
 

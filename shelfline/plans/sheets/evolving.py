@@ -31,8 +31,8 @@ def load_evolving(objects: DataFrame, store: Store, at: datetime | None = None)
         parsed = materialize(named.drop("content", "header"))
         report_unreadable(parsed, transaction)
         sheets = parsed.where(F.col("fault").isNull() & (F.size("rows") > 0))
-        usage = transaction.append("columns", _column_usage(sheets))
-        found = usage.select("first_seen", "column_name").take(MAX_COLUMNS + 1)
+        transaction.append("columns", _column_usage(sheets))
+        found = transaction.written("columns").select("first_seen", "column_name").take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The sheets have more than {MAX_COLUMNS} different headers, too many for one table")
         transaction.append("rows", stamp(_wide_rows(sheets, [name for _, name in sorted(found)]), at), add_columns=True)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, inferred_type, present, value_kind
-from shelfline.functions.headers import distinct_names_of, normal_names_of, read_names_of
+from shelfline.functions.headers import column_names_of, distinct_names_of, normal_names_of, read_names_of
 from shelfline.operators.frames import compute_once, counting
+from shelfline.operators.joins import lookup
 from shelfline.operators.ordered import with_previous
 from shelfline.plans.runs import log
 from shelfline.sources.sheets import judge_sheets, parse_sheets, readable_sheets, refusals, sheet_cells
@@ -54,10 +55,9 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_object_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the sheets that the load must refuse, and tell their senders why and from which row."""
-    store = Store.at(spark, output, "sheet-quarantine")
-    with store.transaction() as transaction:
-        refused = transaction.replace("quarantine", refusals(judge_sheets(read_uploads(spark, data_dir))))
-    return refused.select("object_id", "bucket", "object_key", "reason", "first_bad_row", "n_bad_rows")
+    refused = refusals(judge_sheets(read_uploads(spark, data_dir)))
+    stored = Store.at(spark, output, "sheet-quarantine").replace("quarantine", refused)
+    return stored.select("object_id", "bucket", "object_key", "reason", "first_bad_row", "n_bad_rows")
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,30 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(
         "object_id", "bucket", F.col("previous.object_id").alias("previous_object_id"), F.inline(differences)
     ).select("object_id", "column_name", "bucket", "previous_object_id", "change")
+
+
+def csv_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that a sender has sent before, whose rows a load would therefore append twice.
+
+    Two sheets are the same if they have the same cleaned rows under the same column names. The
+    order of rows and columns, quoting, padding and line ends do not matter.
+    """
+    sheets = readable_sheets(read_uploads(spark, data_dir)).where(F.size("rows") > 0)
+    names = column_names_of(F.col("header"))
+    placed = F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("at")))
+    sheets = compute_once(sheets, columns=F.sort_array(placed))
+
+    def in_column_order(cells: Column) -> Column:
+        return F.transform(F.col("columns.at"), lambda place: clean_cell(F.get(cells, place)))
+
+    content = F.struct(F.col("columns.name"), F.sort_array(F.transform("rows", in_column_order)))
+    upload = ["object_id", "bucket", "object_key", "uploaded_at"]
+    n_rows, digest = F.size("rows").cast("bigint"), F.sha2(F.to_json(content), 256)
+    digests = materialize(sheets.select(*upload, n_rows.alias("n_rows"), digest.alias("digest")))
+    first = F.min(F.struct("uploaded_at", "object_id"))["object_id"]
+    originals = digests.groupBy("bucket", "digest").agg(first.alias("original_object_id"))
+    return (
+        lookup(digests, originals, ["bucket", "digest"])
+        .where(F.col("object_id") != F.col("original_object_id"))
+        .select(*upload, "original_object_id", "n_rows")
+    )

@@ -111,10 +111,11 @@ def _look(text: Column) -> Column:
 
 
 def _name_likeness(name: Column, target: Column) -> Column:
-    """From 0 to 1, by edit distance; at least 0.8 if one name holds or abbreviates the other."""
+    """From 0 to 1, by edit distance; at least 0.8 if the name abbreviates the target or adds a little to it."""
     given, wanted = F.replace(name, F.lit("_"), F.lit("")), F.replace(target, F.lit("_"), F.lit(""))
     extra = F.length(wanted) - F.length(given)
     distance = F.levenshtein(given, wanted)
     abbreviates = (distance == extra) & (F.length(given) >= 3)
+    extends = given.contains(wanted) & (F.length(given) <= 3 * F.length(wanted))
     closeness = 1 - distance / F.greatest(F.length(given), F.length(wanted))
-    return F.greatest(closeness, F.when(abbreviates | given.contains(wanted), 0.8))
+    return F.greatest(closeness, F.when(abbreviates | extends, 0.8))

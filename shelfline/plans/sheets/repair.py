@@ -10,11 +10,13 @@ from shelfline.functions.cells import clean_cell, misfits, parse_as, present
 from shelfline.functions.columns import after_first, is_one_of, let, names_where, text_array
 from shelfline.functions.csv_text import (
     ends_inside_quotes,
+    is_well_quoted,
     join_cells,
     split_cells,
     split_lines,
     split_records,
     without_bom,
+    written_cells,
 )
 from shelfline.functions.headers import column_names_of, normal_names_of
 from shelfline.operators.frames import compute_once
@@ -36,23 +38,31 @@ def malformed_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_sheets(objects: DataFrame) -> DataFrame:
-    """One typed row per data row of each malformed sheet. This takes no shuffle.
+    """``repaired_rows`` of the sheets that are malformed. This takes no shuffle."""
+    sheets = with_separator(parse_sheets(objects))
+    malformed = sheets.where(F.col("fault").isNotNull() | (F.col("separator") != ","))
+    return repaired_rows(malformed.withColumn("renames", F.lit(None).cast("map<bigint, string>")))
+
+
+def repaired_rows(sheets: DataFrame) -> DataFrame:
+    """One typed row per data row of sheets with a ``separator`` and ``renames``, by column number.
 
     ``repairs`` lists what was done to the row, and is null for a sound row of a damaged sheet.
     ``rejected_for`` lists the columns whose value still does not fit. ``left_over`` is a CSV record
     of those values and of any others that found no column.
     """
-    rows = _realigned(_rows(_malformed(objects)))
+    rows = _realigned(_rows(sheets.select("object_id", "content", "separator", "renames")))
     cells = F.col("cells")
     cleaned = rows.withColumns({name: clean_cell(_cell_of(cells, name)) for name in STOCK_COLUMNS})
     cleaned = cleaned.withColumn("unit_price", _with_decimal_point(F.col("unit_price")))
     faults = {name: misfits(F.col(name), cell_type) for name, cell_type in _TYPED_COLUMNS.items()}
-    unknown = F.filter(cells, lambda _, place: ~F.coalesce(is_one_of(F.get("names", place), STOCK_COLUMNS), F.lit(False)))
+    unknown = F.filter(cells, lambda _, place: ~is_one_of(F.get("names", place), STOCK_COLUMNS).eqNullSafe(True))
     misfit_values = F.array(*[F.when(fault, F.col(name)) for name, fault in faults.items()])
     left_over = F.filter(F.concat(misfit_values, unknown), lambda cell: present(cell).isNotNull())
     repairs = F.concat_ws(
         ",",
         F.when(F.col("separator") != ",", "separator"),
+        F.when(F.col("renames").isNotNull(), "mapped_header"),
         F.when(F.col("was_open"), "closed_quote"),
         "realignment",
         F.when(F.col("unit_price") != clean_cell(_cell_of(cells, "unit_price")), "decimal_comma"),
@@ -67,8 +77,8 @@ def repair_sheets(objects: DataFrame) -> DataFrame:
     )
 
 
-def _malformed(objects: DataFrame) -> DataFrame:
-    """The sheets to repair, each with the separator that finds the most stock columns in its header."""
+def with_separator(sheets: DataFrame) -> DataFrame:
+    """The parsed sheets that have a header, with the ``separator`` that finds the most stock columns in it."""
     first_line = F.regexp_extract(without_bom(F.col("content")), r"[^\r\n]*[^\s][^\r\n]*", 0)
 
     def merit(separator: Column, rank: Column) -> Column:
@@ -76,34 +86,39 @@ def _malformed(objects: DataFrame) -> DataFrame:
         n_known = F.size(F.array_intersect(names, text_array(STOCK_COLUMNS)))
         return F.struct(n_known, F.size(names) > 1, -rank, separator.alias("separator"))
 
-    sheets = compute_once(parse_sheets(objects).where(F.col("header").isNotNull()), first_line=first_line)
-    sheets = compute_once(sheets, separator=F.array_max(F.transform(text_array(SEPARATORS), merit))["separator"])
-    is_malformed = F.col("fault").isNotNull() | (F.col("separator") != ",")
-    return sheets.where(is_malformed).select("object_id", "content", "separator")
+    headed = compute_once(sheets.where(F.col("header").isNotNull()), first_line=first_line)
+    best = F.array_max(F.transform(text_array(SEPARATORS), merit))
+    return compute_once(headed, separator=best["separator"]).drop("first_line")
 
 
 def _rows(sheets: DataFrame) -> DataFrame:
     """Split sheets into rows of ``cells``.
 
     An unclosed quote swallows the following lines, up to the next quote or the end. So a record is
-    taken line by line if it ends open, or if it spans lines without having the header's width.
+    taken line by line if it is badly quoted, or lacks the header's width while an inner line has it.
     """
     separator = F.col("separator")
 
     def cells_of(record: Column) -> Column:
         return F.transform(split_cells(record), lambda cell: _swap_with_comma(cell, separator))
 
+    def has_width(record: Column) -> Column:
+        return F.size(written_cells(record)) == F.col("width")
+
     def sound_parts(record: Column) -> Column:
-        swallows_lines = record.rlike(r"[\r\n]") & (F.size(split_cells(record)) != F.col("width"))
-        return F.when(ends_inside_quotes(record) | swallows_lines, split_lines(record)).otherwise(F.array(record))
+        lines = split_lines(record)
+        inner_lines = after_first(F.reverse(after_first(lines)))
+        hides_a_row = ~has_width(record) & F.exists(inner_lines, has_width)
+        return F.when(~is_well_quoted(record) | hides_a_row, lines).otherwise(F.array(record))
 
     split = compute_once(sheets, records=split_records(_swap_with_comma(without_bom(F.col("content")), separator)))
     split = compute_once(split, width=F.size(split_cells(F.get("records", 0))))
     split = compute_once(split, lines=F.flatten(F.transform("records", sound_parts)))
-    named = compute_once(split, names=column_names_of(cells_of(F.get("lines", 0))))
+    own_names = column_names_of(cells_of(F.get("lines", 0)))
+    named = compute_once(split, names=F.transform(own_names, lambda name, n: F.coalesce(F.col("renames")[n], name)))
     data_rows = F.posexplode(after_first(F.col("lines"))).alias("index", "record")
     return compute_once(
-        named.select("object_id", "separator", "names", data_rows),
+        named.select("object_id", "separator", "renames", "names", data_rows),
         row_no=(F.col("index") + 1).cast("bigint"),
         was_open=ends_inside_quotes(F.col("record")),
         cells=cells_of(F.col("record")),

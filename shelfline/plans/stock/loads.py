@@ -32,9 +32,10 @@ def clean_any_table(
     data_dir: str,
     table: str = "stock_rows",
     at: datetime = DEFAULT_STAMP + timedelta(milliseconds=250),
+    null_text: str | None = None,
 ) -> DataFrame:
     """Normalise the column names of any landed table, strip its text and stamp its rows."""
-    return clean_table(read_table(spark, data_dir, table), at)
+    return clean_table(read_table(spark, data_dir, table), at, null_text)
 
 
 def load_with_quarantine(raw: DataFrame, store: Store, at: datetime | None = None) -> RunReport:
@@ -72,8 +73,7 @@ def seed_stock_levels(loaded: DataFrame, store: Store) -> int:
     """Start ``levels`` from an append-only table: its newest row per key. Returns the rows without a key."""
     values = loaded.withColumn("unit_price", without_nan(F.col("unit_price"))).select(*STOCK_KEY, *_MERGED_VALUES)
     newest = latest(values.where(_has_key()), STOCK_KEY, [STAMP_COLUMN, "quantity", "unit_price"])
-    with store.transaction() as transaction:
-        transaction.replace("levels", newest.withColumn("action", F.lit("kept")))
+    store.replace("levels", newest.withColumn("action", F.lit("kept")))
     return values.where(~_has_key()).count()
 
 
@@ -140,11 +140,11 @@ def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str, output: str | No
     """Write the loaded table without the loads that were run twice, and report on every load."""
     table, store = read_table(spark, data_dir, "loaded_stock"), Store.at(spark, output, "stock-without-reruns")
     with cleaned_up(spark), store.transaction() as transaction:
-        loads = transaction.replace("loads", find_reruns(table))
-        reruns = loads.where("is_rerun").select(STAMP_COLUMN)
-        cleaned = transaction.replace("stock", lookup(table, reruns, [STAMP_COLUMN], "anti").select(*table.columns))
-    kept = cleaned.groupBy(STAMP_COLUMN).agg(F.count(F.lit(1)).alias("rows_kept"))
-    return loads.join(kept, STAMP_COLUMN, "left").na.fill({"rows_kept": 0})
+        transaction.replace("loads", find_reruns(table))
+        reruns = transaction.read("loads").where("is_rerun").select(STAMP_COLUMN)
+        transaction.replace("stock", lookup(table, reruns, [STAMP_COLUMN], "anti").select(*table.columns))
+    kept = store.read("stock").groupBy(STAMP_COLUMN).agg(F.count(F.lit(1)).alias("rows_kept"))
+    return store.read("loads").join(kept, STAMP_COLUMN, "left").na.fill({"rows_kept": 0})
 
 
 def _has_key() -> Column:

@@ -52,7 +52,8 @@ WITH loads AS (
     SELECT ingestion_timestamp, count(*) AS n_rows, list_sort(list(struct_pack({", ".join(STOCK_COLUMNS)}))) AS content
     FROM loaded_stock GROUP BY ALL),
 compared AS (
-    SELECT ingestion_timestamp, n_rows, min(ingestion_timestamp) OVER (PARTITION BY content) AS original_load FROM loads)
+    SELECT ingestion_timestamp, n_rows, min(ingestion_timestamp) OVER (PARTITION BY content) AS original_load
+    FROM loads)
 SELECT *, original_load <> ingestion_timestamp AS is_rerun,
        CASE WHEN original_load = ingestion_timestamp THEN n_rows ELSE 0 END AS rows_kept
 FROM compared"""

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A feed may have both SKU and sku, and a DataFrame of its records then has both columns.
+    "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together, all or nothing.
 
-Spark writes every change into new folders. One small JSON file, created last, then names the
-folders that make up each table and records how far the job has come. Readers follow the newest
-such file, so a job that stops half-way leaves nothing visible and knows where to resume::
+Spark alone cannot publish two tables, or a table and a job's progress, in one step. So it writes
+every change into new folders. One small JSON file, created last, then names the folders that make
+up each table and records how far the job has come. Readers follow the newest such file, so a job
+that stops half-way leaves nothing visible and knows where to resume::
 
     <root>/_commits/0000000007.json
     <root>/objects/<write id>/part-*.parquet
@@ -74,31 +75,36 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes on top of a snapshot. Each write returns its rows, read back from storage."""
+    """Changes on top of a snapshot, which ``read`` sees before they are committed."""
 
-    def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, add_columns: bool = False
-    ) -> DataFrame:
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._last_written: dict[str, list[str]] = {}
+
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, add_columns: bool = False) -> None:
         """Add rows by column name. The first write creates the table and fixes its columns."""
         if name not in self.tables:
-            return self.replace(name, rows, partition_by)
+            self.replace(name, rows, partition_by)
+            return
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         rows = conform(rows, widen(schema, rows.schema) if add_columns else schema)
-        return self._write(name, rows, table.partition_by, kept=table.folders)
+        self._write(name, rows, table.partition_by, kept=table.folders)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        return self._write(name, rows, partition_by, kept=[])
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._write(name, rows, partition_by, kept=[])
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[object]
-    ) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[object]) -> None:
         """Replace the listed partitions, even by nothing, and leave all others untouched."""
         folders = self.tables[name].folders if name in self.tables else []
         replaced = set(_of_partitions(folders, partitions))
-        return self._write(name, rows, partition_by, kept=[f for f in folders if f not in replaced])
+        self._write(name, rows, partition_by, kept=[folder for folder in folders if folder not in replaced])
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> DataFrame:
+    def written(self, name: str) -> DataFrame:
+        """The rows of the last write to a table, read back so that they are not computed again."""
+        return self._read_folders(name, self._last_written[name])
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         base, write_id = files.join(self.root, name), f"w{self.version + 1}-{uuid.uuid4().hex}"
         if partition_by is None:
             rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, write_id))
@@ -109,7 +115,7 @@ class Transaction(Snapshot):
             tagged.write.options(**files.WITHOUT_MARKER).parquet(base, "append", [partition_by, _WRITE])
             written = files.matching(self.spark, base, f"*/{_WRITE}={write_id}")
         self.tables[name] = Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written)
-        return self._read_folders(name, written)
+        self._last_written[name] = written
 
 
 class Store:
@@ -129,6 +135,12 @@ class Store:
     def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
         return self.snapshot().read(name, partitions)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a commit of its own, and return it as stored."""
+        with self.transaction() as transaction:
+            transaction.replace(name, rows)
+        return transaction.read(name)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes and progress together, unless it raises or changes nothing.

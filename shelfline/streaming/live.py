@@ -67,7 +67,8 @@ def stream_price_alerts(
             records = records.unionByName(_neighbours(batch, transaction).withColumn("is_new", F.lit(False)))
         records = records.groupBy(*batch.columns).agg(F.bool_and(is_new).alias("is_new"))
         changed = with_previous(records, PRODUCT, RECENCY, ["price", "is_new"]).where(is_new | previous["is_new"])
-        steps = transaction.append("steps", with_night(changed), "night")
+        transaction.append("steps", with_night(changed), "night")
+        steps = transaction.written("steps")
         NEWEST_PRICES.merge(transaction, steps.select(*batch.columns))
 
         is_raised = price < previous["price"] * (1 - min_drop)
@@ -176,7 +177,8 @@ def stream_run_completion(
         parsed = parse_responses(spread(responses, "response_id")).withColumn("night", F.col("started_at").cast("date"))
         summaries = parsed.select(*RUN, "response_id", "fetched_at", "is_good", "n_records", "total", "night")
         is_first_batch = "pages" not in transaction.tables
-        pages = transaction.append("pages", summaries, "night")
+        transaction.append("pages", summaries, "night")
+        pages = transaction.written("pages")
         if not is_first_batch:
             stored = transaction.read("pages", days_of(pages, "started_at"))
             pages = lookup(stored, pages.select(*RUN).distinct(), RUN, "semi")

@@ -13,11 +13,14 @@ from tests.support.tables import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that the tests can have a task fail and be repeated.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving shows up any code that treats a UTC time as a local one.
         "spark.sql.session.timeZone": "America/New_York",
+        # The jobs must not depend on this setting, so the tests keep Spark's default.
+        "spark.sql.caseSensitive": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("shelfline-tests", settings)

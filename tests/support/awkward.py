@@ -40,6 +40,9 @@ SHEETS = [
     "Price ($),a - b,Prénom,İl,ΟΔΟΣ,x\u00a0\u2003y,½ ²,`q`,😀\n1,2,3,4,5,6,7,8,9\n",
     "big,mixed,gaps,flags,none\n99999999999999999999,99999999999999999999,1,true,\n1,1.5,NA,FALSE,null\n",
     "\x1f\n\x0c\n",
+    "sku,notes\nA,x\nB,\nB,\n",
+    "sku,notes\nA,x\nB,\n",
+    'NOTES,SKU\r\nNA,B\r\n"x", A\r\n,B',
     "sku,notes\n" + 'A,"' + 'long, ""text""\n' * 3000 + '"\n',
 ]
 

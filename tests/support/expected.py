@@ -56,6 +56,7 @@ BRUTE_FORCE = {
     sheets.normalize_column_names: plain_sheets.normalize_column_names,
     sheets.csv_object_quarantine: plain_sheets.csv_object_quarantine,
     sheets.csv_header_drift: plain_sheets.csv_header_drift,
+    sheets.csv_resent_uploads: plain_sheets.csv_resent_uploads,
     feeds.catalog_export_job: plain_feeds.catalog_export_job,
     feeds.catalog_export_run_report: plain_feeds.catalog_export_run_report,
     feeds.catalog_backfill_restart: plain_feeds.catalog_backfill_restart,

@@ -314,3 +314,16 @@ def csv_load_by_config(tables: Tables) -> list[Row]:
         else:
             targets[key]["n_refused"] += 1
     return list(targets.values())
+
+
+def csv_resent_uploads(tables: Tables) -> list[Row]:
+    originals, result = {}, []
+    for upload, sheet in readable(tables):
+        columns = sorted(zip(column_names(sheet.header), map(sheet.stripped, range(len(sheet.header)))))
+        rows = Counter(zip(*[cells for _, cells in columns]))
+        content = upload["bucket"], tuple(name for name, _ in columns), frozenset(rows.items())
+        original = originals.setdefault(content, upload["object_id"])
+        if sheet.rows and original != upload["object_id"]:
+            described = {name: upload[name] for name in ("object_id", "bucket", "object_key", "uploaded_at")}
+            result.append({**described, "original_object_id": original, "n_rows": len(sheet.rows)})
+    return result

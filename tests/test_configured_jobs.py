@@ -79,8 +79,8 @@ def test_sheet_load_reports_what_it_loaded_and_refused(spark, tables, tmp_path):
     refused = {row["object_id"] for row in plain_sheets.csv_object_quarantine(tables)}
     assert (report.rows_out, report.refused) == (len(plain_sheets.csv_load_job(tables)), len(refused))
     stored = Store(spark, places["QUARANTINE_PATH"]).read("quarantine").select("object_id", "content")
-    uploads = tables.rows("csv_objects")
-    assert dict(tuples_of(stored)) == {row["object_id"]: row["content"] for row in uploads if row["object_id"] in refused}
+    contents = {row["object_id"]: row["content"] for row in tables.rows("csv_objects")}
+    assert dict(tuples_of(stored)) == {object_id: contents[object_id] for object_id in refused}
 
 
 def test_export_of_a_nested_feed(export, tmp_path):
@@ -106,7 +106,11 @@ def test_export_of_a_paged_flat_feed(export, tmp_path):
 
 @pytest.mark.parametrize(
     ("pages", "status"),
-    [([[KETTLE], {"items": []}], "bad_response"), ([{"products": []}], "no_records"), ([[{"id": 1}]], "missing_column")],
+    [
+        ([[KETTLE], {"items": []}], "bad_response"),
+        ([{"products": []}], "no_records"),
+        ([[{"id": 1}]], "missing_column"),
+    ],
 )
 def test_failed_pull_leaves_the_published_file(export, tmp_path, pages, status):
     path = tmp_path / "bi/products/processed/catalog.csv"

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.labels import price_tier, rating_label
 from shelfline.operators.curation import ADDED_COLUMNS, curate_products, harmonize_products
 from shelfline.operators.nested import flatten, parse_records
-from shelfline.sources.responses import unwrap_records
+from shelfline.plans import feeds
+from shelfline.sources.responses import RECORD_ORDER, RUN, unwrap_records
+from shelfline.storage.store import Store
+from tests.support import plain_feeds
 from tests.support.awkward import NAN
-from tests.support.tables import plan_of, tuples_of
+from tests.support.tables import plan_of, rows_of, tuples_of
 
 NESTED = "id bigint, rating struct<rate: double, count: bigint>, price double, category string, image string"
 
@@ -94,6 +97,27 @@ def test_unknown_records_become_typed_columns_in_order_of_appearance(spark):
     assert tuples_of(table) == [(0, 1.0, '["x"]', 1, True, None), (1, 2.5, *[None] * 3, "7"), (2, *[None] * 4, "7a")]
 
 
+def test_fields_that_differ_only_in_case_are_kept_apart(spark, settings):
+    settings({"spark.sql.caseSensitive": True})
+    record = {"SKU": "kept", "sku": "dropped", "price": 1, "Category": "Raw", "category": "A", "rating": 2}
+    products = curate_products(parse_records(records(spark, record), ["n"]))
+    assert products.columns[:5] == ["n", "SKU", "price", "Category", "category"]
+    assert tuples_of(products)[0][:5] == (0, "kept", 1, "Raw", "a")
+
+
+def test_every_value_of_every_record_reaches_the_table_of_records(spark, tables, tmp_path):
+    columns = rows_of(feeds.feed_records_load(spark, tables.path, str(tmp_path)))
+    expected = [plain_feeds.leaves(record) for run in plain_feeds.runs(tables) for record in run.records]
+    n_values = sum(value is not None for leaves in expected for value in leaves.values())
+    own_columns = len([*RUN, *RECORD_ORDER, "ingestion_timestamp"])
+    assert sum(column["n_values"] for column in columns) == n_values + own_columns * len(expected)
+    types = {column["column_name"]: column["column_type"] for column in columns}
+    assert (types["rating_count"], types["rating_rate"], types["price"]) == ("bigint", "double", "string")
+
+    stored = Store(spark, str(tmp_path)).read("records").orderBy(*RUN, *RECORD_ORDER)
+    assert tuples_of(stored.select("rating_rate")) == [(leaves.get("rating.rate"),) for leaves in expected]
+
+
 def test_records_with_a_schema_stay_in_the_jvm(spark):
     table = parse_records(records(spark, {"rating": {"rate": 4}, "id": 3}), ["n"], NESTED)
     assert table.columns == ["n", "id", "price", "category", "image", "rating.rate", "rating.count"]

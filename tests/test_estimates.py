@@ -10,6 +10,7 @@ import pytest
 
 from shelfline.plans import catalog, models
 from shelfline.plans.sql import BOTH, CURRENT, FLAT, NESTED, label, newest
+from tests.support.awkward import IN_THE_GAP
 from tests.support.tables import assert_same_rows, rows_of
 
 MODELS = {
@@ -156,7 +157,7 @@ def test_held_out_values_do_not_reach_the_model(spark, tables, estimates, tmp_pa
 
 @pytest.mark.parametrize("job", [*MODELS, models.product_segments], ids=lambda job: job.__name__)
 def test_one_bare_product_is_enough(spark, tables, tmp_path, job):
-    pull = {name: tables.rows("product_records")[0][name] for name in ("record_id", "feed_id", "fetched_at", "landed_at")}
+    pull = {"record_id": 1, "feed_id": 1, "fetched_at": IN_THE_GAP, "landed_at": IN_THE_GAP}
     product = {**pull, "id": 1, "price": 5.0, "category": "a", "rating": 2.0}
     (row,) = rows_of(job(spark, tables.replaced({"product_records": [product]}, tmp_path).path))
     assert None not in row.values()

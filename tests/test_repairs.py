@@ -1,4 +1,4 @@
-"""Repairing sheets and mapping headers, held against sheets that the tests damage on purpose."""
+"""Repairs and suggestions, held against sheets and names that are made up or damaged for the tests."""
 
 import csv
 import io
@@ -6,11 +6,14 @@ import random
 
 import pytest
 
+from shelfline.plans import catalog, sheets
 from shelfline.plans.sheets.mapping import suggest_columns
+from shelfline.plans.sheets.recovery import load_recovered
 from shelfline.plans.sheets.repair import repair_sheets
 from shelfline.sources.tables import read_table
+from shelfline.storage.store import Store
 from tests.support import plain_sheets
-from tests.support.tables import rows_of, tuples_of
+from tests.support.tables import Tables, rows_of, tuples_of
 
 HEADER = "SKU,Item Name,Unit Price,Quantity\n"
 
@@ -38,6 +41,9 @@ def test_each_kind_of_damage_is_repaired_and_named(spark):
         'SKU;Item Name;Unit Price;Quantity\nA,1;"semi;colon";2,50;3\n',
         HEADER + 'B,"never closed\nC,next,4,5\n',
         HEADER + "D,bolts, large,6,7\nE,nuts,8,25,9\nF,pins,1,2,,\nG,clips,x,3,more\n",
+        HEADER + 'H,"two\nlines",1,2,more\n',
+        HEADER + 'I,"open,1,2\nJ,"a, b",3,4\n',
+        HEADER + 'K,open,1,"2\nL,swallowed,3,4\nM,pipe 12",5,6\n',
     ]
     columns = ["sku", "item_name", "unit_price", "quantity", "repairs", "rejected_for", "left_over"]
     assert tuples_of(repair_sheets(uploads(spark, contents)).orderBy("object_id", "row_no").select(*columns)) == [
@@ -48,6 +54,12 @@ def test_each_kind_of_damage_is_repaired_and_named(spark):
         ("E", "nuts", 8.25, 9, "joined_cells,decimal_comma", None, None),
         ("F", "pins", 1.0, 2, "cut_surplus", None, None),
         ("G", "clips", None, 3, "cut_surplus", "unit_price", "x,more"),
+        ("H", "two\nlines", 1.0, 2, "cut_surplus", None, "more"),
+        ("I", "open,1,2", None, None, "closed_quote", None, None),
+        ("J", "a, b", 3.0, 4, None, None, None),
+        ("K", "open", 1.0, 2, "closed_quote", None, None),
+        ("L", "swallowed", 3.0, 4, None, None, None),
+        ("M", 'pipe 12"', 5.0, 6, None, None, None),
     ]
 
 
@@ -73,6 +85,52 @@ def test_hidden_headers_are_recognised_by_their_values_alone(spark, tables, soun
 
 
 def test_column_is_not_suggested_twice_or_where_the_sheet_has_it(spark, tables):
-    contents = ["sku,Qty,Amount\nA,3,4\n", "sku,quantity,Qty 2\nA,3,4\n"]
+    unsplit = "sku;item_name;warehouse;unit_price;counted_on"
+    contents = ["sku,Qty,Amount\nA,3,4\n", "sku,quantity,Qty 2\nA,3,4\n", f"{unsplit}\nA;b;c;1;d\n"]
     found = suggest_columns(uploads(spark, contents), read_table(spark, tables.path, "loaded_stock"))
-    assert dict(tuples_of(found.select("header", "suggested_column"))) == {"Qty": "quantity", "Amount": None, "Qty 2": None}
+    suggested = dict(tuples_of(found.select("header", "suggested_column")))
+    assert suggested == {"Qty": "quantity", "Amount": None, "Qty 2": None, unsplit: None}
+
+
+def test_refused_sheets_are_recovered_whole_or_not_at_all(spark, tables, tmp_path):
+    contents = [
+        HEADER + "OK,accepted,1,1\n",
+        "SKU,Qty,Pallet\nA,3,p-1\nB,4,\n",
+        "SKU;Unit Price\nC;2,50\n",
+        HEADER + "D,fine,1,1\nE,misfit,1,many\n",
+        HEADER + 'F,fine,1,1\nG,"breaks o',
+        "Colour\nred\n",
+        None,
+    ]
+    store = Store(spark, str(tmp_path))
+    load_recovered(uploads(spark, contents), read_table(spark, tables.path, "loaded_stock"), store)
+    assert sorted(tuples_of(store.read("objects"))) == [
+        (1, "bad_header", 2, 2, 0, True),
+        (2, "long_row", 1, 1, 0, True),
+        (3, "bad_value", 2, 0, 1, False),
+        (4, "open_quote", 2, 1, 1, False),
+        (5, "bad_header", 1, 0, 0, False),
+        (6, "no_header", 0, 0, 0, False),
+    ]
+    assert sorted(tuples_of(store.read("stock").select("sku", "unit_price", "quantity", "repairs", "left_over"))) == [
+        ("A", None, 3, "mapped_header", "p-1"),
+        ("B", None, 4, "mapped_header", None),
+        ("C", 2.5, None, "separator,decimal_comma", None),
+    ]
+
+
+def test_most_refused_sheets_of_the_sample_are_recovered(spark, tables, sample_dir):
+    sample = Tables(sample_dir, tables.names)
+    report = rows_of(sheets.csv_load_recovered(spark, sample.path))
+    refused = {row["object_id"]: row["reason"] for row in plain_sheets.csv_object_quarantine(sample)}
+    assert {row["object_id"]: row["reason"] for row in report} == refused
+    assert sum(row["is_recovered"] for row in report) > len(refused) / 2
+
+
+def test_variants_of_a_category_are_merged_into_the_commonest(spark, tables, tmp_path):
+    spellings = [*["Größe XL"] * 2, "GRÖSSE XL", "grosse-xl", " größe xl ", "toys\u200b", "toys", "toy", "文具", None]
+    first = tables.rows("product_records")[0]
+    rows = {"product_records": [{**first, "category": text} for text in spellings], "legacy_products": []}
+    found = catalog.category_merge_suggestions(spark, tables.replaced(rows, tmp_path).path)
+    expected = [("grosse-xl", 1, "größe xl"), ("grösse xl", 1, "größe xl"), ("toys\u200b", 1, "toys")]
+    assert sorted(tuples_of(found)) == expected
