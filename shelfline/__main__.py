@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from shelfline import streaming
+from shelfline.functions.instants import as_utc
 from shelfline.plans import catalog, feeds, models, sheets, stock
 from shelfline.plans.feeds.export import run_catalog_export, run_landed_export
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
@@ -41,9 +43,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = TABLE_JOBS[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
+    accepted = inspect.signature(job).parameters
+    if args.output and "output" not in accepted:
         parser.error(f"{args.job} keeps no tables; use --result to save its rows")
-    result = job(build_session(), args.data_dir, **({"output": args.output} if args.output else {}))
+    options = {"output": args.output, "at": as_utc(args.at)}
+    result = job(build_session(), args.data_dir, **{name: options[name] for name in options if name in accepted})
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -62,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the landed tables")
     run.add_argument("--output", help="folder for the files and tables that the job keeps; reuse it to resume")
     run.add_argument("--result", help="new folder for the job's rows, as Parquet; without it the first are shown")
+    run.add_argument("--at", type=datetime.fromisoformat, help="instant to stamp rows with; by default the present")
     return parser
 
 

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
+from shelfline.functions.columns import exact_column
 from shelfline.operators.frames import measuring
 from shelfline.storage.scratch import materialize
 
@@ -46,16 +47,18 @@ class Dimension:
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that splits each hot key's facts and repeats its dimension rows to match.
 
-    The salt is the number of the partition that a fact comes from. Unlike a random number it is
-    the same when a task is retried, and unlike a hash of the row it separates exact copies.
+    The salt comes from a fact's integer columns, which usually hold an id, and from the number of
+    its partition, which separates exact copies. Unlike a random one, it is the same on a retry.
     """
     hot = F.broadcast(_hot_keys(facts, keys))
     salts = F.coalesce(_SALTS, F.lit(1))
+    ids = [exact_column(field.name) for field in facts.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), salts)
 
     def with_salts(df: DataFrame) -> DataFrame:
         return df.join(hot, F.struct(*keys).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
 
-    spread = with_salts(facts).withColumn(_SALT, F.spark_partition_id() % salts).drop(_SALTS)
+    spread = with_salts(facts).withColumn(_SALT, salt).drop(_SALTS)
     repeated = with_salts(dimension).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

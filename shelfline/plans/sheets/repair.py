@@ -79,7 +79,7 @@ def repaired_rows(sheets: DataFrame) -> DataFrame:
 
 def with_separator(sheets: DataFrame) -> DataFrame:
     """The parsed sheets that have a header, with the ``separator`` that finds the most stock columns in it."""
-    first_line = F.regexp_extract(without_bom(F.col("content")), r"[^\r\n]*[^\s][^\r\n]*", 0)
+    first_line = F.regexp_extract(without_bom(F.col("content")), r"\A[ \t\r\n]*+([^\r\n]*+)", 1)
 
     def merit(separator: Column, rank: Column) -> Column:
         names = normal_names_of(split_cells(_swap_with_comma(F.col("first_line"), separator)))

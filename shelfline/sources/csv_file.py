@@ -97,8 +97,10 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
     That reader takes one task per file, which suits a folder that was written in parallel.
     """
     texts = StructType([StructField(f"_{n}", StringType()) for n in range(len(schema))])
-    options = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "mode": "FAILFAST"}
-    cells = spark.read.csv(files.escape_glob(folder), texts, **options)
+    # Left unset, the second of these is NUL, and the reader drops that character from quoted text.
+    quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **quotes)
+    cells = reader.csv(files.escape_glob(folder), texts)
 
     def value(cell: Column, field: StructField) -> Column:
         is_json = isinstance(field.dataType, (ArrayType, MapType, StructType))

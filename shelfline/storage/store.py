@@ -141,6 +141,11 @@ class Store:
             transaction.replace(name, rows)
         return transaction.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many folders. Its rows stay the same."""
+        with self.transaction() as transaction:
+            transaction.replace(name, transaction.read(name), transaction.tables[name].partition_by)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes and progress together, unless it raises or changes nothing.

@@ -177,8 +177,9 @@ def test_command_line(spark, tables, tmp_path, capsys, monkeypatch):
     main(["list"])
     assert "catalog_cube" in capsys.readouterr().out
 
-    main(["run", "clean_any_table", tables.path, "--result", str(tmp_path / "rows")])
-    assert spark.read.parquet(str(tmp_path / "rows")).count() == len(tables.rows("stock_rows"))
+    main(["run", "clean_any_table", tables.path, "--result", str(tmp_path / "rows"), "--at", STAMP])
+    stamps = spark.read.parquet(str(tmp_path / "rows")).groupBy("ingestion_timestamp").count()
+    assert tuples_of(stamps) == [(STAMP, len(tables.rows("stock_rows")))]
 
     config = load_config(tmp_path, "n\n1\n", {"TARGET_PATH": str(tmp_path / "tables")})
     (tmp_path / "config.json").write_text(json.dumps(config))

@@ -60,6 +60,15 @@ def test_partitions_are_replaced_one_by_one(spark, store):
     assert before.count() == 3
 
 
+def test_compaction_leaves_one_folder_per_partition(spark, store):
+    for _ in range(3):
+        with store.transaction() as transaction:
+            transaction.append("a", spark.range(2).withColumn("part", F.col("id")), "part")
+    store.compact("a")
+    assert len(store.snapshot().tables["a"].folders) == 2
+    assert tuples_of(store.read("a", [1])) == [(1, 1)] * 3
+
+
 def test_keyed_table_is_rewritten_before_its_changes_pile_up(spark, store):
     totals = KeyedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     batches = [spark.range(20_000), *[spark.range(1)] * (MAX_PENDING_MERGES + 1)]
