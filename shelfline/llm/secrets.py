@@ -70,7 +70,7 @@ def find_secrets(
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The ``start``, ``end`` and ``value`` of all matches. Their places follow from the lengths of what lies between."""
+    """The ``start``, ``end`` and ``value`` of all matches, placed by the lengths of the gaps between them."""
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
