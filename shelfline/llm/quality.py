@@ -87,7 +87,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 
 class _Terms:
     def __init__(self):
-        self._cache = WordCache(self._describe, functools.partial(split_words, marks=""))
+        self._cache = WordCache(self._describe, functools.partial(split_words, at_marks=False))
 
     def weights(self, texts: pa.Array) -> np.ndarray:
         """A row per text with the square root of each term's share, so that length does not count."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this much at a time, or on one text if that is longer. It bounds the task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SLICE_ROWS = 4096
 
 

@@ -54,9 +54,10 @@ def write_tokens(
             yield from shard.chunks(least=block_ids)
         yield from shard.chunks(least=1)
 
-    rows = docs.select(doc_id(), valid_text(whole_text()).alias("text")).withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    ordered.mapInArrow(to_chunks, _CHUNKS).write.options(**_CONTAINER).parquet(files.join(folder, "chunks"))
+    rows = docs.select(doc_id(), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
+    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    chunks = ordered.select("doc_id", valid_text(F.col("text")).alias("text")).mapInArrow(to_chunks, _CHUNKS)
+    chunks.write.options(**_CONTAINER).parquet(files.join(folder, "chunks"))
     _index(_table(spark, folder, "chunks")).write.parquet(files.join(folder, "index"))
 
 
@@ -96,7 +97,7 @@ def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     planes = [(ids >> shift).astype(np.uint8) for shift in shifts]
     if plane_bits == BIT_PLANES:
         planes = [np.packbits(plane & 1) for plane in planes]
-    compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
+    compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     return [compressor.compress(plane) for plane in planes]
 
 

@@ -6,11 +6,12 @@ import re
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfline.llm.tasks import PerWorker, Ragged
-from shelfline.llm.words import CLAUSE_MARKS, Split, WordCache, keep_whole, split_words
+from shelfline.llm.words import Split, WordCache, keep_whole, split_words
 from shelfline.storage import files
 
 # The pre-tokenizer pattern of lower-casing vocabularies that mark the ends of words.
@@ -30,7 +31,9 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_UNCUT_TOKEN = re.compile(rf"<[^\s{CLAUSE_MARKS}]*>")
+# For those pre-tokenizers, a word of Latin-1 letters is always a single pre-token.
+_PLAIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = re.compile(f" ?{_PLAIN_LETTERS}")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,22 +74,49 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 def _is_uncut(token: dict) -> bool:
     reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return bool(_UNCUT_TOKEN.fullmatch(token["content"])) and not reaches_out
+    is_bracketed = re.fullmatch(r"<\S*>", token["content"]) is not None
+    return is_bracketed and not reaches_out and len(split_words(pa.array([token["content"]]))[0]) == 1
 
 
 class Encoder:
     """The ids of texts, without begin or end tokens. The library sees each distinct word once."""
 
     def __init__(self, definition: str):
-        self._tokenizer = parse(definition)
-        self._cache = WordCache(self._encode_words, safe_split(definition))
+        self._tokenizer, split = parse(definition), safe_split(definition)
+        self._merge = self._tokenizer.model.tokenize
+        self._spelling = _plain_spelling(self._tokenizer) if split is split_words else None
+        ignores_case_and_space = self._spelling and " A".translate(self._spelling) == "a"
+        self._cache = WordCache(self._encode_words, split, _fold_plain_words if ignores_case_and_space else None)
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._cache.joined(texts)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return pa.array(map(self._encode_word, words), pa.list_(pa.int32()))
+
+    def _encode_word(self, word: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _fold_plain_words(words: pa.Array) -> pa.Array:
+    bare = pc.ascii_ltrim(words, " \n")
+    return pc.if_else(pc.match_substring_regex(bare, f"^{_PLAIN_LETTERS}$"), pc.utf8_lower(bare), words)
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What normalizing and pre-tokenizing make of each character of a plain word.
+
+    Those two steps cost three times as much as the merges, and for such a word they only respell it.
+    """
+
+    def pre_token(word: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
+
+    letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+    return {ord(letter): pre_token(letter) for letter in letters} | {ord(" "): pre_token(" a").removesuffix("a")}
 
 
 def shared_encoder(spark: SparkSession, path: str) -> PerWorker:

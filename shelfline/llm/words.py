@@ -4,7 +4,6 @@ Text repeats its words endlessly, so an operator that is slow per word, such as
 ten times faster if it sees each word once. Cutting, looking up and reassembling are vectorised.
 """
 
-import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -13,21 +12,20 @@ import pyarrow.compute as pc
 
 from shelfline.llm.tasks import Ragged
 
-CLAUSE_MARKS = ".,;:!?"
-
 # What a worker keeps of the words that it has seen. Forgetting costs time and never changes a result.
 CACHED_WORDS = 1_000_000
 CACHED_BYTES = 32 << 20
 _LONGEST_KEPT = 64
 
 Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+Fold = Callable[[pa.Array], pa.Array]
 
 
-def split_words(texts: pa.Array, marks: str = CLAUSE_MARKS) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, at_marks: bool = True) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words that lose no byte, and give the bounds of each text among them.
 
-    A word starts at a run of white space, and at any of ``marks`` after an ASCII letter. Where the
-    bytes alone leave doubt whether a run starts, there is no cut.
+    A word starts at a run of white space, and if ``at_marks`` at punctuation after an ASCII letter.
+    Where the bytes alone leave doubt whether a run starts, there is no cut.
     """
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
@@ -40,10 +38,10 @@ def split_words(texts: pa.Array, marks: str = CLAUSE_MARKS) -> tuple[pa.Array, n
     starts[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
     # All white space beyond ASCII has a lead byte of C2, E1, E2 or E3.
     starts[2:-1] &= data[:-2] != 0xC2
-    starts[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
-    if marks:
-        after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-        starts[1:-1] |= after_letter & functools.reduce(np.logical_or, (here == ord(mark) for mark in marks))
+    starts[3:-1] &= ~_is_between(data[:-3], "\xe1", "\xe3")
+    if at_marks:
+        is_mark = _is_between(here, "!", "/") | _is_between(here, ":", ";") | (here == ord("?"))
+        starts[1:-1] |= is_mark & _is_between(before | 0x20, "a", "z")
     starts[offsets] = True
 
     cuts = np.flatnonzero(starts)
@@ -51,39 +49,55 @@ def split_words(texts: pa.Array, marks: str = CLAUSE_MARKS) -> tuple[pa.Array, n
     return words, np.searchsorted(cuts, offsets)
 
 
+def _is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return data - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+
 def keep_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Take each text as a single word."""
     return texts.cast(pa.large_string()), np.arange(len(texts) + 1)
 
 
 class WordCache:
-    """Applies ``compute``, which gives one value per word, to the words of texts."""
+    """Applies ``compute``, which gives one value per word, to the words of texts.
+
+    ``fold`` may respell words in ways that ``compute`` does not notice, so that fewer are distinct.
+    """
 
     _WORDS_PER_CALL = 1024
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], split: Split = split_words):
-        self._compute, self._split = compute, split
+    def __init__(self, compute: Callable[[list[str]], pa.Array], split: Split = split_words, fold: Fold | None = None):
+        self._compute, self._split, self._fold = compute, split, fold
         self._words, self._values = pa.array([], pa.large_string()), compute([])
 
     def per_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every word of the texts, and the bounds of each text among them."""
         words, bounds = self._split(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, codes = coded.dictionary, coded.indices[known:]
-        unseen = range(known, len(self._words), self._WORDS_PER_CALL)
-        computed = [self._compute(self._words.slice(first, self._WORDS_PER_CALL).to_pylist()) for first in unseen]
-        self._values = pa.concat_arrays([self._values, *computed])
-        values = self._values.take(codes)
-        if len(self._words) > CACHED_WORDS or self._words.nbytes > CACHED_BYTES:
-            self._keep_only(codes.unique())
-        return values, bounds
+        coded = words.dictionary_encode()
+        distinct, codes = coded.dictionary, coded.indices
+        if self._fold:
+            folded = self._fold(distinct).dictionary_encode()
+            distinct, codes = folded.dictionary, folded.indices.take(codes)
+        return self._of_distinct(distinct).take(codes), bounds
 
     def joined(self, texts: pa.Array) -> Ragged:
         """For values that are lists: those of each text's words, end to end."""
         lists, bounds = self.per_word(texts)
         return Ragged(lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64))
 
-    def _keep_only(self, codes: pa.Array) -> None:
-        codes = codes.filter(pc.less_equal(pc.binary_length(self._words).take(codes), _LONGEST_KEPT))
-        self._words, self._values = self._words.take(codes), self._values.take(codes)
+    def _of_distinct(self, words: pa.Array) -> pa.Array:
+        # The known words are looked up among these and not the reverse, which keeps the hash table small.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unseen))
+        firsts = range(0, len(unseen), self._WORDS_PER_CALL)
+        computed = [self._compute(unseen.slice(first, self._WORDS_PER_CALL).to_pylist()) for first in firsts]
+        self._words, self._values = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._values, *computed])
+
+        values = self._values.take(entries)
+        if len(self._words) > CACHED_WORDS or self._words.nbytes > CACHED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(words), _LONGEST_KEPT)
+            self._words, self._values = words.filter(is_short), values.filter(is_short)
+        return values
