@@ -1,21 +1,21 @@
 """Estimates for the values whose absence makes curation drop a product.
 
 Each model learns from the current products that have the value, except for those whose id is
-divisible by five, which are held out to measure it. A model has a bounded number of features and
-is fitted from sums, so training takes a fixed number of passes and predicting takes no join.
+divisible by five, which are held out to measure it. What a model knows of tokens is a table of
+sums that products are joined to, so there can be any number of categories, brands and words.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import is_finite, text_array
+from shelfline.functions.columns import is_finite
 from shelfline.functions.labels import price_tier, rating_label
 from shelfline.functions.text import normalize_label, words
+from shelfline.operators.joins import Dimension, lookup
 from shelfline.operators.snapshots import PRODUCT, current_products
 from shelfline.plans.runs import log
 from shelfline.sources.tables import read_flat_products
@@ -23,13 +23,9 @@ from shelfline.storage.scratch import materialize
 
 HELD_OUT_EVERY = 5
 
-# The classifier has a weight for each category and feature. It answers with one of this many
-# commonest categories, and has as many features as keep it within this many weights.
-MAX_CATEGORIES = 2_000
-MAX_WEIGHTS = 1 << 21
-
-# A regression has a weight for each of this many commonest tokens, few enough to solve it exactly.
-MAX_TOKENS = 1_000
+# Each token of a product nominates its likeliest category, and this many nominees are scored in full.
+NOMINEES = 5
+SMOOTHING = 0.1
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -49,13 +45,14 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 def missing_price_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every current product's price from its category, brand, title, weight and size.
 
-    The model is a ridge regression on the price's logarithm, where errors are ratios.
+    The model is a regression on the price's logarithm, where errors are ratios.
     """
     sizes = {"weight": F.col("weight")} | {side: F.col("dimensions")[side] for side in ("width", "height", "depth")}
     logs = {name: F.log(_if_positive(size)) for name, size in sizes.items()}
     tokens = _tokens(category=_label("category"), brand=_label("brand"), title=words(F.col("title")))
     products = _examples(spark, data_dir, _if_positive(F.col("price")), tokens, **logs)
-    predicted = _regress(products, F.log("known"), list(logs), shrinkage=3).withColumn("estimate", F.exp("estimate"))
+    predicted = _regress(products, F.log("known"), ["category", "brand", "title"], list(logs), shrinkage=3)
+    predicted = predicted.withColumn("estimate", F.exp("estimate"))
     result = _measured(predicted, "Mean absolute error of the log price", F.abs(F.log("estimate") - F.log("known")))
     labelled = result.withColumn("tier", price_tier(F.col("estimate")))
     return labelled.toDF(*PRODUCT, "split", "price", "estimated_price", "estimated_tier")
@@ -72,9 +69,9 @@ def missing_rating_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     n_reviews = F.least(F.coalesce(F.array_size(stars), F.lit(0)), F.lit(3))
     mean_stars = F.try_divide(F.aggregate(stars, F.lit(0.0), lambda total, given: total + given), F.array_size(stars))
     by_count = {f"stars_of_{count}": F.when(n_reviews == count, mean_stars) for count in (1, 2, 3)}
-    tokens = _tokens(category=_label("category"), brand=_label("brand"), reviews=F.array(n_reviews.cast("string")))
+    tokens = _tokens(category=_label("category"), brand=_label("brand"))
     products = _examples(spark, data_dir, rating, tokens, **by_count)
-    predicted = _regress(products, F.col("known"), list(by_count), shrinkage=5)
+    predicted = _regress(products, F.col("known"), ["category", "brand"], list(by_count), shrinkage=5)
     result = _measured(predicted, "Mean absolute error of the rating", F.abs(F.col("estimate") - F.col("known")))
     labelled = result.withColumn("label", rating_label(F.col("estimate")))
     return labelled.toDF(*PRODUCT, "split", "rating", "estimated_rating", "estimated_label")
@@ -93,62 +90,94 @@ def _label(column: str) -> Column:
 
 
 def _tokens(**fields: Column) -> Column:
-    """The elements of all these arrays, each marked with its field. Nulls give nothing."""
+    """The distinct elements of all these arrays, each marked with its field. Nulls give nothing."""
 
     def marked(field: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat(F.lit(f"{field}:"), value))
 
     lists = F.array(*[marked(field, values) for field, values in fields.items()])
-    return F.array_compact(F.flatten(F.array_compact(lists)))
+    return F.array_distinct(F.array_compact(F.flatten(F.array_compact(lists))))
 
 
 def _examples(spark: SparkSession, data_dir: str, known: Column, tokens: Column, **numbers: Column) -> DataFrame:
     """The current products with their ``split``, the value to learn where it is ``known``, and features."""
     split = F.when(known.isNull(), "missing").when(F.col("product_id") % HELD_OUT_EVERY == 0, "test").otherwise("train")
-    columns = {"split": split, "known": known, "tokens": tokens, **numbers}
+    columns = {"example": F.monotonically_increasing_id(), "split": split, "known": known, "tokens": tokens, **numbers}
     current = current_products(read_flat_products(spark, data_dir))
     return materialize(current.select(*PRODUCT, *[column.alias(name) for name, column in columns.items()]))
 
 
-def _commonest(products: DataFrame, value: Column, at_most: int) -> list[str]:
-    """The values that the most training rows have, commonest first."""
-    counts = products.where(_IS_TRAIN).select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(at_most)]
-
-
 def _classify(products: DataFrame) -> DataFrame:
-    """Add an ``estimate`` that is one of the ``known`` texts of the training rows; null without any."""
-    categories = _commonest(products, F.col("known"), MAX_CATEGORIES)
-    names = text_array(categories)
-    if len(categories) < 2:
-        return products.withColumn("estimate", F.get(names, 0))
-    n_features = MAX_WEIGHTS // max(len(categories), 32)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=n_features)
-    examples = hasher.transform(products)
-    labelled = examples.where(_IS_TRAIN).withColumn("label", F.array_position(names, F.col("known")) - 1.0)
-    model = NaiveBayes(smoothing=0.1).fit(labelled.where(F.col("label") >= 0))
-    return model.transform(examples).withColumn("estimate", F.get(names, F.col("prediction").cast("int")))
-
-
-def _regress(products: DataFrame, label: Column, numbers: Sequence[str], shrinkage: float) -> DataFrame:
+    """Add an ``estimate`` that is one of the ``known`` texts of the training rows; null without any.
+
+    A product is only ever paired with its nominees, so the work does not grow with the categories.
+    """
+    train = products.where(_IS_TRAIN).select(F.col("known").alias("category"), "tokens")
+    totals = [F.count(F.lit(1)).alias("n_products"), F.sum(F.size("tokens")).alias("n_tokens")]
+    categories = Dimension(train.groupBy("category").agg(*totals), ["category"])
+    uses = train.select("category", F.explode("tokens").alias("token"))
+    pairs = Dimension(uses.groupBy("token", "category").count(), ["token", "category"])
+    likeliest = F.max(F.struct("count", "category"))
+    doubt = 1 - likeliest["count"] / (F.sum("count") + 2)
+    nomination = F.struct(doubt.alias("doubt"), likeliest["category"].alias("category")).alias("nomination")
+    vocabulary = Dimension(pairs.rows.groupBy("token").agg(nomination), ["token"])
+
+    nominees = F.slice(F.array_distinct(F.sort_array(F.collect_list("nomination"))["category"]), 1, NOMINEES)
+    trials = (
+        vocabulary.join_to(products.select("example", F.explode("tokens").alias("token")))
+        .groupBy("example")
+        .agg(F.collect_list("token").alias("tokens"), nominees.alias("nominees"))
+        .select("example", "tokens", F.size("tokens").alias("n_known"), F.explode("nominees").alias("category"))
+        .select("example", "n_known", "category", F.explode("tokens").alias("token"))
+    )
+    # Decimals add up exactly, so the order of the rows cannot decide a tie.
+    weight = F.log1p(F.col("count") / SMOOTHING).cast("decimal(12, 9)")
+    evidence = pairs.join_to(trials).groupBy("example", "n_known", "category").agg(F.sum(weight).alias("evidence"))
+    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * vocabulary.n_rows))
+    posterior = F.log("n_products") + F.col("n_known") * unseen + F.col("evidence")
+    best = categories.join_to(evidence).groupBy("example").agg(F.max(F.struct(posterior, "category")).alias("best"))
+
+    (commonest,) = categories.rows.agg(F.max(F.struct("n_products", "category"))["category"]).first()
+    return products.join(best, "example", "left").withColumn("estimate", F.coalesce("best.category", F.lit(commonest)))
+
+
+def _regress(
+    products: DataFrame, label: Column, fields: Sequence[str], numbers: Sequence[str], shrinkage: float
+) -> DataFrame:
     """Add an ``estimate`` of ``label``, within the range seen in training; null without training rows.
 
-    A token needs about ``shrinkage`` examples to get half of its weight. A null number counts as average.
+    The tokens of each field in turn explain what the earlier fields left over. A ridge regression then
+    weighs those few effects and the ``numbers``. A null number counts as average.
     """
-    statistics = [F.count(label), F.min(label), F.max(label), F.stddev_pop(label), *map(F.avg, numbers)]
-    n_train, low, high, deviation, *means = products.where(_IS_TRAIN).agg(*statistics).first()
+    statistics = [F.count(label), F.min(label), F.max(label), F.stddev_pop(label), F.avg(label), *map(F.avg, numbers)]
+    n_train, low, high, deviation, mean, *means = products.where(_IS_TRAIN).agg(*statistics).first()
     if not n_train or low == high:
         return products.withColumn("estimate", F.lit(low).cast("double"))
-    centred = {name: F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0)) for name, mean in zip(numbers, means)}
-    vocabulary = _commonest(products, F.explode("tokens"), MAX_TOKENS) or ["no token"]
-    flagger = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags", binary=True)
-    assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
-    examples = assembler.transform(flagger.transform(products.withColumns(centred)))
+    centred = {name: F.coalesce(F.col(name) - F.lit(middle), F.lit(0.0)) for name, middle in zip(numbers, means)}
+    products = products.withColumns({**centred, "residual": F.when(F.expr(_IS_TRAIN), label - mean)})
+    for field in fields:
+        products = materialize(_with_effect(products, field, shrinkage))
+    examples = VectorAssembler(inputCols=[*fields, *numbers], outputCol="features").transform(products)
     ridge = LinearRegression(regParam=shrinkage * deviation / n_train, standardization=False, solver="normal")
     model = ridge.fit(examples.where(_IS_TRAIN).select("features", label.alias("label")))
     return model.transform(examples).withColumn("estimate", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 
+def _with_effect(products: DataFrame, field: str, shrinkage: float) -> DataFrame:
+    """Add, under the field's name, the mean ``residual`` of its tokens, and take that off the residual.
+
+    A token needs ``shrinkage`` examples to get half of its effect. A training row is left out of its
+    own means, or else the regression would trust them more than they deserve on new products.
+    """
+    own = F.col("residual")
+    tokens = F.filter("tokens", lambda token: token.startswith(f"{field}:"))
+    uses = products.select("example", own, F.explode(tokens).alias("token"))
+    totals = uses.where(own.isNotNull()).groupBy("token").agg(F.sum(own).alias("total"), F.count(own).alias("n"))
+    effect = (F.col("total") - F.coalesce(own, F.lit(0.0))) / (F.col("n") - own.isNotNull().cast("int") + shrinkage)
+    effects = lookup(uses, totals, ["token"]).groupBy("example").agg(F.sum(effect).alias(field))
+    return products.join(effects, "example", "left").na.fill({field: 0.0}).withColumn("residual", own - F.col(field))
+
+
 def _measured(predicted: DataFrame, measure: str, score: Column) -> DataFrame:
     """Log the mean score on the held-out products, and return the estimates."""
     estimates = materialize(predicted.select(*PRODUCT, "split", "known", "estimate"))

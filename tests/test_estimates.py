@@ -1,6 +1,7 @@
 """Sketches against exact counts, matches against brute force, and models on held-out products."""
 
 import math
+import random
 import re
 import statistics
 from collections import Counter, defaultdict
@@ -28,11 +29,31 @@ def split_of(rows, split):
     return [row for row in rows if row["split"] == split]
 
 
+def wide_products(n_products=60_000):
+    """Made-up products of 5,000 categories that the title gives away, and 6,000 brands that set price and rating."""
+    dice, pull = random.Random(0), {"feed_id": 1, "fetched_at": IN_THE_GAP, "landed_at": IN_THE_GAP}
+    brands = [(dice.lognormvariate(3.5, 1), dice.uniform(1.5, 4.5)) for _ in range(6_000)]
+    for n in range(n_products):
+        category, brand = dice.randrange(5_000), dice.randrange(6_000)
+        price, rating = brands[brand][0] * dice.lognormvariate(0, 0.2), brands[brand][1] + dice.uniform(-0.5, 0.5)
+        title = f"new noun{category} {dice.choice(['red', 'blue', 'large'])}"
+        values = {"title": title, "category": f"c{category}", "brand": f"b{brand}", "price": price, "rating": rating}
+        yield {**pull, "record_id": n, "id": n, **values}
+
+
 @pytest.fixture(scope="module")
-def estimates(spark, tables):
+def sample_estimates(spark, tables):
     return {job: rows_of(job(spark, tables.path)) for job in MODELS}
 
 
+@pytest.fixture(scope="module", params=["sample", "wide"])
+def estimates(request, spark, tables, sample_estimates, tmp_path_factory):
+    if request.param == "sample":
+        return sample_estimates
+    wide = tables.replaced({"product_records": list(wide_products())}, tmp_path_factory.mktemp("wide"))
+    return {job: rows_of(job(spark, wide.path)) for job in MODELS}
+
+
 def test_distinct_products_are_within_five_percent(spark, tables):
     exact = tables.sql(
         f"""SELECT category, night, count(DISTINCT (feed_id, product_id)) AS n FROM {FLAT}
@@ -134,7 +155,8 @@ def test_prices_are_much_closer_than_the_median(estimates):
     median, test = statistics.median(row["price"] for row in split_of(rows, "train")), split_of(rows, "test")
     baseline = sum(abs(math.log(row["price"] / median)) for row in test)
     assert sum(abs(math.log(row["price"] / row["estimated_price"])) for row in test) <= 0.7 * baseline
-    assert all(0 < row["estimated_price"] < math.inf and row["estimated_tier"] for row in rows)
+    for price, tier in ((row["estimated_price"], row["estimated_tier"]) for row in rows):
+        assert 0 < price < math.inf and tier == ("budget" if price < 20 else "mid-range" if price <= 100 else "premium")
 
 
 def test_ratings_are_closer_than_the_mean(estimates):
@@ -142,16 +164,33 @@ def test_ratings_are_closer_than_the_mean(estimates):
     mean, test = statistics.mean(row["rating"] for row in split_of(rows, "train")), split_of(rows, "test")
     baseline = sum(abs(row["rating"] - mean) for row in test)
     assert sum(abs(row["rating"] - row["estimated_rating"]) for row in test) <= 0.9 * baseline
-    assert all(1 <= row["estimated_rating"] <= 5 and row["estimated_label"] for row in rows)
+    for rating, name in ((row["estimated_rating"], row["estimated_label"]) for row in rows):
+        assert 1 <= rating <= 5 and name == ("low" if rating < 3 else "medium" if rating < 4 else "high")
+
+
+@pytest.mark.parametrize("job", MODELS, ids=lambda job: job.__name__)
+def test_every_fifth_id_with_a_usable_value_is_held_out(tables, sample_estimates, job):
+    column = MODELS[job][0]
+    is_usable = {
+        "category": lambda product: bool((product["category"] or "").strip()),
+        "price": lambda product: 0 < (product["price"] or 0) < math.inf,
+        "rating": lambda product: 1 <= (product["rating_rate"] or 0) <= 5,
+    }[column]
+    expected = {
+        key_of(product): "missing" if not is_usable(product) else "train" if product["product_id"] % 5 else "test"
+        for product in tables.sql(CURRENT)
+    }
+    assert {key_of(row): row["split"] for row in sample_estimates[job]} == expected
+    assert all((row[column] is None) == (row["split"] == "missing") for row in sample_estimates[job])
 
 
 @pytest.mark.parametrize("job", MODELS, ids=lambda job: job.__name__)
-def test_held_out_values_do_not_reach_the_model(spark, tables, estimates, tmp_path, job):
+def test_held_out_values_do_not_reach_the_model(spark, tables, sample_estimates, tmp_path, job):
     column, estimate, fake = MODELS[job]
     records = [{**row, column: fake} if (row["id"] or 0) % 5 == 0 else row for row in tables.rows("product_records")]
     found = rows_of(job(spark, tables.replaced({"product_records": records}, tmp_path).path))
     assert len(found) == len(tables.sql(CURRENT))
-    expected = {key_of(row): row[estimate] for row in estimates[job]}
+    expected = {key_of(row): row[estimate] for row in sample_estimates[job]}
     assert {key_of(row): row[estimate] for row in found} == pytest.approx(expected)
 
 
