@@ -85,21 +85,20 @@ def late_night_rebuild(
     """Build the dated store from what landed before ``cutoff``, refresh it with the rest, and compare."""
     records, store = read_flat_products(spark, data_dir), Store.at(spark, output, "dated-catalogs")
     is_arrival = F.col("landed_at") >= ntz_literal(cutoff)
-    rebuild_nights(records.where(~is_arrival), store)
-    before = store.read("catalogs")
-    rewritten = rebuild_nights(records, store, records.where(is_arrival))
-
     pull = ["feed_id", "night"]
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*pull).agg(F.count(F.lit(1)).alias(name))
+    def counted(name: str) -> DataFrame:
+        return store.read("catalogs").groupBy(*pull).agg(F.count(F.lit(1)).alias(name))
 
+    rebuild_nights(records.where(~is_arrival), store)
+    before = materialize(counted("rows_before"))
+    rewritten = rebuild_nights(records, store, records.where(is_arrival))
     return (
         with_night(records)
         .groupBy(*pull)
         .agg(F.count_distinct(F.when(is_arrival, F.col("record_id"))).alias("n_arrivals"))
-        .join(counted(before, "rows_before"), pull, "left")
-        .join(counted(store.read("catalogs"), "rows_after"), pull, "left")
+        .join(before, pull, "left")
+        .join(counted("rows_after"), pull, "left")
         .na.fill(0)
         .select(*pull, "rows_before", "rows_after", "n_arrivals")
         .withColumn("night_rewritten", F.col("night").isin(rewritten))

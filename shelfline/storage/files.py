@@ -1,8 +1,11 @@
 """Metadata-sized file access through Hadoop, so any URI that Spark reads works here too."""
 
+import re
 import uuid
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Writer options for folders whose completeness is recorded elsewhere than in a _SUCCESS file.
@@ -79,6 +82,26 @@ def create_text(spark: SparkSession, uri: str, text: str) -> None:
         raise FileExistsError(uri)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use, making its parents as needed."""
+    (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def with_known_scheme(spark: SparkSession, uri: str) -> str:
+    """``s3a://`` for ``s3://``, unless the cluster has a file system of its own for that."""
+    is_unknown = uri.startswith("s3://") and not spark._jsc.hadoopConfiguration().get("fs.s3.impl")
+    return "s3a" + uri.removeprefix("s3") if is_unknown else uri
+
+
+def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified URI, for Python tasks, which cannot reach Hadoop's."""
+    scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", uri).groups("")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
+
+
 def locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a URI."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)

@@ -5,12 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfline.storage import files
 from shelfline.storage.store import Snapshot, Transaction
 
-# Readers never have to open more folders of changes than this.
-MAX_PENDING_MERGES = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,28 +14,17 @@ class KeyedTable:
 
     ``combine`` reduces any number of rows per key to one with the same columns. It must not
     care about their order or grouping: "the newest row", "the least time" and "the sum" all work.
-    A merge only writes its own changes, which readers combine with the rest, until the changes
-    have outgrown the table. Then the table is rewritten.
+    A merge only writes its own changes, which readers combine with the rest. Small changes are
+    combined with each other as they pile up, and with the table only once they have outgrown it.
     """
 
     name: str
     combine: Callable[[DataFrame], DataFrame]
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> None:
-        if self._is_due_for_rewrite(transaction):
-            transaction.replace(self.name, self.combine(transaction.read(self.name).unionByName(changes)))
-        else:
-            transaction.append(self.name, self.combine(changes))
+        transaction.append(self.name, self.combine(changes))
+        transaction.tidy(self.name, self.combine)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         rows = snapshot.read(self.name)
         return self.combine(rows) if len(snapshot.tables[self.name].folders) > 1 else rows
-
-    def _is_due_for_rewrite(self, snapshot: Snapshot) -> bool:
-        if self.name not in snapshot.tables:
-            return False
-        base, *pending = [
-            files.size(snapshot.spark, files.join(snapshot.root, self.name, folder))
-            for folder in snapshot.tables[self.name].folders
-        ]
-        return len(pending) >= MAX_PENDING_MERGES or sum(pending) >= base

@@ -1,22 +1,27 @@
 """A folder of Parquet tables that change together, all or nothing.
 
-Spark alone cannot publish two tables, or a table and a job's progress, in one step. So it writes
-every change into new folders. One small JSON file, created last, then names the folders that make
-up each table and records how far the job has come. Readers follow the newest such file, so a job
-that stops half-way leaves nothing visible and knows where to resume::
+Spark alone cannot publish two tables, or a table and a job's progress, in one step. So it stages
+every change outside the tables. One small JSON file, created last, then names the folders that make
+up each table and records how far the job has come. Only then are the superseded folders moved out of
+the tables and the new ones in, so any Parquet reader finds nothing but committed rows there::
 
     <root>/_commits/0000000007.json
-    <root>/objects/<write id>/part-*.parquet
-    <root>/history/night=2025-03-01/_write=<write id>/part-*.parquet
+    <root>/objects/write-id=<id>/part-*.parquet
+    <root>/history/night=2025-03-01/write-id=<id>/part-*.parquet
+    <root>/_staged/...   <root>/_retired/...
 
-Nothing is ever deleted or changed in place. A store has one writer at a time.
+A job that stops before its commit leaves nothing visible and knows where to resume. If it stops
+during the moves, whoever opens the store next finishes them. Nothing is ever deleted or changed in
+place, but a DataFrame does not outlive the rows that it reads being replaced. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,8 +33,11 @@ from shelfline.operators.frames import conform, widen
 from shelfline.storage import files
 from shelfline.storage.scratch import new_folder
 
-_COMMITS = "_commits"
-_WRITE = "_write"
+# Beyond this many folders in a table or partition, ``tidy`` merges the small ones.
+MAX_FOLDERS = 8
+
+_COMMITS, _STAGED, _RETIRED = "_commits", "_staged", "_retired"
+_WRITE = "write-id"
 
 
 @dataclass(frozen=True)
@@ -51,6 +59,8 @@ class Snapshot:
         self.version: int = commit.get("version", 0)
         self.progress: dict[str, Any] = commit.get("progress", {})
         self.tables = {name: Table(**table) for name, table in commit.get("tables", {}).items()}
+        self._staged: set[str] = set()
+        _finish_moves(spark, root, commit.get("moves", []))
 
     def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
         """A table, or only the folders of some values of its partition column."""
@@ -63,15 +73,21 @@ class Snapshot:
         return set(map(_partition_of, self.tables[name].folders))
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        table, base = self.tables[name], files.join(self.root, name)
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        paths = [files.escape_glob(files.join(base, folder)) for folder in folders]
-        if table.partition_by is None:
-            return reader.parquet(*paths)
-        return reader.option("basePath", base).parquet(*paths).select(*schema.names)
+        schema = StructType.fromJson(self.tables[name].schema)
+        paths_by_base = defaultdict(list)
+        for folder in folders:
+            base = self._base(name, folder)
+            paths_by_base[base].append(files.escape_glob(files.join(base, folder)))
+        parts = []
+        for base, paths in paths_by_base.items():
+            options = {"basePath": base} if self.tables[name].partition_by else {}
+            rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+            parts.append(rows.select(*schema.names) if options else rows)
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema).limit(0)
+
+    def _base(self, name: str, folder: str) -> str:
+        is_staged = files.join(name, folder) in self._staged
+        return files.join(self.root, _STAGED, name) if is_staged else files.join(self.root, name)
 
 
 class Transaction(Snapshot):
@@ -79,6 +95,7 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self._published = _folders(self.tables)
         self._last_written: dict[str, list[str]] = {}
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None, add_columns: bool = False) -> None:
@@ -104,17 +121,50 @@ class Transaction(Snapshot):
         """The rows of the last write to a table, read back so that they are not computed again."""
         return self._read_folders(name, self._last_written[name])
 
+    def tidy(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the small folders that many appends have left, and put their rows through ``combine``.
+
+        A folder is only rewritten once the newer ones together are as large. So a row is rewritten a
+        logarithmic number of times, and small appends never cause a large table to be rewritten.
+        """
+        table, by_partition, merged = self.tables[name], defaultdict(list), []
+        for folder in table.folders:
+            by_partition[folder.rpartition("/")[0]].append(folder)
+        for folders in (folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS):
+            sizes = [files.size(self.spark, files.join(self._base(name, folder), folder)) for folder in folders]
+            outgrown = (n for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :]))
+            merged += folders[next(outgrown, len(folders)) :]
+        if merged:
+            rows = self._read_folders(name, merged)
+            kept = [folder for folder in table.folders if folder not in merged]
+            self._write(name, combine(rows) if combine else rows.hint("rebalance"), table.partition_by, kept)
+
+    def commit(self) -> None:
+        """Publish the writes and the progress. Raises ``FileExistsError`` if another writer was faster."""
+        live = _folders(self.tables)
+        leaving = [(folder, files.join(_RETIRED, folder)) for folder in sorted(self._published - live)]
+        staged = [
+            (files.join(_STAGED, folder), folder if folder in live else files.join(_RETIRED, folder))
+            for folder in sorted(self._staged)
+        ]
+        self.version += 1
+        commit = {"version": self.version, **_state(self), "moves": leaving + staged}
+        files.create_text(self.spark, files.join(self.root, _COMMITS, f"{self.version:010d}.json"), json.dumps(commit))
+        _finish_moves(self.spark, self.root, commit["moves"])
+        self._staged, self._published = set(), live
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
-        base, write_id = files.join(self.root, name), f"w{self.version + 1}-{uuid.uuid4().hex}"
+        base, write_id = files.join(self.root, _STAGED, name), f"w{self.version + 1}-{uuid.uuid4().hex}"
         if partition_by is None:
-            rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, write_id))
-            written = [write_id]
+            written = [f"{_WRITE}={write_id}"]
+            rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, *written))
         else:
             # Rebalancing gathers small partitions into few files and splits large ones.
             tagged = rows.hint("rebalance", partition_by).withColumn(_WRITE, F.lit(write_id))
             tagged.write.options(**files.WITHOUT_MARKER).parquet(base, "append", [partition_by, _WRITE])
             written = files.matching(self.spark, base, f"*/{_WRITE}={write_id}")
         self.tables[name] = Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written)
+        self._staged.update(files.join(name, folder) for folder in written)
         self._last_written[name] = written
 
 
@@ -153,17 +203,26 @@ class Store:
         Raises ``FileExistsError`` if another writer has committed in the meantime.
         """
         transaction = Transaction(self.spark, self.root)
-        before = _commit_text(transaction)
+        before = json.dumps(_state(transaction))
         yield transaction
-        if _commit_text(transaction) != before:
-            transaction.version += 1
-            path = files.join(self.root, _COMMITS, f"{transaction.version:010d}.json")
-            files.create_text(self.spark, path, _commit_text(transaction))
+        if json.dumps(_state(transaction)) != before:
+            transaction.commit()
+
+
+def _state(snapshot: Snapshot) -> dict[str, Any]:
+    return {"progress": snapshot.progress, "tables": {name: asdict(table) for name, table in snapshot.tables.items()}}
+
+
+def _folders(tables: dict[str, Table]) -> set[str]:
+    return {files.join(name, folder) for name, table in tables.items() for folder in table.folders}
 
 
-def _commit_text(snapshot: Snapshot) -> str:
-    tables = {name: asdict(table) for name, table in snapshot.tables.items()}
-    return json.dumps({"version": snapshot.version, "progress": snapshot.progress, "tables": tables})
+def _finish_moves(spark: SparkSession, root: str, moves: list[tuple[str, str]]) -> None:
+    """The moves are made in order, so all are done once the last is."""
+    if moves and files.exists(spark, files.join(root, moves[-1][0])):
+        for source, target in moves:
+            if files.exists(spark, files.join(root, source)):
+                files.move(spark, files.join(root, source), files.join(root, target))
 
 
 def _of_partitions(folders: list[str], partitions: Collection[object]) -> list[str]:

@@ -1,6 +1,8 @@
 """Tables that a stream keeps current, and corrects when records come late or twice."""
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +102,13 @@ def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     steps = snapshot.read("steps", [night for night in snapshot.partitions("steps") if night >= first_night])
     starts = steps.where(F.col("previous").isNotNull()).select(*PRODUCT, "previous.*")
     known = steps.select(*batch.columns).union(starts.select(*batch.columns)).union(snapshot.read(NEWEST_PRICES.name))
-    return lookup(known, batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
+    return lookup(known.where(_within_keys_of(batch)), batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
+
+
+def _within_keys_of(batch: DataFrame) -> Column:
+    """A filter that reaches the scans. The tables are stored in key order, so it skips most pages of other shops."""
+    bounds = batch.agg(*[F.array(F.min(name), F.max(name)) for name in PRODUCT]).first()
+    return reduce(operator.and_, [F.col(name).between(*bound) for name, bound in zip(PRODUCT, bounds)])
 
 
 def stream_ingest_metrics(

@@ -66,6 +66,12 @@ def read_csv_text(path: Path) -> list[list[str]]:
         return list(csv.reader(file, strict=True))
 
 
+def plain_rows(*folder: object) -> list[Row]:
+    """The rows of every Parquet file below a folder, as a reader gets them that knows nothing of commits."""
+    paths = Path(*map(str, folder)).rglob("*.parquet")
+    return [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.storage.keyed import MAX_PENDING_MERGES, KeyedTable
+from shelfline.storage import files
+from shelfline.storage.keyed import KeyedTable
 from shelfline.storage.scratch import cleaned_up, materialize, new_folder, shared_folder
-from shelfline.storage.store import Store
-from tests.support.tables import file_states, tuples_of
+from shelfline.storage.store import MAX_FOLDERS, Store
+from tests.support.tables import file_states, plain_rows, tuples_of
 
 
 @pytest.fixture
@@ -52,12 +53,27 @@ def test_partitions_are_replaced_one_by_one(spark, store):
 
     with store.transaction() as transaction:
         transaction.append("a", rows(("007", 1), ("x=/*", 2), ("y", 3)), "part")
-    before = store.read("a")
     with store.transaction() as transaction:
         transaction.replace_partitions("a", rows(("y", 4)), "part", ["x=/*", "y"])
     assert sorted(tuples_of(store.read("a"))) == [("007", 1), ("y", 4)]
     assert tuples_of(store.read("a", ["y"])) == [("y", 4)]
-    assert before.count() == 3
+    assert sorted(row["n"] for row in plain_rows(store.root, "a")) == [1, 4]
+    assert sorted(row["n"] for row in plain_rows(store.root, "_retired/a")) == [2, 3]
+
+
+def test_a_commit_that_stops_during_its_moves_is_finished_by_the_next_user(spark, store, monkeypatch):
+    store.replace("a", spark.range(5))
+    move = files.move
+
+    def move_once(*arguments):
+        move(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "move", move_once)
+        store.replace("a", spark.range(2))
+    assert plain_rows(store.root, "a") == []
+    assert store.read("a").count() == len(plain_rows(store.root, "a")) == 2
 
 
 def test_compaction_leaves_one_folder_per_partition(spark, store):
@@ -69,15 +85,34 @@ def test_compaction_leaves_one_folder_per_partition(spark, store):
     assert tuples_of(store.read("a", [1])) == [(1, 1)] * 3
 
 
-def test_keyed_table_is_rewritten_before_its_changes_pile_up(spark, store):
+def test_small_batches_neither_rewrite_a_large_table_nor_grow_the_commit(spark, store):
     totals = KeyedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    batches = [spark.range(20_000), *[spark.range(1)] * (MAX_PENDING_MERGES + 1)]
-    for batch in batches:
+
+    def merge(batch):
         with store.transaction() as transaction:
             totals.merge(transaction, batch.withColumn("n", F.lit(1).cast("bigint")))
-    snapshot = store.snapshot()
-    assert len(snapshot.tables["totals"].folders) < MAX_PENDING_MERGES
-    assert tuples_of(totals.read(snapshot).where("n > 1")) == [(0, len(batches))]
+
+    merge(spark.range(50_000))
+    large = file_states(Path(store.root, "totals"))
+    for _ in range(40):
+        merge(spark.range(1, numPartitions=1))
+    assert large.items() <= file_states(Path(store.root, "totals")).items()
+    assert max(path.stat().st_size for path in Path(store.root, "_commits").glob("*.json")) < 3_000
+    assert tuples_of(totals.read(store.snapshot()).where("n > 1")) == [(0, 41)]
+
+    for _ in range(MAX_FOLDERS):
+        merge(spark.range(50_000))
+    assert large.keys().isdisjoint(file_states(Path(store.root, "totals")))
+    assert tuples_of(totals.read(store.snapshot()).agg(F.sum("n"))) == [(50_000 * (MAX_FOLDERS + 1) + 40,)]
+
+
+def test_tidying_merges_only_the_partitions_that_have_many_folders(spark, store):
+    for number in range(MAX_FOLDERS + 1):
+        with store.transaction() as transaction:
+            transaction.append("a", spark.range(1 if number else 2).withColumn("part", F.col("id")), "part")
+            transaction.tidy("a")
+    assert len(store.snapshot().tables["a"].folders) == 2
+    assert store.read("a").count() == len(plain_rows(store.root, "a")) == MAX_FOLDERS + 2
 
 
 def test_only_temporary_folders_of_the_block_are_removed(spark):
