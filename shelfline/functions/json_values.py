@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
 
+# A variant holds 128 MiB at most, and can take several times the bytes of its text.
+MAX_VARIANT_TEXT_BYTES = 16 << 20
+
 _END_OF_FRAME = "end of frame"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -26,20 +30,31 @@ def object_schema(keys: Iterable[str]) -> str:
 def parse_strict(text: Column, schema: str) -> Column:
     """The document as ``schema``; null unless the whole text is strict JSON.
 
-    A part that does not have the shape of its type is null. Spark's parser stops after the first
-    value and ignores the rest, so the text is parsed inside an array that has to end as expected.
+    A part that does not have the shape of its type is null. A document of any size can be read,
+    since a large one is streamed and only the variants in ``schema`` are built.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_FRAME}"]')))
-    return let(
-        framed,
+    in_one_piece = let(
+        F.try_parse_json(_framed(text)),
         lambda frame: F.when(
             F.try_variant_get(frame, "$[1]", "string") == _END_OF_FRAME, F.try_variant_get(frame, "$[0]", schema)
         ),
     )
+    streamed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {schema}", _STRICT)["value"]
+    return F.when(~is_large(text), in_one_piece).when(is_json(text), streamed)
+
+
+def is_large(text: Column) -> Column:
+    return F.octet_length(text) > MAX_VARIANT_TEXT_BYTES
 
 
 def is_json(text: Column) -> Column:
-    return parse_strict(text, "variant").isNotNull()
+    """Whether the whole text, of any size, is strict JSON."""
+    return F.get(F.from_json(_framed(text), "array<string>", _STRICT), 1).eqNullSafe(_END_OF_FRAME)
+
+
+def _framed(text: Column) -> Column:
+    """Spark's parsers stop after the first value, so a text is parsed inside an array that has to end as expected."""
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_OF_FRAME}"]'))
 
 
 def json_field(value: Column, key: str) -> Column:

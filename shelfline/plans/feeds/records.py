@@ -22,11 +22,11 @@ def load_records(responses: DataFrame, store: Store, at: datetime | None = None)
         store.replace("records", clean_table(table, at, passthrough_empty=False))
 
 
-def filled_columns(table: DataFrame) -> DataFrame:
-    """The columns of a table that have values, with their position from 1, their type and how many."""
+def column_report(table: DataFrame) -> DataFrame:
+    """Every column of a table that has rows, with its position from 1, its type and how many values it has."""
     counts = F.array(*[F.count(exact_column(name)) for name in table.columns])
-    columns = table.agg(counts.alias("counts")).select(F.posexplode("counts").alias("place", "n_values"))
-    return columns.where(F.col("n_values") > 0).select(
+    totals = table.agg(counts.alias("counts"), F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 0)
+    return totals.select(F.posexplode("counts").alias("place", "n_values")).select(
         (F.col("place") + 1).cast("bigint").alias("position"),
         F.get(text_array(table.columns), "place").alias("column_name"),
         F.get(text_array(column_type for _, column_type in table.dtypes), "place").alias("column_type"),
@@ -40,4 +40,4 @@ def feed_records_load(
     """Load the records of all feeds into one table with a typed column per field, and report those columns."""
     store = Store.at(spark, output, "feed-records")
     load_records(read_responses(spark, data_dir), store, at)
-    return filled_columns(store.read("records"))
+    return column_report(store.read("records"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.json_values import (
     allow_repeated_keys,
+    is_large,
     json_field,
     json_integer,
     json_number,
@@ -48,7 +49,8 @@ def parse_responses(responses: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     )
     found, is_good = F.col("_payload")[ENVELOPE_KEY], F.col("is_good")
     parsed = compute_once(responses, _payload=payload)
-    parsed = compute_once(parsed, is_good=found.isNotNull() & F.forall(found, lambda record: record.isNotNull()))
+    are_objects = found.isNotNull() & F.forall(found, lambda record: record.isNotNull())
+    parsed = compute_once(parsed, is_good=are_objects & _is_last_of_its_key(found, body))
     return parsed.withColumns(
         {
             "shape": F.when(~is_good, "error").when(_is_array(body), "array").otherwise("envelope"),
@@ -144,5 +146,11 @@ def explode_products(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_last_of_its_key(records: Column, body: Column) -> Column:
+    """The parser of large bodies keeps the records of an envelope whose key comes again with a bad value."""
+    last = F.from_json(body, f"{ENVELOPE_KEY} string")[ENVELOPE_KEY]
+    return ~is_large(body) | _is_array(body) | F.json_array_length(last).eqNullSafe(F.size(records))
+
+
 def _is_array(body: Column) -> Column:
     return F.ltrim(body, F.lit(" \t\r\n")).startswith("[")

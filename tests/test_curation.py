@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfline.functions import json_values
 from shelfline.functions.labels import price_tier, rating_label
 from shelfline.operators.curation import ADDED_COLUMNS, curate_products, harmonize_products
 from shelfline.operators.nested import flatten, parse_records
 from shelfline.plans import feeds
-from shelfline.sources.responses import RECORD_ORDER, RUN, unwrap_records
+from shelfline.sources.responses import RECORD_ORDER, RUN, parse_products, parse_responses, unwrap_records
+from shelfline.sources.tables import read_responses
 from shelfline.storage.store import Store
 from tests.support import plain_feeds
 from tests.support.awkward import NAN
@@ -92,9 +94,19 @@ def test_unknown_records_become_typed_columns_in_order_of_appearance(spark):
     table = parse_records(df, ["n"]).orderBy("n")
     assert table.dtypes == [
         ("n", "int"), ("price", "double"), ("tags", "string"), ("z.b", "bigint"), ("z.a.deep", "boolean"),
-        ("code", "string"),
+        ("code", "bigint"), ("code:string", "string"),
     ]
-    assert tuples_of(table) == [(0, 1.0, '["x"]', 1, True, None), (1, 2.5, *[None] * 3, "7"), (2, *[None] * 4, "7a")]
+    assert tuples_of(table) == [
+        (0, 1.0, '["x"]', 1, True, None, None), (1, 2.5, None, None, None, 7, None), (2, *[None] * 5, "7a"),
+    ]
+
+
+def test_a_feed_that_uses_data_as_keys_neither_stops_the_load_nor_loses_a_value(spark):
+    junk = {f"key{n}": n for n in range(10_050)}
+    table = parse_records(records(spark, {"id": 1}, {**junk, "id": 2}), ["n"], max_columns=2).orderBy("n")
+    assert table.columns == ["n", "id", "key0", "other_leaves"]
+    rest = {key: str(value) for key, value in junk.items() if key != "key0"}
+    assert [(*row[:3], dict(row[3])) for row in tuples_of(table)] == [(0, 1, None, {}), (1, 2, 0, rest)]
 
 
 def test_fields_that_differ_only_in_case_are_kept_apart(spark, settings):
@@ -112,9 +124,11 @@ def test_every_value_of_every_record_reaches_the_table_of_records(spark, tables,
     own_columns = len([*RUN, *RECORD_ORDER, "ingestion_timestamp"])
     assert sum(column["n_values"] for column in columns) == n_values + own_columns * len(expected)
     types = {column["column_name"]: column["column_type"] for column in columns}
-    assert (types["rating_count"], types["rating_rate"], types["price"]) == ("bigint", "double", "string")
+    assert (types["rating_count"], types["rating_rate"], types["price"]) == ("bigint", "double", "double")
+    assert types["price_string"] == "string"
 
     stored = Store(spark, str(tmp_path)).read("records").orderBy(*RUN, *RECORD_ORDER)
+    assert [column["column_name"] for column in sorted(columns, key=lambda c: c["position"])] == stored.columns
     assert tuples_of(stored.select("rating_rate")) == [(leaves.get("rating.rate"),) for leaves in expected]
 
 
@@ -130,6 +144,25 @@ def test_both_response_shapes_give_their_records(spark):
     assert tuples_of(found) == [(0, 0, '{"b":1,"a":2}'), (0, 1, "{}"), (1, 0, '{"c":null}')]
 
 
+def test_streamed_parsing_of_large_bodies_gives_the_same_as_that_of_small_ones(spark, tables, monkeypatch):
+    def parsed():
+        return tuples_of(parse_products(read_responses(spark, tables.path)).drop("body").orderBy("response_id"))
+
+    in_one_piece = parsed()
+    monkeypatch.setattr(json_values, "MAX_VARIANT_TEXT_BYTES", -1)
+    assert parsed() == in_one_piece
+
+
+def test_a_body_that_no_variant_could_hold_is_good_and_gives_all_its_records(spark):
+    record = json.dumps({"id": 7, "description": "x" * 4_000})
+    body = F.concat(F.lit('{"products": ['), F.repeat(F.lit(f"{record},"), F.col("n")), F.lit('{"id": 8}]}'))
+    one_row = spark.range(40_000, 40_001, numPartitions=1).toDF("n")
+    large = one_row.select(F.lit(200).alias("http_status"), body.alias("body"))
+    found = parse_responses(large).select(json_values.is_json(F.col("body")), "shape", "n_records")
+    assert tuples_of(found) == [(True, "envelope", 40_001)]
+    assert unwrap_records(large, keep=[]).count() == 40_001
+
+
 @pytest.mark.parametrize("body", ['{"items": []}', '{"products": null}', "7", "[{"])
 def test_other_shapes_fail_a_strict_read(spark, body):
     with pytest.raises(PySparkException, match="Not a list of records"):
