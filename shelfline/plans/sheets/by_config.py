@@ -13,16 +13,20 @@ from shelfline.config import resolve_load_configs
 from shelfline.functions.cells import clean_cell
 from shelfline.functions.headers import column_names_of
 from shelfline.functions.instants import STAMP_COLUMN, stamp_text
+from shelfline.operators.frames import compute_once
 from shelfline.operators.joins import Dimension, lookup
 from shelfline.operators.snapshots import latest
 from shelfline.plans.runs import DEFAULT_STAMP
+from shelfline.sinks.many_tables import measure_tables, publish_tables, stage_tables
 from shelfline.sources.sheets import parse_sheets
 from shelfline.sources.tables import read_table, read_uploads
+from shelfline.storage import files
 from shelfline.storage.scratch import cleaned_up, materialize
 from shelfline.storage.store import Store
 
 OBJECT = ["bucket", "object_key"]
 TARGET = ["db_name", "db_table"]
+TABLES = "tables"
 
 
 def csv_load_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +56,10 @@ def load_by_config(configs: DataFrame, objects: DataFrame, store: Store, at: dat
 
     A target's first load fixes its columns, and a later one with any other column is refused
     whole. That is all that order decides, so the loads can run side by side. The store gets the
-    definitions in ``targets``, the verdicts in ``loads`` and a folder per target in ``rows``.
+    definitions in ``targets``, the verdicts in ``loads`` and the names of the written files in ``files``.
+    Each target is a plain Parquet table with its own columns, in a folder below ``tables``.
     """
+    staging = files.join(store.root, "_staged_files")
     with cleaned_up(store.spark), store.transaction() as transaction:
         requests = resolve_load_configs(configs).where("is_valid")
         if "loads" in transaction.tables:
@@ -74,10 +80,11 @@ def load_by_config(configs: DataFrame, objects: DataFrame, store: Store, at: dat
         unknown = F.array_except("columns", "table_columns")
         verdict = [(F.size(unknown) == 0).alias("accepted"), unknown.alias("unknown_columns")]
         targeted = lookup(loads, transaction.read("targets"), TARGET)
-        verdicts = targeted.select("config_id", *TARGET, "object_id", *verdict)
+        verdicts = targeted.select("config_id", *TARGET, "object_id", "table_columns", *verdict)
         transaction.append("loads", verdicts)
         accepted = transaction.written("loads").where("accepted")
-        transaction.append("rows", _rows_of(accepted, sheets, at), partition_by="target")
+        transaction.append("files", stage_tables(_arranged(accepted, sheets, at), staging))
+    publish_tables(store.read("files"), staging, files.join(store.root, TABLES))
 
 
 def _named_sheets(requests: DataFrame, objects: DataFrame) -> DataFrame:
@@ -89,30 +96,30 @@ def _named_sheets(requests: DataFrame, objects: DataFrame) -> DataFrame:
     return materialize(sheets.select(*OBJECT, "uploaded_at", "object_id", has_rows.alias("has_rows"), columns, "rows"))
 
 
-def _rows_of(loads: DataFrame, sheets: DataFrame, at: datetime | None) -> DataFrame:
-    """The rows of each load as a map of cells, since every target has columns of its own."""
+def _arranged(loads: DataFrame, sheets: DataFrame, at: datetime | None) -> DataFrame:
+    """Each load with its rows cleaned, stamped and in the order of its target's columns."""
     # A few bytes of config can stand for a whole sheet, so the loads are spread before they grow.
     spread = loads.repartition(loads.sparkSession.sparkContext.defaultParallelism, "config_id")
-    rows = lookup(spread, sheets.where("has_rows").select("object_id", "columns", "rows"), ["object_id"]).select(
-        _folder_name().alias("target"), "config_id", "columns", F.explode("rows").alias("row")
-    )
-    cells = F.map_from_arrays("columns", F.transform("columns", lambda _, place: clean_cell(F.get("row", place))))
-    stamped = F.map_concat(
-        F.map_filter(cells, lambda name, _: name != STAMP_COLUMN),
-        F.create_map(F.lit(STAMP_COLUMN), F.lit(stamp_text(at))),
-    )
-    return rows.select("target", "config_id", stamped.alias("cells"))
+    joined = lookup(spread, sheets.where("has_rows").select("object_id", "columns", "rows"), ["object_id"])
+    places = F.transform("table_columns", lambda name: F.array_position("columns", name).cast("int") - 1)
+
+    def arranged(row: Column) -> Column:
+        def cell(name: Column, place: Column) -> Column:
+            return F.when(name == STAMP_COLUMN, stamp_text(at)).otherwise(clean_cell(F.get(row, place)))
+
+        return F.zip_with("table_columns", "places", cell)
+
+    placed = compute_once(joined, places=places).select(_folder_name(), "table_columns", F.transform("rows", arranged))
+    return placed.toDF("table", "columns", "rows")
 
 
 def read_target(store: Store, db_name: str, db_table: str) -> DataFrame:
-    """One target table under its own columns. Only that target's folder is read."""
-    snapshot = store.snapshot()
-    targets = snapshot.read("targets").where((F.col("db_name") == db_name) & (F.col("db_table") == db_table))
-    definition = targets.select(_folder_name(), "table_columns").first()
+    """One target table. Any Parquet reader gets the same from its folder."""
+    targets = store.read("targets").where((F.col("db_name") == db_name) & (F.col("db_table") == db_table))
+    definition = targets.select(_folder_name()).first()
     if definition is None:
         raise KeyError(f"No load has created {db_name}.{db_table}")
-    folder, columns = definition
-    return snapshot.read("rows", [folder]).select(*[F.col("cells")[name].alias(name) for name in columns])
+    return store.spark.read.parquet(files.escape_glob(files.join(store.root, TABLES, definition[0])))
 
 
 def target_summary(store: Store) -> DataFrame:
@@ -121,13 +128,13 @@ def target_summary(store: Store) -> DataFrame:
     loads = snapshot.read("loads").groupBy(*TARGET).agg(
         F.count_if("accepted").alias("n_loads"), F.count_if(~F.col("accepted")).alias("n_refused")
     )
-    stored = snapshot.read("rows").groupBy("target").agg(
-        F.max(F.size("cells")).cast("bigint").alias("n_columns"), F.count(F.lit(1)).alias("n_rows")
+    stored = measure_tables(snapshot.read("files"), files.join(store.root, TABLES)).groupBy("table").agg(
+        F.max("n_columns").alias("n_columns"), F.sum("n_rows").alias("n_rows")
     )
-    targets = snapshot.read("targets").withColumn("target", _folder_name())
+    targets = snapshot.read("targets").withColumn("table", _folder_name())
     return (
         targets.join(loads, TARGET)
-        .join(stored, "target")
+        .join(stored, "table")
         .select(*TARGET, "created_by", "n_columns", "n_loads", "n_refused", "n_rows")
     )
 
@@ -147,4 +154,4 @@ def _last_uploads(sheets: DataFrame) -> DataFrame:
 
 
 def _folder_name() -> Column:
-    return F.concat_ws("@", F.url_encode("db_table"), F.url_encode("db_name"))
+    return F.format_string("table=%s@%s", F.url_encode("db_table"), F.url_encode("db_name"))

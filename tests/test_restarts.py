@@ -1,5 +1,6 @@
 """Jobs that are stopped, restarted, repeated or fed in pieces end with the result of one clean run."""
 
+import json
 import random
 import shutil
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from shelfline.storage import files
 from shelfline.storage.store import Store
 from shelfline.streaming.runner import Pace
 from tests.support.expected import expected_rows
-from tests.support.tables import assert_same_rows, file_states, tuples_of
+from tests.support.tables import assert_same_rows, file_states, plain_rows, tuples_of
 
 STREAMS = {
     streaming.stream_csv_load: "csv_objects",
@@ -114,8 +115,10 @@ def test_backfill_resumes_after_a_crash_and_replays_nights_with_late_pages(spark
     responses = read_responses(spark, tables.path)
     with crash(version=2):
         backfill(responses.where(F.col("page_no") != 1), store)
+    assert len(plain_rows(store.root, "history")) == store.read("history").count() > 0
     history = feeds.catalog_backfill_restart(spark, tables.path, store.root)
     assert_same_rows(history, expected_rows(feeds.catalog_backfill_restart, tables))
+    assert len(plain_rows(store.root, "history")) == history.count()
     assert not store.read("failed_runs").isEmpty()
     assert backfill(responses, store) == 0
 
@@ -142,6 +145,13 @@ def test_rebuild_leaves_the_files_of_other_nights_untouched(spark, tables, store
     assert rebuild_nights(records, store, records.where(is_late)) == [date(2025, 3, 4)]
     changed = file_states(tmp_path / "store/catalogs").items() ^ before.items()
     assert {path.parent.parent.name for path, _ in changed} == {"night=2025-03-04"}
+    assert spark.read.parquet(str(tmp_path / "store/catalogs")).count() == store.read("catalogs").count()
+
+
+def test_child_tables_hold_only_their_last_export(spark, tables, tmp_path):
+    for _ in range(2):
+        children = catalog.catalog_child_tables(spark, tables.path, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "tags")).count() == children.where("field = 'tags'").count() > 0
 
 
 def test_star_keeps_its_keys_and_adds_no_rows_when_loaded_again(spark, tables, store):
@@ -155,6 +165,8 @@ def test_star_keeps_its_keys_and_adds_no_rows_when_loaded_again(spark, tables, s
     early_keys = keys()
     facts = catalog.catalog_star_load(spark, tables.path, store.root)
     assert_same_rows(facts.drop(*entities), tables.sql(STAR_FACTS))
+    assert len(plain_rows(store.root, "fact_listing")) == facts.count()
+    assert len(plain_rows(store.root, "dim_product")) == facts.select("product_key").distinct().count()
     for early, pairs in zip(early_keys, keys()):
         assert early < pairs
         assert len({key for key, *_ in pairs} - {None}) == len({pair[1:] for pair in pairs}) == len(pairs)
@@ -168,6 +180,11 @@ def test_merging_a_stock_sheet_again_changes_nothing(spark, tables, store):
 def test_configs_that_have_run_are_not_run_again(spark, tables, store):
     configs, objects = read_table(spark, tables.path, "load_configs"), read_uploads(spark, tables.path)
     load_by_config(configs.where(F.col("config_id") < 50), objects, store)
+    with crash(version=2):
+        load_by_config(configs, objects, store)
+    assert len(plain_rows(store.root, "tables")) == sum(row[-1] for row in tuples_of(target_summary(store)))
+    with crash(version=2, after_commit=True):
+        load_by_config(configs, objects, store)
     load_by_config(configs, objects, store)
     expected = expected_rows(sheets.csv_load_by_config, tables)
     assert_same_rows(target_summary(store), expected)
@@ -177,6 +194,36 @@ def test_configs_that_have_run_are_not_run_again(spark, tables, store):
     assert (len(table.columns), table.count()) == (summary["n_columns"], summary["n_rows"])
 
 
+def test_each_target_is_a_plain_table_with_its_own_columns(spark, store, tmp_path):
+    # The login is made up for the test.
+    login = {"INPUT_BUCKET_NAME": "b", "DB_HOST": "db.invalid", "DB_USER": "u", "DB_PASSWORD": "p", "DB_NAME": "shop"}
+    contents = {"first": "Sku,Qty\n a ,1\n", "fewer": "QTY\nNA\n2\n", "other": "Note\nx\n"}
+    objects = [(n, "b", key, datetime(2025, 3, 1), content) for n, (key, content) in enumerate(contents.items())]
+    loads = [("first", "stock"), ("fewer", "stock"), ("other", "stock"), ("other", "notes")]
+    bodies = [json.dumps({**login, "INPUT_KEY_NAME": key, "DB_TABLE": table}) for key, table in loads]
+    configs = spark.createDataFrame(list(enumerate(bodies)), "config_id bigint, body string")
+    load_by_config(configs, spark.createDataFrame(objects, UPLOAD), store, datetime(2025, 4, 1))
+    stamped = {"ingestion_timestamp": "2025-04-01T00:00:00+00:00"}
+    stock_rows = [{"sku": sku, "qty": qty, **stamped} for sku, qty in (("a", "1"), (None, None), (None, "2"))]
+    assert_same_rows(plain_rows(store.root, "tables/table=stock@shop"), stock_rows)
+    assert plain_rows(store.root, "tables/table=notes@shop") == [{"note": "x", **stamped}]
+
+
+def test_a_sheet_with_junk_headers_neither_stops_the_evolving_load_nor_loses_a_cell(spark, store):
+    junk = {f"junk{n}": str(n) for n in range(10_050)}
+    contents = ["Sku,Qty\na,1\n", f"{','.join(junk)},sku\n{','.join(junk.values())},b\n", "Qty,New\n3,NA\n"]
+    uploads = [(n, "b", "k", datetime(2025, 3, 1), content) for n, content in enumerate(contents)]
+    load_evolving(spark.createDataFrame(uploads[:2], UPLOAD), store, max_columns=3)
+    load_evolving(spark.createDataFrame(uploads[2:], UPLOAD), store, max_columns=3)
+    rows = store.read("rows").drop("ingestion_timestamp")
+    assert rows.columns == ["sku", "qty", "junk0", "other cells"]
+    assert [(*row[:3], dict(row[3])) for row in tuples_of(rows.orderBy("sku"))] == [
+        (None, "3", None, {"new": None}),
+        ("a", "1", None, {}),
+        ("b", None, junk.pop("junk0"), junk),
+    ]
+
+
 def test_later_sheets_widen_the_evolving_table(spark, store):
     for number, content in enumerate(["A,b\n 1 ,NA\n", "New,a\nx,2\n"]):
         load_evolving(spark.createDataFrame([(number, "b", "k", datetime(2025, 3, 1), content)], UPLOAD), store)
