@@ -11,6 +11,7 @@ from shelfline.operators.frames import measuring
 from shelfline.storage.scratch import materialize
 
 _SLOT_BYTES = 8
+_BITMAP_WORDS = 1 << 20
 
 _SALT, _SALTS, _ROWS = "_salt", "_salts", "_rows"
 
@@ -63,6 +64,17 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def possibly_among(facts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all facts whose key is not that of a member. An exact join has to follow.
+
+    What is broadcast is a bitmap of the members' hashes, which has a fixed size however many they are.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_WORDS * 64))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return facts.join(F.broadcast(bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """The memory that a value takes in a row: a slot of fixed size, and any content beyond it."""
     if isinstance(data_type, StructType):

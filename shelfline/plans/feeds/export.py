@@ -9,32 +9,43 @@ from pyspark.sql import functions as F
 from shelfline.config import Config, ConfigError, ConfigSource, resolve_export_configs, save_config
 from shelfline.functions.columns import is_one_of, text_array
 from shelfline.functions.instants import STAMP_COLUMN, stamp_of
-from shelfline.operators.curation import ADDED_COLUMNS, REQUIRED_COLUMNS, label_products
+from shelfline.operators.curation import (
+    ADDED_COLUMNS,
+    COMMON_NAMES,
+    FLAT_NAMES,
+    NESTED_NAMES,
+    REQUIRED_COLUMNS,
+    label_products,
+)
 from shelfline.operators.frames import compute_once
-from shelfline.operators.joins import Dimension, lookup
-from shelfline.operators.nested import distinct_layouts, leaf_texts, leaves_of
+from shelfline.operators.joins import Dimension, possibly_among
+from shelfline.operators.nested import distinct_layouts, leaf_texts, leaves_of_each
 from shelfline.operators.ordered import running_sum
 from shelfline.operators.snapshots import latest
 from shelfline.plans.feeds.layout import catalog_columns
 from shelfline.plans.runs import RunReport, log
 from shelfline.sinks.csv_export import write_csv_files
 from shelfline.sources.responses import (
+    ENVELOPE_KEY,
+    FIRST_ERROR_STATUS,
     PAGE_ORDER,
     RECORD_ORDER,
     REQUIRED_KEYS,
     RUN,
     is_kept,
     parse_products,
+    parse_responses,
     product_columns,
-    record_texts,
 )
-from shelfline.sources.rest import read_rest
+from shelfline.sources.rest import read_rest, with_outcome
 from shelfline.sources.tables import read_documents, read_responses, read_table, table_path
 from shelfline.storage import files
 from shelfline.storage.scratch import cleaned_up, materialize, new_folder
 
 # The columns that curation types or derives. All other columns of a file pass through as text.
 CURATED_COLUMNS = ("product_id", "title", "price", "category", "rating_rate", "rating_count", *ADDED_COLUMNS)
+# The fields that it reads them from. A feed's own field with a curated name, such as product_id, passes through.
+CURATED_FIELDS = ("title", "price", "category", *COMMON_NAMES, *FLAT_NAMES, *NESTED_NAMES)
 
 
 class FailedRun(RuntimeError):
@@ -51,7 +62,7 @@ class CatalogExport:
 
 
 def summarize_pages(responses: DataFrame) -> DataFrame:
-    """One small row per response, with how many records it keeps under either dialect."""
+    """One row per response, with its typed ``products`` and how many it keeps under either dialect."""
 
     def n_kept(as_flat: bool) -> Column:
         return F.size(F.filter("products", lambda product: is_kept(product, F.lit(as_flat))))
@@ -61,6 +72,7 @@ def summarize_pages(responses: DataFrame) -> DataFrame:
         *PAGE_ORDER,
         "is_good",
         "n_records",
+        "products",
         "has_flat_rate",
         *[f"has_{key}" for key in REQUIRED_KEYS],
         n_kept(True).alias("kept_if_flat"),
@@ -86,16 +98,17 @@ def summarize_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
+def export_catalogs(responses: DataFrame, destination: Column, any_id: bool = False) -> CatalogExport:
     """Publish each feed's latest successful run at ``destination``, an absolute URI by ``feed_id``.
 
-    A first pass over all responses only finds the runs to publish. Only their pages are then
-    flattened. A feed without a successful run keeps whatever file it has.
+    A first pass over all responses types their products and finds the runs to publish. Only those runs'
+    bodies are parsed again, to flatten them. A feed without a successful run keeps whatever file it has.
+    An ``id`` that is not an integer is an empty cell, unless ``any_id`` lets it pass as it is.
     """
     pages = materialize(summarize_pages(responses))
     runs = summarize_runs(pages)
     published = Dimension(latest(runs.where(F.col("status") == "ok"), ["feed_id"], ["started_at"]), RUN)
-    records = materialize(_numbered_records(responses, published.join_to(pages)))
+    records = materialize(_numbered_records(responses, pages, published))
 
     columns = catalog_columns(distinct_layouts(records, RUN, RECORD_ORDER))
     header = F.array_union(F.coalesce("names", text_array([])), text_array([*REQUIRED_COLUMNS, *ADDED_COLUMNS]))
@@ -107,34 +120,42 @@ def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
     products = label_products(records.where(F.col("position").isNotNull()))
     products = products.withColumn(STAMP_COLUMN, stamp_of(F.col("started_at")))
     targets = report.rows.select("feed_id", "destination", "columns").toDF("file_no", "uri", "header")
-    write_csv_files(_file_rows(report.join_to(products)), targets)
+    write_csv_files(_file_rows(report.join_to(products), any_id), targets)
     log.info("Published %d catalogs", report.n_rows)
     return CatalogExport(products.select("feed_id", "position", *CURATED_COLUMNS), report.rows.drop("sources"), runs)
 
 
-def _numbered_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """All records of these pages with their leaves. Those that are kept have a ``position``.
+def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -> DataFrame:
+    """All records of these runs with their leaves. Those that are kept have a ``position``.
 
     Positions come from a running total over the pages, so the records themselves are not sorted.
     """
-    n_kept = F.when(F.col("is_flat"), F.col("kept_if_flat")).otherwise(F.col("kept_if_nested"))
-    counted = pages.select("feed_id", *PAGE_ORDER, "is_flat", n_kept.alias("n_kept"))
-    offsets = running_sum(counted, ["feed_id"], PAGE_ORDER, F.col("n_kept"), "kept_through")
-    chosen = lookup(responses, offsets.drop("feed_id", "page_no"), ["response_id"])
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        """Without the other runs, before any shuffle."""
+        return runs.join_to(rows, "semi") if runs.is_small else possibly_among(rows, runs.rows, RUN)
 
     is_flat = F.col("is_flat")
-    parsed = compute_once(parse_products(chosen), texts=record_texts())
+    n_kept = F.when(is_flat, F.col("kept_if_flat")).otherwise(F.col("kept_if_nested"))
+    counted = runs.join_to(narrowed(pages)).select("feed_id", *PAGE_ORDER, is_flat, "products", n_kept.alias("n_kept"))
+    offsets = running_sum(counted, ["feed_id"], PAGE_ORDER, F.col("n_kept"), "kept_through")
+    # A response id is unique, so this join has no hot key.
+    chosen = narrowed(responses).join(offsets.drop("feed_id", "page_no"), "response_id")
+
+    parsed = chosen.withColumn("all_leaves", leaves_of_each(F.col("body"), ENVELOPE_KEY))
     items = F.transform(
         "products",
         lambda product, place: F.struct(
             (~is_kept(product, is_flat)).alias("is_dropped"),
             place.alias("record_no"),
             product.alias("product"),
-            F.get("texts", place).alias("text"),
         ),
     )
+    with_leaves = F.transform(
+        F.sort_array(items), lambda item: item.withField("leaves", F.get("all_leaves", item["record_no"]))
+    )
     kept_first = parsed.select(
-        *RUN, *PAGE_ORDER, "is_flat", "n_kept", "kept_through", F.posexplode(F.sort_array(items)).alias("rank", "item")
+        *RUN, *PAGE_ORDER, "is_flat", "n_kept", "kept_through", F.posexplode(with_leaves).alias("rank", "item")
     )
     position = F.when(~F.col("item.is_dropped"), F.col("kept_through") - F.col("n_kept") + F.col("rank") + 1)
     return kept_first.withColumn("record_no", F.col("item.record_no")).select(
@@ -142,16 +163,19 @@ def _numbered_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
         *RECORD_ORDER,
         position.alias("position"),
         *product_columns(F.col("item.product"), is_flat),
-        leaves_of(F.col("item.text")).alias("leaves"),
+        "item.leaves",
     )
 
 
-def _file_rows(products: DataFrame) -> DataFrame:
+def _file_rows(products: DataFrame, any_id: bool) -> DataFrame:
     """Each product's cells in the order of its own feed's header."""
+    fields = [field for field in CURATED_FIELDS if not (any_id and field == "id")]
 
     def cell(name: Column, place: Column) -> Column:
-        passed = F.col("passed")[F.get("sources", place)]
-        return F.when(is_one_of(name, CURATED_COLUMNS), F.col("curated")[name]).otherwise(passed)
+        source = F.get("sources", place)
+        is_curated = is_one_of(name, CURATED_COLUMNS) & (source.isNull() | is_one_of(source, fields))
+        value = F.when(is_curated | is_one_of(name, ADDED_COLUMNS), F.col("curated")[name])
+        return value.otherwise(F.col("passed")[source])
 
     texts = F.array(*[F.col(name).cast("string") for name in CURATED_COLUMNS])
     curated = F.map_from_arrays(text_array(CURATED_COLUMNS), texts)
@@ -166,6 +190,7 @@ def run_catalog_export(spark: SparkSession, config: ConfigSource, at: datetime |
     The file goes to ``OUTPUT_PREFIX``/``OUTPUT_FILE_NAME`` in ``OUTPUT_BUCKET_NAME``. The answers are
     kept at ``LANDING_PATH``, if that is set. Raises ``FailedRun`` if any page is bad, or if the feed
     is empty or lacks price, category or rating, so a broken pull never replaces a good catalog.
+    Ids of any type are published as they are.
     """
     config = Config.load(spark, config)
     urls = config.values.get("API_URL")
@@ -176,13 +201,27 @@ def run_catalog_export(spark: SparkSession, config: ConfigSource, at: datetime |
     uri = config.object_uri("OUTPUT_BUCKET_NAME", config.output_key)
     with cleaned_up(spark):
         responses = read_rest(spark, urls, at, config.get("LANDING_PATH"))
-        export = export_catalogs(responses, F.lit(files.qualified(spark, uri)))
+        export = export_catalogs(responses, F.lit(files.qualified(spark, uri)), any_id=True)
         written = export.report.first()
         if written is None:
-            raise FailedRun(f"{uri} was not replaced: {export.runs.first()['status']}")
+            raise FailedRun(f"{uri} was not replaced: {export.runs.first()['status']}{_first_fault(responses)}")
     return RunReport(written["rows_in"], written["rows_out"], written["columns"], uri).logged()
 
 
+def _first_fault(responses: DataFrame) -> str:
+    """Which page was bad and why, if one was. Its address is cut before the query, which may hold a key."""
+    status = F.col("http_status")
+    cause = (
+        F.when(status.isNull(), F.col("failure"))
+        .when(status >= FIRST_ERROR_STATUS, F.format_string("HTTP status %d", status))
+        .when(F.col("outcome") == "not_json", "the body is not JSON")
+        .otherwise(f"the body is neither an array of objects nor has one under {ENVELOPE_KEY}")
+    )
+    bad = with_outcome(parse_responses(responses)).where(~F.col("is_good")).orderBy("page_no")
+    fault = bad.select("page_no", F.substring_index("url", "?", 1), cause).first()
+    return " on page {} at {}: {}".format(*fault) if fault else ""
+
+
 def run_landed_export(spark: SparkSession, config: ConfigSource) -> CatalogExport:
     """Publish the catalogs of all feeds whose responses have landed at ``RESPONSES_PATH``.
 

@@ -7,11 +7,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from shelfline.operators.curation import DROPPED_FIELDS
 from tests.support.plain_sheets import first_of, option, stamp, valid_config
 from tests.support.tables import Row, Tables
 
 KINDS = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
+# The fields that a catalog leaves out.
+DROPPED_FIELDS = (
+    "thumbnail", "images", "image", "reviews", "meta", "dimensions", "tags", "warrantyInformation",
+    "shippingInformation", "returnPolicy", "availabilityStatus", "minimumOrderQuantity", "sku", "weight",
+)
 APPENDED = ("price_tier", "rating_label", "ingestion_timestamp")
 
 

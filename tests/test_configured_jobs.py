@@ -8,17 +8,21 @@ from datetime import datetime
 from email.message import Message
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.__main__ import main
 from shelfline.config import Config, ConfigError
+from shelfline.operators.joins import possibly_among
 from shelfline.plans import catalog, feeds
 from shelfline.plans.feeds.export import FailedRun, run_catalog_export
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
 from shelfline.sinks.targets import open_target, serverless_target
+from shelfline.sources.responses import RUN
 from shelfline.sources.rest import read_rest, with_outcome
+from shelfline.storage import files
 from shelfline.storage.store import Store
 from tests.support import plain_feeds, plain_sheets
-from tests.support.tables import read_csv_text, rows_of, tuples_of
+from tests.support.tables import plan_of, read_csv_text, rows_of, tuples_of
 
 AT, STAMP = datetime(2025, 5, 6, 7, 8, 9, 120_000), "2025-05-06T07:08:09.120000+00:00"
 KETTLE = {"id": 8, "title": "Kettle", "price": 35.0, "category": " Kitchen", "rating": {"rate": 3.5, "count": 12}}
@@ -57,6 +61,12 @@ def test_objects_lie_in_buckets_by_default():
     assert config.object_uri("OUTPUT_BUCKET_NAME", config.output_key) == "s3a://bi/products/processed/catalog.csv"
 
 
+def test_a_config_path_may_use_either_scheme_of_the_object_store(spark, monkeypatch):
+    monkeypatch.setattr(files, "exists", lambda _, uri: uri == "s3a://configs/job.json")
+    monkeypatch.setattr(files, "read_text", lambda _, uri: json.dumps({"READ_FROM": uri}))
+    assert Config.load(spark, "s3://configs/job.json")["READ_FROM"] == "s3a://configs/job.json"
+
+
 def test_csv_load_cleans_stamps_and_appends(spark, tmp_path):
     config = load_config(tmp_path, "Item Name,Count (pcs)\n Bolt ,4\nNA,\n", serverless_target(spark, str(tmp_path)))
     report = run_csv_load(spark, config, AT)
@@ -104,10 +114,37 @@ def test_export_of_a_paged_flat_feed(export, tmp_path):
     ]
 
 
+def test_a_feeds_own_fields_with_curated_names_reach_the_file(export, tmp_path):
+    export([{"product_id": 7, "title": "a", "price": 5, "category": "X", "rating": 4.5, "rating_count": 33}])
+    assert [row[:-3] for row in read_csv_text(tmp_path / "bi/products/processed/catalog.csv")] == [
+        ["product_id", "title", "price", "category", "rating_rate", "rating_count"],
+        ["7", "a", "5.0", "x", "4.5", "33"],
+    ]
+
+
+def test_the_live_export_keeps_ids_that_are_text(export, tmp_path):
+    export([{**KETTLE, "id": "3f2b-c9"}, KETTLE, {**KETTLE, "id": None}])
+    rows = read_csv_text(tmp_path / "bi/products/processed/catalog.csv")
+    assert [row[0] for row in rows] == ["product_id", "3f2b-c9", "8", ""]
+
+
+def test_a_failed_pull_names_its_page_and_cause_but_not_its_query(export, tmp_path):
+    with pytest.raises(FailedRun, match=r"page 0 at unknown://shop/products: URLError.*unknown url type") as failure:
+        export([], API_URL="unknown://shop/products?key=made-up")
+    assert "made-up" not in str(failure.value)
+
+
+def test_bodies_of_unpublished_runs_are_dropped_before_any_shuffle(spark, as_if_large):
+    runs = spark.range(20_000).select((F.col("id") % 100).alias("feed_id"), F.col("id").alias("started_at"))
+    kept = possibly_among(runs, runs.where("started_at < 100"), RUN)
+    assert "BroadcastHashJoin" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
+    assert sorted(tuples_of(kept)) == [(n, n) for n in range(100)]
+
+
 @pytest.mark.parametrize(
     ("pages", "status"),
     [
-        ([[KETTLE], {"items": []}], "bad_response"),
+        ([[KETTLE], {"items": []}], "bad_response on page 1 at .*page-1.json: the body is neither"),
         ([{"products": []}], "no_records"),
         ([[{"id": 1}]], "missing_column"),
     ],
