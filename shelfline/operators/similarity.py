@@ -15,6 +15,7 @@ from shelfline.storage.scratch import materialize
 
 # Sets are matched through their subsets as long as they have no more of those than this.
 MAX_SUBSETS = 100
+MAX_KEY_WORDS = 4
 
 
 def best_partners(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -60,44 +61,88 @@ def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction, lon
 
 
 def _through_rare_words(left: DataFrame, right: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Match pairs with a long set. Two similar sets share one of the rarest few words of each.
+    """Match pairs with a long set. The rarest few words that two similar sets share are among the rarest of each.
 
-    A set first tries only its rarest word. A partner found that way raises the bar, which leaves
-    fewer words, and often none, through which a better one could come. So the sets of one template
-    meet through their serial numbers, and never all with all through the words they all have.
+    So the sets meet on combinations of up to four rare words, which unrelated sets hardly ever have in
+    common, even if they draw on a small vocabulary. A set first tries only its rarest combination. A
+    partner found that way raises the bar, which leaves fewer combinations, and often none, through which
+    a better one could come. So the sets of one template meet through their serial numbers.
     """
-    sets = _with_shared_words(left, right, min_size=math.ceil(threshold * (longest_short + 1)))
+    min_size = math.ceil(threshold * (longest_short + 1))
+    sets = _with_shared_words(left, right, min_size)
     size, outline = F.col("size"), ["shared", "size"]
     must_share = F.ceil(size * threshold.numerator / threshold.denominator)
+    widths = _key_widths(threshold, min_size)
 
-    def rare_words(n_to_share: Column) -> Column:
-        return F.slice("shared", 1, F.greatest(F.size("shared") - n_to_share + 1, F.lit(0)).cast("int"))
+    def keys(n_to_share: Column, slack: Fraction) -> Column:
+        """The keys of each width that sets of this size use, or that their partners do if ``slack`` allows."""
+        by_width = [
+            F.when(size.between(math.ceil(least * slack), math.floor(most / slack)), _combinations(width, n_to_share))
+            for width, (least, most) in widths.items()
+        ]
+        return F.flatten(F.array_compact(F.array(*by_width)))
 
     partners = Dimension(
         sets.where(~F.col("is_left"))
         .groupBy(*outline)
         .agg(F.min("partner").alias("partner"))
-        .select("*", F.explode(rare_words(must_share)).alias("word"), (size > longest_short).alias("is_long"))
-        .withColumnsRenamed({"shared": "partner_shared", "size": "partner_size"}),
-        ["word", "is_long"],
+        .select("*", F.inline(keys(must_share, threshold)), (size > longest_short).alias("is_long"))
+        .withColumnsRenamed({name: f"partner_{name}" for name in ("shared", "size", "at_most")}),
+        ["key", "is_long"],
     )
 
-    def best_through(probes: DataFrame, words: Column) -> DataFrame:
+    def best_through(probes: DataFrame, tried: Column) -> DataFrame:
         # Two short sets have already met through their subsets.
         kinds = F.when(size > longest_short, F.lit([True, False])).otherwise(F.lit([True]))
-        tries = probes.select(*outline, F.explode(words).alias("word")).withColumn("is_long", F.explode(kinds))
+        pairs = partners.join_to(probes.select(*outline, F.inline(tried)).withColumn("is_long", F.explode(kinds)))
+        may_be_similar = _is_similar(F.least("at_most", "partner_at_most"), size, threshold)
         n_shared = F.size(F.array_intersect("shared", "partner_shared"))
-        return _best(_similar(partners.join_to(tries), n_shared, size, threshold), outline)
+        return _best(_similar(pairs.where(may_be_similar), n_shared, size, threshold), outline)
 
     wanted = sets.where("is_left").select("words", *outline)
     probes = wanted.select(*outline).distinct()
-    first = materialize(best_through(probes, F.slice(rare_words(must_share), 1, 1)))
+    first = materialize(best_through(probes, F.slice(keys(must_share, Fraction(1)), 1, 1)))
     to_do_better = F.greatest(must_share, F.floor(F.col("similarity") * size) + 1)
-    better = best_through(probes.join(first, outline, "left"), after_first(rare_words(to_do_better)))
+    better = best_through(probes.join(first, outline, "left"), after_first(keys(to_do_better, Fraction(1))))
     found = _best(first.unionByName(better), outline)
     return lookup(wanted, found, outline).drop(*outline)
 
 
+def _key_widths(threshold: Fraction, min_size: int) -> dict[int, tuple[int, int]]:
+    """For each number of words in a key, the least and greatest size of the sets that use it.
+
+    A set takes the widest keys of which it needs no more than ``MAX_SUBSETS``.
+    """
+    widths, least = {}, 1
+    for width in range(min(MAX_KEY_WORDS, min_size), 1, -1):
+        spare = {size: size - math.ceil(threshold * size) for size in range(least, MAX_SUBSETS)}
+        affordable = [size for size in spare if math.comb(spare[size] + width, width) <= MAX_SUBSETS]
+        if affordable:
+            widths[width], least = (least, affordable[-1]), affordable[-1] + 1
+    return widths | {1: (least, 1 << 31)}
+
+
+def _combinations(width: int, n_to_share: Column) -> Column:
+    """A ``key`` for each choice of words that can be the first ``width`` of ``n_to_share`` shared ones, rarest first.
+
+    ``at_most`` is how many words a set can share if those are the first.
+    """
+
+    def hashes(words: Column, count: int, seed: Column) -> Column:
+        if not count:
+            return F.array(seed)
+        ending = F.transform(words, lambda word, n: hashes(F.slice(words, 1, n), count - 1, F.xxhash64(seed, word)))
+        return F.flatten(ending)
+
+    def ending_in(word: Column, n: Column) -> Column:
+        at_most = (F.size("shared") - n - 1 + width).alias("at_most")
+        keys = hashes(F.slice("shared", 1, n), width - 1, F.xxhash64(word))
+        return F.transform(keys, lambda key: F.struct(key.alias("key"), at_most))
+
+    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - n_to_share + width, F.lit(0)).cast("int"))
+    return F.flatten(F.transform(rarest, ending_in))
+
+
 def _with_shared_words(left: DataFrame, right: DataFrame, min_size: int) -> DataFrame:
     """The sets of both sides, with their ``size`` and, rarest first, the words ``shared`` by the sides.
 
@@ -116,9 +161,12 @@ def _with_shared_words(left: DataFrame, right: DataFrame, min_size: int) -> Data
 
 
 def _similar(pairs: DataFrame, n_shared: Column, size: Column, threshold: Fraction) -> DataFrame:
-    n_either = size + F.col("partner_size") - n_shared
-    is_similar = n_shared * threshold.denominator >= n_either * threshold.numerator
-    return pairs.where(is_similar).withColumn("similarity", n_shared / n_either)
+    similarity = n_shared / (size + F.col("partner_size") - n_shared)
+    return pairs.where(_is_similar(n_shared, size, threshold)).withColumn("similarity", similarity)
+
+
+def _is_similar(n_shared: Column, size: Column, threshold: Fraction) -> Column:
+    return n_shared * threshold.denominator >= (size + F.col("partner_size") - n_shared) * threshold.numerator
 
 
 def _best(pairs: DataFrame, keys: list[str]) -> DataFrame:
