@@ -52,13 +52,17 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that stay apart after normalising although they read the same, each with the one to merge into.
 
-    They differ only in accents, letters like ß, invisible characters, inner spaces or punctuation,
-    and split every report by category. The variant with the most rows is the one to keep.
+    They differ only in accents, letters like ß, invisible characters or what separates their words,
+    and split every report by category. Marks within a number and symbols such as ``#`` carry meaning,
+    so ``5.5`` is not ``55``. The variant with the most rows is the one to keep.
     """
     records = normalize_category(read_all_products(spark, data_dir)).where(F.col("category").isNotNull())
     categories = records.groupBy("category").agg(F.count(F.lit(1)).alias("n_rows"))
+    mark = r"[\p{Pd}\p{Pc}.,;:/]"
+    separators = rf"(?:[\p{{Z}}\s]|(?<=\p{{L}}){mark}|{mark}(?!\p{{N}}))+"
+    spaced = F.regexp_replace(F.regexp_replace("category", r"\p{Cf}", ""), separators, " ")
     # This collation compares base letters only.
-    reading = F.collate(F.regexp_replace("category", r"[\p{Z}\p{P}\p{C}]", ""), "UNICODE_CI_AI")
+    reading = F.collate(F.trim(spaced), "UNICODE_CI_AI")
     commonest_first = Window.partitionBy(reading).orderBy(F.desc("n_rows"), "category")
     variants = categories.withColumn("merge_into", F.first("category").over(commonest_first))
     return variants.where(F.col("category") != F.col("merge_into"))

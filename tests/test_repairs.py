@@ -134,3 +134,11 @@ def test_variants_of_a_category_are_merged_into_the_commonest(spark, tables, tmp
     found = catalog.category_merge_suggestions(spark, tables.replaced(rows, tmp_path).path)
     expected = [("grosse-xl", 1, "größe xl"), ("grösse xl", 1, "größe xl"), ("toys\u200b", 1, "toys")]
     assert sorted(tuples_of(found)) == expected
+
+
+def test_numbers_and_symbols_keep_categories_apart(spark, tables, tmp_path):
+    spellings = ["tv 5.5 in", "tv 55 in", "age 1-2", "age 12", "c#", "c", "size 5", "size 5", "size-5.", ".5", "5"]
+    first = tables.rows("product_records")[0]
+    rows = {"product_records": [{**first, "category": text} for text in spellings], "legacy_products": []}
+    found = catalog.category_merge_suggestions(spark, tables.replaced(rows, tmp_path).path)
+    assert tuples_of(found) == [("size-5.", 1, "size 5")]
