@@ -52,13 +52,13 @@ def open_target(spark: SparkSession, config: Config) -> Target:
     table = config["DB_TABLE"]
     if config.get("TARGET_PATH"):
         return StoreTable(Store(spark, config["TARGET_PATH"]), table)
-    url = config.get("JDBC_URL")
+    url, connections = config.get("JDBC_URL"), int(config["DB_CONNECTIONS"])
     if not url:
         settings = [config[key] for key in ("DB_HOST", "DB_NAME", "DB_USER", "DB_PASSWORD", "DB_PORT")]
-        return DatabaseTable(spark, Database.postgres(*settings), table)
+        return DatabaseTable(spark, Database.postgres(*settings), table, connections)
     options = {"user": "DB_USER", "password": "DB_PASSWORD", "driver": "JDBC_CLASS"}
     database = Database(url, {option: config[key] for option, key in options.items() if config.get(key)})
-    return (DerbyTable if url.startswith("jdbc:derby:") else DatabaseTable)(spark, database, table)
+    return (DerbyTable if url.startswith("jdbc:derby:") else DatabaseTable)(spark, database, table, connections)
 
 
 def serverless_target(spark: SparkSession, folder: str) -> dict[str, str]:
