@@ -26,7 +26,7 @@ ALPHABETS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 
-_SYMBOL_CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
+_SYMBOL_CLASSES = ("[AEIOUaeiou]", "[A-Z&&[^AEIOU]]", "[a-z&&[^aeiou]]", "[^A-Za-z]")
 _SMALLEST_P = 1e-300
 # Runs and serial correlation have a correlation of 0.75, so the four tests weigh as much as three.
 _INDEPENDENT_TESTS = 3
@@ -58,7 +58,7 @@ def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
 
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:
-    """Chi-squared over capitals, small letters and the rest. These few cells have power on short tokens too."""
+    """Chi-squared over vowels, consonants of each case, and the rest. So few cells have power on short tokens too."""
     n, size = F.length(token), F.length(alphabet)
 
     def cell_of(symbols: Column) -> Column:
