@@ -83,8 +83,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the conversations, and give counts and digests of each as read back from its ids and loss mask."""
+    return chat_round_trip(read_table(spark, data_dir, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and give counts and digests of each as read back from its ids and loss mask."""
+    """``chat_digests`` of any table of turns."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
     return chat.conversation_digests(chat.decode_chats(chat.format_chats(turns, tokenizer), tokenizer))
 
