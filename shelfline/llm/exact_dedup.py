@@ -55,11 +55,12 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def misra_gries(keys: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` values of ``key``, among them all that more than one row in ``counters + 1`` has.
 
-    Each input partition is reduced to a summary of its own, and the summaries are merged as in Agarwal
-    et al., PODS 2012: add the counters up, and take the count of the first that does not fit off all.
+    The keys are dealt out evenly by position, and each share is reduced to a summary. Those are merged as in
+    Agarwal et al., PODS 2012: add the counters up, and take the count of the first that does not fit off all.
     """
+    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(keys)))
     counted = (
-        keys.select("key", F.spark_partition_id().alias("summary"))
+        keys.select("key", share.alias("summary"))
         .repartition("summary")
         .groupBy("summary", "key")
         .agg(F.count(F.lit(1)).alias("count"))
