@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfline.llm.tasks import PerWorker, Ragged, count_off, offsets_of, slices, valid_text
 from shelfline.llm.tokenizer import Encoder, parse, read_definition
@@ -171,10 +173,11 @@ class Escaper:
 
 class _Codec:
     def __init__(self, definition: str, template: Template):
-        self._template, self._tokenizer, self._encoder = template, parse(definition), Encoder(definition)
-        self._first_reserved = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        tokenizer = parse(definition)
+        self._template, self._encoder, self._bytes = template, Encoder(definition), _token_bytes(tokenizer)
+        self._first_reserved = len(self._bytes)
         self._reserved = {marker: self._first_reserved + n for n, marker in enumerate(template.markers)}
-        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._escaper = Escaper([*template.markers, *[token for token in special if token not in self._reserved]])
 
     def assemble(self, roles_per_row: pa.ListArray, texts_per_row: pa.ListArray) -> tuple[pa.Array, pa.Array]:
@@ -225,4 +228,15 @@ class _Codec:
         return self._encoder.encode(pa.array(map(self._escaper.escape, texts), pa.large_string()))
 
     def _decoded(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False) if len(ids) else ""
+        return b"".join(self._bytes[ids].tolist()).decode()
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of each id. A byte-level vocabulary spells the unprintable ones with the characters from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    unprintable = [byte for byte in range(256) if chr(byte) not in alphabet]
+    as_latin_1 = dict(enumerate(unprintable, 0x100))
+    table = np.full(tokenizer.get_vocab_size(), b"", object)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        table[number] = token.translate(as_latin_1).encode("latin-1")
+    return table
