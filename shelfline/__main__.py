@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from shelfline import streaming
 from shelfline.functions.instants import as_utc
 from shelfline.plans import catalog, feeds, models, sheets, stock
-from shelfline.plans.feeds.export import run_catalog_export, run_landed_export
+from shelfline.plans.feeds.export import run_landed_export
+from shelfline.plans.feeds.live import run_catalog_export
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
 from shelfline.session import build_session
 

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
 
+BOM = "\ufeff"
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?|(?!"))[^,\r\n]*+'
 _CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
 _REGULAR_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,\r\n]*+)'
+_RECORD = f"{_CELL}(?:,{_CELL})*+"
 _NOT_BLANK = r"(?![ \t]*+(?:[\r\n]|\z))"
 
 
 def without_bom(text: Column) -> Column:
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def is_blank(line: Column) -> Column:
@@ -32,7 +35,22 @@ def split_lines(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The text of each record, without blank lines. An unclosed quote runs to the end."""
-    return F.regexp_extract_all(text, F.lit(f"{_NOT_BLANK}{_CELL}(?:,{_CELL})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(_NOT_BLANK + _RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``; null if there is none."""
+    return F.regexp_substr(text, F.lit(_NOT_BLANK + _RECORD))
+
+
+def split_all(text: Column) -> Column:
+    """All that lies between the line ends outside quotes, also where it is blank or empty."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(rf"[\r\n]({_RECORD})"), 1)
+
+
+def has_line_end(text: Column) -> Column:
+    """Whether there is one outside quotes."""
+    return text.rlike(rf"\A(?>{_RECORD})[\r\n]")
 
 
 def ends_inside_quotes(text: Column) -> Column:

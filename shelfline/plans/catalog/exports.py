@@ -3,18 +3,26 @@
 from datetime import datetime
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.config import Config
 from shelfline.functions.columns import exact_column, names_where, without_nan
 from shelfline.operators.cleaning import has_value
-from shelfline.operators.curation import REQUIRED_COLUMNS, curate_products, is_complete, label_products
+from shelfline.operators.curation import (
+    REQUIRED_COLUMNS,
+    complete_products,
+    curate_products,
+    is_complete,
+    label_products,
+)
 from shelfline.operators.frames import counting
 from shelfline.operators.nested import flatten
 from shelfline.operators.ordered import number_rows
 from shelfline.operators.snapshots import PRODUCT, current_products
-from shelfline.plans.runs import DEFAULT_STAMP, RunReport
+from shelfline.plans.runs import DEFAULT_STAMP, RunReport, log
 from shelfline.sinks.csv_export import write_csv, write_csv_file
 from shelfline.sources.csv_file import read_exported_csv
 from shelfline.sources.tables import read_all_products, read_flat_products, read_table
@@ -25,6 +33,10 @@ from shelfline.storage.store import Store
 # The lists of a product, each with the field of its elements that is the child table's text.
 CHILD_LISTS = {"tags": None, "images": None, "reviews": "remark"}
 
+CATALOG_COLUMNS = """
+    feed_id bigint, product_id bigint, price double, category string, rating_rate double,
+    price_tier string, rating_label string"""
+
 
 def export_to_folder(records: DataFrame, folder: str, at: datetime | None = None) -> tuple[DataFrame, RunReport]:
     """Flatten and curate records, and write them as CSV files in one pass without a shuffle.
@@ -78,6 +90,25 @@ def nested_feed_export_job(
     return products
 
 
+def current_catalog(records: DataFrame) -> DataFrame:
+    """The newest record of each product, labelled, if it is complete."""
+    return complete_products(current_products(records)).select(*StructType.fromDDL(CATALOG_COLUMNS).names)
+
+
+def publish_catalog(catalog: DataFrame, folder: str) -> RunReport:
+    """Replace the CSV files in a folder by a catalog. If that fails, the earlier files stay as they were."""
+    try:
+        _, written = counting(catalog, lambda df: write_csv(df, folder))
+    except PySparkException as error:
+        log.error("%s keeps its earlier catalog, as the export failed: %s", folder, error.getCondition() or error)
+        raise
+    return RunReport(written["rows"], written["rows"], catalog.columns, folder).logged()
+
+
+def read_published_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return read_exported_csv(spark, folder, StructType.fromDDL(CATALOG_COLUMNS))
+
+
 def harmonize_feed_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of both dialects under one set of names, labelled, including the incomplete ones."""
     products = read_all_products(spark, data_dir).select(

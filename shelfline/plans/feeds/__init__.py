@@ -2,7 +2,7 @@
 
 from shelfline.plans.feeds.backfill import catalog_backfill_restart
 from shelfline.plans.feeds.export import catalog_export_job, catalog_export_run_report
-from shelfline.plans.feeds.health import feed_outages, paging_audit
+from shelfline.plans.feeds.health import failed_pull_causes, feed_outages, paging_audit
 from shelfline.plans.feeds.layout import (
     catalog_output_columns,
     feed_schema_drift,
@@ -17,6 +17,7 @@ __all__ = [
     "catalog_export_job",
     "catalog_export_run_report",
     "catalog_output_columns",
+    "failed_pull_causes",
     "feed_outages",
     "feed_records_load",
     "feed_schema_drift",

@@ -1,12 +1,11 @@
-"""The nightly catalog export: from API responses to one curated CSV file per feed."""
+"""The nightly catalog export: from landed API responses to one curated CSV file per feed."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.config import Config, ConfigError, ConfigSource, resolve_export_configs, save_config
+from shelfline.config import Config, ConfigSource, resolve_export_configs, save_config
 from shelfline.functions.columns import is_one_of, text_array
 from shelfline.functions.instants import STAMP_COLUMN, stamp_of
 from shelfline.operators.curation import (
@@ -23,24 +22,21 @@ from shelfline.operators.nested import distinct_layouts, leaf_texts, leaves_of_e
 from shelfline.operators.ordered import running_sum
 from shelfline.operators.snapshots import latest
 from shelfline.plans.feeds.layout import catalog_columns
-from shelfline.plans.runs import RunReport, log
+from shelfline.plans.runs import log
 from shelfline.sinks.csv_export import write_csv_files
 from shelfline.sources.responses import (
     ENVELOPE_KEY,
-    FIRST_ERROR_STATUS,
     PAGE_ORDER,
     RECORD_ORDER,
     REQUIRED_KEYS,
     RUN,
     is_kept,
     parse_products,
-    parse_responses,
     product_columns,
 )
-from shelfline.sources.rest import read_rest, with_outcome
 from shelfline.sources.tables import read_documents, read_responses, read_table, table_path
 from shelfline.storage import files
-from shelfline.storage.scratch import cleaned_up, materialize, new_folder
+from shelfline.storage.scratch import materialize, new_folder
 
 # The columns that curation types or derives. All other columns of a file pass through as text.
 CURATED_COLUMNS = ("product_id", "title", "price", "category", "rating_rate", "rating_count", *ADDED_COLUMNS)
@@ -48,10 +44,6 @@ CURATED_COLUMNS = ("product_id", "title", "price", "category", "rating_rate", "r
 CURATED_FIELDS = ("title", "price", "category", *COMMON_NAMES, *FLAT_NAMES, *NESTED_NAMES)
 
 
-class FailedRun(RuntimeError):
-    """A pull gave no catalog, so the published file was left as it was."""
-
-
 @dataclass(frozen=True)
 class CatalogExport:
     """The published ``products``, a ``report`` row for each file, and the outcome of all ``runs``."""
@@ -98,12 +90,11 @@ def summarize_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def export_catalogs(responses: DataFrame, destination: Column, any_id: bool = False) -> CatalogExport:
+def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
     """Publish each feed's latest successful run at ``destination``, an absolute URI by ``feed_id``.
 
     A first pass over all responses types their products and finds the runs to publish. Only those runs'
     bodies are parsed again, to flatten them. A feed without a successful run keeps whatever file it has.
-    An ``id`` that is not an integer is an empty cell, unless ``any_id`` lets it pass as it is.
     """
     pages = materialize(summarize_pages(responses))
     runs = summarize_runs(pages)
@@ -120,7 +111,7 @@ def export_catalogs(responses: DataFrame, destination: Column, any_id: bool = Fa
     products = label_products(records.where(F.col("position").isNotNull()))
     products = products.withColumn(STAMP_COLUMN, stamp_of(F.col("started_at")))
     targets = report.rows.select("feed_id", "destination", "columns").toDF("file_no", "uri", "header")
-    write_csv_files(_file_rows(report.join_to(products), any_id), targets)
+    write_csv_files(_file_rows(report.join_to(products)), targets)
     log.info("Published %d catalogs", report.n_rows)
     return CatalogExport(products.select("feed_id", "position", *CURATED_COLUMNS), report.rows.drop("sources"), runs)
 
@@ -167,13 +158,12 @@ def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -
     )
 
 
-def _file_rows(products: DataFrame, any_id: bool) -> DataFrame:
+def _file_rows(products: DataFrame) -> DataFrame:
     """Each product's cells in the order of its own feed's header."""
-    fields = [field for field in CURATED_FIELDS if not (any_id and field == "id")]
 
     def cell(name: Column, place: Column) -> Column:
         source = F.get("sources", place)
-        is_curated = is_one_of(name, CURATED_COLUMNS) & (source.isNull() | is_one_of(source, fields))
+        is_curated = is_one_of(name, CURATED_COLUMNS) & (source.isNull() | is_one_of(source, CURATED_FIELDS))
         value = F.when(is_curated | is_one_of(name, ADDED_COLUMNS), F.col("curated")[name])
         return value.otherwise(F.col("passed")[source])
 
@@ -184,44 +174,6 @@ def _file_rows(products: DataFrame, any_id: bool) -> DataFrame:
     )
 
 
-def run_catalog_export(spark: SparkSession, config: ConfigSource, at: datetime | None = None) -> RunReport:
-    """Pull one feed from ``API_URL``, an address or a list of page addresses, and publish its catalog.
-
-    The file goes to ``OUTPUT_PREFIX``/``OUTPUT_FILE_NAME`` in ``OUTPUT_BUCKET_NAME``. The answers are
-    kept at ``LANDING_PATH``, if that is set. Raises ``FailedRun`` if any page is bad, or if the feed
-    is empty or lacks price, category or rating, so a broken pull never replaces a good catalog.
-    Ids of any type are published as they are.
-    """
-    config = Config.load(spark, config)
-    urls = config.values.get("API_URL")
-    if not isinstance(urls, list):
-        urls = [config["API_URL"]]
-    elif not urls or not all(isinstance(url, str) for url in urls):
-        raise ConfigError("API_URL must be an address or a list of addresses")
-    uri = config.object_uri("OUTPUT_BUCKET_NAME", config.output_key)
-    with cleaned_up(spark):
-        responses = read_rest(spark, urls, at, config.get("LANDING_PATH"))
-        export = export_catalogs(responses, F.lit(files.qualified(spark, uri)), any_id=True)
-        written = export.report.first()
-        if written is None:
-            raise FailedRun(f"{uri} was not replaced: {export.runs.first()['status']}{_first_fault(responses)}")
-    return RunReport(written["rows_in"], written["rows_out"], written["columns"], uri).logged()
-
-
-def _first_fault(responses: DataFrame) -> str:
-    """Which page was bad and why, if one was. Its address is cut before the query, which may hold a key."""
-    status = F.col("http_status")
-    cause = (
-        F.when(status.isNull(), F.col("failure"))
-        .when(status >= FIRST_ERROR_STATUS, F.format_string("HTTP status %d", status))
-        .when(F.col("outcome") == "not_json", "the body is not JSON")
-        .otherwise(f"the body is neither an array of objects nor has one under {ENVELOPE_KEY}")
-    )
-    bad = with_outcome(parse_responses(responses)).where(~F.col("is_good")).orderBy("page_no")
-    fault = bad.select("page_no", F.substring_index("url", "?", 1), cause).first()
-    return " on page {} at {}: {}".format(*fault) if fault else ""
-
-
 def run_landed_export(spark: SparkSession, config: ConfigSource) -> CatalogExport:
     """Publish the catalogs of all feeds whose responses have landed at ``RESPONSES_PATH``.
 

@@ -1,5 +1,6 @@
 """Jobs on uploaded CSV sheets: loading, checking and repairing them."""
 
+from shelfline.plans.sheets.blocks import large_multiline_csv_load
 from shelfline.plans.sheets.by_config import csv_load_by_config, csv_load_preflight
 from shelfline.plans.sheets.evolving import csv_load_evolving_schema
 from shelfline.plans.sheets.inspection import (
@@ -27,6 +28,7 @@ __all__ = [
     "csv_resent_uploads",
     "csv_scan_cells",
     "csv_type_inference",
+    "large_multiline_csv_load",
     "malformed_csv_repair",
     "normalize_column_names",
     "unknown_header_mapping",

@@ -6,7 +6,12 @@ from shelfline.plans.stock.loads import (
     stock_load_with_quarantine,
     stock_upsert,
 )
-from shelfline.plans.stock.reports import catalog_stock_reconciliation, stock_column_profile, stock_price_as_of
+from shelfline.plans.stock.reports import (
+    catalog_stock_reconciliation,
+    stock_column_profile,
+    stock_price_as_of,
+    warehouse_stock_by_day,
+)
 
 __all__ = [
     "catalog_stock_reconciliation",
@@ -16,4 +21,5 @@ __all__ = [
     "stock_load_with_quarantine",
     "stock_price_as_of",
     "stock_upsert",
+    "warehouse_stock_by_day",
 ]

@@ -1,6 +1,6 @@
 """Reports on the large stock sheet, alone and against the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import parse_as, present
@@ -10,6 +10,7 @@ from shelfline.operators.ordered import as_of_join
 from shelfline.operators.snapshots import RECENCY, current_products, latest
 from shelfline.sources.sheets import STOCK_COLUMNS, type_stock_rows
 from shelfline.sources.tables import read_flat_products, read_table
+from shelfline.storage.scratch import materialize
 
 
 def profile_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -100,3 +101,37 @@ def catalog_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         .otherwise("agreed")
     )
     return skus.withColumn("status", status)
+
+
+def warehouse_stock_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's daily holdings and their value, with every count carried forward until the next one.
+
+    Holdings that last from the same day to the same day are summed first, so only those sums are spread
+    over their days. Nothing is ever subtracted, which keeps one absurd price from spoiling later days.
+    """
+    day, quantity, price = F.col("day"), F.col("quantity"), F.col("unit_price")
+    counts = type_stock_rows(read_table(spark, data_dir, "stock_rows"))
+    used = counts.where(quantity.isNotNull() & (F.col("sku") != "") & (F.col("warehouse") != ""))
+    used = used.select("warehouse", "sku", "received_at", "row_id", quantity, price)
+    dated = used.withColumn("day", F.col("received_at").cast("date"))
+    daily = latest(dated, ["warehouse", "sku", "day"], ["received_at", "row_id"])
+    until = F.date_sub(F.lead(day).over(Window.partitionBy("warehouse", "sku").orderBy(day)), 1)
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0.0))
+
+    is_held, is_priced = quantity > 0, F.coalesce(is_finite(price) & (price > 0), F.lit(False))
+    measures = {
+        "n_skus": F.count(F.lit(1)),
+        "n_out": F.count_if(~is_held),
+        "units": total(is_held, quantity.cast("double")),
+        "stock_value": total(is_held & is_priced, quantity * price),
+        "n_unpriced": F.count_if(is_held & ~is_priced),
+    }
+    spans = daily.withColumn("until", until).groupBy("warehouse", day.alias("since"), "until")
+    spans = materialize(spans.agg(*[measure.alias(name) for name, measure in measures.items()]))
+    last_day = F.lit(spans.agg(F.max("since")).first()[0]).cast("date")
+    days = spans.withColumn("day", F.explode(F.sequence("since", F.coalesce("until", last_day))))
+    n_skus, *others = [F.sum(name).alias(name) for name in measures]
+    n_counted = F.sum(F.when(day == F.col("since"), F.col("n_skus")).otherwise(0)).alias("n_counted")
+    return days.groupBy("warehouse", "day").agg(n_skus, n_counted, *others)

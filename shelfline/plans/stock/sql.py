@@ -83,3 +83,17 @@ SELECT *, CASE WHEN n_listings = 0 THEN 'not_listed' WHEN n_warehouses = 0 THEN
                WHEN n_offered > 0 AND n_holding = 0 THEN 'offered_without_stock'
                WHEN n_holding > 0 AND n_offered = 0 THEN 'held_not_offered' ELSE 'agreed' END AS status
 FROM skus WHERE sku <> ''"""
+
+DAILY_HOLDINGS = f"""
+WITH used AS (
+    SELECT *, received_at::DATE AS counted, coalesce(isfinite(unit_price) AND unit_price > 0, false) AS priced
+    FROM {STOCK} WHERE quantity IS NOT NULL AND sku <> '' AND warehouse <> ''),
+days AS (SELECT unnest(generate_series(min(counted), max(counted), INTERVAL 1 DAY))::DATE AS day FROM used),
+holdings AS (
+    SELECT * FROM used JOIN days ON counted <= day
+    QUALIFY row_number() OVER (PARTITION BY warehouse, sku, day ORDER BY received_at DESC, row_id DESC) = 1)
+SELECT warehouse, day, count(*) AS n_skus, count(*) FILTER (counted = day) AS n_counted,
+       count(*) FILTER (quantity <= 0) AS n_out, coalesce(sum(quantity::DOUBLE) FILTER (quantity > 0), 0) AS units,
+       coalesce(sum(quantity * unit_price) FILTER (quantity > 0 AND priced), 0) AS stock_value,
+       count(*) FILTER (quantity > 0 AND NOT priced) AS n_unpriced
+FROM holdings GROUP BY warehouse, day"""

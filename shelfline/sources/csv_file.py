@@ -100,7 +100,7 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
     # Left unset, the second of these is NUL, and the reader drops that character from quoted text.
     quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
     reader = spark.read.options(header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **quotes)
-    cells = reader.csv(files.escape_glob(folder), texts)
+    cells = reader.csv(files.escape_glob(folder), texts, recursiveFileLookup=True)
 
     def value(cell: Column, field: StructField) -> Column:
         is_json = isinstance(field.dataType, (ArrayType, MapType, StructType))

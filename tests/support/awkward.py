@@ -3,6 +3,7 @@ deliberately corrupted CSV and JSON.
 """
 
 import json
+import itertools
 import random
 from datetime import datetime, timedelta
 
@@ -117,9 +118,26 @@ def rows() -> dict[str, list[Row]]:
         "legacy_products": _records(dice, _nested_fields),
         "stock_rows": _stock_rows(dice),
         "loaded_stock": _loaded_stock(),
+        "csv_blocks": _blocks(dice),
     }
 
 
+def _blocks(dice: random.Random) -> list[Row]:
+    """The sheets, and one with every kind of quote and line end, in interleaved blocks of up to 3 and 40 characters."""
+    notes = ['"a\r\nb,""c"""', 'x"y', '"q"tail"', '""', '"\n\n9,""like a record""\n"', " NA ", '"' + "z\n" * 90 + '"']
+    lines = [f"{n},{dice.choice(notes)}" + dice.choice(["\n", "\r\n", "\r", "\n \t\n"]) for n in range(150)]
+    tricky = ['\ufeff\n"Quantity\n",Notes\r' + "".join(lines) + "7", '\ufeff"sku"', "\ufeff\ufeffsku\na"]
+    blocks = []
+    for file_no, (text, longest) in enumerate(itertools.product([*tricky, *filter(None, SHEETS)], (3, 40))):
+        ends = itertools.accumulate(dice.randint(0, longest) for _ in itertools.count())
+        cuts = [0, *itertools.takewhile(lambda end: end < min(len(text), 9_000), ends), len(text)]
+        blocks += [
+            {"block_id": FIRST_ID + n * 1_000 + file_no, "file_id": FIRST_ID + file_no, "content": text[start:end]}
+            for n, (start, end) in enumerate(itertools.pairwise(cuts))
+        ]
+    return blocks
+
+
 def random_csv(dice: random.Random, max_length: int = 24) -> str:
     pieces = ["a", "1", " ", "\t", ",", ",", '"', '"', '""', "\n", "\n", "\r", "\r\n", "NA", "\\", "é"]
     return "".join(dice.choices(pieces, k=dice.randint(0, max_length)))

@@ -39,6 +39,7 @@ STATEMENTS = {
     stock.rerun_duplicate_cleanup: stock_sql.REPEATED_LOADS,
     stock.stock_price_as_of: stock_sql.VALUED_COUNTS,
     stock.catalog_stock_reconciliation: stock_sql.OFFERS_AGAINST_HOLDINGS,
+    stock.warehouse_stock_by_day: stock_sql.DAILY_HOLDINGS,
     streaming.stream_current_catalog: streaming_sql.LIVE_PRODUCTS,
     streaming.stream_price_alerts: streaming_sql.PRICE_DROPS,
     streaming.stream_ingest_metrics: streaming_sql.HOURLY_METRICS,
@@ -57,6 +58,8 @@ BRUTE_FORCE = {
     sheets.csv_object_quarantine: plain_sheets.csv_object_quarantine,
     sheets.csv_header_drift: plain_sheets.csv_header_drift,
     sheets.csv_resent_uploads: plain_sheets.csv_resent_uploads,
+    sheets.large_multiline_csv_load: plain_sheets.large_multiline_csv_load,
+    feeds.failed_pull_causes: plain_feeds.failed_pull_causes,
     feeds.catalog_export_job: plain_feeds.catalog_export_job,
     feeds.catalog_export_run_report: plain_feeds.catalog_export_run_report,
     feeds.catalog_backfill_restart: plain_feeds.catalog_backfill_restart,

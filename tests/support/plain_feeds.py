@@ -363,3 +363,27 @@ def stream_run_completion(tables: Tables) -> list[Row]:
         outcome = {"status": status, "completed_at": min(reached, default=None)}
         result.append({**run.key, "n_records": n_records, "stated_total": total, **outcome})
     return result
+
+
+def failed_pull_causes(tables: Tables) -> list[Row]:
+    def cause(row: Row) -> tuple[str, object]:
+        if row["http_status"] is None or row["http_status"] >= 400:
+            return "http_error" if row["http_status"] else "timeout", None
+        try:
+            body = decode(row["body"])
+        except ValueError:
+            return "not_json", None
+        kinds = {**KINDS, dict: "object"}
+        if not isinstance(body, list) and not (isinstance(body, dict) and "products" in body):
+            return "wrong_shape", kinds[type(body)]
+        items = body if isinstance(body, list) else body["products"]
+        if not isinstance(items, list):
+            return "products_not_array", kinds[type(items)]
+        return "record_not_object", [kinds[type(item)] for item in items if not isinstance(item, dict)][0]
+
+    found = []
+    for run in runs(tables):
+        if bad := [page.row for page in run.pages if page.records is None]:
+            first = {name: bad[0][name] for name in ("response_id", "page_no", "url", "http_status")}
+            found.append({**run.key, "n_bad": len(bad), **first, **dict(zip(("cause", "found_type"), cause(bad[0])))})
+    return found

@@ -327,3 +327,16 @@ def csv_resent_uploads(tables: Tables) -> list[Row]:
             described = {name: upload[name] for name in ("object_id", "bucket", "object_key", "uploaded_at")}
             result.append({**described, "original_object_id": original, "n_rows": len(sheet.rows)})
     return result
+
+
+def large_multiline_csv_load(tables: Tables) -> list[Row]:
+    contents, loaded = defaultdict(str), []
+    for block in sorted(tables.rows("csv_blocks"), key=lambda block: block["block_id"]):
+        contents[block["file_id"]] += block["content"]
+    for file_id, sheet in ((file_id, parse(content)) for file_id, content in contents.items()):
+        if verdict(sheet)[0] is None:
+            texts = {normal(name): sheet.stripped(number) for number, name in enumerate(sheet.header)}
+            for n in range(len(sheet.rows)):
+                row = {name: value_as(texts[name][n], TYPES.get(name)) if name in texts else None for name in COLUMNS}
+                loaded.append({"file_id": file_id, "row_no": n + 1, **row, "ingestion_timestamp": STAMP})
+    return loaded

@@ -14,7 +14,7 @@ from shelfline.__main__ import main
 from shelfline.config import Config, ConfigError
 from shelfline.operators.joins import possibly_among
 from shelfline.plans import catalog, feeds
-from shelfline.plans.feeds.export import FailedRun, run_catalog_export
+from shelfline.plans.feeds.live import FailedRun, export_feeds, published_cells, run_catalog_export
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
 from shelfline.sinks.targets import open_target, serverless_target
 from shelfline.sources.responses import RUN
@@ -128,8 +128,22 @@ def test_the_live_export_keeps_ids_that_are_text(export, tmp_path):
     assert [row[0] for row in rows] == ["product_id", "3f2b-c9", "8", ""]
 
 
+def test_many_feeds_are_published_side_by_side_and_each_within_its_own_folder(spark, tmp_path):
+    (tmp_path / "page.json").write_text(json.dumps([{**KETTLE, "title": 7, "sizes": [1, {"a": True}], "note": None}]))
+    good, config = (tmp_path / "page.json").as_uri(), {"API_URL": "unused", "OUTPUT_BUCKET_NAME": "bi"}
+    bodies = [json.dumps({**config, "OUTPUT_PREFIX": "../../.."}), json.dumps(config), "{broken"]
+    configs = spark.createDataFrame(list(enumerate(bodies)), "feed_id bigint, body string")
+    urls = [(0, 0, 0, good), (1, 0, 1, good), (1, 1, 2, good + ".absent"), (2, 0, 3, good)]
+    pages = spark.createDataFrame(urls, "feed_id bigint, page_no bigint, response_id bigint, url string")
+    report = export_feeds(configs, pages, str(tmp_path / "storage"), AT)
+    assert sorted(tuples_of(report.select("feed_id", "status", "rows_out"))) == [(0, "ok", 1), (1, "bad_response", 0)]
+    assert [path.relative_to(tmp_path).parts[:2] for path in tmp_path.rglob("*.csv")] == [("storage", "feed_id=0")]
+    cells = {name: text or number for *_, name, text, number in tuples_of(published_cells(report))}
+    assert (cells["title"], cells["sizes"], "note" in cells) == (7.0, '[1,{"a":true}]', False)
+
+
 def test_a_failed_pull_names_its_page_and_cause_but_not_its_query(export, tmp_path):
-    with pytest.raises(FailedRun, match=r"page 0 at unknown://shop/products: URLError.*unknown url type") as failure:
+    with pytest.raises(FailedRun, match=r"page 0 at unknown://shop/products: timeout .URLError.*unknown url type") as failure:
         export([], API_URL="unknown://shop/products?key=made-up")
     assert "made-up" not in str(failure.value)
 
@@ -144,7 +158,7 @@ def test_bodies_of_unpublished_runs_are_dropped_before_any_shuffle(spark, as_if_
 @pytest.mark.parametrize(
     ("pages", "status"),
     [
-        ([[KETTLE], {"items": []}], "bad_response on page 1 at .*page-1.json: the body is neither"),
+        ([[KETTLE], {"items": []}], "bad_response on page 1 at .*page-1.json: wrong_shape .object"),
         ([{"products": []}], "no_records"),
         ([[{"id": 1}]], "missing_column"),
     ],
