@@ -47,12 +47,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each group of ``near_duplicates``, with all its columns: that with the smallest id."""
     groups = _groups(_fingerprinted(docs, shingle_words), radius)
-    leaders = groups.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("identity"))
+    leaders = groups.where(F.col("first") == F.col("leader")).select(_as_key(F.col("leader")))
     # The other columns break ties between rows with the same id and text, so that a retry keeps the same row.
     tie = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    rank = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
-    unrepeated = boxed(docs, _identity(), tie.alias("tie")).withColumn("rank", rank).where(F.col("rank") == 1)
-    return unboxed(unrepeated.join(leaders, "identity", "semi"))
+    rows = boxed(docs, _as_key(_identity()), tie.alias("tie"))
+    unrepeated = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("tie")))
+    return unboxed(unrepeated.where(F.col("rank") == 1).join(leaders, "key", "semi"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -103,6 +103,11 @@ def _identity() -> Column:
     return F.struct(*fields).alias("identity")
 
 
+def _as_key(identity: Column) -> Column:
+    """As text, on which a window and a join share one shuffle. On a struct, each would have its own."""
+    return F.concat_ws(":", identity["doc_id"], identity["text"]).alias("key")
+
+
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     simhash = fingerprint(whole_text(), shingle_words)
     return materialize(docs.select(doc_id(), _identity(), simhash.alias("fingerprint")))
