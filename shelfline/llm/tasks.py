@@ -22,6 +22,7 @@ class PerWorker:
     """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: object):
+        keep_batches_small(spark)
         self._build = build
         self._shared = spark.sparkContext.broadcast({"arguments": arguments})
 
@@ -65,6 +66,13 @@ def count_off(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - offsets_of(counts)[rows]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches to about a slice. The JVM and Python each hold copies of a batch."""
+    most = SLICE_BYTES * 3 // 2
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > most:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of about equal size that keep within ``SLICE_BYTES`` and ``SLICE_ROWS``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + SLICE_BYTES // SLICE_ROWS // 4, dtype=np.int64)
@@ -80,6 +88,7 @@ def over_texts(text: Column, apply: Callable[[pa.Array], pa.Array], result_type:
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([apply(texts[part]) for part in slices(texts)] or [apply(texts)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, result_type)(valid_text(text))
 
 
