@@ -9,6 +9,7 @@ vote with their cosines as weights.
 import functools
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,14 +61,19 @@ def fit_quality(
         return Ragged(terms.get().weights(texts).ravel(), np.arange(len(texts) + 1) * _TERMS).as_lists()
 
     examples = texts.select("doc_id", "label", over_texts(F.col("text"), weights_of, "array<float>").alias("weights"))
-    sample = examples.groupBy("doc_id", "label").agg(F.max("weights").alias("weights")).toArrow().sort_by("doc_id")
-    weights = sample["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
+    sample = examples.groupBy("doc_id", "label").agg(F.max("weights").alias("weights")).toArrow()
+    order = np.argsort(sample["doc_id"].to_numpy())
 
-    idf = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    weighted = _unit_rows(weights * idf)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
+    def blocks() -> Iterator[np.ndarray]:
+        for first in range(0, max(len(order), 1), _BLOCK_ROWS):
+            rows = [sample["weights"][row].values.to_numpy() for row in order[first : first + _BLOCK_ROWS]]
+            yield np.array(rows).reshape(-1, _TERMS)
+
+    idf = 1 + np.log((1 + len(order)) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks())))
+    _, axes = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit_rows(block * idf) for block in blocks())))
     projection = idf[:, None] * axes[:, ::-1][:, :dimensions]
-    return QualityModel(projection, _unit_rows(weights @ projection), sample["label"].to_numpy())
+    vectors = np.vstack([_unit_rows(block @ projection) for block in blocks()])
+    return QualityModel(projection, vectors, sample["label"].to_numpy()[order])
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column, neighbours: int = NEIGHBOURS) -> Column:
