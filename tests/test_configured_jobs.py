@@ -122,6 +122,14 @@ def test_a_feeds_own_fields_with_curated_names_reach_the_file(export, tmp_path):
     ]
 
 
+def test_the_landed_export_passes_those_fields_too(spark, tables, tmp_path):
+    record = {"product_id": 7, "title": "a", "price": 5, "category": "X", "rating": 4.5, "rating_count": 33}
+    response = {**tables.rows("api_responses")[0], "feed_id": 1, "http_status": 200, "body": json.dumps([record])}
+    feeds.catalog_export_job(spark, tables.replaced({"api_responses": [response]}, tmp_path).path, str(tmp_path))
+    _, row = read_csv_text(tmp_path / "catalogs/feed_id=1/products/processed/catalog.csv")
+    assert row[:-3] == ["7", "a", "5.0", "x", "4.5", "33"]
+
+
 def test_the_live_export_keeps_ids_that_are_text(export, tmp_path):
     export([{**KETTLE, "id": "3f2b-c9"}, KETTLE, {**KETTLE, "id": None}])
     rows = read_csv_text(tmp_path / "bi/products/processed/catalog.csv")
@@ -143,7 +151,8 @@ def test_many_feeds_are_published_side_by_side_and_each_within_its_own_folder(sp
 
 
 def test_a_failed_pull_names_its_page_and_cause_but_not_its_query(export, tmp_path):
-    with pytest.raises(FailedRun, match=r"page 0 at unknown://shop/products: timeout .URLError.*unknown url type") as failure:
+    cause = r"page 0 at unknown://shop/products: timeout \(URLError.*unknown url type"
+    with pytest.raises(FailedRun, match=cause) as failure:
         export([], API_URL="unknown://shop/products?key=made-up")
     assert "made-up" not in str(failure.value)
 
