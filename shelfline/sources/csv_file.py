@@ -8,6 +8,7 @@ the lines first joined into records.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from shelfline.operators.joins import lookup
 from shelfline.storage import files
 from shelfline.storage.scratch import materialize
 
+# How much of a file is looked at to tell which line end it uses.
+_HEAD_BYTES = 1 << 20
+
 
 class UnreadableCsv(ValueError):
     """The input has no header, ends inside a quoted cell or has a row longer than its header."""
@@ -36,9 +40,10 @@ class UnreadableCsv(ValueError):
 
 @dataclass(frozen=True)
 class _Profile:
-    """What one pass over the records found. ``types`` has an entry per cell of the longest."""
+    """What one pass over the records found. ``types`` has an entry per column of the header."""
 
     types: list[str]
+    most_cells: int
     has_open_quote: bool
     n_headers: int
     n_files_with_header: int
@@ -65,14 +70,14 @@ def read_csv(
     if first is not None:
         header_line, header = first
         records = records.withColumn("is_header", F.col("record") == header_line)
-        profile = _profile(records, missing, infer=schema is None)
+        profile = _profile(records, len(header), missing, infer=schema is None)
     n_files = len(lines.inputFiles())
     if profile is None or profile.has_open_quote or not profile.n_headers == profile.n_files_with_header == n_files:
-        records = _multiline_records(spark, pattern)
+        records = _multiline_records(spark, pattern, _usual_line_end(lines))
         header = _common_header(records, path)
-        profile = _profile(records, missing, infer=schema is None)
-    if len(profile.types) > len(header):
-        raise UnreadableCsv(f"{path} has a row of {len(profile.types)} cells under a header of {len(header)}")
+        profile = _profile(records, len(header), missing, infer=schema is None)
+    if profile.most_cells > len(header):
+        raise UnreadableCsv(f"{path} has a row of {profile.most_cells} cells under a header of {len(header)}")
 
     if schema is None:
         columns = dict(zip(distinct_names(read_names(header)), profile.types))
@@ -118,28 +123,36 @@ def _typed(cell: Column, name: str, cell_type: str, is_checked: bool) -> Column:
     return F.when(cell.isNotNull(), F.coalesce(value, F.raise_error(f"A value in column {name} is not a {cell_type}")))
 
 
-def _profile(records: DataFrame, missing: Collection[str], infer: bool) -> _Profile:
+def _profile(records: DataFrame, n_columns: int, missing: Collection[str], infer: bool) -> _Profile:
+    """All cells beyond ``n_columns`` count as one column, so the header bounds what is collected."""
     checked = compute_once(records, is_open=ends_inside_quotes(F.col("record")))
     cells = checked.select(
         F.when(F.col("is_header"), F.col("file")).alias("header_of"),
         "is_open",
-        F.posexplode(written_cells(F.col("record"))).alias("column_no", "cell"),
+        F.posexplode(written_cells(F.col("record"))).alias("cell_no", "cell"),
     ).withColumn("cell", unquote(F.col("cell")))
     text = F.when(F.col("header_of").isNull(), strip(present(F.col("cell"), missing)))
     columns = (
         cells.withColumn("text", text if infer else F.lit(None).cast("string"))
-        .groupBy("column_no", "header_of")
+        .groupBy(F.least("cell_no", F.lit(n_columns)).alias("column_no"), "header_of")
         .agg(
             F.bit_or(value_kind(F.col("text"))).alias("kinds"),
             F.bool_or("is_open").alias("is_open"),
             F.count("header_of").alias("n_headers"),
+            F.max("cell_no").alias("cell_no"),
         )
         .groupBy("column_no")
-        .agg(inferred_type(F.bit_or("kinds")), F.bool_or("is_open"), F.sum("n_headers"), F.count("header_of"))
+        .agg(
+            inferred_type(F.bit_or("kinds")).alias("type"),
+            F.max("cell_no").alias("cell_no"),
+            F.bool_or("is_open").alias("is_open"),
+            F.sum("n_headers").alias("n_headers"),
+            F.count("header_of").alias("n_files"),
+        )
     )
     found = sorted(columns.collect())
-    _, _, has_open_quote, n_headers, n_files_with_header = found[0]
-    return _Profile([column[1] for column in found], has_open_quote, n_headers, n_files_with_header)
+    types, first = [column.type for column in found[:n_columns]], found[0]
+    return _Profile(types, found[-1].cell_no + 1, first.is_open, first.n_headers, first.n_files)
 
 
 def _common_header(records: DataFrame, path: str) -> list[str]:
@@ -149,14 +162,21 @@ def _common_header(records: DataFrame, path: str) -> list[str]:
     return headers[0][0]
 
 
-def _multiline_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """Join lines into records, giving ``file``, ``record`` and ``is_header``.
+def _usual_line_end(lines: DataFrame) -> str:
+    """CR if the input starts mostly with that, or else LF. The choice keeps lines short and changes no record."""
+    heads = (files.read_head(lines.sparkSession, parse.unquote(uri), _HEAD_BYTES) for uri in sorted(lines.inputFiles()))
+    head = next(filter(None, heads), b"")
+    return "\r" if head.count(b"\r") > 2 * head.count(b"\n") else "\n"
+
+
+def _multiline_records(spark: SparkSession, pattern: str, line_end: str) -> DataFrame:
+    """Cut the files at ``line_end`` and join those lines into records, giving ``file``, ``record`` and ``is_header``.
 
     Whether a split of the file begins inside a quoted cell depends on everything before it. So
     each split is scanned for both cases, and a scan over the splits' summaries picks the true one.
     """
     line = F.col("line")
-    lines = spark.read.text(pattern, lineSep="\n").select(
+    lines = spark.read.text(pattern, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -188,8 +208,8 @@ def _multiline_records(spark: SparkSession, pattern: str) -> DataFrame:
     placed = placed.withColumn("record_no", F.col("records_before") + actual("starts"))
     is_whole = ~actual("was_open") & ~actual("open")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
-    joined = placed.where(~is_whole).groupBy("file", "record_no").agg(F.array_join(pieces, "\n").alias("line"))
-    # Lines were cut at LF only, so one may still end in CR or hold several records ended by CR.
+    joined = placed.where(~is_whole).groupBy("file", "record_no").agg(F.array_join(pieces, line_end).alias("line"))
+    # Lines were cut at one kind of line end, so the other may still part several records within one.
     records = materialize(
         placed.where(is_whole)
         .select("file", "record_no", "line")

@@ -58,6 +58,18 @@ def escape_glob(uri: str) -> str:
     return "".join("\\" + char if char in "\\*?[]{}" else char for char in uri)
 
 
+def read_head(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, after decompressing it as Spark's text reader would."""
+    filesystem, path = locate(spark, uri)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(filesystem.getConf()).getCodec(path)
+    stream = filesystem.open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, uri: str) -> str:
     filesystem, path = locate(spark, uri)
     stream = filesystem.open(path)
