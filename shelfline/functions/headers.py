@@ -6,7 +6,8 @@ one DataFrame, and over an array column, for the headers of millions of uploaded
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from shelfline.functions.text import WHITESPACE, normalize_label
 
 def read_names(header: Sequence[str]) -> list[str]:
     """Name an empty header ``Unnamed: <position>`` and mark the k-th repeat with ``.k``."""
-    names = []
+    names, seen = [], Counter()
     for position, cell in enumerate(header):
-        repeats = header[:position].count(cell)
+        repeats = seen[cell]
+        seen[cell] += 1
         names.append(f"Unnamed: {position}" if not cell else f"{cell}.{repeats}" if repeats else cell)
     return names
 
@@ -31,11 +33,13 @@ def normal_name(name: str) -> str:
 
 def distinct_names(names: Sequence[str]) -> list[str]:
     """The leftmost of equal names stays; later ones take the first free ``_1``, ``_2``, ..."""
-    taken, result = set(names), []
+    taken, numbers, result = set(names), {}, []
     for name in names:
-        if name in result:
-            name = next(f"{name}_{n}" for n in itertools.count(1) if f"{name}_{n}" not in taken)
+        if name in numbers:
+            name = next(f"{name}_{n}" for n in numbers[name] if f"{name}_{n}" not in taken)
             taken.add(name)
+        else:
+            numbers[name] = itertools.count(1)
         result.append(name)
     return result
 
@@ -43,15 +47,17 @@ def distinct_names(names: Sequence[str]) -> list[str]:
 def read_names_of(header: Column) -> Column:
     """``read_names`` of an array column."""
 
-    def name(cell: Column, position: Column) -> Column:
-        repeats = _repeats_before(header, cell, position)
-        return (
-            F.when(cell == "", F.format_string("Unnamed: %d", position))
-            .when(F.array_position(header, cell) > position, cell)
-            .otherwise(F.format_string("%s.%d", cell, repeats))
-        )
+    def rename(given: Column, repeated: Column) -> Column:
+        def name(cell: Column, position: Column) -> Column:
+            return (
+                F.when(cell == "", F.format_string("Unnamed: %d", position))
+                .when(_is_leftmost(given, repeated, cell, position), cell)
+                .otherwise(F.format_string("%s.%d", cell, _repeats_before(given, cell, position)))
+            )
 
-    return F.transform(header, name)
+        return F.transform(given, name)
+
+    return _with_repeated(header, rename)
 
 
 def normal_names_of(names: Column) -> Column:
@@ -63,16 +69,16 @@ def normal_names_of(names: Column) -> Column:
 def distinct_names_of(names: Column) -> Column:
     """``distinct_names`` of an array column."""
 
-    def rename(given: Column) -> Column:
+    def rename(given: Column, repeated: Column) -> Column:
         def name(wanted: Column, position: Column) -> Column:
             numbers = F.sequence(F.lit(1), F.size(given))
             suffixed = F.transform(numbers, lambda n: F.format_string("%s_%d", wanted, n))
             free = F.element_at(F.array_except(suffixed, given), _repeats_before(given, wanted, position))
-            return F.when(F.array_position(given, wanted) > position, wanted).otherwise(free)
+            return F.when(_is_leftmost(given, repeated, wanted, position), wanted).otherwise(free)
 
         return F.transform(given, name)
 
-    return let(names, rename)
+    return _with_repeated(names, rename)
 
 
 def column_names_of(header: Column) -> Column:
@@ -80,5 +86,18 @@ def column_names_of(header: Column) -> Column:
     return distinct_names_of(normal_names_of(read_names_of(header)))
 
 
+def _with_repeated(items: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the items and of those among them that repeat. Only these need a search through the array."""
+
+    def repeated_in(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda item, place: item == F.get(ordered, place + 1)))
+
+    return let(items, lambda given: let(let(F.sort_array(given), repeated_in), lambda found: body(given, found)))
+
+
+def _is_leftmost(items: Column, repeated: Column, item: Column, position: Column) -> Column:
+    return ~F.array_contains(repeated, item) | (F.array_position(items, item) > position)
+
+
 def _repeats_before(items: Column, item: Column, position: Column) -> Column:
     return F.size(F.filter(F.slice(items, 1, position), lambda other: other == item))

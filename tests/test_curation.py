@@ -11,6 +11,7 @@ from shelfline.functions.labels import price_tier, rating_label
 from shelfline.operators.curation import ADDED_COLUMNS, curate_products, harmonize_products
 from shelfline.operators.nested import flatten, parse_records
 from shelfline.plans import feeds
+from shelfline.plans.feeds.layout import catalog_columns
 from shelfline.sources.responses import RECORD_ORDER, RUN, parse_products, parse_responses, unwrap_records
 from shelfline.sources.tables import read_responses
 from shelfline.storage.store import Store
@@ -109,6 +110,17 @@ def test_a_feed_that_uses_data_as_keys_neither_stops_the_load_nor_loses_a_value(
     assert [(*row[:3], dict(row[3])) for row in tuples_of(table)] == [(0, 1, None, {}), (1, 2, 0, rest)]
 
 
+def test_a_run_with_very_many_paths_gets_its_columns_in_order(spark):
+    # Made-up paths, as from a feed that uses data as keys. Only the null under which leaves lie gives no column.
+    by_day = [f"sold.day {n}.units" for n in range(60_000)]
+    leaves = [("sold", True), ("note", True), ("rating_count", False), ("stock", False)]
+    leaves += [(path, False) for path in by_day]
+    schema = "feed_id long, started_at long, record long, layout array<struct<path: string, is_null: boolean>>"
+    (run,) = catalog_columns(spark.createDataFrame([(1, 0, 0, leaves)], schema)).collect()
+    assert run.names == ["note", "rating_count", "rating_count_1", *by_day]
+    assert run.sources == ["note", "rating_count", "stock", *by_day]
+
+
 def test_fields_that_differ_only_in_case_are_kept_apart(spark, settings):
     settings({"spark.sql.caseSensitive": True})
     record = {"SKU": "kept", "sku": "dropped", "price": 1, "Category": "Raw", "category": "A", "rating": 2}
