@@ -1,10 +1,9 @@
 """Running totals, previous rows, as-of matches and row numbers, for groups of any size.
 
-A plain window puts all rows of a key into one task. Here the rows are first cut into ranges of
-about equal size, called blocks, so a hot key spans many of them. Each block is scanned alone
-and then corrected by a summary of the key's other blocks. Only a key that crosses the border
-between two blocks needs such a summary, so there are at most two per block, however large the
-data is, and they can be broadcast.
+A plain window puts all rows of a key into one task. Here a sample first shows which keys are hot,
+and where to cut their rows into ranges of about equal size, called blocks. Each block is scanned
+alone and then corrected by a summary of the key's other blocks, so the rows are shuffled once.
+Borders and summaries can be broadcast: there are a few per shuffle partition, however large the data is.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfline.operators.frames import measuring
 from shelfline.storage.scratch import materialize
 
-_BLOCK, _VALUE = "_block", "_value"
+_BLOCK, _BORDERS, _VALUE = "_block", "_borders", "_value"
+
+_BLOCKS_PER_PARTITION = 4
+_SAMPLED_PER_BLOCK = 32
 
 # monotonically_increasing_id keeps the partition number above this many bits of row counter.
 _ROW_BITS = 33
@@ -97,29 +100,60 @@ def _scan(
     last_row: int,
     total: str | None,
 ) -> DataFrame:
-    # The borders come from a sample, so the blocks are written to make both reads below agree.
-    blocks = materialize(
-        df.withColumn(_VALUE, value).repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    )
+    def scanned(window: WindowSpec) -> tuple[Column, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return aggregate(_VALUE).over(so_far), aggregate(_VALUE).over(_whole(window))
+
+    def with_results(rows: DataFrame, before: Column, so_far: Column, overall: Column) -> DataFrame:
+        return rows.select(*df.columns, combine(before, so_far).alias(name), *([overall.alias(total)] if total else []))
+
+    rows, size = measuring(df.withColumn(_VALUE, value), materialize)
+    # The borders come from a sample, so they are written to make both uses below agree.
+    borders, found = measuring(_borders(rows, keys, order, size["rows"]), materialize, borders=F.size(_BORDERS))
+    if not found["borders"]:
+        return with_results(rows, F.lit(None), *scanned(Window.partitionBy(*keys).orderBy(*order)))
+
+    def in_blocks(how: str) -> DataFrame:
+        by_key = F.broadcast(borders.select(F.struct(*keys).alias("_key"), _BORDERS))
+        return _with_block(rows.join(by_key, F.struct(*keys) == F.col("_key"), how), order, found["borders"])
+
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     summaries = (
-        blocks.groupBy(*keys, _BLOCK)
+        in_blocks("inner")
+        .groupBy(*keys, _BLOCK)
         .agg(aggregate(_VALUE).alias(_VALUE))
         .select(
             F.struct(*keys, _BLOCK).alias("_at"),
             aggregate(_VALUE).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
             aggregate(_VALUE).over(_whole(across)).alias("_total"),
-            F.count(F.lit(1)).over(_whole(across)).alias("_blocks"),
         )
-        .where(F.col("_blocks") > 1)
     )
-    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    so_far = aggregate(_VALUE).over(within.rowsBetween(Window.unboundedPreceding, last_row))
-    results = [combine(F.col("_before"), so_far).alias(name)]
-    if total:
-        results.append(F.coalesce("_total", aggregate(_VALUE).over(_whole(within))).alias(total))
-    corrected = blocks.join(F.broadcast(summaries), F.struct(*keys, _BLOCK) == F.col("_at"), "left")
-    return corrected.select(*df.columns, *results)
+    so_far, in_block = scanned(Window.partitionBy(*keys, _BLOCK).orderBy(*order))
+    corrected = in_blocks("left").join(F.broadcast(summaries), F.struct(*keys, _BLOCK) == F.col("_at"), "left")
+    return with_results(corrected, F.col("_before"), so_far, F.coalesce("_total", in_block))
+
+
+def _borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
+    """For each key that fills more than a block, the sorted values of ``order`` at which its later blocks begin.
+
+    The sample's size depends only on the number of shuffle partitions. It sets the balance, never a result.
+    """
+    n_blocks = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(n_blocks * _SAMPLED_PER_BLOCK / max(n_rows, 1), 1.0)
+    sample = rows.select(*keys, F.struct(*order).alias("_border")).sample(share, seed=0)
+    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_border")))
+    borders = ranked.where(F.col("_rank") % _SAMPLED_PER_BLOCK == 0)
+    return borders.groupBy(*keys).agg(F.sort_array(F.collect_list("_border")).alias(_BORDERS))
+
+
+def _with_block(rows: DataFrame, order: Sequence[str], most_borders: int) -> DataFrame:
+    """A row's block is the number of borders up to it. The binary search is unrolled to stay in generated code."""
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for step in reversed(range(most_borders.bit_length())):
+        further = F.col(_BLOCK) + (1 << step)
+        is_reached = F.get(_BORDERS, further - 1) <= F.struct(*order)
+        rows = rows.withColumn(_BLOCK, F.when(is_reached, further).otherwise(F.col(_BLOCK)))
+    return rows
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
