@@ -24,6 +24,9 @@ from shelfline.streaming.runner import Pace, consume, read_arrivals
 
 LATE_AFTER_HOURS = 6
 
+# A late record's successor is sought in so many nights from its own, then in so many times more, and so on.
+_FIRST_REACH, _REACH_FACTOR = 2, 4
+
 
 def _sum_metrics(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_records", "n_incomplete", "n_late")]
@@ -93,16 +96,37 @@ def stream_price_alerts(
 
 
 def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The stored records that can lie next to those of a batch, without reading older history.
+    """Stored records, among them all that lie next to one of the batch.
 
-    They are those from the batch's first night on, and each product's last one before that. The
-    latter is the start of one of those nights' steps, or else it is the product's newest record.
+    A record that is on time follows its product's newest, and needs no history. A late one lies within
+    the step that ends at its successor. That is sought from the late record's own night on, in ever
+    more nights, so what is read depends on the gap around a record and not on how late it is.
     """
-    first_night = str(min(days_of(batch, "fetched_at"), default=date.max))
-    steps = snapshot.read("steps", [night for night in snapshot.partitions("steps") if night >= first_night])
-    starts = steps.where(F.col("previous").isNotNull()).select(*PRODUCT, "previous.*")
-    known = steps.select(*batch.columns).union(starts.select(*batch.columns)).union(snapshot.read(NEWEST_PRICES.name))
-    return lookup(known.where(_within_keys_of(batch)), batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
+    recency = F.struct(*RECENCY)
+
+    def last_by(records: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return records.groupBy(*keys).agg(F.max(recency).alias(name))
+
+    known = materialize(_of_products(snapshot.read(NEWEST_PRICES.name), batch))
+    late = lookup(batch, last_by(known, PRODUCT, "newest"), PRODUCT).where(recency < F.col("newest"))
+    # Once a product's last late record of a night has a successor, all its others of that night have one.
+    waiting, reach = materialize(last_by(with_night(late), [*PRODUCT, "night"], "late")), _FIRST_REACH
+    while days := days_of(waiting, "night"):
+        stored = map(date.fromisoformat, snapshot.partitions("steps"))
+        nights = [night for night in stored if any(0 <= (night - day).days < reach for day in days)]
+        steps = materialize(_of_products(snapshot.read("steps", nights), waiting))
+        starts = steps.where(F.col("previous").isNotNull()).select(*PRODUCT, "previous.*")
+        known = known.unionByName(steps.select(*batch.columns)).unionByName(starts.select(*batch.columns))
+
+        ends = last_by(steps, [*PRODUCT, "night"], "end").select(F.struct(*PRODUCT).alias("product"), "end")
+        is_successor = (F.col("end") >= F.col("late")) & (F.datediff("end.fetched_at", "night") < reach)
+        waiting = materialize(waiting.join(ends, (F.struct(*PRODUCT) == F.col("product")) & is_successor, "anti"))
+        reach *= _REACH_FACTOR
+    return known
+
+
+def _of_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return lookup(stored.where(_within_keys_of(batch)), batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
 
 
 def _within_keys_of(batch: DataFrame) -> Column:

@@ -4,7 +4,7 @@ import json
 import random
 import shutil
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +20,7 @@ from shelfline.plans.sheets.evolving import load_evolving
 from shelfline.plans.sheets.load import load_new_sheets, sheet_load_status
 from shelfline.sources.tables import read_flat_products, read_responses, read_table, read_uploads
 from shelfline.storage import files
-from shelfline.storage.store import Store
+from shelfline.storage.store import Snapshot, Store
 from shelfline.streaming.runner import Pace
 from tests.support.expected import expected_rows
 from tests.support.tables import assert_same_rows, file_states, plain_rows, tuples_of
@@ -92,6 +92,38 @@ def test_price_alerts_find_predecessors_in_nights_that_a_batch_does_not_read(spa
     assert_same_rows(alerts, expected_rows(job, tables))
 
 
+def test_a_late_price_opens_only_the_nights_up_to_its_successor(spark, tables, tmp_path, monkeypatch):
+    job, name, start = streaming.stream_price_alerts, "product_records", datetime(2025, 1, 1)
+    # Each batch has (product, day, price), and the days of history that it may read. Product 2 has a long gap.
+    batches = [
+        ([*[(1, day, 100.0) for day in range(40)], (2, 0, 100.0), (2, 7, 100.0), (2, 30, 100.0)], set()),
+        ([(1, 40, 60.0), (3, 1, 100.0)], set()),
+        ([(1, 3.5, 200.0)], {3, 4}),
+        ([(2, 1, 200.0), (1, 30.5, 200.0)], {*range(1, 9), 30, 31}),
+    ]
+    records = [
+        {"feed_id": 1, "id": product, "fetched_at": start + timedelta(day), "landed_at": start, "price": price}
+        for rows, _ in batches
+        for product, day, price in rows
+    ]
+    numbered = [{"record_id": number, **record} for number, record in enumerate(records)]
+    history, read, opened, landed = tables.replaced({name: numbered}, tmp_path / "all"), Snapshot.read, set(), 0
+
+    def recording_read(snapshot, table, partitions=None):
+        if table == "steps":
+            opened.update((night - start.date()).days for night in partitions)
+        return read(snapshot, table, partitions)
+
+    monkeypatch.setattr(Snapshot, "read", recording_read)
+    for rows, days in batches:
+        land(history, name, [list(range(landed, landed := landed + len(rows)))], tmp_path)
+        alerts = job(spark, str(tmp_path), str(tmp_path / "output"))
+        assert opened == days
+        opened.clear()
+    assert alerts.count() == 4
+    assert_same_rows(alerts, expected_rows(job, history))
+
+
 def test_stream_on_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "legacy_products.parquet").mkdir()
     assert streaming.stream_current_catalog(spark, str(tmp_path)).isEmpty()
