@@ -25,8 +25,9 @@ from shelfline.llm.tokenizer import Encoder, parse, read_definition
 
 TURNS_PER_ROW = 512
 
-_PLACE = ("conv_id", "first_turn", "part")
-_PLACE_TYPES = "conv_id long, first_turn long, part long"
+_ORDER = ("conv_id", "first_turn", "part")
+_PLACE = (*_ORDER, "is_whole")
+_PLACE_TYPES = "conv_id long, first_turn long, part long, is_whole boolean"
 _DECODED = "struct<turns: array<struct<role: string, text: string>>, loss_text: string, formatted: string>"
 _DIGESTS = """
     conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"""
@@ -65,6 +66,7 @@ def format_chats(
     tasks; its rows follow each other by ``first_turn`` and ``part``. Turns with the same number go by
     role and text, and a null number comes first. Null roles and texts are empty, rows without a
     ``conv_id`` are one conversation, repeated rows are repeated turns, and other columns are ignored.
+    ``is_whole`` marks the only row of a conversation that has an id and a number for every turn.
     ``tokenizer`` is the path of a byte-level ``tokenizers`` file, which loses no character.
     """
     definition = read_definition(turns.sparkSession, tokenizer)
@@ -85,6 +87,8 @@ def format_chats(
         rows.withColumn("part", F.call_function("div", position, F.lit(turns_per_row)))
         .groupBy("conv_id", "section", "part")
         .agg(F.min("turn").alias("first_turn"), in_order.alias("turns"))
+        .join(_single_rows(rows, turns_per_row).hint("shuffle_hash"), ["conv_id", "section"], "left")
+        .fillna({"is_whole": False})
         .select(*_PLACE, F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
     )
 
@@ -97,6 +101,13 @@ def format_chats(
     return parts.mapInArrow(assemble, f"{_PLACE_TYPES}, ids array<int>, loss_mask array<boolean>")
 
 
+def _single_rows(rows: DataFrame, turns_per_row: int) -> DataFrame:
+    """The conversations that fit one row. They are found without their texts, and join on the texts' own shuffle."""
+    n_turns = F.count(F.lit(1))
+    fits = (F.min("section") == F.max("section")) & (F.count("section") == n_turns) & (n_turns <= turns_per_row)
+    return rows.groupBy("conv_id").agg(F.min("section").alias("section"), fits.alias("is_whole"))
+
+
 def decode_chats(formatted: DataFrame, tokenizer: str, template: Template = Template()) -> DataFrame:
     """Read rows of ``format_chats`` back from their ids and masks alone.
 
@@ -118,29 +129,36 @@ def decode_chats(formatted: DataFrame, tokenizer: str, template: Template = Temp
 def conversation_digests(decoded: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what ``decode_chats`` read, to audit a formatted set.
 
-    A digest must see its input in order, so the rows of a conversation stream through one task one by one.
+    A conversation in one row is digested where it lies, and its texts are not shuffled. A digest must see
+    its input in order, so the rows of a longer one stream through one task one by one.
     """
 
     def transcript(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(text.cast("binary"), 256))).otherwise(text.cast("binary"))
+
     parts = decoded.select(
         *_PLACE,
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", transcript), "").alias("transcript"),
-        "loss_text",
+        digest_if_whole(F.array_join(F.transform("turns", transcript), "")).alias("transcript"),
+        digest_if_whole(F.col("loss_text")).alias("loss"),
+        F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
     )
-    return parts.repartition("conv_id").sortWithinPartitions(*_PLACE).mapInArrow(_digests, _DIGESTS)
+    return parts.repartition("conv_id").sortWithinPartitions(*_ORDER).mapInArrow(_digests, _DIGESTS)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         turns, loss, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
         for part in parts:
-            turns.update(part["transcript"].encode())
-            loss.update(part["loss_text"].encode())
-            totals += part["n_turns"], len(part["loss_text"]), part["formatted_chars"]
+            totals += part["n_turns"], part["loss_chars"], part["formatted_chars"]
+            if part["is_whole"]:
+                return conv_id, totals[0], part["transcript"].hex(), totals[1], part["loss"].hex(), totals[2]
+            turns.update(part["transcript"])
+            loss.update(part["loss"])
         return conv_id, totals[0], turns.hexdigest(), totals[1], loss.hexdigest(), totals[2]
 
     names = [column.split()[0] for column in _DIGESTS.split(",")]
