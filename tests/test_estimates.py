@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from shelfline.plans import catalog, models
+from shelfline.plans.models.gaps import SMOOTHING
 from shelfline.plans.sql import BOTH, CURRENT, FLAT, NESTED, label, newest
 from tests.support.awkward import IN_THE_GAP
 from tests.support.tables import assert_same_rows, rows_of
@@ -41,6 +42,40 @@ def wide_products(n_products=60_000):
         yield {**pull, "record_id": n, "id": n, **values}
 
 
+def skewed_products():
+    """Made-up products, a third in one category that leads every word. Others differ by their pair of words."""
+    dice, pull = random.Random(0), {"feed_id": 1, "fetched_at": IN_THE_GAP, "landed_at": IN_THE_GAP}
+    for n in range(3_000):
+        buyer, kind = f"buyer{dice.randrange(10)}", f"kind{dice.randrange(10)}"
+        words = [buyer, kind, *dice.sample(["new", "red", "blue", "large", f"rare{n % 700}"], dice.randrange(4))]
+        category = "general" if n % 3 == 0 else f"{buyer} {kind}"
+        yield {**pull, "record_id": n, "id": n, "title": " ".join(words), "category": category}
+
+
+def lopsided_products():
+    """Made-up products, of which the last is likeliest in a category that has none of its words."""
+    pull = {"feed_id": 1, "fetched_at": IN_THE_GAP, "landed_at": IN_THE_GAP}
+    long_titles = [(" ".join(f"w{n}x{k}" for k in range(9)), f"c{n}") for n in range(2)]
+    for n, (title, category) in enumerate([*long_titles, *[("", "bare")] * 40, ("w0x0 w1x0", None)]):
+        yield {**pull, "record_id": n, "id": 5 * n + 1, "title": title, "category": category}
+
+
+def plain_posteriors(products):
+    """For each product, the naive Bayes score of every category, from the words of the titles."""
+    sizes, uses = Counter(), defaultdict(Counter)
+    for product in (product for product in products if product["category"] and product["id"] % 5):
+        sizes[product["category"]] += 1
+        uses[product["category"]].update(product["title"].split())
+    vocabulary = set().union(*uses.values())
+    totals = {category: uses[category].total() + SMOOTHING * len(vocabulary) for category in sizes}
+    for product in products:
+        known = vocabulary.intersection(product["title"].split())
+        yield {
+            category: math.log(size) + sum(math.log((uses[category][w] + SMOOTHING) / totals[category]) for w in known)
+            for category, size in sizes.items()
+        }
+
+
 @pytest.fixture(scope="module")
 def sample_estimates(spark, tables):
     return {job: rows_of(job(spark, tables.path)) for job in MODELS}
@@ -150,6 +185,17 @@ def test_categories_are_wrong_half_as_often_as_the_commonest(estimates):
     assert all(row["predicted_category"] in known for row in rows)
 
 
+@pytest.mark.parametrize("make_products", [skewed_products, lopsided_products])
+def test_the_likeliest_of_all_categories_is_predicted(spark, tables, tmp_path, make_products):
+    products = list(make_products())
+    folder = tables.replaced({"product_records": products}, tmp_path).path
+    rows = rows_of(models.missing_category_prediction(spark, folder))
+    predicted = {row["product_id"]: row["predicted_category"] for row in rows}
+    scores = zip(products, plain_posteriors(products))
+    n_beaten = sum(score[predicted[product["id"]]] < max(score.values()) - 1e-7 for product, score in scores)
+    assert (len(rows), n_beaten) == (len(products), 0)
+
+
 def test_prices_are_much_closer_than_the_median(estimates):
     rows = estimates[models.missing_price_estimation]
     median, test = statistics.median(row["price"] for row in split_of(rows, "train")), split_of(rows, "test")
