@@ -46,12 +46,15 @@ class WalkFamily:
                 return cls(shortest, range(walks))
         raise ValueError(f"{_MOST_WALKS} walks do not reach a recall of {recall} at {edits} edits in {longest} symbols")
 
-    def keys(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A column of keys for the window at each start. A pointer stops at ``ends``, where padding must lie."""
-        pointers = np.tile(starts, (self.n_walks, 1))
+    def keys(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray | int = 0) -> np.ndarray:
+        """A column of keys for the window at each start. A pointer stops at ``ends``, where padding must lie.
+
+        A window begins with ``leads`` copies of the symbol before its start, which for the first symbol is the last.
+        """
+        pointers, before = np.tile(starts - leads, (self.n_walks, 1)), starts - 1
         embedding = np.empty((self.steps, self.n_walks, len(starts)), np.uint64)
         for step, coins in enumerate(self._coins):
-            embedding[step] = _mixed(symbols[pointers].astype(np.uint64))
+            embedding[step] = _mixed(symbols[np.maximum(pointers, before)].astype(np.uint64))
             pointers = np.minimum(pointers + (embedding[step] * coins >> 63).view(np.int64), ends)
         keys, walk = self._salts, np.arange(self.n_walks)[:, None]
         for nth in range(SAMPLED_STEPS):

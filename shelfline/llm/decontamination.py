@@ -3,6 +3,7 @@
 Texts are compared as sequences of words, without case and punctuation. The window that starts at each
 word of a document is embedded by CGK walks and hashed by sampling, as the items are; items of similar
 length share their walks. A shared key makes a candidate, whose edit distance is then computed exactly.
+Windows also start before a document, on unknown words, to line up with an item that has lost its first words.
 
 Windows that cannot hold an item are not embedded: an edit breaks at most two pairs of neighbouring
 words, so a window needs a known number of pairs that occur somewhere in the benchmark. That loses no match.
@@ -181,16 +182,18 @@ class _SizeClass:
 
     def __init__(self, items: dict[int, list[int]], shortest: int, longest: int, edits: int, recall: float):
         self._pairs, self._least_known_pairs = shortest - 1, shortest - 1 - 2 * edits
+        self._most_lead = edits
         self._family = WalkFamily.reaching(recall, shortest, longest, edits)
         values = np.fromiter(itertools.chain(*items.values()), np.int32)
         self.symbols = Ragged(values, offsets_of([len(item) for item in items.values()])).ending_in(_AFTER_ITEM)
-        keys = np.hstack([keys for _, keys in self._keys_at(self.symbols, self.symbols.offsets[:-1])])
+        starts = self.symbols.offsets[:-1]
+        keys = np.hstack([keys for _, keys in self._keys_at(self.symbols, starts, np.zeros_like(starts))])
         order = np.argsort(keys, axis=None)
         self._keys, self._item_of_key = keys.ravel()[order], np.array(list(items), np.int32)[order % len(items)]
 
     def candidates(self, words: Ragged, is_known_pair: np.ndarray) -> Iterator[tuple[int, int]]:
         """Items, each with the start of a window that shares a key with it."""
-        for starts, keys in self._keys_at(words, self._windows(words, is_known_pair)):
+        for starts, keys in self._keys_at(words, *self._windows(words, is_known_pair)):
             first = np.searchsorted(self._keys, keys.ravel())
             hits = np.flatnonzero(self._keys.take(first, mode="clip") == keys.ravel())
             hit, nth = count_off(np.searchsorted(self._keys, keys.ravel()[hits], side="right") - first[hits])
@@ -198,18 +201,23 @@ class _SizeClass:
             pairs = np.unique(items << 32 | starts[hits[hit] % len(starts)])
             yield from zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
 
-    def _windows(self, words: Ragged, is_known_pair: np.ndarray) -> np.ndarray:
+    def _windows(self, words: Ragged, is_known_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each window worth embedding, and the number of unknown words that lead up to it."""
         known_before = np.cumsum(np.pad(is_known_pair, (1, self._pairs)), dtype=np.int32)
         starts = np.flatnonzero(known_before[self._pairs :] - known_before[: -self._pairs] >= self._least_known_pairs)
+        is_first = words.offsets[np.searchsorted(words.offsets, starts)] == starts
+        window, leads = count_off(1 + is_first * self._most_lead)
+        starts = starts[window]
         # Counted again within each text, so that no result depends on which texts lie side by side.
-        stops = np.minimum(starts + self._pairs, _last_positions(words, starts))
-        return starts[known_before[stops] - known_before[starts] >= self._least_known_pairs]
+        stops = np.minimum(starts + self._pairs - leads, _last_positions(words, starts))
+        is_kept = known_before[stops] - known_before[starts] >= self._least_known_pairs
+        return starts[is_kept], leads[is_kept]
 
-    def _keys_at(self, rows: Ragged, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _keys_at(self, rows: Ragged, starts: np.ndarray, leads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at_once = max(_EMBEDDED_AT_ONCE // (self._family.steps * self._family.n_walks), 1)
         for first in range(0, len(starts), at_once):
             some = starts[first : first + at_once]
-            yield some, self._family.keys(rows.values, some, _last_positions(rows, some))
+            yield some, self._family.keys(rows.values, some, _last_positions(rows, some), leads[first : first + at_once])
 
 
 def _last_positions(rows: Ragged, positions: np.ndarray) -> np.ndarray:

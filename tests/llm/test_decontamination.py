@@ -60,6 +60,18 @@ def test_recall_against_brute_force_and_no_false_match():
     assert len(true) >= 150 and len(found) >= 0.98 * len(true)
 
 
+@pytest.mark.parametrize("percent", [10, 20])
+def test_items_without_their_first_words_are_found_at_the_start_of_a_document(percent):
+    rng = random.Random(4)
+    items = [prose(rng, length) for length in (5, 10, 15, 26, 40, 50, 62, 90) for _ in range(50)]
+    whole = [words_of(item) for item in items]
+    rests = [words[len(words) * percent // 100 :] for words in whole]
+    texts = [f"{' '.join(rest)} {prose(rng, n % 2 * 20)}" for n, rest in enumerate(rests)]
+    found = {(row, m["item_id"]): m["edits"] for row, matches in enumerate(search(items, texts)) for m in matches}
+    assert all(edits == plain_distance(whole[item], words_of(texts[row])) for (row, item), edits in found.items())
+    assert sum((n, n) in found for n in range(len(items))) >= 0.99 * len(items)
+
+
 def test_unedited_items_of_every_length_are_always_found_with_their_place():
     rng = random.Random(1)
     items = [prose(rng, length) for length in (*range(5, 70), 300, 2000)]
