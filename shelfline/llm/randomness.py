@@ -2,6 +2,7 @@
 
 The alphabet is inferred first, since hex looks anything but random to a test for base64. Four tests
 then ask whether the symbols are uniform and independent, and Fisher's method joins their p-values.
+They have too little power on short words and on words in one case, so a fifth asks whether the letters read as words.
 """
 
 import math
@@ -18,6 +19,8 @@ from shelfline.functions.columns import let
 ALPHABETS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower_letters": ascii_lowercase,
+    "upper_letters": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -27,15 +30,17 @@ ALPHABETS = {
 }
 
 _SYMBOL_CLASSES = ("[AEIOUaeiou]", "[A-Z&&[^AEIOU]]", "[a-z&&[^aeiou]]", "[^A-Za-z]")
+# The vowels and these consonants make up most of the words of languages in Latin script.
+_VOWELS, _COMMON_CONSONANTS = "aeiou", "dhlnrst"
 _SMALLEST_P = 1e-300
 # Runs and serial correlation have a correlation of 0.75, so the four tests weigh as much as three.
 _INDEPENDENT_TESTS = 3
 
 
 def inferred_alphabet(token: Column) -> Column:
-    """The smallest alphabet that holds all of a token; null if none does, and for a word in a single case."""
+    """The smallest alphabet that holds all of a token; null if none does."""
     fitting = [F.when(token.rlike(f"^[{re.escape(symbols)}]+$"), symbols) for symbols in ALPHABETS.values()]
-    return F.when(~token.rlike("^([a-z]+|[A-Z]+)$"), F.coalesce(*fitting))
+    return F.coalesce(*fitting)
 
 
 def randomness_p_value(token: Column, alphabet: Column) -> Column:
@@ -47,7 +52,13 @@ def randomness_p_value(token: Column, alphabet: Column) -> Column:
         uniformity = _symbol_uniformity(token, alphabet), _class_uniformity(token, alphabet)
         return _combined(*uniformity, _runs(values), _serial_correlation(values, size))
 
-    return let(centred, battery)
+    def with_wording(p_value: Column) -> Column:
+        letters = F.lower(F.regexp_replace(token, "[^A-Za-z]", ""))
+        # The smaller of two p-values, corrected as by Šidák. Hex has too few letters to be held against words.
+        either = let(F.least(p_value, let(letters, _wording)), lambda p: p * (2 - p))
+        return F.when(size >= len(ascii_lowercase), either).otherwise(p_value)
+
+    return let(let(centred, battery), with_wording)
 
 
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
@@ -86,6 +97,21 @@ def _serial_correlation(values: Column, size: Column) -> Column:
     return 2 * _normal_tail(F.abs(_total(products)) / variance / F.sqrt(F.size(values) - 1))
 
 
+def _wording(letters: Column) -> Column:
+    """Whether common letters, and turns between vowel and consonant, are more frequent than among random letters."""
+    vowel, common = len(_VOWELS) / len(ascii_lowercase), len(_VOWELS + _COMMON_CONSONANTS) / len(ascii_lowercase)
+    turn = 2 * vowel * (1 - vowel)
+    # A turn shares a letter with the turn on either side, and depends on whether its own two letters are common.
+    with_turn, with_letter = turn / 2 - turn**2, turn / 2 + (common - vowel) * vowel - common * turn
+    variance = common * (1 - common) + turn * (1 - turn) + 2 * with_turn + 4 * with_letter
+
+    n = F.length(letters)
+    n_common = F.regexp_count(letters, F.lit(f"[{_VOWELS}{_COMMON_CONSONANTS}]"))
+    n_turns = F.regexp_count(letters, F.lit(f"[{_VOWELS}](?=[^{_VOWELS}])|[^{_VOWELS}](?=[{_VOWELS}])"))
+    excess = n_common + n_turns - n * common - (n - 1) * turn
+    return F.when(n > 1, _normal_tail(excess / F.sqrt(n * variance))).otherwise(1.0)
+
+
 def _of_neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     steps = F.size(values) - 1
     return F.zip_with(F.slice(values, 1, steps), F.slice(values, 2, steps), combine)

@@ -39,7 +39,7 @@ RANDOM = "random"
 
 # From each token length on, the share of the dismissed tokens that may in truth be random. The tests
 # have little power on short tokens, so there they must dismiss more readily to keep words out.
-DISMISSAL_RATES = {20: 0.05, 24: 0.02, 32: 0.01, 64: 0.005}
+DISMISSAL_RATES = {16: 0.05, 20: 0.05, 24: 0.02, 32: 0.01, 64: 0.005}
 
 # p-values are rounded up to tenths of a power of ten, so their histogram has a fixed size.
 _STEPS_PER_DECADE, _MOST_STEPS = 10, 200
