@@ -1,6 +1,7 @@
 """The jobs that a config drives, from end to end. Feeds are files here, and all content is made up."""
 
 import io
+import csv
 import json
 import urllib.error
 import urllib.request
@@ -150,6 +151,20 @@ def test_many_feeds_are_published_side_by_side_and_each_within_its_own_folder(sp
     assert (cells["title"], cells["sizes"], "note" in cells) == (7.0, '[1,{"a":true}]', False)
 
 
+@pytest.mark.parametrize("block_bytes", [7, 500])
+def test_one_published_file_is_read_back_by_several_tasks(spark, tmp_path, block_bytes):
+    notes = ["plain", 'say "hi",\n"', "é🙂\r\nx\r", "a,b\n" * 200, '""']
+    header, rows = ["name", 'odd\n"one"'], [[f"row {n}", notes[n % 5]] for n in range(40)]
+    path = tmp_path / "_catalog [1].csv.gz"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
+    report = spark.createDataFrame([(2, "ok", f"file:{path}")], "feed_id bigint, status string, destination string")
+    found = tuples_of(published_cells(report, block_bytes).withColumn("task", F.spark_partition_id()))
+    expected = [(2, n, name, cell, None) for n, row in enumerate(rows, 1) for name, cell in zip(header, row)]
+    assert sorted(row[:-1] for row in found) == expected
+    assert len({row[-1] for row in found}) > 1
+
+
 def test_a_failed_pull_names_its_page_and_cause_but_not_its_query(export, tmp_path):
     cause = r"page 0 at unknown://shop/products: timeout \(URLError.*unknown url type"
     with pytest.raises(FailedRun, match=cause) as failure:
