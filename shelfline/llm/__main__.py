@@ -18,6 +18,9 @@ JOBS = (
     jobs.best_fit_packing,
     jobs.token_file_round_trip,
     jobs.shard_placement,
+    jobs.language_predictions,
+    jobs.phrase_collocations,
+    jobs.whitened_embeddings,
 )
 
 

@@ -1,19 +1,31 @@
 """The operators with their production parameters, on the tables of a corpus folder.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as ``<name>.parquet``.
-Each job returns one compact row per document, piece or conversation, with digests in place of bulk.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``embeddings`` as
+``<name>.parquet``. Each job returns compact rows, with digests in place of bulk.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import chat, decontamination, exact_dedup, packing, quality, secrets, sharding, simhash
+from shelfline.llm import (
+    chat,
+    collocations,
+    decontamination,
+    exact_dedup,
+    language_id,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    whitening,
+)
 from shelfline.llm.rows import doc_id, whole_text
 from shelfline.llm.token_counts import count_tokens
 from shelfline.llm.token_files import read_tokens, write_tokens
 from shelfline.llm.tokenizer import tokenizer_path
 from shelfline.sources.tables import read_table
-from shelfline.storage.scratch import new_folder
+from shelfline.storage.scratch import materialize, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -24,6 +36,11 @@ STORED_END_ID = 2
 TOKEN_LIMIT = 1024
 SHARDS = 64
 QUALITY_THRESHOLD = 0.7
+TOP_PHRASES = 2000
+
+# Embeddings are whitened as fixed-point numbers: floor(entry * scale) + offset.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_OFFSET = 100_000
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +138,67 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
-def _is_held_out() -> Column:
-    """True for a fixed quarter of the ids, whose labels serve only to measure the classifier."""
-    return (F.crc32(doc_id().cast("string").cast("binary")) % 4).eqNullSafe(2)
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with the counts of the phrase, its two parts and all words."""
+    scored = collocations.score_collocations(collocations.count_phrases(read_table(spark, data_dir, "documents")))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    best = collocations.top_collocations(scored, TOP_PHRASES)
+    return best.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding and leading component, the whitened coordinate, with the figures of the fit."""
+    vectors, x = materialize(_fixed_point(read_table(spark, data_dir, "embeddings"))), F.col("x")
+    model = whitening.fit_whitening(vectors, x)
+    shares = F.lit([float(variance / model.total_variance) for variance in model.variances]).cast("array<double>")
+    projected = vectors.select(
+        "vec_id", _deviation(vectors, model.n_rows).alias("deviation"), whitening.whitened(spark, model, x).alias("all")
+    )
+    return projected.select("vec_id", "deviation", F.posexplode("all").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n_rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, x, model)).alias("identity_error"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is held out from learning, its likeliest language and the cosine to that."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), _is_held_out(folds=5, fold=0)
+    found = language_id.predict_language(spark, language_id.fit_languages(docs.where(~is_held_out)), whole_text())
+    predicted = docs.select(doc_id(), is_held_out.alias("held_out"), found.alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _fixed_point(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and the whole numbers ``x`` of each usable embedding. An entry beyond 64 bits gets the nearest."""
+
+    def whole(entry: Column) -> Column:
+        scaled = F.floor(entry.cast("double") * FIXED_POINT_SCALE)
+        return F.least(scaled, F.lit(2**63 - 1 - FIXED_POINT_OFFSET)) + FIXED_POINT_OFFSET
+
+    usable = embeddings.where(whitening.is_usable(F.col("embedding")))
+    return usable.select("vec_id", F.transform("embedding", whole).alias("x"))
+
+
+def _deviation(vectors: DataFrame, n_rows: int) -> Column:
+    """The exact squared distance from ``n_rows`` times ``x`` to the sum of all ``x``; null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(n_rows)), total)
+
+    gaps, zero = F.zip_with("x", sums, gap), F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda so_far, each: F.try_add(so_far, F.try_multiply(each, each)))
+
+
+def _is_held_out(folds: int = 4, fold: int = 2) -> Column:
+    """True for one fixed fold of the ids, whose labels serve only to measure a model."""
+    return (F.crc32(doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def _listed(structs: Column, *fields: str) -> Column:

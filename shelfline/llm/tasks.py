@@ -60,6 +60,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bytes_of(texts: pa.Array) -> Ragged:
+    """The bytes of texts or binary values, none of which is null."""
+    texts = texts.cast(pa.large_binary())
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return Ragged(np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
 def count_off(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs ``(i, j)`` with ``j < counts[i]``, in order, as two arrays."""
     rows = np.repeat(np.arange(len(counts)), counts)
