@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # Writer options for folders whose completeness is recorded elsewhere than in a _SUCCESS file.
 WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Parquet options for rows of about a megabyte. A reader holds a row group at once, so these keep it small.
+LARGE_ROWS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def join(folder: str, *names: str) -> str:
@@ -102,6 +106,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Make the moves in order. If one fails, those before it are taken back."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            move(spark, source, target)
+            undo.callback(move, spark, target, source)
+        undo.pop_all()
+
+
+def can_concatenate(spark: SparkSession, uri: str) -> bool:
+    filesystem, path = locate(spark, uri)
+    return filesystem.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, uri: str, parts: Sequence[str]) -> None:
+    """Have the file system add files of the same folder to the end of a file. They are used up by that."""
+    filesystem, path = locate(spark, uri)
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    sources = spark.sparkContext._gateway.new_array(path_class, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = path_class(part)
+    filesystem.concat(path, sources)
+
+
+def root_of(spark: SparkSession, uri: str) -> str:
+    """What all qualified paths on the same file system begin with."""
+    filesystem, _ = locate(spark, uri)
+    return filesystem.makeQualified(locate(spark, "/")[1]).toString()
+
+
 def with_known_scheme(spark: SparkSession, uri: str) -> str:
     """``s3a://`` for ``s3://``, unless the cluster has a file system of its own for that."""
     is_unknown = uri.startswith("s3://") and not spark._jsc.hadoopConfiguration().get("fs.s3.impl")

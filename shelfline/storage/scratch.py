@@ -43,11 +43,11 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows now, and return a DataFrame that reads them back."""
+def materialize(df: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
+    """Compute the rows now, and return a DataFrame that reads them back. ``options`` go to the Parquet writer."""
     spark = df.sparkSession
     folder = folder or temporary_folder(spark, "rows")
-    df.write.options(**files.WITHOUT_MARKER).parquet(folder)
+    df.write.options(**files.WITHOUT_MARKER, **options).parquet(folder)
     return spark.read.schema(df.schema).parquet(files.escape_glob(folder))
 
 
