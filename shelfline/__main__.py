@@ -13,12 +13,14 @@ from shelfline.functions.instants import as_utc
 from shelfline.plans import catalog, feeds, models, sheets, stock
 from shelfline.plans.feeds.export import run_landed_export
 from shelfline.plans.feeds.live import run_catalog_export
+from shelfline.plans.sheets.files import run_file_load
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
 from shelfline.session import build_session
 
 CONFIGURED_JOBS = {
     "load-csv": run_csv_load,
     "load-sheets": run_sheet_load,
+    "load-files": run_file_load,
     "export-catalog": run_catalog_export,
     "export-landed": run_landed_export,
 }
@@ -40,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     if args.command in CONFIGURED_JOBS:
-        CONFIGURED_JOBS[args.command](build_session(), args.config)
+        CONFIGURED_JOBS[args.command](build_session(), args.config, **({"at": args.at} if "at" in args else {}))
         return
 
     job = TABLE_JOBS[args.job]
@@ -61,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in CONFIGURED_JOBS.items():
         command = commands.add_parser(name, help=_summary(job))
         command.add_argument("--config", "--CONFIG_PATH", required=True, help="path of the job's JSON config")
+        if "at" in inspect.signature(job).parameters:
+            command.add_argument("--at", type=datetime.fromisoformat, help="the run's instant; by default the present")
     commands.add_parser("list", help="List the jobs that run on a folder of landed tables.")
     run = commands.add_parser("run", help="Run one of the listed jobs.")
     run.add_argument("job", choices=TABLE_JOBS, metavar="job")

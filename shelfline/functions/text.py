@@ -10,6 +10,18 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The well-formed byte sequences of UTF-8, as the Unicode standard lists them.
+_UTF8_SEQUENCES = (
+    r"[\x00-\x7F]++",
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+)
+
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends. Spark's plain ``trim`` only knows U+0020."""
@@ -34,3 +46,9 @@ def normalize_label(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The distinct runs of letters and numerals in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def first_bad_byte(content: Column) -> Column:
+    """The length of the longest start of these bytes that is well-formed UTF-8; null if they all are."""
+    sound_start = F.regexp_extract(F.decode(content, "ISO-8859-1"), rf"\A(?:{'|'.join(_UTF8_SEQUENCES)})*+", 0)
+    return F.when(~F.is_valid_utf8(content.cast("string")), F.length(sound_start).cast("bigint"))

@@ -2,8 +2,8 @@
 
 Spark's own reader gives a file with such cells to a single task, cuts overlong rows silently
 and infers dates and lenient numbers. This one reads plain lines, which can be split anywhere.
-One pass infers the types and checks that every line is a record. Only if that is not so are
-the lines first joined into records.
+One pass infers the types and checks that every line is UTF-8 and a record. Only if a line is
+not a record are the lines first joined into records.
 """
 
 from collections.abc import Collection
@@ -35,7 +35,7 @@ _HEAD_BYTES = 1 << 20
 
 
 class UnreadableCsv(ValueError):
-    """The input has no header, ends inside a quoted cell or has a row longer than its header."""
+    """The input is not UTF-8, has no header, ends inside a quoted cell or has a row longer than its header."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,8 @@ def read_csv(
     Cells that equal one of ``missing`` are null, as are those that a short row lacks. Text is not
     stripped. Without a schema the columns are named by the header, and each is bigint, double,
     boolean or text, judged by all its values. A schema names and types the columns by position;
-    a value that does not fit it fails the job.
+    a value that does not fit it fails the job. No encoding is guessed and no byte replaced: one
+    file that is not UTF-8 raises ``UnreadableCsv`` with its name.
     """
     pattern = files.escape_glob(path)
     lines = spark.read.text(pattern)
@@ -125,16 +126,18 @@ def _typed(cell: Column, name: str, cell_type: str, is_checked: bool) -> Column:
 
 def _profile(records: DataFrame, n_columns: int, missing: Collection[str], infer: bool) -> _Profile:
     """All cells beyond ``n_columns`` count as one column, so the header bounds what is collected."""
-    checked = compute_once(records, is_open=ends_inside_quotes(F.col("record")))
+    damaged_file = F.when(~F.is_valid_utf8("record"), F.col("file"))
+    checked = compute_once(records, is_open=ends_inside_quotes(F.col("record")), damaged_file=damaged_file)
     cells = checked.select(
         F.when(F.col("is_header"), F.col("file")).alias("header_of"),
         "is_open",
+        "damaged_file",
         F.posexplode(written_cells(F.col("record"))).alias("cell_no", "cell"),
     ).withColumn("cell", unquote(F.col("cell")))
     text = F.when(F.col("header_of").isNull(), strip(present(F.col("cell"), missing)))
     columns = (
         cells.withColumn("text", text if infer else F.lit(None).cast("string"))
-        .groupBy(F.least("cell_no", F.lit(n_columns)).alias("column_no"), "header_of")
+        .groupBy(F.least("cell_no", F.lit(n_columns)).alias("column_no"), "header_of", "damaged_file")
         .agg(
             F.bit_or(value_kind(F.col("text"))).alias("kinds"),
             F.bool_or("is_open").alias("is_open"),
@@ -148,10 +151,13 @@ def _profile(records: DataFrame, n_columns: int, missing: Collection[str], infer
             F.bool_or("is_open").alias("is_open"),
             F.sum("n_headers").alias("n_headers"),
             F.count("header_of").alias("n_files"),
+            F.min("damaged_file").alias("damaged_file"),
         )
     )
     found = sorted(columns.collect())
     types, first = [column.type for column in found[:n_columns]], found[0]
+    if first.damaged_file:
+        raise UnreadableCsv(f"{parse.unquote(first.damaged_file)} is not UTF-8")
     return _Profile(types, found[-1].cell_no + 1, first.is_open, first.n_headers, first.n_files)
 
 

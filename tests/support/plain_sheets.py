@@ -6,12 +6,16 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from shelfline.functions.cells import MISSING_TOKENS
 from tests.support.tables import Row, Tables
 
 STAMP = "2025-04-01T02:00:00+00:00"
 COLUMNS = ("sku", "item_name", "warehouse", "unit_price", "quantity", "in_stock", "counted_on", "notes")
 TYPES = {"unit_price": "double", "quantity": "bigint", "in_stock": "boolean"}
+# The cell texts that mean "no value".
+MISSING_TOKENS = {
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
 
 
 @dataclass
