@@ -12,7 +12,7 @@ from shelfline.operators.joins import lookup
 from shelfline.operators.snapshots import PRODUCT, RECENCY, with_night
 from shelfline.plans.catalog.changes import nightly_catalogs
 from shelfline.sources.tables import read_flat_products
-from shelfline.storage.keyed import KeyedTable
+from shelfline.storage.keyed import KeyedTable, by_product
 from shelfline.storage.scratch import cleaned_up, materialize
 from shelfline.storage.store import Store, Transaction
 
@@ -24,11 +24,13 @@ DEFAULT_CUTOFF = datetime(2025, 3, 10)
 
 
 def _merge_products(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PRODUCT).agg(F.max("newest").alias("newest"), F.min("first_seen").alias("first_seen"))
+    newest = F.max(F.struct("last_seen", "record_id", *CATALOG_VALUES)).alias("newest")
+    merged = rows.groupBy(*PRODUCT).agg(newest, F.min("first_seen").alias("first_seen"))
+    return merged.select("*", "newest.*").select(rows.columns)
 
 
 # The newest record wins whichever batch brings it, so batches can come in any order, and again.
-CATALOG = KeyedTable("catalog", _merge_products)
+CATALOG = KeyedTable("catalog", by_product, _merge_products)
 
 
 def merge_arrivals(records: DataFrame, store: Store, max_batches: int | None = None) -> int:
@@ -41,21 +43,17 @@ def merge_arrivals(records: DataFrame, store: Store, max_batches: int | None = N
     if not batches and CATALOG.name not in snapshot.tables:
         batches = [()]
     usable = complete_products(records.where(F.col("product_id").isNotNull()))
-    newest, first_seen = F.struct(*RECENCY, *CATALOG_VALUES).alias("newest"), F.col("fetched_at").alias("first_seen")
+    seen = [F.col("fetched_at").alias(name) for name in ("first_seen", "last_seen")]
     for days in batches:
         with store.transaction() as transaction:
-            CATALOG.merge(transaction, usable.where(calendar.on(days)).select(*PRODUCT, newest, first_seen))
+            batch = usable.where(calendar.on(days))
+            CATALOG.merge(transaction, batch.select(*PRODUCT, *CATALOG_VALUES, *seen, "record_id"))
             transaction.progress.update(calendar.progress(days))
     return len(batches)
 
 
 def read_catalog(store: Store) -> DataFrame:
-    return CATALOG.read(store.snapshot()).select(
-        *PRODUCT,
-        *[f"newest.{name}" for name in CATALOG_VALUES],
-        "first_seen",
-        F.col("newest.fetched_at").alias("last_seen"),
-    )
+    return CATALOG.read(store.snapshot()).drop("record_id")
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,30 +1,64 @@
-"""Tables with one row per key, kept up to date at a cost that follows the size of each batch."""
+"""Tables with one row per key, in partitions of which a batch rewrites only those that it touches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfline.storage.scratch import materialize
 from shelfline.storage.store import Snapshot, Transaction
 
+BUCKET = "bucket"
+
+# Products of one feed whose numbers differ only in these bits share a bucket.
+_NEIGHBOUR_BITS = 12
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a store whose rows are merged by ``combine``.
+    """A Parquet table of a store, partitioned by ``bucket``, in which any reader finds one row per key.
 
-    ``combine`` reduces any number of rows per key to one with the same columns. It must not
-    care about their order or grouping: "the newest row", "the least time" and "the sum" all work.
-    A merge only writes its own changes, which readers combine with the rest. Small changes are
-    combined with each other as they pile up, and with the table only once they have outgrown it.
+    ``bucket_of`` gives a row's partition from its key and the store's number of buckets. ``combine`` reduces
+    the stored and the new rows of each key to at most one. Rows that are ``is_deleted`` leave the table for
+    ``<name>_deleted``, where they still take part in later merges.
     """
 
     name: str
+    bucket_of: Callable[[int], Column]
     combine: Callable[[DataFrame], DataFrame]
+    is_deleted: Callable[[DataFrame], Column] | None = None
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> None:
-        transaction.append(self.name, self.combine(changes))
-        transaction.tidy(self.name, self.combine)
+        deleted, touched = f"{self.name}_deleted", []
+        if self.name in transaction.tables:
+            touched = self.buckets_of(transaction, changes)
+            for name in {self.name, deleted} & transaction.tables.keys():
+                changes = changes.unionByName(transaction.read(name, touched).drop(BUCKET), allowMissingColumns=True)
+        rows = self.combine(changes).withColumn(BUCKET, self._bucket(transaction))
+        if self.is_deleted:
+            rows = materialize(rows)
+            transaction.replace_partitions(deleted, rows.where(self.is_deleted(rows)), BUCKET, touched)
+            rows = rows.where(~self.is_deleted(rows))
+        transaction.replace_partitions(self.name, rows, BUCKET, touched)
+
+    def buckets_of(self, snapshot: Snapshot, rows: DataFrame) -> list[object]:
+        return [bucket for (bucket,) in rows.select(self._bucket(snapshot)).distinct().collect()]
+
+    def read(self, snapshot: Snapshot, buckets: list[object] | None = None) -> DataFrame:
+        return snapshot.read(self.name, buckets).drop(BUCKET)
+
+    def _bucket(self, snapshot: Snapshot) -> Column:
+        """A store keeps the number of buckets that it began with: that of the session's shuffle partitions."""
+        partitions = int(snapshot.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.bucket_of(snapshot.progress.setdefault("buckets", partitions))
+
+
+def by_product(n_buckets: int) -> Column:
+    """A small shop lies in one bucket, so its batch touches no other, and a marketplace is spread over many."""
+    return F.pmod(F.xxhash64("feed_id", F.shiftright("product_id", _NEIGHBOUR_BITS)), F.lit(n_buckets))
+
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.name)
-        return self.combine(rows) if len(snapshot.tables[self.name].folders) > 1 else rows
+def by_day(time: str) -> Callable[[int], Column]:
+    """For keys that have a fixed time: a bucket per day, so that old rows are left alone."""
+    return lambda _: F.col(time).cast("date")

@@ -10,9 +10,10 @@ the tables and the new ones in, so any Parquet reader finds nothing but committe
     <root>/history/night=2025-03-01/write-id=<id>/part-*.parquet
     <root>/_staged/...   <root>/_retired/...
 
-A job that stops before its commit leaves nothing visible and knows where to resume. If it stops
-during the moves, whoever opens the store next finishes them. Nothing is ever deleted or changed in
-place, but a DataFrame does not outlive the rows that it reads being replaced. A store has one writer at a time.
+A job that stops before its commit leaves nothing visible and knows where to resume. If a move fails,
+the others are taken back. Either then or after a kill, whoever opens the store next finishes them. Nothing
+is ever deleted or changed in place, but a DataFrame does not outlive the rows that it reads being replaced.
+A store has one writer at a time.
 """
 
 import json
@@ -33,9 +34,6 @@ from shelfline.operators.frames import conform, widen
 from shelfline.storage import files
 from shelfline.storage.scratch import new_folder
 
-# Beyond this many folders in a table or partition, ``tidy`` merges the small ones.
-MAX_FOLDERS = 8
-
 _COMMITS, _STAGED, _RETIRED = "_commits", "_staged", "_retired"
 _WRITE = "write-id"
 
@@ -121,23 +119,11 @@ class Transaction(Snapshot):
         """The rows of the last write to a table, read back so that they are not computed again."""
         return self._read_folders(name, self._last_written[name])
 
-    def tidy(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge the small folders that many appends have left, and put their rows through ``combine``.
-
-        A folder is only rewritten once the newer ones together are as large. So a row is rewritten a
-        logarithmic number of times, and small appends never cause a large table to be rewritten.
-        """
-        table, by_partition, merged = self.tables[name], defaultdict(list), []
-        for folder in table.folders:
-            by_partition[folder.rpartition("/")[0]].append(folder)
-        for folders in (folders for folders in by_partition.values() if len(folders) > MAX_FOLDERS):
-            sizes = [files.size(self.spark, files.join(self._base(name, folder), folder)) for folder in folders]
-            outgrown = (n for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :]))
-            merged += folders[next(outgrown, len(folders)) :]
-        if merged:
-            rows = self._read_folders(name, merged)
-            kept = [folder for folder in table.folders if folder not in merged]
-            self._write(name, combine(rows) if combine else rows.hint("rebalance"), table.partition_by, kept)
+    def add_folder(self, name: str, fill: Callable[[str], None]) -> None:
+        """Publish a folder whose files ``fill`` writes, for those that Spark's writer cannot."""
+        folder, kept = f"{_WRITE}={self._new_write_id()}", self.tables[name].folders if name in self.tables else []
+        fill(files.join(self.root, _STAGED, name, folder))
+        self._record(name, Table(StructType().jsonValue(), None, [*kept, folder]), [folder])
 
     def commit(self) -> None:
         """Publish the writes and the progress. Raises ``FileExistsError`` if another writer was faster."""
@@ -154,7 +140,7 @@ class Transaction(Snapshot):
         self._staged, self._published = set(), live
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
-        base, write_id = files.join(self.root, _STAGED, name), f"w{self.version + 1}-{uuid.uuid4().hex}"
+        base, write_id = files.join(self.root, _STAGED, name), self._new_write_id()
         if partition_by is None:
             written = [f"{_WRITE}={write_id}"]
             rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, *written))
@@ -163,7 +149,13 @@ class Transaction(Snapshot):
             tagged = rows.hint("rebalance", partition_by).withColumn(_WRITE, F.lit(write_id))
             tagged.write.options(**files.WITHOUT_MARKER).parquet(base, "append", [partition_by, _WRITE])
             written = files.matching(self.spark, base, f"*/{_WRITE}={write_id}")
-        self.tables[name] = Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written)
+        self._record(name, Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written), written)
+
+    def _new_write_id(self) -> str:
+        return f"w{self.version + 1}-{uuid.uuid4().hex}"
+
+    def _record(self, name: str, table: Table, written: list[str]) -> None:
+        self.tables[name] = table
         self._staged.update(files.join(name, folder) for folder in written)
         self._last_written[name] = written
 
@@ -220,9 +212,8 @@ def _folders(tables: dict[str, Table]) -> set[str]:
 def _finish_moves(spark: SparkSession, root: str, moves: list[tuple[str, str]]) -> None:
     """The moves are made in order, so all are done once the last is."""
     if moves and files.exists(spark, files.join(root, moves[-1][0])):
-        for source, target in moves:
-            if files.exists(spark, files.join(root, source)):
-                files.move(spark, files.join(root, source), files.join(root, target))
+        paths = [(files.join(root, source), files.join(root, target)) for source, target in moves]
+        files.move_all(spark, [(source, target) for source, target in paths if files.exists(spark, source)])
 
 
 def _of_partitions(folders: list[str], partitions: Collection[object]) -> list[str]:

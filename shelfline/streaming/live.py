@@ -1,10 +1,9 @@
 """Tables that a stream keeps current, and corrects when records come late or twice."""
 
-import operator
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import is_finite
@@ -17,7 +16,7 @@ from shelfline.operators.ordered import running_sum, with_previous
 from shelfline.operators.snapshots import PRODUCT, RECENCY, current_products, latest, with_night
 from shelfline.sources.responses import RUN, parse_responses
 from shelfline.sources.tables import as_products
-from shelfline.storage.keyed import KeyedTable
+from shelfline.storage.keyed import KeyedTable, by_day, by_product
 from shelfline.storage.scratch import materialize
 from shelfline.storage.store import Snapshot, Store, Transaction
 from shelfline.streaming.runner import Pace, consume, read_arrivals
@@ -33,14 +32,21 @@ def _sum_metrics(rows: DataFrame) -> DataFrame:
     return rows.groupBy("feed_id", "hour_start").agg(*sums, F.max("last_landed_at").alias("last_landed_at"))
 
 
-# A withdrawn product keeps its row, which is what stops an older record from bringing it back.
-LIVE_CATALOG = KeyedTable("catalog", current_products)
-NEWEST_PRICES = KeyedTable("newest_prices", current_products)
-METRICS = KeyedTable("metrics", _sum_metrics)
+def _updated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that ``is_update`` takes the place of the stored one."""
+    return latest(rows, keys, ["is_update"]).drop("is_update")
 
-# In these two the row from the latest commit wins.
-ALERTS = KeyedTable("alerts", lambda rows: latest(rows, ["record_id"], ["revision"]))
-RUNS = KeyedTable("runs", lambda rows: latest(rows, RUN, ["revision"]))
+
+def _raised_alerts(rows: DataFrame) -> DataFrame:
+    return _updated(rows, ["record_id"]).where("is_withdrawn IS NOT TRUE").drop("is_withdrawn")
+
+
+# A withdrawn product's row is kept beside the table, which is what stops an older record from bringing it back.
+LIVE_CATALOG = KeyedTable("catalog", by_product, current_products, is_deleted=lambda rows: ~is_complete(rows))
+NEWEST_PRICES = KeyedTable("newest_prices", by_product, current_products)
+ALERTS = KeyedTable("alerts", by_day("fetched_at"), _raised_alerts)
+METRICS = KeyedTable("metrics", by_day("hour_start"), _sum_metrics)
+RUNS = KeyedTable("runs", by_day("started_at"), lambda rows: _updated(rows, RUN))
 
 
 def stream_current_catalog(
@@ -50,10 +56,9 @@ def stream_current_catalog(
     records = as_products(read_arrivals(spark, data_dir, "legacy_products", pace), "nested")
     values = ["title", "price", "category", "rating_rate", "rating_count"]
     changes = label_products(records.select(*PRODUCT, *RECENCY, *values))
-    changes = changes.withColumn("is_withdrawn", ~is_complete(changes))
     store = Store.at(spark, output, "live-catalog")
     consume(changes, store, lambda batch, transaction: LIVE_CATALOG.merge(transaction, batch), pace)
-    return LIVE_CATALOG.read(store.snapshot()).where(~F.col("is_withdrawn")).drop("record_id", "is_withdrawn")
+    return LIVE_CATALOG.read(store.snapshot()).drop("record_id")
 
 
 def stream_price_alerts(
@@ -83,8 +88,8 @@ def stream_price_alerts(
             previous["record_id"].alias("previous_record_id"),
             previous["price"].alias("previous_price"),
             (1 - price / previous["price"]).alias("drop_share"),
-            is_raised.alias("is_raised"),
-            _revision(transaction),
+            (~is_raised).alias("is_withdrawn"),
+            F.lit(True).alias("is_update"),
         )
         ALERTS.merge(transaction, alerts)
 
@@ -92,7 +97,7 @@ def stream_price_alerts(
     priced = records.where(F.col("product_id").isNotNull() & is_finite(price) & (price > 0))
     store = Store.at(spark, output, "price-alerts")
     consume(priced.select("record_id", *PRODUCT, "fetched_at", "price"), store, update, pace)
-    return ALERTS.read(store.snapshot()).where("is_raised").drop("is_raised", "revision")
+    return ALERTS.read(store.snapshot())
 
 
 def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -107,7 +112,7 @@ def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     def last_by(records: DataFrame, keys: list[str], name: str) -> DataFrame:
         return records.groupBy(*keys).agg(F.max(recency).alias(name))
 
-    known = materialize(_of_products(snapshot.read(NEWEST_PRICES.name), batch))
+    known = materialize(_of_products(NEWEST_PRICES.read(snapshot, NEWEST_PRICES.buckets_of(snapshot, batch)), batch))
     late = lookup(batch, last_by(known, PRODUCT, "newest"), PRODUCT).where(recency < F.col("newest"))
     # Once a product's last late record of a night has a successor, all its others of that night have one.
     waiting, reach = materialize(last_by(with_night(late), [*PRODUCT, "night"], "late")), _FIRST_REACH
@@ -126,13 +131,7 @@ def _neighbours(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 
 def _of_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup(stored.where(_within_keys_of(batch)), batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
-
-
-def _within_keys_of(batch: DataFrame) -> Column:
-    """A filter that reaches the scans. The tables are stored in key order, so it skips most pages of other shops."""
-    bounds = batch.agg(*[F.array(F.min(name), F.max(name)) for name in PRODUCT]).first()
-    return reduce(operator.and_, [F.col(name).between(*bound) for name, bound in zip(PRODUCT, bounds)])
+    return lookup(stored, batch.select(*PRODUCT).distinct(), PRODUCT, "semi")
 
 
 def stream_ingest_metrics(
@@ -214,12 +213,8 @@ def stream_run_completion(
         if not is_first_batch:
             stored = transaction.read("pages", days_of(pages, "started_at"))
             pages = lookup(stored, pages.select(*RUN).distinct(), RUN, "semi")
-        RUNS.merge(transaction, run_completion(pages).select("*", _revision(transaction)))
+        RUNS.merge(transaction, materialize(run_completion(pages)).withColumn("is_update", F.lit(True)))
 
     store = Store.at(spark, output, "run-completion")
     consume(read_arrivals(spark, data_dir, "api_responses", pace), store, update, pace)
-    return RUNS.read(store.snapshot()).drop("revision")
-
-
-def _revision(transaction: Transaction) -> Column:
-    return F.lit(transaction.version).cast("bigint").alias("revision")
+    return RUNS.read(store.snapshot())

@@ -34,7 +34,6 @@ def consume(stream: DataFrame, store: Store, apply: Callable[[DataFrame, Transac
     After a stop Spark repeats the batch it was in. If that batch had been committed it is skipped,
     and if not, it left nothing visible. The stream's checkpoint lives in the store, so the two
     cannot drift apart. All state is in tables, which have no watermark: no row is ever too late.
-    The tables are tidied as they grow, so neither their folders nor the commit file pile up with the batches.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -42,8 +41,6 @@ def consume(stream: DataFrame, store: Store, apply: Callable[[DataFrame, Transac
         with cleaned_up(spark), Store(spark, store.root).transaction() as transaction:
             if number > transaction.progress.get("batch", -1):
                 apply(batch, transaction)
-                for name in transaction.tables:
-                    transaction.tidy(name)
                 transaction.progress["batch"] = number
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", files.join(store.root, "_stream"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfline.storage import files
 from shelfline.storage.keyed import KeyedTable
 from shelfline.storage.scratch import cleaned_up, materialize, new_folder, shared_folder
-from shelfline.storage.store import MAX_FOLDERS, Store
-from tests.support.tables import file_states, plain_rows, tuples_of
+from shelfline.storage.store import Store
+from tests.support.tables import file_states, plain_rows, plan_of, tuples_of
 
 
 @pytest.fixture
@@ -76,6 +76,22 @@ def test_a_commit_that_stops_during_its_moves_is_finished_by_the_next_user(spark
     assert store.read("a").count() == len(plain_rows(store.root, "a")) == 2
 
 
+def test_a_move_that_fails_leaves_a_plain_reader_the_earlier_table(spark, store, monkeypatch):
+    store.replace("a", spark.range(5))
+    move = files.move
+
+    def move_unless_new(session, source, target):
+        if "_staged" in source:
+            raise OSError("planned")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned"):
+        patch.setattr(files, "move", move_unless_new)
+        store.replace("a", spark.range(2))
+    assert len(plain_rows(store.root, "a")) == 5
+    assert store.read("a").count() == len(plain_rows(store.root, "a")) == 2
+
+
 def test_compaction_leaves_one_folder_per_partition(spark, store):
     for _ in range(3):
         with store.transaction() as transaction:
@@ -85,34 +101,27 @@ def test_compaction_leaves_one_folder_per_partition(spark, store):
     assert tuples_of(store.read("a", [1])) == [(1, 1)] * 3
 
 
-def test_small_batches_neither_rewrite_a_large_table_nor_grow_the_commit(spark, store):
-    totals = KeyedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+def test_a_batch_rewrites_only_its_own_buckets_and_leaves_one_row_per_key(spark, store, settings):
+    totals = KeyedTable(
+        "totals",
+        lambda n_buckets: F.col("id") % n_buckets,
+        lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")),
+        is_deleted=lambda rows: rows["n"] < 0,
+    )
 
-    def merge(batch):
+    def merge(batch, n):
         with store.transaction() as transaction:
-            totals.merge(transaction, batch.withColumn("n", F.lit(1).cast("bigint")))
-
-    merge(spark.range(50_000))
-    large = file_states(Path(store.root, "totals"))
-    for _ in range(40):
-        merge(spark.range(1, numPartitions=1))
-    assert large.items() <= file_states(Path(store.root, "totals")).items()
-    assert max(path.stat().st_size for path in Path(store.root, "_commits").glob("*.json")) < 3_000
-    assert tuples_of(totals.read(store.snapshot()).where("n > 1")) == [(0, 41)]
-
-    for _ in range(MAX_FOLDERS):
-        merge(spark.range(50_000))
-    assert large.keys().isdisjoint(file_states(Path(store.root, "totals")))
-    assert tuples_of(totals.read(store.snapshot()).agg(F.sum("n"))) == [(50_000 * (MAX_FOLDERS + 1) + 40,)]
-
-
-def test_tidying_merges_only_the_partitions_that_have_many_folders(spark, store):
-    for number in range(MAX_FOLDERS + 1):
-        with store.transaction() as transaction:
-            transaction.append("a", spark.range(1 if number else 2).withColumn("part", F.col("id")), "part")
-            transaction.tidy("a")
-    assert len(store.snapshot().tables["a"].folders) == 2
-    assert store.read("a").count() == len(plain_rows(store.root, "a")) == MAX_FOLDERS + 2
+            totals.merge(transaction, batch.withColumn("n", F.lit(n).cast("bigint")))
+        return sorted((row["id"], row["n"]) for row in plain_rows(store.root, "totals"))
+
+    ones = merge(spark.range(1_000), 1)
+    before = file_states(Path(store.root, "totals"))
+    settings({"spark.sql.shuffle.partitions": 3})
+    assert merge(spark.range(6, 7), -5) == ones[:6] + ones[7:]
+    assert merge(spark.range(6, 7), 9) == [*ones[:6], (6, 5), *ones[7:]]
+    changed = file_states(Path(store.root, "totals")).items() ^ before.items()
+    assert {path.parent.parent.name for path, _ in changed} == {"bucket=2"}
+    assert "Aggregate" not in plan_of(totals.read(store.snapshot()))
 
 
 def test_only_temporary_folders_of_the_block_are_removed(spark):
