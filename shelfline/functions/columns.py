@@ -23,8 +23,11 @@ def is_one_of(text: Column, values: Iterable[str]) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    A fold over nothing passes its start on as it is, where ``transform`` would copy all of the result.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def after_first(items: Column) -> Column:

@@ -13,6 +13,7 @@ from shelfline.functions.csv_text import BOM, ends_inside_quotes, first_record,
 from shelfline.operators.frames import compute_once
 from shelfline.operators.joins import lookup
 from shelfline.operators.ordered import max_before
+from shelfline.operators.prefixes import prefix_scan
 from shelfline.storage.scratch import materialize
 
 # A piece's place in its file: the block that it starts in, and whether it runs past that block's end.
@@ -23,8 +24,6 @@ PIECE_ORDER = ["at", "is_spanning"]
 _START, _READY, _UNQUOTED, _QUOTED = range(4)
 _LEAD_INS = ["", "", "x", '"']
 
-# A node of the tree sums up at most 2 to this power of its children.
-_FAN_OUT_BITS = 8
 _BLOCK = ["file_id", "at"]
 
 
@@ -90,24 +89,12 @@ def _exit_state(text: Column) -> Column:
     return F.when(ends_inside_quotes(text), _QUOTED).when(is_ready, _READY).otherwise(_UNQUOTED)
 
 
-def _entry_states(nodes: DataFrame, last_at: int) -> DataFrame:
-    """The ``state`` in which each node is entered, given the ``exits`` that each has for every state."""
+def _entry_states(blocks: DataFrame, last_at: int) -> DataFrame:
+    """The ``state`` in which each block is entered, given the ``exits`` that each has for every state."""
 
-    def after(children: Column, state: Column) -> Column:
-        return F.aggregate(children, state, lambda current, child: child["exits"][current])
+    def in_turn(first: Column, second: Column) -> Column:
+        return F.transform(first, lambda state: second[state])
 
-    def entered(child: Column, n: Column) -> Column:
-        return F.struct(child["at"].alias("at"), after(F.slice("children", 1, n), F.col("state")).alias("state"))
-
-    parents = nodes.groupBy("file_id", F.shiftright("at", _FAN_OUT_BITS).alias("parent")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "exits"))).alias("children")
-    )
-    parents = parents.withColumnRenamed("parent", "at")
-    if last_at >> _FAN_OUT_BITS:
-        parents = materialize(parents)
-        exits = F.transform(F.sequence(F.lit(_START), F.lit(_QUOTED)), lambda state: after(F.col("children"), state))
-        above = _entry_states(parents.select(*_BLOCK, exits.alias("exits")), last_at >> _FAN_OUT_BITS)
-        parents = parents.join(above, _BLOCK)
-    else:
-        parents = parents.withColumn("state", F.lit(_START))
-    return parents.select("file_id", F.inline(F.transform("children", entered)))
+    no_change = F.sequence(F.lit(_START), F.lit(_QUOTED))
+    scanned = prefix_scan(blocks.withColumnRenamed("exits", "value"), ["file_id"], in_turn, no_change, last_at)
+    return scanned.select(*_BLOCK, F.col("before")[_START].alias("state"))
