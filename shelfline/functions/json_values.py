@@ -1,20 +1,35 @@
 """Strict JSON, and typed access to values that were read as ``variant``.
 
 Reading a field as a variant keeps its JSON type, so the text "12" is never taken for a number.
+
+Documents, strings and numbers may have any length. As the JSON standard allows, Spark's parser refuses
+nesting beyond 999 levels and keys of over 50,000 characters; such a text counts as not JSON.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.functions.columns import let
 
 # A variant holds 128 MiB at most, and can take several times the bytes of its text.
 MAX_VARIANT_TEXT_BYTES = 16 << 20
 
-_END_OF_FRAME = "end of frame"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_SPACE = " \t\r\n"
+# A pattern for what lies between the quotes of a string.
+INSIDE_STRING = r'[^"\\]*(?:\\.[^"\\]*)*+'
+
+# Random, so that no text can bring it along.
+_END_OF_FRAME = uuid.uuid4().hex
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -27,29 +42,35 @@ def object_schema(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
 
 
-def parse_strict(text: Column, schema: str) -> Column:
+def from_strict_json(text: Column, schema: StructType | str) -> Column:
+    """``from_json`` without its leniency and its limits on length. It still ignores what follows the first value."""
+    return F.from_json(text, schema, _STRICT)
+
+
+def parse_strict(text: Column, schema: str, confirm: Column | bool = True) -> Column:
     """The document as ``schema``; null unless the whole text is strict JSON.
 
-    A part that does not have the shape of its type is null. A document of any size can be read,
-    since a large one is streamed and only the variants in ``schema`` are built.
+    A part that does not have the shape of its type is null. A document that no variant can hold is
+    streamed, and only the variants in ``schema`` are built. That parser keeps an array or struct whose
+    key comes again in another shape, so its result only counts where ``confirm`` is true.
     """
-    in_one_piece = let(
-        F.try_parse_json(_framed(text)),
-        lambda frame: F.when(
-            F.try_variant_get(frame, "$[1]", "string") == _END_OF_FRAME, F.try_variant_get(frame, "$[0]", schema)
-        ),
-    )
-    streamed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {schema}", _STRICT)["value"]
-    return F.when(~is_large(text), in_one_piece).when(is_json(text), streamed)
+    streamed = from_strict_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {schema}")["value"]
 
+    def content(frame: Column) -> Column:
+        is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_OF_FRAME
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", schema)).when(is_json(text) & confirm, streamed)
 
-def is_large(text: Column) -> Column:
-    return F.octet_length(text) > MAX_VARIANT_TEXT_BYTES
+    return let(F.when(F.octet_length(text) <= MAX_VARIANT_TEXT_BYTES, F.try_parse_json(_framed(text))), content)
 
 
 def is_json(text: Column) -> Column:
     """Whether the whole text, of any size, is strict JSON."""
-    return F.get(F.from_json(_framed(text), "array<string>", _STRICT), 1).eqNullSafe(_END_OF_FRAME)
+    return F.get(from_strict_json(_framed(text), "array<string>"), 1).eqNullSafe(_END_OF_FRAME)
+
+
+def array_length(text: Column) -> Column:
+    """The length of a JSON array. Spark's own function is the quicker, but gives up at a very long number."""
+    return F.coalesce(F.json_array_length(text), F.array_size(from_strict_json(text, "array<string>")))
 
 
 def _framed(text: Column) -> Column:

@@ -18,14 +18,13 @@ from shelfline.operators.curation import (
 )
 from shelfline.operators.frames import compute_once
 from shelfline.operators.joins import Dimension, possibly_among
-from shelfline.operators.nested import distinct_layouts, leaf_texts, leaves_of_each
+from shelfline.operators.nested import distinct_layouts, leaf_texts
 from shelfline.operators.ordered import running_sum
 from shelfline.operators.snapshots import latest
 from shelfline.plans.feeds.layout import catalog_columns
 from shelfline.plans.runs import log
 from shelfline.sinks.csv_export import write_csv_files
 from shelfline.sources.responses import (
-    ENVELOPE_KEY,
     PAGE_ORDER,
     RECORD_ORDER,
     REQUIRED_KEYS,
@@ -33,6 +32,7 @@ from shelfline.sources.responses import (
     is_kept,
     parse_products,
     product_columns,
+    record_leaves,
 )
 from shelfline.sources.tables import read_documents, read_responses, read_table, table_path
 from shelfline.storage import files
@@ -54,7 +54,7 @@ class CatalogExport:
 
 
 def summarize_pages(responses: DataFrame) -> DataFrame:
-    """One row per response, with its typed ``products`` and how many it keeps under either dialect."""
+    """One row per response, with what its records have and how many it keeps under either dialect."""
 
     def n_kept(as_flat: bool) -> Column:
         return F.size(F.filter("products", lambda product: is_kept(product, F.lit(as_flat))))
@@ -64,7 +64,6 @@ def summarize_pages(responses: DataFrame) -> DataFrame:
         *PAGE_ORDER,
         "is_good",
         "n_records",
-        "products",
         "has_flat_rate",
         *[f"has_{key}" for key in REQUIRED_KEYS],
         n_kept(True).alias("kept_if_flat"),
@@ -93,8 +92,8 @@ def summarize_runs(pages: DataFrame) -> DataFrame:
 def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
     """Publish each feed's latest successful run at ``destination``, an absolute URI by ``feed_id``.
 
-    A first pass over all responses types their products and finds the runs to publish. Only those runs'
-    bodies are parsed again, to flatten them. A feed without a successful run keeps whatever file it has.
+    A first pass over all responses keeps only flags and counts, to find the runs to publish. Only those
+    runs' records are typed and flattened. A feed without a successful run keeps whatever file it has.
     """
     pages = materialize(summarize_pages(responses))
     runs = summarize_runs(pages)
@@ -128,12 +127,12 @@ def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -
 
     is_flat = F.col("is_flat")
     n_kept = F.when(is_flat, F.col("kept_if_flat")).otherwise(F.col("kept_if_nested"))
-    counted = runs.join_to(narrowed(pages)).select("feed_id", *PAGE_ORDER, is_flat, "products", n_kept.alias("n_kept"))
+    counted = runs.join_to(narrowed(pages)).select("feed_id", *PAGE_ORDER, is_flat, n_kept.alias("n_kept"))
     offsets = running_sum(counted, ["feed_id"], PAGE_ORDER, F.col("n_kept"), "kept_through")
     # A response id is unique, so this join has no hot key.
     chosen = narrowed(responses).join(offsets.drop("feed_id", "page_no"), "response_id")
 
-    parsed = chosen.withColumn("all_leaves", leaves_of_each(F.col("body"), ENVELOPE_KEY))
+    parsed = compute_once(parse_products(chosen), all_leaves=record_leaves())
     items = F.transform(
         "products",
         lambda product, place: F.struct(

@@ -6,13 +6,17 @@ records. A run is one pull of one feed, which may take many pages.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import let
+from shelfline.functions.json_leaves import MEMBERS, kind_of, leaves_of_members, marked, marked_key, unmarked
 from shelfline.functions.json_values import (
+    JSON_SPACE,
     allow_repeated_keys,
-    is_large,
+    from_strict_json,
     json_field,
     json_integer,
     json_number,
@@ -40,39 +44,47 @@ def parse_responses(responses: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     A response that is not good has the shape ``error`` and null records.
     """
     allow_repeated_keys(responses.sparkSession)
-    records, body = f"array<{object_schema(keys)}>", F.col("body")
-    as_envelope = F.struct(parse_strict(body, records).alias(ENVELOPE_KEY), F.lit(None).cast("variant").alias("total"))
-    payload = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") >= FIRST_ERROR_STATUS), None)
-        .when(_is_array(body), as_envelope)
-        .otherwise(parse_strict(body, f"struct<{ENVELOPE_KEY}: {records}, total: variant>"))
-    )
-    found, is_good = F.col("_payload")[ENVELOPE_KEY], F.col("is_good")
-    parsed = compute_once(responses, _payload=payload)
-    are_objects = found.isNotNull() & F.forall(found, lambda record: record.isNotNull())
-    parsed = compute_once(parsed, is_good=are_objects & _is_last_of_its_key(found, body))
-    return parsed.withColumns(
-        {
-            "shape": F.when(~is_good, "error").when(_is_array(body), "array").otherwise("envelope"),
-            "records": F.when(is_good, found),
-            "n_records": F.when(is_good, F.size(found)).otherwise(0).cast("bigint"),
-            "total": F.when(is_good, json_integer(F.col("_payload")["total"])),
-        }
-    ).drop("_payload")
+    payload, are_objects, described = _response_columns(tuple(keys))
+    parsed = compute_once(compute_once(responses, _payload=payload), is_good=are_objects)
+    return parsed.withColumns(described).drop("_payload")
 
 
 def record_texts() -> Column:
     """For a parsed response, the JSON text of each record with its keys in order; null unless good."""
-    texts = F.when(F.col("shape") == "array", F.from_json("body", "array<string>")).when(
-        F.col("shape") == "envelope", F.from_json("body", f"{ENVELOPE_KEY} array<string>")[ENVELOPE_KEY]
-    )
+    as_written = F.transform(_marked_records("string"), unmarked)
 
-    def restored(text: Column) -> Column:
+    def unless_respelled(texts: Column) -> Column:
         # Spark respells a number that is too large for a double as the string "Infinity".
-        has_overflow = text.contains('Infinity"') & ~F.col("body").contains("Infinity")
-        return F.when(has_overflow, F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")).otherwise(text)
+        return F.when(F.exists(texts, lambda text: text.contains('Infinity"')), as_written).otherwise(texts)
+
+    return let(from_strict_json(_envelope(), f"{ENVELOPE_KEY} array<string>")[ENVELOPE_KEY], unless_respelled)
 
-    return F.transform(texts, restored)
+
+@cache
+def record_leaves(with_text: bool = True) -> Column:
+    """For a parsed response, the ``leaves_of`` each record; null unless good."""
+    return F.transform(_marked_records(MEMBERS), lambda members: leaves_of_members(members, with_text))
+
+
+def shape_fault(body: Column) -> Column:
+    """Why strict JSON is not a good response: the ``cause``, and as ``found_type`` the JSON type of what offends."""
+    key = marked_key(ENVELOPE_KEY)
+
+    def fault(cause: str, found_type: Column) -> Column:
+        return F.struct(F.lit(cause).alias("cause"), found_type.alias("found_type"))
+
+    def among(records: Column) -> Column:
+        others = F.array_remove(F.transform(from_strict_json(records, "array<string>"), kind_of), "object")
+        not_a_list = F.when(kind_of(records) != "array", fault("products_not_array", kind_of(records)))
+        return not_a_list.otherwise(fault("record_not_object", F.get(others, 0)))
+
+    def within(document: Column) -> Column:
+        is_envelope = (kind_of(document) == "object") & F.map_contains_key(from_strict_json(document, MEMBERS), key)
+        records = F.when(is_envelope, from_strict_json(document, f"`{key}` string")[key]).otherwise(document)
+        has_records = is_envelope | (kind_of(document) == "array")
+        return F.when(has_records, let(records, among)).otherwise(fault("wrong_shape", kind_of(document)))
+
+    return let(F.get(from_strict_json(F.concat(F.lit("["), marked(body), F.lit("]")), "array<string>"), 0), within)
 
 
 def unwrap_records(responses: DataFrame, keep: Sequence[str] = ("response_id",), strict: bool = False) -> DataFrame:
@@ -95,27 +107,9 @@ def parse_products(responses: DataFrame) -> DataFrame:
     has been seen, so each product has both ``flat_rate`` and ``nested_rate``. Also adds
     ``has_flat_rate`` and, for each required key, whether some record has it, as ``has_<key>``.
     """
-
-    def typed(record: Column) -> Column:
-        return F.struct(
-            json_integer(record["id"]).alias("product_id"),
-            json_text(record["title"]).alias("title"),
-            json_number(record["price"]).alias("price"),
-            json_text(record["category"]).alias("category"),
-            json_number(record["rating"]).alias("flat_rate"),
-            json_number(json_field(record["rating"], "rate")).alias("nested_rate"),
-            F.coalesce(json_integer(record["stock"]), json_integer(json_field(record["rating"], "count"))).alias(
-                "rating_count"
-            ),
-        )
-
-    def some(items: str, field: str) -> Column:
-        return F.coalesce(F.exists(items, lambda item: item[field].isNotNull()), F.lit(False))
-
+    products, flags = _product_columns()
     parsed = parse_responses(responses, ("id", "title", "stock", *REQUIRED_KEYS))
-    parsed = compute_once(parsed, products=F.transform("records", typed))
-    flags = {f"has_{key}": some("records", key) for key in REQUIRED_KEYS}
-    return parsed.withColumns({**flags, "has_flat_rate": some("products", "flat_rate")}).drop("records")
+    return compute_once(parsed, products=products).withColumns(flags).drop("records")
 
 
 def rate_of(product: Column, has_flat_rate: Column) -> Column:
@@ -146,11 +140,65 @@ def explode_products(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_last_of_its_key(records: Column, body: Column) -> Column:
-    """The parser of large bodies keeps the records of an envelope whose key comes again with a bad value."""
-    last = F.from_json(body, f"{ENVELOPE_KEY} string")[ENVELOPE_KEY]
-    return ~is_large(body) | _is_array(body) | F.json_array_length(last).eqNullSafe(F.size(records))
+@cache
+def _response_columns(keys: tuple[str, ...]) -> tuple[Column, Column, dict[str, Column]]:
+    """The steps of ``parse_responses``. Building such expressions takes many calls to the JVM, so they are kept."""
+    records, body = f"array<{object_schema(keys)}>", F.col("body")
+    as_envelope = F.struct(parse_strict(body, records).alias(ENVELOPE_KEY), F.lit(None).cast("variant").alias("total"))
+    payload = (
+        F.when(F.col("http_status").isNull() | (F.col("http_status") >= FIRST_ERROR_STATUS), None)
+        .when(_is_array(body), as_envelope)
+        .otherwise(parse_strict(body, f"struct<{ENVELOPE_KEY}: {records}, total: variant>", _ends_with_records(body)))
+    )
+    found, is_good = F.col("_payload")[ENVELOPE_KEY], F.col("is_good")
+    described = {
+        "shape": F.when(~is_good, "error").when(_is_array(body), "array").otherwise("envelope"),
+        "records": F.when(is_good, found),
+        "n_records": F.when(is_good, F.size(found)).otherwise(0).cast("bigint"),
+        "total": F.when(is_good, json_integer(F.col("_payload")["total"])),
+    }
+    return payload, found.isNotNull() & F.forall(found, lambda record: record.isNotNull()), described
+
+
+@cache
+def _product_columns() -> tuple[Column, dict[str, Column]]:
+    def typed(record: Column) -> Column:
+        return F.struct(
+            json_integer(record["id"]).alias("product_id"),
+            json_text(record["title"]).alias("title"),
+            json_number(record["price"]).alias("price"),
+            json_text(record["category"]).alias("category"),
+            json_number(record["rating"]).alias("flat_rate"),
+            json_number(json_field(record["rating"], "rate")).alias("nested_rate"),
+            F.coalesce(json_integer(record["stock"]), json_integer(json_field(record["rating"], "count"))).alias(
+                "rating_count"
+            ),
+        )
+
+    def some(items: str, field: str) -> Column:
+        return F.coalesce(F.exists(items, lambda item: item[field].isNotNull()), F.lit(False))
+
+    flags = {f"has_{key}": some("records", key) for key in REQUIRED_KEYS}
+    return F.transform("records", typed), {**flags, "has_flat_rate": some("products", "flat_rate")}
+
+
+def _envelope() -> Column:
+    """The body of a good response, with an envelope around it if it has none."""
+    wrapped = F.concat(F.lit(f'{{"{ENVELOPE_KEY}":'), "body", F.lit("}"))
+    return F.when(F.col("shape") == "array", wrapped).when(F.col("shape") == "envelope", F.col("body"))
+
+
+def _marked_records(record_type: str) -> Column:
+    key = marked_key(ENVELOPE_KEY)
+    return from_strict_json(marked(_envelope()), f"`{key}` array<{record_type}>")[key]
+
+
+def _ends_with_records(envelope: Column) -> Column:
+    """Whether the last of an envelope's keys for records has an array of objects."""
+    key = marked_key(ENVELOPE_KEY)
+    last = from_strict_json(marked(envelope), f"`{key}` string")[key]
+    return F.forall(from_strict_json(last, "array<string>"), lambda record: kind_of(record) == "object")
 
 
 def _is_array(body: Column) -> Column:
-    return F.ltrim(body, F.lit(" \t\r\n")).startswith("[")
+    return F.ltrim(body, F.lit(JSON_SPACE)).startswith("[")
