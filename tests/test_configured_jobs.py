@@ -18,6 +18,7 @@ from shelfline.plans import catalog, feeds
 from shelfline.plans.feeds.live import FailedRun, export_feeds, published_cells, run_catalog_export
 from shelfline.plans.sheets.load import run_csv_load, run_sheet_load
 from shelfline.sinks.targets import open_target, serverless_target
+from shelfline.sources.download import Client
 from shelfline.sources.responses import RUN
 from shelfline.sources.rest import read_rest, with_outcome
 from shelfline.storage import files
@@ -110,8 +111,8 @@ def test_export_of_a_paged_flat_feed(export, tmp_path):
     export(*pages, OUTPUT_PREFIX="out//", OUTPUT_FILE_NAME="all.csv")
     assert [row[:-3] for row in read_csv_text(tmp_path / "bi/out/all.csv")] == [
         ["product_id", "price", "category", "rating_rate", "rating_count", "meta.code", "note"],
-        ["1", "9.0", "a", "4.0", "7", "x", ""],
-        ["2", "9.0", "a", "4.0", "7", "x", 'a, "b"'],
+        ["1", "9", "a", "4", "7", "x", ""],
+        ["2", "9", "a", "4", "7", "x", 'a, "b"'],
     ]
 
 
@@ -119,7 +120,7 @@ def test_a_feeds_own_fields_with_curated_names_reach_the_file(export, tmp_path):
     export([{"product_id": 7, "title": "a", "price": 5, "category": "X", "rating": 4.5, "rating_count": 33}])
     assert [row[:-3] for row in read_csv_text(tmp_path / "bi/products/processed/catalog.csv")] == [
         ["product_id", "title", "price", "category", "rating_rate", "rating_count"],
-        ["7", "a", "5.0", "x", "4.5", "33"],
+        ["7", "a", "5", "x", "4.5", "33"],
     ]
 
 
@@ -239,7 +240,8 @@ def test_answers_are_landed_once_and_classified(spark, tmp_path):
             return urllib.request.addinfourl(io.BytesIO(body), Message(), request.full_url, 200)
 
     names = ["good", "page", "down", "slow"]
-    answers = read_rest(spark, [f"stub:{name}" for name in names], opener=lambda: urllib.request.build_opener(Handler))
+    client = Client(lambda: urllib.request.build_opener(Handler))
+    answers = read_rest(spark, [f"stub:{name}" for name in names], client=client)
     assert tuples_of(with_outcome(answers).orderBy("page_no").select("outcome", "http_status", "body")) == [
         ("ok", 200, '["é"]'), ("not_json", 200, "<html>"), ("http_error", 503, "[]"), ("timeout", None, None),
     ]
