@@ -62,8 +62,11 @@ def read_names_of(header: Column) -> Column:
 
 def normal_names_of(names: Column) -> Column:
     """``normal_name`` of each element of an array column."""
-    unwanted = rf"[{WHITESPACE}]+|[^\p{{L}}\p{{N}}_]"
-    return F.transform(names, lambda name: F.regexp_replace(normalize_label(name), unwanted, "_"))
+    return F.transform(names, normal_name_of)
+
+
+def normal_name_of(name: Column) -> Column:
+    return F.regexp_replace(normalize_label(name), rf"[{WHITESPACE}]+|[^\p{{L}}\p{{N}}_]", "_")
 
 
 def distinct_names_of(names: Column) -> Column:

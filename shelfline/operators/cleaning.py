@@ -1,9 +1,9 @@
-"""Cleaning that works on any table. Every step is a projection or a filter, without a shuffle."""
+"""Cleaning that works on any table. Every step on its rows is a projection or a filter, without a shuffle."""
 
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
@@ -19,6 +19,20 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*distinct_names([normal_name(name) for name in df.columns]))
 
 
+def with_distinct_names(columns: DataFrame, order: str) -> DataFrame:
+    """``distinct_names`` for names that are too many for a list: those in ``column_name``, by ``order``."""
+    name, base = F.col("column_name"), F.col("base")
+    ranked = columns.withColumn("repeat", F.row_number().over(Window.partitionBy(name).orderBy(order)) - 1)
+    # A name needs at most one suffix for each name that equals it, or that looks like it with a suffix.
+    rivals = columns.select(F.explode(F.array(name, F.regexp_replace(name, r"_[0-9]+\z", ""))).alias("base"))
+    suffixes = rivals.groupBy(base).count().select(base, F.explode(F.sequence(F.lit(1), "count")).alias("suffix"))
+    free = suffixes.withColumn("column_name", F.concat_ws("_", base, "suffix")).join(columns, "column_name", "anti")
+    repeat = F.row_number().over(Window.partitionBy(base).orderBy("suffix"))
+    offers = free.select(base.alias("column_name"), repeat.alias("repeat"), name.alias("free_name"))
+    renamed = ranked.join(offers, ["column_name", "repeat"], "left")
+    return renamed.withColumn("column_name", F.coalesce("free_name", name)).select(columns.columns)
+
+
 def strip_strings(df: DataFrame, null_text: str | None = None) -> DataFrame:
     """Strip every text column. Null stays null, unless ``null_text`` is to stand for it."""
 

@@ -6,20 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import exact_column, text_array
-from shelfline.operators.cleaning import clean_table
-from shelfline.operators.nested import parse_records
+from shelfline.functions.headers import normal_name_of
+from shelfline.functions.instants import STAMP_COLUMN
+from shelfline.functions.text import strip
+from shelfline.operators.cleaning import stamp, with_distinct_names
+from shelfline.operators.nested import field_columns, leaf_fields
 from shelfline.plans.runs import DEFAULT_STAMP
-from shelfline.sources.responses import PAGE_ORDER, RECORD_ORDER, RUN, unwrap_records
+from shelfline.sinks.column_families import WideTable
+from shelfline.sources.responses import PAGE_ORDER, RECORD_ORDER, RUN, parse_responses, record_leaves
 from shelfline.sources.tables import read_responses
-from shelfline.storage.scratch import cleaned_up
+from shelfline.storage.scratch import cleaned_up, materialize
 from shelfline.storage.store import Store
 
+RECORDS = WideTable("records", ["response_id", "record_no"])
+
+# The columns that every record has, ahead of its fields.
+_OWN_COLUMNS = [*RUN, *RECORD_ORDER, STAMP_COLUMN]
+
 
 def load_records(responses: DataFrame, store: Store, at: datetime | None = None) -> None:
-    """Replace ``records`` by every record of the good responses: flattened, typed, cleaned and stamped."""
-    with cleaned_up(store.spark):
-        table = parse_records(unwrap_records(responses, [*RUN, *PAGE_ORDER]), [*RUN, *RECORD_ORDER])
-        store.replace("records", clean_table(table, at, passthrough_empty=False))
+    """Replace ``RECORDS`` by every record of the good responses: flattened, typed, cleaned and stamped.
+
+    Every field gets a column, however many there are. ``fields`` says which path and kind each one holds.
+    """
+    with cleaned_up(store.spark), store.transaction() as transaction:
+        found = F.posexplode(record_leaves()).alias("record_no", "leaves")
+        records = parse_responses(responses).select(*RUN, *PAGE_ORDER, found)
+        records = materialize(records.withColumn("record_no", F.col("record_no").cast("bigint")))
+        transaction.replace("fields", _with_clean_names(field_columns(records, [*RUN, *RECORD_ORDER])))
+        cells = {"fields": leaf_fields(F.col("leaves")), "values": F.transform("leaves.text", strip)}
+        RECORDS.drop(transaction)
+        RECORDS.append(transaction, stamp(records.withColumns(cells).drop("leaves"), at), transaction.read("fields"))
+
+
+def records_report(store: Store) -> DataFrame:
+    """The ``column_report`` of all families of the table."""
+    snapshot = store.snapshot()
+    own = column_report(snapshot.read(RECORDS.name).select(*_OWN_COLUMNS))
+    fields = RECORDS.columns(snapshot).join(snapshot.read("fields").drop("column_type"), "column_name")
+    return own.union(fields.withColumn("position", F.col("position") + len(_OWN_COLUMNS)).select(own.columns))
 
 
 def column_report(table: DataFrame) -> DataFrame:
@@ -40,4 +65,12 @@ def feed_records_load(
     """Load the records of all feeds into one table with a typed column per field, and report those columns."""
     store = Store.at(spark, output, "feed-records")
     load_records(read_responses(spark, data_dir), store, at)
-    return column_report(store.read("records"))
+    return records_report(store)
+
+
+def _with_clean_names(columns: DataFrame) -> DataFrame:
+    """Database names that differ from each other and from the table's own, which have no place and so come first."""
+    own = columns.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(_OWN_COLUMNS)).alias("column_name"))
+    name = F.coalesce(F.nullif(normal_name_of(F.col("column_name")), F.lit("")), F.lit("_"))
+    named = materialize(columns.withColumn("column_name", name).unionByName(own, allowMissingColumns=True))
+    return with_distinct_names(named, "place").where(F.col("field").isNotNull()).drop("place")

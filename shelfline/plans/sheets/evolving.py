@@ -6,49 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import clean_cell, present
-from shelfline.functions.columns import is_one_of, text_array
 from shelfline.functions.headers import column_names_of
 from shelfline.functions.instants import STAMP_COLUMN
 from shelfline.operators.cleaning import stamp
-from shelfline.operators.frames import compute_once
-from shelfline.operators.nested import MAX_COLUMNS
 from shelfline.plans.runs import DEFAULT_STAMP
 from shelfline.plans.sheets.inspection import report_unreadable
+from shelfline.sinks.column_families import WideTable
 from shelfline.sources.sheets import parse_sheets
 from shelfline.sources.tables import read_uploads
 from shelfline.storage.scratch import cleaned_up, materialize
-from shelfline.storage.store import Store, Transaction
+from shelfline.storage.store import Store
 
-# No column name has a space once it is normalised, so no header can take this one.
-OTHER_CELLS = "other cells"
+# No column name has a space once it is normalised, so no header can take those of the key.
+ROWS = WideTable("rows", ["object id", "row no"])
 
 
-def load_evolving(objects: DataFrame, store: Store, at: datetime | None = None, max_columns: int = MAX_COLUMNS) -> None:
-    """Append all readable sheets to ``rows`` by column name, widening it as needed.
+def load_evolving(objects: DataFrame, store: Store, at: datetime | None = None) -> None:
+    """Append all readable sheets to ``ROWS`` by column name. Every new name becomes a column, however many come.
 
-    One sender's junk headers must not stop everyone's load. So the table grows to ``max_columns``, by
-    the names that most sheets have, and the cells under any further names go to the map ``other cells``.
-    Files that are already there are not rewritten; they read as null in the new columns.
-    How often each column occurs goes to ``columns``, and the unreadable sheets to ``unreadable``.
+    Files that are already there are not rewritten; they read as null in the new columns. An object whose rows
+    are there is not loaded again. How often each column occurs goes to ``columns``, and the unreadable sheets
+    to ``unreadable``.
     """
     with cleaned_up(store.spark), store.transaction() as transaction:
+        if ROWS.name in transaction.tables:
+            loaded = transaction.read(ROWS.name).select(F.col("object id").alias("object_id")).distinct()
+            objects = objects.join(loaded, "object_id", "anti")
         named = parse_sheets(objects).withColumn("names", column_names_of(F.col("header")))
         parsed = materialize(named.drop("content", "header"))
         report_unreadable(parsed, transaction)
         sheets = parsed.where(F.col("fault").isNull() & (F.size("rows") > 0))
         transaction.append("columns", _column_usage(sheets))
-        columns, is_full = _columns_to_fill(transaction, max_columns)
-        transaction.append("rows", stamp(_wide_rows(sheets, columns, is_full), at), add_columns=True)
-
-
-def _columns_to_fill(transaction: Transaction, max_columns: int) -> tuple[list[str], bool]:
-    """The names of this load that have or get a column, in order of appearance, and whether others are left."""
-    stored = transaction.read("rows").columns if "rows" in transaction.tables else []
-    known = set(stored) - {STAMP_COLUMN, OTHER_CELLS}
-    usage = transaction.written("columns").withColumn("is_known", is_one_of(F.col("column_name"), known))
-    found = usage.orderBy(F.desc("is_known"), F.desc("n_objects"), "first_seen").take(max_columns + 1)
-    room = sum(use.is_known for use in found) + max(max_columns - len(known), 0)
-    return [use.column_name for use in sorted(found[:room], key=lambda use: use.first_seen)], len(found) > room
+        as_text = {"field": F.col("column_name"), "column_type": F.lit("string")}
+        ROWS.append(transaction, stamp(_cleaned_rows(sheets), at), transaction.written("columns").withColumns(as_text))
 
 
 def _column_usage(sheets: DataFrame) -> DataFrame:
@@ -71,22 +61,10 @@ def _column_usage(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _wide_rows(sheets: DataFrame, columns: list[str], with_others: bool) -> DataFrame:
-    """Places are looked up once per sheet, so a row costs one array access per column."""
-
-    def cell(place: Column) -> Column:
-        return clean_cell(F.get("cells", place))
-
-    def place_of(name: Column) -> Column:
-        return F.array_position("names", name).cast("int") - 1
-
-    values = [cell(F.col("places")[n]).alias(name) for n, name in enumerate(columns)]
-    per_sheet = {"places": F.transform(text_array(columns), place_of)}
-    if with_others:
-        others = F.array_except("names", text_array([*columns, STAMP_COLUMN]))
-        per_sheet |= {"others": others, "other_places": F.transform(others, place_of)}
-        values.append(F.map_from_arrays("others", F.transform("other_places", cell)).alias(OTHER_CELLS))
-    return compute_once(sheets, **per_sheet).select(*per_sheet, F.explode("rows").alias("cells")).select(*values)
+def _cleaned_rows(sheets: DataFrame) -> DataFrame:
+    rows = sheets.select("object_id", "names", F.posexplode("rows").alias("index", "cells"))
+    cleaned = rows.select("object_id", (F.col("index") + 1).cast("bigint"), "names", F.transform("cells", clean_cell))
+    return cleaned.toDF(*ROWS.key, "fields", "values")
 
 
 def evolved_schema(store: Store) -> DataFrame:

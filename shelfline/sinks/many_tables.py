@@ -52,7 +52,7 @@ def _write_files(staging: str, batches: Batches) -> Batches:
     filesystem.create_dir(path)
     loads = (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
     for table, of_table in groupby(loads, key=lambda load: load["table"][0].as_py()):
-        name, groups = f"part-{uuid.uuid4().hex}.parquet", _row_groups(map(_as_columns, of_table))
+        name, groups = f"part-{uuid.uuid4().hex}.parquet", row_groups(map(_as_columns, of_table))
         first = next(groups)
         with pq.ParquetWriter(f"{path}/{name}", first.schema, filesystem) as writer:
             writer.write_table(first)
@@ -66,7 +66,8 @@ def _as_columns(load: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([cells.take(np.arange(n, len(cells), len(names))) for n in range(len(names))], names)
 
 
-def _row_groups(parts: Batches) -> Iterator[pa.Table]:
+def row_groups(parts: Batches) -> Iterator[pa.Table]:
+    """Batches gathered into tables of a size that suits a Parquet row group."""
     held, size = [], 0
     for part in parts:
         held.append(part)

@@ -102,12 +102,11 @@ def test_unknown_records_become_typed_columns_in_order_of_appearance(spark):
     ]
 
 
-def test_a_feed_that_uses_data_as_keys_neither_stops_the_load_nor_loses_a_value(spark):
-    junk = {f"key{n}": n for n in range(10_050)}
-    table = parse_records(records(spark, {"id": 1}, {**junk, "id": 2}), ["n"], max_columns=2).orderBy("n")
-    assert table.columns == ["n", "id", "key0", "other_leaves"]
-    rest = {key: str(value) for key, value in junk.items() if key != "key0"}
-    assert [(*row[:3], dict(row[3])) for row in tuples_of(table)] == [(0, 1, None, {}), (1, 2, 0, rest)]
+def test_every_key_of_a_wide_record_is_a_column(spark):
+    wide = {f"key{n}": n for n in range(1_600)}
+    table = parse_records(records(spark, {"id": 1}, {**wide, "id": 2}), ["n"])
+    assert table.dtypes == [("n", "int"), *[(name, "bigint") for name in ("id", *wide)]]
+    assert sorted(tuples_of(table.select("id", "key1599"))) == [(1, None), (2, 1599)]
 
 
 def test_a_run_with_very_many_paths_gets_its_columns_in_order(spark):

@@ -16,7 +16,7 @@ from shelfline.plans.catalog.sql import STAR_FACTS
 from shelfline.plans.catalog.stores import load_star, merge_arrivals, read_catalog, read_star, rebuild_nights
 from shelfline.plans.feeds.backfill import backfill
 from shelfline.plans.sheets.by_config import load_by_config, read_target, target_summary
-from shelfline.plans.sheets.evolving import load_evolving
+from shelfline.plans.sheets.evolving import ROWS, load_evolving
 from shelfline.plans.sheets.load import load_new_sheets, sheet_load_status
 from shelfline.sources.tables import read_flat_products, read_responses, read_table, read_uploads
 from shelfline.storage import files
@@ -34,6 +34,12 @@ STREAMS = {
     streaming.stream_ingest_metrics: "product_records",
     streaming.stream_stock_enrichment: "stock_rows",
 }
+KEYED_TABLES = {
+    streaming.stream_run_completion: "runs",
+    streaming.stream_current_catalog: "catalog",
+    streaming.stream_price_alerts: "alerts",
+    streaming.stream_ingest_metrics: "metrics",
+}
 UPLOAD = "object_id bigint, bucket string, object_key string, uploaded_at timestamp_ntz, content string"
 
 
@@ -59,6 +65,11 @@ def crash(version, after_commit=False):
         yield
 
 
+def assert_stored_rows(root, table, expected):
+    """A plain Parquet reader finds exactly these rows."""
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in plain_rows(root, table)], expected)
+
+
 def land(tables, name, pieces, folder):
     """Make one file for each list of row numbers in the table's folder."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
@@ -80,7 +91,9 @@ def test_stream_survives_crashes_and_any_order_of_arrival(spark, tables, tmp_pat
     with crash(version=2):
         job(spark, str(tmp_path), output, pace)
     land(tables, name, [order[2::3]], tmp_path)
-    assert_same_rows(job(spark, str(tmp_path), output, pace), expected_rows(job, tables))
+    assert_same_rows(job(spark, str(tmp_path), output, pace), expected := expected_rows(job, tables))
+    if job in KEYED_TABLES:
+        assert_stored_rows(output, KEYED_TABLES[job], expected)
 
 
 def test_price_alerts_find_predecessors_in_nights_that_a_batch_does_not_read(spark, tables, tmp_path):
@@ -166,6 +179,7 @@ def test_catalog_does_not_depend_on_the_order_of_its_batches(spark, tables, stor
         merge_arrivals(records.where(F.dayofmonth("landed_at") >= 9), store)
     merge_arrivals(records, store)
     assert_same_rows(read_catalog(store), expected_rows(catalog.catalog_upsert, tables))
+    assert_stored_rows(store.root, "catalog", expected_rows(catalog.catalog_upsert, tables))
     assert merge_arrivals(records, store) == 0
 
 
@@ -241,23 +255,8 @@ def test_each_target_is_a_plain_table_with_its_own_columns(spark, store, tmp_pat
     assert plain_rows(store.root, "tables/table=notes@shop") == [{"note": "x", **stamped}]
 
 
-def test_a_sheet_with_junk_headers_neither_stops_the_evolving_load_nor_loses_a_cell(spark, store):
-    junk = {f"junk{n}": str(n) for n in range(10_050)}
-    contents = ["Sku,Qty\na,1\n", f"{','.join(junk)},sku\n{','.join(junk.values())},b\n", "Qty,New\n3,NA\n"]
-    uploads = [(n, "b", "k", datetime(2025, 3, 1), content) for n, content in enumerate(contents)]
-    load_evolving(spark.createDataFrame(uploads[:2], UPLOAD), store, max_columns=3)
-    load_evolving(spark.createDataFrame(uploads[2:], UPLOAD), store, max_columns=3)
-    rows = store.read("rows").drop("ingestion_timestamp")
-    assert rows.columns == ["sku", "qty", "junk0", "other cells"]
-    assert [(*row[:3], dict(row[3])) for row in tuples_of(rows.orderBy("sku"))] == [
-        (None, "3", None, {"new": None}),
-        ("a", "1", None, {}),
-        ("b", None, junk.pop("junk0"), junk),
-    ]
-
-
 def test_later_sheets_widen_the_evolving_table(spark, store):
-    for number, content in enumerate(["A,b\n 1 ,NA\n", "New,a\nx,2\n"]):
+    for number, content in [(0, "A,b\n 1 ,NA\n"), (1, "New,a\nx,2\n"), (1, "New,a\nx,2\n")]:
         load_evolving(spark.createDataFrame([(number, "b", "k", datetime(2025, 3, 1), content)], UPLOAD), store)
-    rows = store.read("rows").drop("ingestion_timestamp").orderBy("a")
+    rows = store.read("rows").drop(*ROWS.key, "ingestion_timestamp").orderBy("a")
     assert (rows.columns, tuples_of(rows)) == (["a", "b", "new"], [("1", None, None), ("2", None, "x")])
