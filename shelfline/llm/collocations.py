@@ -6,7 +6,8 @@ at spaces and tabs. A phrase lies within one piece, and overlapping occurrences
 Nearly all phrases are rare, and spelling them out would shuffle the corpus many times over. So the
 shards are enumerated twice. First each adds the counts of all its phrases to hashed cells, at three bytes
 a phrase, and learns which of its cells reach the threshold. No frequent phrase lies in any other. Then it
-extends only the phrases in those cells, and their exact counts are summed by text.
+extends only the phrases in those cells, and their exact counts are summed by text. Both times a shard's
+entries travel as one row of arrays for each range of cells.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,15 +39,16 @@ SHARD_BYTES = 12 << 20
 # The bytes that end a piece, and those that only part its words.
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
-# The cells grow in number with the corpus, and are summed in buckets of a fixed size.
-_BUCKET_BITS = 16
+# The cells grow in number with the corpus. They are summed in buckets, and their phrases in lanes, of a fixed size.
+_BUCKET_BITS, _LANE_BITS = 16, 19
 _CELLS_PER_MIN_COUNT = 12
 # A shard's count for a cell is one byte. A cell that fills it counts as frequent.
 _FULL = 255
 
 _SHARDS = "lang string, n_words long, vocabulary binary, ids binary"
 _TALLIES = "shard long, bucket long, cells binary, counts binary"
-_COUNTS = "lang string, phrase string, count long, before string, after string"
+_COUNTS = "lane long, lang string, counts binary, words binary"
+_PHRASES = "phrase string, lang string, count long, always_before string, always_after string"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,7 +81,7 @@ def count_phrases(
     encoded = texts.mapInArrow(partial(_encode_shards, shard_bytes), _SHARDS)
     numbered = encoded.withColumn("shard", F.monotonically_increasing_id())
     shards, size = measuring(numbered, materialize, words=F.col("n_words"))
-    n_cells = size["words"] * max_words * _CELLS_PER_MIN_COUNT // min_count + 1
+    n_cells = size["words"] * max_words * _CELLS_PER_MIN_COUNT // min(min_count, _FULL) + 1
 
     tallies = shards.mapInArrow(partial(_tally_cells, max_words, n_cells), _TALLIES)
     answers = tallies.groupBy("bucket").applyInArrow(
@@ -89,13 +91,8 @@ def count_phrases(
     n_tasks = max(shuffle_partitions(docs), size["words"] // shard_bytes)
     asked = shards.repartition(n_tasks, "shard").join(wanted.hint("shuffle_hash"), "shard")
     counts = asked.mapInArrow(partial(_spell_phrases, max_words, n_cells), _COUNTS)
-
-    def agreed(side: str) -> Column:
-        return F.when(F.min(side) == F.max(side), F.nullif(F.min(side), F.lit(""))).alias(f"always_{side}")
-
-    summed = counts.groupBy("phrase", "lang").agg(F.sum("count").alias("count"), agreed("before"), agreed("after"))
-    totals = shards.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
-    return PhraseCounts(materialize(summed.where(F.col("count") >= min_count)), totals, max_words)
+    summed = counts.groupBy("lane", "lang").applyInArrow(lambda lane: _frequent_phrases(lane, min_count), _PHRASES)
+    return PhraseCounts(materialize(summed), shards.groupBy("lang").agg(F.sum("n_words").alias("n_words")), max_words)
 
 
 def score_collocations(counts: PhraseCounts) -> DataFrame:
@@ -214,7 +211,7 @@ def _tally_cells(max_words: int, n_cells: int, batches: Batches) -> Batches:
         entries = np.concatenate([cells << 8 | np.minimum(phrases.size, _FULL) for phrases, cells in found])
         entries.sort()
         buckets = (entries >> 8 + _BUCKET_BITS).astype(np.int32)
-        bounds = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
+        bounds = _bounds_of_runs(buckets)
         tallies = {
             "shard": np.full(len(bounds) - 1, row["shard"]),
             "bucket": buckets[bounds[:-1]].astype(np.int64),
@@ -236,21 +233,53 @@ def _frequent_cells(tallies: pa.Table, min_count: int) -> pa.Table:
 
 
 def _spell_phrases(max_words: int, n_cells: int, batches: Batches) -> Batches:
-    """Each shard's phrases in frequent cells, with the only word on either side, or empty text if there is none."""
+    """For each shard and lane, its phrases in frequent cells: their counts, and a line of words for each.
+
+    A line has the phrase and the only word before and after it, if there is one, each followed by a tab.
+    """
     for row in _rows_of(batches):
         shard, frequent = _Shard(row, max_words, n_cells), pa.array(row["frequent_cells"], pa.int64())
-        words, spelled = pa.array(shard.vocabulary, pa.string()), pa.nulls(1, pa.string())
-        for phrases, _ in shard.phrases(lambda cells: pc.is_in(cells, frequent).to_numpy(zero_copy_only=False)):
+        words, spelled, found = pa.array(shard.vocabulary, pa.string()), pa.nulls(1, pa.string()), []
+        for phrases, cells in shard.phrases(lambda cells: pc.is_in(cells, frequent).to_numpy(zero_copy_only=False)):
             first, rest = words.take(phrases.word), spelled.take(phrases.rest)
             spelled = pc.binary_join_element_wise(first, rest, " ", null_handling="skip")
-            counts = {
-                "lang": pa.repeat(row["lang"], len(spelled)),
-                "phrase": spelled,
-                "count": phrases.size,
-                "before": words.take(shard.index.only_word_before(phrases)),
-                "after": words.take(shard.index.only_word_after(phrases)),
-            }
-            yield pa.record_batch(counts)
+            before, after = shard.index.only_word_before(phrases), shard.index.only_word_after(phrases)
+            lines = pc.binary_join_element_wise(spelled, words.take(before), words.take(after), "", "\t")
+            found.append(pa.record_batch({"lane": cells >> _LANE_BITS, "count": phrases.size, "line": lines}))
+        by_lane = pa.Table.from_batches(found).sort_by("lane")
+        lanes, text = by_lane["lane"].to_numpy(), bytes_of(by_lane["line"].combine_chunks())
+        bounds = _bounds_of_runs(lanes)
+        counts = {
+            "lane": lanes[bounds[:-1]],
+            "lang": pa.repeat(row["lang"], len(bounds) - 1),
+            "counts": _as_binary(by_lane["count"].to_numpy().astype("<u4"), bounds),
+            "words": _as_binary(text.values, text.offsets[bounds]),
+        }
+        yield pa.record_batch(counts)
+
+
+def _frequent_phrases(lane: pa.Table, min_count: int) -> pa.Table:
+    """Sum up one language's phrases in one lane. A word extends a phrase always if it does so in every shard."""
+    lines = pc.utf8_slice_codeunits(lane["words"].combine_chunks().cast(pa.large_string()), 0, -1)
+    words = pc.split_pattern(lines, "\t").flatten().dictionary_encode()
+    phrase, *sides = words.indices.to_numpy().reshape(-1, 3).T
+    sums = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(sums, phrase, bytes_of(lane["counts"].combine_chunks()).values.view("<u4").astype(np.int64))
+    frequent, texts = np.flatnonzero(sums >= min_count), words.dictionary.cast(pa.string())
+
+    def agreed(side: np.ndarray) -> pa.Array:
+        any_word = np.zeros(len(sums), side.dtype)
+        any_word[phrase] = side
+        is_disputed = np.isin(frequent, phrase[side != any_word[phrase]])
+        word = texts.take(pa.array(any_word[frequent], mask=is_disputed))
+        return pc.if_else(pc.equal(word, ""), None, word)
+
+    columns = [texts.take(frequent), pa.repeat(lane["lang"][0], len(frequent)), sums[frequent], *map(agreed, sides)]
+    return pa.table(columns, ["phrase", "lang", "count", "always_before", "always_after"])
+
+
+def _bounds_of_runs(numbers: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
 
 
 def _rows_of(batches: Batches) -> Iterator[dict]:
