@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import is_finite
 from shelfline.functions.labels import price_tier, rating_label
 from shelfline.functions.text import normalize_label, words
-from shelfline.operators.frames import compute_once
-from shelfline.operators.joins import Dimension, lookup
+from shelfline.operators.joins import lookup
+from shelfline.operators.naive_bayes import classify
 from shelfline.operators.snapshots import PRODUCT, current_products
 from shelfline.plans.runs import log
 from shelfline.sources.tables import read_flat_products
@@ -24,13 +24,6 @@ from shelfline.storage.scratch import materialize
 
 HELD_OUT_EVERY = 5
 
-# Each token of a product nominates its likeliest category, and this many nominees are scored first.
-# The number sets how much work the bounds can save, never a result.
-NOMINEES = 5
-SMOOTHING = 0.1
-# Bounds are widened by this much, so that rounding cannot rule out a category that ties.
-_ROUNDING = 1e-6
-
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
 _IS_TRAIN, _IS_TEST = "split = 'train'", "split = 'test'"
@@ -41,7 +34,9 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
     category = F.nullif(normalize_label(F.col("category")), F.lit(""))
     tags = F.transform("tags", normalize_label)
     tokens = _tokens(title=words(F.col("title")), text=words(F.col("description")), brand=_label("brand"), tag=tags)
-    predicted = _classify(_examples(spark, data_dir, category, tokens))
+    products = _examples(spark, data_dir, category, tokens)
+    likeliest = classify(products, products.where(_IS_TRAIN).select(F.col("known").alias("category"), "tokens"))
+    predicted = products.join(likeliest.withColumnRenamed("category", "estimate"), "example", "left")
     result = _measured(predicted, "Category accuracy", (F.col("estimate") == F.col("known")).cast("double"))
     return result.toDF(*PRODUCT, "split", "category", "predicted_category")
 
@@ -111,99 +106,6 @@ def _examples(spark: SparkSession, data_dir: str, known: Column, tokens: Column,
     return materialize(current.select(*PRODUCT, *[column.alias(name) for name, column in columns.items()]))
 
 
-def _classify(products: DataFrame) -> DataFrame:
-    """Add an ``estimate``, the likeliest of all ``known`` texts of the training rows; null without any.
-
-    A product's nominees set a score to beat. Any other category is left unscored only if a bound shows
-    that it cannot reach that score. Of categories that tie, the last in order wins.
-    """
-    train = products.where(_IS_TRAIN).select(F.col("known").alias("category"), "tokens")
-    totals = [F.count(F.lit(1)).alias("n_products"), F.sum(F.size("tokens")).alias("n_tokens")]
-    sizes = materialize(train.groupBy("category").agg(*totals))
-    (commonest,) = sizes.agg(F.max(F.struct("n_products", "category"))["category"]).first()
-    uses = train.select("category", F.explode("tokens").alias("token"))
-    # Decimals add up exactly, so the order of the rows cannot decide a tie.
-    weight = F.log1p(F.col("count") / SMOOTHING).cast("decimal(12, 9)")
-    pairs = Dimension(uses.groupBy("token", "category").count().withColumn("weight", weight), ["token", "category"])
-    n_vocabulary = pairs.rows.select("token").distinct().count()
-    if not n_vocabulary:
-        return products.withColumn("estimate", F.lit(commonest).cast("string"))
-    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * n_vocabulary))
-    priors = sizes.select("category", F.log("n_products").alias("prior"), unseen.alias("unseen"))
-    categories = Dimension(priors, ["category"])
-
-    def best_of(scored: DataFrame, key: str, evidence: Column) -> DataFrame:
-        posterior = F.col("prior") + F.col("n_known") * F.col("unseen") + evidence
-        return scored.groupBy(key).agg(F.max(F.struct(posterior.alias("score"), "category")).alias("best"))
-
-    def tried(candidates: DataFrame) -> DataFrame:
-        trials = candidates.select("example", "n_known", "category", F.explode("tokens.token").alias("token"))
-        evidence = pairs.join_to(trials).groupBy("example", "n_known", "category").agg(F.sum("weight").alias("weight"))
-        return best_of(categories.join_to(evidence), "example", F.col("weight"))
-
-    nominated = materialize(_nominate(products, pairs, categories))
-    first = materialize(tried(nominated.withColumn("category", F.explode("nominees"))))
-    rivals = _rivals(nominated.join(first, "example"), pairs, categories).join(nominated, "example")
-    second = tried(rivals.where(~F.array_contains("nominees", F.col("category"))))
-    # Among the categories that share no token with a product, the winner depends only on how many tokens it has.
-    by_length = best_of(nominated.select("n_known").distinct().crossJoin(categories.rows), "n_known", F.lit(0.0))
-    unrelated = lookup(nominated.select("example", "n_known"), by_length, ["n_known"]).select("example", "best")
-    best = first.union(second).union(unrelated).groupBy("example").agg(F.max("best").alias("best"))
-    return products.join(best, "example", "left").withColumn("estimate", F.coalesce("best.category", F.lit(commonest)))
-
-
-def _nominate(products: DataFrame, pairs: Dimension, categories: Dimension) -> DataFrame:
-    """Per product its ``nominees``, and its ``n_known`` ``tokens`` that training has seen, the most widespread first.
-
-    A token's ``ceiling`` is its greatest log-likelihood in any category that has it.
-    """
-    likeliest = F.max(F.struct("count", "category"))
-    doubt = 1 - likeliest["count"] / (F.sum("count") + 2)
-    vocabulary = categories.join_to(pairs.rows).groupBy("token").agg(
-        F.struct(doubt.alias("doubt"), likeliest["category"].alias("category")).alias("nomination"),
-        F.count(F.lit(1)).alias("n_categories"),
-        F.max(F.col("unseen") + F.col("weight")).alias("ceiling"),
-    )
-    known = lookup(products.select("example", F.explode("tokens").alias("token")), vocabulary, ["token"])
-    tokens = F.sort_array(F.collect_list(F.struct("n_categories", "token", "ceiling")), asc=False)
-    nominees = F.slice(F.array_distinct(F.sort_array(F.collect_list("nomination"))["category"]), 1, NOMINEES)
-    described = known.groupBy("example").agg(tokens.alias("tokens"), nominees.alias("nominees"))
-    return described.withColumn("n_known", F.size("tokens"))
-
-
-def _rivals(nominated: DataFrame, pairs: Dimension, categories: Dimension) -> DataFrame:
-    """Each ``example`` with every ``category`` that shares a token with it and may reach its ``best`` score.
-
-    By MaxScore (Turtle and Flood, 1995): widespread tokens are skipped for as long as they alone, at their
-    ceilings, could not lift a category to that score. A rival must then have one of the rarer tokens.
-    """
-    top_unseen, top_start = categories.rows.agg(F.max("unseen"), F.max(F.col("prior") + F.col("unseen"))).first()
-    n_known, n_skipped, to_beat = F.col("n_known"), F.col("skipped.n"), F.col("best.score") - _ROUNDING
-    # The rarest token is never skipped, so the prior is bounded together with the lack of that one.
-    room = to_beat - top_start - (n_known - 1) * top_unseen
-
-    def state(n: Column, gain: Column, total: Column) -> Column:
-        return F.struct(n.alias("n"), gain.alias("gain"), total.alias("total"))
-
-    def skip(so_far: Column, token: Column) -> Column:
-        total = so_far["total"] + F.greatest(token["ceiling"] - top_unseen, F.lit(0.0))
-        stopped = state(so_far["n"], so_far["gain"], total)
-        return F.when(total < room, state(so_far["n"] + 1, total, total)).otherwise(stopped)
-
-    skipped = F.aggregate(F.slice("tokens", 1, n_known - 1), state(F.lit(0), F.lit(0.0), F.lit(0.0)), skip)
-    probes = compute_once(nominated, skipped=skipped).select(
-        "example",
-        (n_known - n_skipped).alias("n_probed"),
-        (to_beat - n_skipped * top_unseen - F.col("skipped.gain")).alias("needed"),
-        F.slice("tokens.token", n_skipped + 1, n_known).alias("tokens"),
-    )
-    probes = materialize(probes).repartition("example").withColumn("token", F.explode("tokens")).drop("tokens")
-    shared = lookup(probes, pairs.rows, ["token"])
-    evidence = shared.groupBy("example", "n_probed", "needed", "category").agg(F.sum("weight").alias("weight"))
-    reached = F.col("prior") + F.col("n_probed") * F.col("unseen") + F.col("weight")
-    return materialize(categories.join_to(evidence).where(reached >= F.col("needed")).select("example", "category"))
-
-
 def _regress(
     products: DataFrame, label: Column, fields: Sequence[str], numbers: Sequence[str], shrinkage: float
 ) -> DataFrame:

@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfline.operators import naive_bayes
+from shelfline.operators.naive_bayes import SMOOTHING
 from shelfline.plans import catalog, models
-from shelfline.plans.models.gaps import SMOOTHING
 from shelfline.plans.sql import BOTH, CURRENT, FLAT, NESTED, label, newest
 from tests.support.awkward import IN_THE_GAP
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, tuples_of
 
 MODELS = {
     models.missing_category_prediction: ("category", "predicted_category", "made-up category"),
@@ -186,7 +187,8 @@ def test_categories_are_wrong_half_as_often_as_the_commonest(estimates):
 
 
 @pytest.mark.parametrize("make_products", [skewed_products, lopsided_products])
-def test_the_likeliest_of_all_categories_is_predicted(spark, tables, tmp_path, make_products):
+def test_the_likeliest_of_all_categories_is_predicted(spark, tables, tmp_path, monkeypatch, make_products):
+    monkeypatch.setattr(naive_bayes, "BLOCK_WEIGHTS", 20_000)
     products = list(make_products())
     folder = tables.replaced({"product_records": products}, tmp_path).path
     rows = rows_of(models.missing_category_prediction(spark, folder))
@@ -196,6 +198,24 @@ def test_the_likeliest_of_all_categories_is_predicted(spark, tables, tmp_path, m
     assert (len(rows), n_beaten) == (len(products), 0)
 
 
+def test_words_that_all_categories_share_bring_no_row_per_category(spark, monkeypatch):
+    with_evidence, sizes = naive_bayes._with_evidence, []
+
+    def measured(*arguments):
+        described = with_evidence(*arguments)
+        sizes.append(described.selectExpr("sum(size(tokens) + size(postings))").first()[0])
+        return described
+
+    monkeypatch.setattr(naive_bayes, "_with_evidence", measured)
+    for n_categories in (100, 400):
+        shared = "transform(sequence(1, 20), n -> string(pmod(xxhash64(example, n), 50)))"
+        labelled = spark.range(20 * n_categories).selectExpr("id AS example", f"'c' || id % {n_categories} AS category")
+        products = labelled.selectExpr("*", f"array_union({shared}, array(category)) AS tokens")
+        predicted = tuples_of(naive_bayes.classify(products, products))
+        assert sum(category == f"c{n % n_categories}" for n, category in predicted) >= 0.95 * 20 * n_categories
+    assert sizes[1] < 4.2 * sizes[0]
+
+
 def test_prices_are_much_closer_than_the_median(estimates):
     rows = estimates[models.missing_price_estimation]
     median, test = statistics.median(row["price"] for row in split_of(rows, "train")), split_of(rows, "test")
