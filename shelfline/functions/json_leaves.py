@@ -2,8 +2,8 @@
 
 Spark reads an object as a map of text in source order, with each nested value as JSON text again. That
 loses two things: a string looks like the value that it spells, and numbers are respelled. So strings and
-numbers are first turned into marked strings, ``"a"`` into ``"'a"`` and ``1.50`` into ``"1.50'"``. The first
-character of a value then tells its kind. Nested objects are opened level by level within their row.
+numbers are first turned into marked strings, ``"a"`` into ``"'a"`` and ``1.50`` into ``"1.50'"``. The ends
+of a value then tell its kind. Nested objects are opened level by level within their row.
 """
 
 from pyspark.sql import Column

@@ -70,7 +70,7 @@ def feed_records_load(
 
 def _with_clean_names(columns: DataFrame) -> DataFrame:
     """Database names that differ from each other and from the table's own, which have no place and so come first."""
-    own = columns.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(_OWN_COLUMNS)).alias("column_name"))
+    own = columns.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(_OWN_COLUMNS))).toDF("column_name")
     name = F.coalesce(F.nullif(normal_name_of(F.col("column_name")), F.lit("")), F.lit("_"))
     named = materialize(columns.withColumn("column_name", name).unionByName(own, allowMissingColumns=True))
     return with_distinct_names(named, "place").where(F.col("field").isNotNull()).drop("place")

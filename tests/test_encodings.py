@@ -28,8 +28,8 @@ def plain_first_bad_byte(content: bytes) -> int | None:
 
 def test_the_first_bad_byte_is_where_pythons_decoder_stops(spark):
     rng = random.Random(0)
-    edges = [bytes([byte]) for byte in b"\x00\n\x7f\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5"]
-    whole = [char.encode() for char in "aé�퟿🙂\U0010ffff"]
+    edges = list(map(bytes.fromhex, "00 0a 7f 80 8f 90 9f a0 bf c0 c2 df e0 e1 ed ef f0 f1 f4 f5".split()))
+    whole = [char.encode() for char in "aé\ufffd\ud7ff🙂\U0010ffff"]
     contents = [b"".join(rng.choices(whole, k=n % 3) + rng.choices(edges, k=n % 5)) for n in range(50_000)]
     contents.append("é🙂a".encode() * 500_000 + b"\xf0\x9f")
     found = spark.createDataFrame(pa.table({"content": contents})).select("content", first_bad_byte(F.col("content")))
@@ -53,16 +53,16 @@ def test_a_file_that_is_not_utf8_is_refused_whole_and_by_name(spark, tmp_path, c
 
 def test_one_bad_byte_is_found_in_any_split_and_a_replacement_character_is_text(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 5_000})
-    sound = ("n,note\n" + "1,é�🙂\n" * 3_000).encode()
+    sound = ("n,note\n" + "1,é\ufffd🙂\n" * 3_000).encode()
     (tmp_path / "a.csv").write_bytes(sound)
-    assert set(tuples_of(read_csv(spark, str(tmp_path)))) == {(1, "é�🙂")}
+    assert set(tuples_of(read_csv(spark, str(tmp_path)))) == {(1, "é\ufffd🙂")}
     (tmp_path / "b.csv").write_bytes(sound[:20_000] + b"\xff" + sound[20_000:])
     with pytest.raises(UnreadableCsv, match="b.csv is not UTF-8"):
         read_csv(spark, str(tmp_path), "n int, note string")
 
 
 def test_listed_files_are_loaded_or_refused_one_by_one(spark, tmp_path, caplog):
-    contents = [SHEET.encode(), SHEET.encode("latin-1"), b"", "sku\n�\n".encode(), b"sku\n", b"what\n1\n"]
+    contents = [SHEET.encode(), SHEET.encode("latin-1"), b"", "sku\n\ufffd\n".encode(), b"sku\n", b"what\n1\n"]
     for number, content in enumerate(contents):
         (tmp_path / f"_{number}.csv.gz").write_bytes(content)
     config = {key: str(tmp_path / key) for key in ("INPUT_LISTING_PATH", "REPORT_PATH", "TARGET_PATH")}
@@ -78,4 +78,4 @@ def test_listed_files_are_loaded_or_refused_one_by_one(spark, tmp_path, caplog):
         (4, "loaded", None, 0), (7, "refused", None, 0), (None, "refused", None, 0),
     ]
     loaded = open_target(spark, Config(config)).read().select("sku", "notes")
-    assert sorted(tuples_of(loaded)) == [("a", "café"), ("b", "grün"), ("�", None)]
+    assert sorted(tuples_of(loaded)) == [("a", "café"), ("b", "grün"), ("\ufffd", None)]
