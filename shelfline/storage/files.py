@@ -4,10 +4,12 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
+from itertools import product
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 # Writer options for folders whose completeness is recorded elsewhere than in a _SUCCESS file.
@@ -15,6 +17,15 @@ WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Parquet options for rows of about a megabyte. A reader holds a row group at once, so these keep it small.
 LARGE_ROWS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
+# Hadoop's settings for an object store, and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -145,9 +156,20 @@ def with_known_scheme(spark: SparkSession, uri: str) -> str:
 def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified URI, for Python tasks, which cannot reach Hadoop's."""
     scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", uri).groups("")
+    if scheme in ("s3", "s3a") and (options := s3_options(authority)):
+        return fs.S3FileSystem(**options), authority + path
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
+def s3_options(bucket: str) -> dict[str, str]:
+    """In a task, the session's ``spark.hadoop.fs.s3a`` settings for a bucket as Arrow's, so both use one login."""
+    task, options = TaskContext.get(), {}
+    for scope, (setting, option) in product(["", f"bucket.{bucket}."], _S3_OPTIONS.items()):
+        if value := task and task.getLocalProperty(f"spark.hadoop.fs.s3a.{scope}{setting}"):
+            options[option] = value
+    return options
+
+
 def locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a URI."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)

@@ -3,6 +3,7 @@
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -96,3 +97,18 @@ def test_the_next_start_mends_a_swap_that_was_killed(spark, tmp_path, monkeypatc
     assert published(folder) == expected
     write_csv(spark.range(8, 9), str(folder))
     assert published(folder) == [8]
+
+
+def test_tasks_reach_an_object_store_with_the_sessions_own_settings(spark):
+    # The login and the endpoint are made up for the test, and nothing is connected to.
+    session, given = spark.newSession(), {"access.key": "id", "secret.key": "word", "endpoint.region": "far"}
+    given |= {"endpoint": "https://store.invalid", "bucket.bi.endpoint.region": "near", "bucket.x.access.key": "other"}
+    for name, value in given.items():
+        session.conf.set(f"spark.hadoop.fs.s3a.{name}", value)
+
+    def look(_):
+        filesystem, path = files.arrow_filesystem("s3a://bi/a b.csv")
+        yield pa.record_batch({"found": [filesystem.region, path, *files.s3_options("bi").values()]})
+
+    found = [value for (value,) in session.range(1, numPartitions=1).mapInArrow(look, "found string").collect()]
+    assert found == ["near", "bi/a b.csv", "id", "word", "https://store.invalid", "near"]
