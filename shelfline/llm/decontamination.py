@@ -1,46 +1,30 @@
 """Finding benchmark items in training documents, also where they were reworded a little.
 
-Texts are compared as sequences of words, without case and punctuation. The window that starts at each
-word of a document is embedded by CGK walks and hashed by sampling, as the items are; items of similar
-length share their walks. A shared key makes a candidate, whose edit distance is then computed exactly.
-Windows also start before a document, on unknown words, to line up with an item that has lost its first words.
-
-Windows that cannot hold an item are not embedded: an edit breaks at most two pairs of neighbouring
-words, so a window needs a known number of pairs that occur somewhere in the benchmark. That loses no match.
+Texts are compared as sequences of words, without case and punctuation. The benchmark is broadcast in blocks.
+Each task finds its documents' candidates through CGK walks and sampled keys, and verifies them by exact edit
+distance, as ``item_index`` describes.
 """
 
-import itertools
-import re
-import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.cgk import WalkFamily, closest_passage
+from shelfline.llm.item_index import ItemIndex
 from shelfline.llm.rows import boxed, doc_id, unboxed, whole_text
-from shelfline.llm.tasks import PerWorker, Ragged, count_off, offsets_of, over_texts, valid_text
-from shelfline.llm.words import WordCache
+from shelfline.llm.tasks import PerWorker, over_texts, valid_text
+from shelfline.operators.joins import lookup
 from shelfline.operators.ordered import running_sum
 from shelfline.storage.scratch import materialize
 
 MAX_EDIT_SHARE = 0.2
 RECALL = 0.99
-MIN_WORDS = 5
 # The benchmark is broadcast in blocks of this size, with one pass over the documents for each.
 BLOCK_BYTES = 4 << 20
 
 _MATCHES = "array<struct<item_id: long, start: long, end: long, edits: long>>"
-_MATCH = pa.struct({name: pa.int64() for name in ("item_id", "start", "end", "edits")})
-
-# Scripts that are written without spaces, in which each character counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
-_UNKNOWN, _AFTER_ITEM = 0, -1
-_EMBEDDED_AT_ONCE = 1 << 21
 
 
 def find_contamination(
@@ -48,6 +32,7 @@ def find_contamination(
     benchmark: DataFrame,
     max_edit_share: float = MAX_EDIT_SHARE,
     recall: float = RECALL,
+    min_words: int = 1,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row its ``doc_id`` and ``matches``: for each item found, ``item_id``, ``start``, ``end`` and ``edits``.
@@ -55,10 +40,11 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and a ``text``. An item matches a passage if word edits of at most
     ``max_edit_share`` of its length turn one into the other; places count words, and the best passage
     is given. Unedited items are always found, and at least ``recall`` of those with the most edits allowed.
-    No match is ever false. Items of under ``MIN_WORDS`` words, null ones too, are no evidence and match
-    nothing; repeated items count once. Null and empty documents are clean.
+    No match is ever false. Items may have any length, but one of under five words has to occur unchanged.
+    Set ``min_words`` if such items are no evidence for you. Items without words match nothing, and repeated
+    items count once. Null and empty documents are clean.
     """
-    rows = _with_matches(docs.select(doc_id(), "text"), benchmark, max_edit_share, recall, block_bytes)
+    rows = _with_matches(docs.select(doc_id(), "text"), benchmark, max_edit_share, recall, min_words, block_bytes)
     return rows.select("row.doc_id", F.sort_array("matches").alias("matches"))
 
 
@@ -67,30 +53,34 @@ def drop_contaminated(
     benchmark: DataFrame,
     max_edit_share: float = MAX_EDIT_SHARE,
     recall: float = RECALL,
+    min_words: int = 1,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns and without a shuffle."""
-    return unboxed(_with_matches(docs, benchmark, max_edit_share, recall, block_bytes).where(F.size("matches") == 0))
-
-
-def words_of(text: str) -> list[str]:
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
+    rows = _with_matches(docs, benchmark, max_edit_share, recall, min_words, block_bytes)
+    return unboxed(rows.where(F.size("matches") == 0))
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, share: float, recall: float, block_bytes: int) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, share: float, recall: float, min_words: int, block_bytes: int
+) -> DataFrame:
+    """One block takes no shuffle. Of several, each pass stores only the digests of the texts with matches."""
     if not (0 <= share < 0.5 and 0 < recall < 1):
         raise ValueError("The share of edits must be below one half, and the recall between 0 and 1")
-    rows = boxed(docs, F.array().cast(_MATCHES).alias("matches"))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing the earlier passes means that no task ever holds more than one block.
-        rows = materialize(rows) if number else rows
-        index = PerWorker(docs.sparkSession, ItemIndex, items, share, recall)
-        rows = rows.withColumn("matches", F.concat("matches", _search(index, F.col("row.text").cast("string"))))
-    return rows
 
+    def matches_of(items: list[tuple[int | None, str]]) -> Column:
+        index = PerWorker(docs.sparkSession, ItemIndex, items, share, recall, min_words)
+        return over_texts(whole_text(), lambda texts: index.get().search(texts), _MATCHES)
 
-def _search(index: PerWorker, text: Column) -> Column:
-    return over_texts(text, lambda texts: index.get().search(texts), _MATCHES)
+    blocks = _blocks(benchmark, block_bytes)
+    first_two = list(islice(blocks, 2))
+    if len(first_two) < 2:
+        return boxed(docs, matches_of(list(chain(*first_two))).alias("matches"))
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    passes = [materialize(docs.select(digest, F.explode(matches_of(items)))) for items in chain(first_two, blocks)]
+    found = reduce(DataFrame.union, passes).distinct().groupBy("digest").agg(F.collect_list("col").alias("matches"))
+    rows = lookup(boxed(docs, digest), found, ["digest"], "left")
+    return rows.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
@@ -107,131 +97,3 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int |
         block = items.where((F.col("end") - F.col("bytes")).between(first, first + block_bytes - 1))
         if found := block.select("item_id", "text").collect():
             yield [tuple(item) for item in found]
-
-
-class ItemIndex:
-    """A block of the benchmark, ready to be searched for. Words are numbered by the block's own vocabulary."""
-
-    def __init__(self, items: list[tuple[int | None, str]], max_edit_share: float, recall: float):
-        self._vocabulary: dict[str, int] = {}
-        ids_of: dict[tuple[int, ...], list[int | None]] = defaultdict(list)
-        for item_id, text in items:
-            if len(words := words_of(text)) >= MIN_WORDS:
-                symbols = [self._vocabulary.setdefault(word, len(self._vocabulary) + 1) for word in words]
-                ids_of[tuple(symbols)].append(item_id)
-        self._items, self._ids = [list(item) for item in ids_of], list(ids_of.values())
-        self._share, self._cache = max_edit_share, WordCache(self._symbols)
-
-        by_size = defaultdict(dict)
-        for number, item in enumerate(self._items):
-            by_size[_size_class(len(item))][number] = item
-        self._classes = [
-            _SizeClass(members, shortest, longest, self._allowed_edits(longest), recall)
-            for (shortest, longest), members in by_size.items()
-        ]
-        # For each hashed pair of words, a bit for every size class that has it. Collisions only let more through.
-        self._pair_bits = min(max(sum(map(len, self._items)).bit_length() + 7, 12), 23)
-        self._classes_of_pair = np.zeros(1 << self._pair_bits, np.uint16)
-        for number, size_class in enumerate(self._classes):
-            self._classes_of_pair[self._pair_slots(size_class.symbols.values)] |= _class_bit(number)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The list of matches of each text."""
-        words = self._cache.joined(texts).ending_in(_UNKNOWN)
-        known = words.values != _UNKNOWN
-        classes_at = self._classes_of_pair[self._pair_slots(words.values)] * (known[:-1] & known[1:])
-        starts_of: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for number, size_class in enumerate(self._classes):
-            for item, start in size_class.candidates(words, classes_at & _class_bit(number) > 0):
-                starts_of[np.searchsorted(words.offsets, start, side="right") - 1, item].append(start)
-
-        matches = [[] for _ in range(len(texts))]
-        for (row, item), starts in starts_of.items():
-            first, text = words.offsets[row], words.values[words.offsets[row] : words.offsets[row + 1] - 1]
-            edits, start, end = self._verified(self._items[item], text, np.sort(starts) - first)
-            if edits <= self._allowed_edits(len(self._items[item])):
-                matches[row] += [(item_id, start, end, edits) for item_id in self._ids[item]]
-        return pa.array(matches, pa.list_(_MATCH))
-
-    def _verified(self, item: list[int], text: np.ndarray, starts: np.ndarray) -> tuple[int, int, int]:
-        """The best passage near any of the candidate windows, whose starts may be off by less than an item."""
-        best = len(item), 0, 0
-        for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(item)) + 1):
-            first = max(int(near[0]) - len(item), 0)
-            edits, start, end = closest_passage(item, text[first : near[-1] + 3 * len(item)].tolist())
-            best = min(best, (edits, first + start, first + end))
-            if not best[0]:
-                break
-        return best
-
-    def _allowed_edits(self, length: int) -> int:
-        return int(length * self._share + 1e-9)
-
-    def _symbols(self, chunks: list[str]) -> pa.Array:
-        symbol = self._vocabulary.get
-        symbols = [[symbol(word, _UNKNOWN) for word in words_of(chunk)] for chunk in chunks]
-        return pa.array(symbols, pa.list_(pa.int32()))
-
-    def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
-        symbols = symbols.astype(np.uint32)
-        return (symbols[:-1] * np.uint32(0x01000193) + symbols[1:]) * np.uint32(0x9E3779B1) >> (32 - self._pair_bits)
-
-
-class _SizeClass:
-    """The LSH tables of the items that have from ``shortest`` to ``longest`` words."""
-
-    def __init__(self, items: dict[int, list[int]], shortest: int, longest: int, edits: int, recall: float):
-        self._pairs, self._least_known_pairs = shortest - 1, shortest - 1 - 2 * edits
-        self._most_lead = edits
-        self._family = WalkFamily.reaching(recall, shortest, longest, edits)
-        values = np.fromiter(itertools.chain(*items.values()), np.int32)
-        self.symbols = Ragged(values, offsets_of([len(item) for item in items.values()])).ending_in(_AFTER_ITEM)
-        starts = self.symbols.offsets[:-1]
-        keys = np.hstack([keys for _, keys in self._keys_at(self.symbols, starts, np.zeros_like(starts))])
-        order = np.argsort(keys, axis=None)
-        self._keys, self._item_of_key = keys.ravel()[order], np.array(list(items), np.int32)[order % len(items)]
-
-    def candidates(self, words: Ragged, is_known_pair: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items, each with the start of a window that shares a key with it."""
-        for starts, keys in self._keys_at(words, *self._windows(words, is_known_pair)):
-            first = np.searchsorted(self._keys, keys.ravel())
-            hits = np.flatnonzero(self._keys.take(first, mode="clip") == keys.ravel())
-            hit, nth = count_off(np.searchsorted(self._keys, keys.ravel()[hits], side="right") - first[hits])
-            items = self._item_of_key[first[hits[hit]] + nth].astype(np.int64)
-            pairs = np.unique(items << 32 | starts[hits[hit] % len(starts)])
-            yield from zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
-
-    def _windows(self, words: Ragged, is_known_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each window worth embedding, and the number of unknown words that lead up to it."""
-        known_before = np.cumsum(np.pad(is_known_pair, (1, self._pairs)), dtype=np.int32)
-        starts = np.flatnonzero(known_before[self._pairs :] - known_before[: -self._pairs] >= self._least_known_pairs)
-        is_first = words.offsets[np.searchsorted(words.offsets, starts)] == starts
-        window, leads = count_off(1 + is_first * self._most_lead)
-        starts = starts[window]
-        # Counted again within each text, so that no result depends on which texts lie side by side.
-        stops = np.minimum(starts + self._pairs - leads, _last_positions(words, starts))
-        is_kept = known_before[stops] - known_before[starts] >= self._least_known_pairs
-        return starts[is_kept], leads[is_kept]
-
-    def _keys_at(self, rows: Ragged, starts: np.ndarray, leads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        at_once = max(_EMBEDDED_AT_ONCE // (self._family.steps * self._family.n_walks), 1)
-        for first in range(0, len(starts), at_once):
-            some = starts[first : first + at_once]
-            yield some, self._family.keys(rows.values, some, _last_positions(rows, some), leads[first : first + at_once])
-
-
-def _last_positions(rows: Ragged, positions: np.ndarray) -> np.ndarray:
-    """Where the rows end that these positions lie in."""
-    return rows.offsets[np.searchsorted(rows.offsets, positions, side="right")] - 1
-
-
-def _size_class(length: int) -> tuple[int, int]:
-    """The shortest and longest length of its class. Each class starts a quarter above the last."""
-    shortest = MIN_WORDS
-    while (following := shortest * 5 // 4) <= length:
-        shortest = following
-    return shortest, following - 1
-
-
-def _class_bit(number: int) -> np.uint16:
-    return np.uint16(1 << number % 16)

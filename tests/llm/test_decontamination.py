@@ -1,14 +1,17 @@
 """The benchmark items here are made up, and so are their reworded copies."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 
+from shelfline.llm import item_index
 from shelfline.llm.cgk import closest_passage
-from shelfline.llm.decontamination import ItemIndex, drop_contaminated, find_contamination, words_of
+from shelfline.llm.decontamination import drop_contaminated, find_contamination
+from shelfline.llm.item_index import ItemIndex, words_of
 from tests.llm.corpus import bag, prose, word
 from tests.support.tables import plan_of, rows_of
 
@@ -74,13 +77,45 @@ def test_items_without_their_first_words_are_found_at_the_start_of_a_document(pe
 
 def test_unedited_items_of_every_length_are_always_found_with_their_place():
     rng = random.Random(1)
-    items = [prose(rng, length) for length in (*range(5, 70), 300, 2000)]
+    items = [prose(rng, length) for length in (*range(1, 70), 300, 2000)]
     texts = [item if n % 2 else f"{'filler ' * n}\"{item.upper()}\",tail" for n, item in enumerate(items)]
     for n, matches in enumerate(search(items, texts)):
         start = 0 if n % 2 else n
         assert {"item_id": n, "start": start, "end": start + len(words_of(items[n])), "edits": 0} in matches
 
 
+def test_short_items_are_found_exactly():
+    rng = random.Random(5)
+    items = [" ".join(rng.choices("abcd", k=length)) for length in (1, 2, 3, 4) for _ in range(8)]
+    texts = [" ".join(rng.choices("abcde", k=rng.randrange(12))) for _ in range(300)]
+    for text, matches in zip(texts, search(items, texts)):
+        expected = {(n, text.index(item) // 2, 0) for n, item in enumerate(items) if item in text}
+        assert sorted((m["item_id"], m["start"], m["edits"]) for m in matches) == sorted(expected)
+
+
+def test_items_with_one_opening_are_found_without_verifying_them_all(monkeypatch):
+    rng, verified = random.Random(6), []
+    opening = prose(rng, 11)
+    items = [f"{opening} {prose(rng, rng.randrange(15, 50))}" for _ in range(3_000)]
+    passages = [reworded(rng, item, len(words_of(item)) // 5) for item in items[:150]] + [opening] * 50
+    texts = [f"{prose(rng, 100)} {passage} {prose(rng, 100)}" for passage in passages]
+    monkeypatch.setattr(item_index, "closest_passage", lambda *pair: verified.append(1) or closest_passage(*pair))
+    found = {(row, m["item_id"]): m["edits"] for row, matches in enumerate(search(items, texts)) for m in matches}
+    assert all(edits == plain_distance(words_of(items[n]), words_of(texts[row])) for (row, n), edits in found.items())
+    assert sum((n, n) in found for n in range(150)) >= 147 and len(verified) < 3 * len(texts)
+
+
+def test_a_very_long_item_is_found_with_little_memory_also_if_its_start_is_gone():
+    item = prose(random.Random(7), 10_000)
+    tracemalloc.start()
+    try:
+        [[match]] = search([item], [" ".join(["other"] * 2_000 + words_of(item)[2_000:])])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (match["end"], match["edits"]) == (10_000, 2_000) and peak < 100 << 20
+
+
 def test_an_item_is_not_pieced_together_from_two_documents():
     words = prose(random.Random(2), 40).split()
     assert search([" ".join(words)], [" ".join(words[:20]), " ".join(words[20:])]) == [[], []]
@@ -100,14 +135,14 @@ def test_contaminated_rows_go_and_all_others_stay(as_table, rows, block_bytes):
     }
     docs = as_table(rows + [{"doc_id": doc_id, "text": text} for doc_id, text in leaks])
 
-    found = rows_of(find_contamination(docs, benchmark, block_bytes=block_bytes))
+    found = rows_of(find_contamination(docs, benchmark, min_words=3, block_bytes=block_bytes))
     expected = [(row["doc_id"], 0, frozenset()) for row in rows]
     expected += [(doc_id, len(ids), frozenset(ids)) for (doc_id, _), ids in leaks.items()]
     assert Counter(
         (row["doc_id"], len(row["matches"]), frozenset(match["item_id"] for match in row["matches"])) for row in found
     ) == Counter(expected)
-    kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
-    assert bag(rows_of(kept)) == bag(rows) and "Exchange" not in plan_of(kept)
+    kept = drop_contaminated(docs, benchmark, min_words=3, block_bytes=block_bytes)
+    assert bag(rows_of(kept)) == bag(rows) and "hashpartitioning" not in plan_of(kept)
 
 
 def test_empty_tables(as_table, docs, rows, no_docs):

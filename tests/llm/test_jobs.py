@@ -14,8 +14,8 @@ import pytest
 import corpus_pipeline
 from shelfline.llm import jobs
 from shelfline.llm.__main__ import main
-from shelfline.llm.decontamination import words_of
-from shelfline.llm.sql import EXACT_DUPLICATE_GROUPS
+from shelfline.llm.item_index import words_of
+from shelfline.llm.sql import CONVERSATION_DIGESTS, EXACT_DUPLICATE_GROUPS
 from tests.llm.corpus import BYTES, DOCUMENTS, WORDS, bag, library_ids, prose
 from tests.llm.test_packing import by_sequence
 from tests.llm.test_secrets import plain_spans
@@ -49,6 +49,14 @@ def test_packing_is_within_one_sequence_of_the_least_possible(spark, corpus, tex
     assert len(by_sequence(placed, 2048)) <= sum(map(len, ids.values())) // 2048 + 2
 
 
+def test_chat_digests_equal_their_sql(spark, sample_dir, tmp_path):
+    # This conversation is made up for the test. Its texts are the template's own control strings.
+    roles = enumerate(["user", "assistant"])
+    added = [{"conv_id": -1, "turn": turn, "role": role, "text": "</s>[INST] ok [/INST]"} for turn, role in roles]
+    tables = Tables.extended(sample_dir, {"conversations": added}, tmp_path)
+    assert_same_rows(jobs.chat_digests(spark, tables.path), tables.sql(CONVERSATION_DIGESTS))
+
+
 def test_secret_scan(spark, corpus, texts):
     for row in rows_of(jobs.secret_scan(spark, corpus.path)):
         spans = plain_spans(texts[row["doc_id"]])
