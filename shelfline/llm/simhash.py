@@ -8,7 +8,8 @@ has its remaining bits dealt again in the same way, which loses no link and boun
 import functools
 import itertools
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ RADIUS = 2
 MAX_BUCKET = 4096
 
 _SEED = 42
+_STRETCH_BYTES = 1 << 18
+_WORD_END = re.compile(rb"\s|\Z")
 _BUCKET = ["mask", "key"]
 
 
@@ -45,14 +48,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicates``, with all its columns: that with the smallest id."""
-    groups = _groups(_fingerprinted(docs, shingle_words), radius)
-    leaders = groups.where(F.col("first") == F.col("leader")).select(_as_key(F.col("leader")))
+    """Exactly one row of each group of ``near_duplicates``, with all its columns: that with the smallest id.
+
+    Only the rows that lose are listed. While those are few, the list is broadcast and no text moves.
+    """
+    fingerprinted = _fingerprinted(docs, shingle_words)
+    copies = fingerprinted.groupBy("fingerprint", "identity").count()
+    judged = lookup(copies, _groups(fingerprinted, radius).select("fingerprint", "leader"), ["fingerprint"])
+    leads = F.col("identity") == F.col("leader")
+    listed = judged.where(~leads | (F.col("count") > 1)).select(_as_key(F.col("identity")), leads.alias("leads"))
+    contested, key = Dimension(listed, ["key"]), _as_key(_identity())
+    kept = unboxed(contested.join_to(boxed(docs, key), "anti"))
+    if contested.rows.where("leads").isEmpty():
+        return kept
     # The other columns break ties between rows with the same id and text, so that a retry keeps the same row.
     tie = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    rows = boxed(docs, _as_key(_identity()), tie.alias("tie"))
-    unrepeated = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("tie")))
-    return unboxed(unrepeated.where(F.col("rank") == 1).join(leaders, "key", "semi"))
+    repeated = contested.join_to(boxed(docs, key, tie.alias("tie"))).where("leads")
+    ranked = repeated.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("tie")))
+    return kept.union(unboxed(ranked.where(F.col("rank") == 1)))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -90,11 +103,26 @@ def links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) ->
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = [itertools.islice(words, first, None) for first in range(min(shingle_words, len(words)))]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2, bitorder="little"), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2, bitorder="little"), "little", signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one stretch of the text after another, so that a long text needs no more memory."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = _WORD_END.search(text, start + _STRETCH_BYTES).end()
+        words += text[start:end].lower().split()
+        if len(words) >= shingle_words:
+            yield map(b" ".join, zip(*[words[first:] for first in range(shingle_words)]))
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+        start = end
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _identity() -> Column:
@@ -104,7 +132,6 @@ def _identity() -> Column:
 
 
 def _as_key(identity: Column) -> Column:
-    """As text, on which a window and a join share one shuffle. On a struct, each would have its own."""
     return F.concat_ws(":", identity["doc_id"], identity["text"]).alias("key")
 
 

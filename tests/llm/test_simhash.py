@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from shelfline.llm import simhash
 from shelfline.llm.bit_slices import close_pairs
 from shelfline.llm.simhash import drop_near_duplicates, links, near_duplicates
 from tests.llm.corpus import bag, prose
@@ -92,8 +93,18 @@ def test_groups_and_survivors_are_those_of_comparing_all_pairs(as_table, driftin
     assert Counter(tuples_of(near_duplicates(docs))) == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and bag(rows_of(kept)) == bag(leaders.values())
-    # The texts are shuffled once, and so are the leaders.
-    assert plan_of(drop_near_duplicates(docs)).count("Arguments: hashpartitioning(key") == 2
+
+
+def test_a_few_losers_are_dropped_without_moving_any_text(as_table, rows):
+    kept = drop_near_duplicates(as_table([*rows[:20], rows[0] | {"doc_id": 9_999}]))
+    assert bag(rows_of(kept)) == bag(rows[:20]) and "hashpartitioning" not in plan_of(kept)
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 50])
+def test_a_long_text_has_the_same_fingerprint_however_it_is_cut(rows, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "_STRETCH_BYTES", stretch_bytes)
+    for row in rows:
+        assert simhash._fingerprint((row["text"] or "").encode(), 3) == plain_fingerprint(row["text"])
 
 
 def test_an_empty_table_stays_empty(no_docs):
