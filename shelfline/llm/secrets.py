@@ -1,18 +1,19 @@
 """Finding credentials in text, in DataFrame operations only.
 
 Known shapes are found by pattern. Keys of no known shape give themselves away by being random: every
-long token is put through a battery of randomness tests, and those that are not shown to be ordinary
-text are reported. The tests' cut-off is set over the whole corpus, for each range of lengths, by the
-procedure of Benjamini and Hochberg.
+long token is put through a battery of randomness tests. The cut-off is set over the whole corpus, for each
+alphabet and range of lengths, so that few of the reported tokens are ordinary text; see ``false_discovery``.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
+from shelfline.llm.false_discovery import MOST_STEPS, STEPS_PER_DECADE, dismissal_cutoff, report_cutoff
 from shelfline.llm.randomness import inferred_alphabet, randomness_p_value
 from shelfline.llm.rows import doc_id, whole_text
 from shelfline.storage.scratch import materialize
@@ -40,14 +41,17 @@ RANDOM = "random"
 # From each token length on, the share of the dismissed tokens that may in truth be random. The tests
 # have little power on short tokens, so there they must dismiss more readily to keep words out.
 DISMISSAL_RATES = {16: 0.05, 20: 0.05, 24: 0.02, 32: 0.01, 64: 0.005}
+# The share of the reported tokens that may be ordinary text, for each alphabet and range of lengths.
+FALSE_DISCOVERY_RATE = 0.05
 
-# p-values are rounded up to tenths of a power of ten, so their histogram has a fixed size.
-_STEPS_PER_DECADE, _MOST_STEPS = 10, 200
 _MATCHES = "array<struct<start: long, end: long, value: string>>"
 
 
 def find_secrets(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, dismissal_rates: Mapping[int, float] = DISMISSAL_RATES
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    dismissal_rates: Mapping[int, float] = DISMISSAL_RATES,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """Per row its ``doc_id`` and ``spans``: ``kind``, ``start`` and exclusive ``end``, in code points.
 
@@ -61,8 +65,8 @@ def find_secrets(
     tested = _tested_tokens(F.col("text"), min(dismissal_rates))
     scanned = materialize(texts.select("doc_id", known.alias("known"), tested.alias("tested")))
 
-    cutoffs = _cutoffs(scanned.select(F.inline("tested")), dismissal_rates)
-    random = F.filter("tested", lambda token: token["evidence"] < _by_length(token["end"] - token["start"], cutoffs))
+    cutoffs = _cutoffs(scanned.select(F.explode("tested").alias("token")), dismissal_rates, false_discovery_rate)
+    random = F.filter("tested", lambda token: token["evidence"] < cutoffs[_stratum(token, dismissal_rates)])
     added = F.transform(random, lambda token: _span(token["start"], len(rules), token["end"], RANDOM))
     ordered = F.sort_array(F.concat("known", added))
     spans = F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]))
@@ -119,37 +123,42 @@ def _tested_tokens(text: Column, shortest: int) -> Column:
         return F.array_prepend(F.transform(parts, lambda p: _match(at + p["start"], at + p["end"], p["value"])), token)
 
     def tested(token: Column) -> Column:
-        def evidence(alphabet: Column) -> Column:
-            smallest = F.lit(10.0 ** (-_MOST_STEPS / _STEPS_PER_DECADE))
+        def within(alphabet: Column) -> Column:
+            smallest = F.lit(10.0 ** (-MOST_STEPS / STEPS_PER_DECADE))
             p_value = F.greatest(randomness_p_value(token["value"], alphabet), smallest)
-            return F.when(alphabet.isNotNull(), F.floor(-F.log10(p_value) * _STEPS_PER_DECADE))
+            evidence = F.greatest(F.floor(-F.log10(p_value) * STEPS_PER_DECADE), F.lit(0))
+            return F.struct(
+                token["start"].alias("start"),
+                token["end"].alias("end"),
+                F.xxhash64(token["value"]).alias("hash"),
+                alphabet.alias("alphabet"),
+                F.when(alphabet.isNotNull(), evidence).alias("evidence"),
+            )
 
-        return F.struct(
-            token["start"].alias("start"),
-            token["end"].alias("end"),
-            F.xxhash64(token["value"]).alias("hash"),
-            let(inferred_alphabet(token["value"]), evidence).alias("evidence"),
-        )
+        return let(inferred_alphabet(token["value"]), within)
 
     tokens = F.flatten(F.transform(matches(text, f"[A-Za-z0-9+/_-]{{{shortest},}}"), with_parts))
     return F.filter(F.transform(tokens, tested), lambda token: token["evidence"].isNotNull())
 
 
-def _cutoffs(tokens: DataFrame, rates: Mapping[int, float]) -> dict[int, int]:
-    """For each range of lengths, the least evidence by which Benjamini-Hochberg dismisses a token."""
-    stratum = _by_length(F.col("end") - F.col("start"), {length: length for length in rates})
-    distinct = tokens.select(stratum.alias("stratum"), "hash", "evidence").distinct()
-    whole = Window.partitionBy("stratum")
-    share = F.sum("count").over(whole.orderBy(F.desc("evidence"))) / F.sum("count").over(whole)
-    histogram = distinct.groupBy("stratum", "evidence").count().withColumn("share", share)
-    p_value = F.pow(10, -F.col("evidence") / _STEPS_PER_DECADE)
-    dismissed = histogram.where(p_value <= _by_length(F.col("stratum"), rates) * F.col("share"))
-    found = dict(dismissed.groupBy("stratum").agg(F.min("evidence")).collect())
-    return {length: found.get(length, _MOST_STEPS + 1) for length in rates}
-
-
-def _by_length(length: Column, values: Mapping[int, float]) -> Column:
-    return F.coalesce(*[F.when(length >= least, values[least]) for least in sorted(values, reverse=True)])
+def _cutoffs(tokens: DataFrame, dismissal_rates: Mapping[int, float], false_rate: float) -> Column:
+    """A map from each ``_stratum`` to the least evidence that is too much for a report."""
+    placed = tokens.select(_stratum(F.col("token"), dismissal_rates).alias("stratum"), "token.hash", "token.evidence")
+    by_stratum, by_length = defaultdict(Counter), defaultdict(Counter)
+    for stratum, evidence, count in placed.distinct().groupBy("stratum", "evidence").count().collect():
+        by_stratum[stratum][evidence] = count
+        by_length[stratum.length][evidence] += count
+    entries = []
+    for (alphabet, length), counts in by_stratum.items():
+        cutoff = min(dismissal_cutoff(by_length[length], dismissal_rates[length]), report_cutoff(counts, false_rate))
+        entries += F.struct(F.lit(alphabet), F.lit(length)), F.lit(cutoff)
+    return F.create_map(*entries).cast("map<struct<alphabet: string, length: int>, int>")
+
+
+def _stratum(token: Column, lengths: Mapping[int, float]) -> Column:
+    """A token's ``alphabet``, and the ``length`` from which its range starts."""
+    ranges = [F.when(token["end"] - token["start"] >= least, least) for least in sorted(lengths, reverse=True)]
+    return F.struct(token["alphabet"].alias("alphabet"), F.coalesce(*ranges).alias("length"))
 
 
 def _match(start: Column, end: Column, value: Column) -> Column:

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfline.storage.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, awkward_documents, prose
+from tests.support.tables import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,15 @@ def docs(as_table, rows) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(as_table) -> DataFrame:
     return as_table([], n_files=1)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Gather the plans of all that a module stores on the way, which its result's own plan does not show."""
+
+    def watch(module) -> list[str]:
+        plans = []
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+        return plans
+
+    return watch
