@@ -81,6 +81,7 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column, neighb
 
     It depends on the text alone. All that tie with the last neighbour vote too. A text like no
     example, such as a null or empty one, gets the sample's share; without any example every text gets 1.
+    The nearest vote however far they are, so junk of a kind that no label covers can score high.
     """
     voter = PerWorker(spark, _Voter, *model, neighbours)
     return over_texts(text, lambda texts: voter.get().scores(texts), "double")

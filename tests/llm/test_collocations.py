@@ -1,6 +1,5 @@
 """The FM-index and the phrases that are mined with it, against plain counting. All text is made up."""
 
-import random
 import re
 import string
 from collections import Counter, defaultdict

@@ -1,10 +1,12 @@
+import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow as pa
 import pytest
 
+from shelfline.llm import exact_dedup
 from shelfline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
 from shelfline.llm.sql import EXACT_DUPLICATE_GROUPS
 from tests.llm.corpus import DOCUMENTS, bag
@@ -28,6 +30,16 @@ def test_groups_are_those_of_plain_sql_however_many_digests_are_heavy(as_table,
     assert Counter(tuples_of(exact_duplicates(as_table(copied), counters))) == Counter(expected)
 
 
+def test_groups_are_those_of_comparing_the_texts(as_table, copied):
+    ids_of, expected = defaultdict(list), Counter()
+    for row in sorted(copied, key=lambda row: (row["doc_id"] is not None, row["doc_id"]), reverse=True):
+        ids_of[row["text"] or ""].append(row["doc_id"])
+    for text, ids in ids_of.items():
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.update((doc_id, ids[0], len(ids), rank == 0, digest) for rank, doc_id in enumerate(ids))
+    assert Counter(tuples_of(exact_duplicates(as_table(copied)))) == expected
+
+
 @pytest.mark.parametrize("counters", [1, None])
 def test_dropping_keeps_one_whole_row_per_text(as_table, copied, counters):
     winners = {row["text"] or "": row for row in sorted(copied, key=lambda r: (r["doc_id"] is not None, r["doc_id"]))}
@@ -46,9 +58,10 @@ def test_the_summary_is_small_misses_no_frequent_key_and_never_overcounts(as_tab
     assert all(count - slack <= summary.get(key, 0) <= count for key, count in true.items())
 
 
-def test_no_python_runs_on_the_executors(docs):
-    for result in (exact_duplicates(docs), drop_exact_duplicates(docs)):
-        assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Pandas"))
+def test_no_python_runs_on_the_executors(docs, stored_plans):
+    plans = stored_plans(exact_dedup)
+    plans.extend([plan_of(exact_duplicates(docs)), plan_of(drop_exact_duplicates(docs))])
+    assert "sha2" in plans[0] and not any(node in plan for plan in plans for node in ("Python", "Arrow", "Pandas"))
 
 
 def test_an_empty_table_stays_empty(no_docs):

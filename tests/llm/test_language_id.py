@@ -86,7 +86,7 @@ def test_unseen_sentences_get_their_language_and_the_whole_text_counts(spark, as
         "their gardener is sleeping": "en",
         "बच्चे सोते हैं": "hi",
         "the " * 5_000 + LESSONS["el"] * 5_000: "el",
-        "12 + 3 = ́ 🙂": "und",
+        "12 + 3 = \u0301 🙂": "und",
     }
     found = predictions(spark, fit_languages(lessons(as_table)), as_table([{"text": text} for text in texts]))
     assert {text: lang for text, (lang, _) in found.items()} == texts

@@ -1,6 +1,9 @@
 """The junk here is made-up prose that was deliberately corrupted."""
 
+import itertools
 import random
+import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,45 @@ def scores_of(spark, model, docs) -> list[tuple]:
     return tuples_of(docs.select("text", quality_score(spark, model, F.col("text"))))
 
 
+def plain_terms(text: str) -> np.ndarray:
+    """For ASCII text, the root of the share of each hashed word, hashed shape, length and recurrence."""
+
+    def kind(char: str) -> str:
+        return "0" if char.isdigit() else "a" if char.isalpha() else " " if char.isspace() else char
+
+    def shape(run: str) -> str:
+        if run.isalpha():
+            return "a" if run.islower() else "Aa" if run.istitle() else "A" if run.isupper() else "x"
+        return "0" if run.isdigit() else "\n" * ("\n" in run) if run.isspace() else run[:2]
+
+    counts, last_seen, words = np.zeros(1064), {}, re.findall(r"\s*\S+", text)
+    for at, word in enumerate(words):
+        identity = zlib.crc32(word.strip().lower().encode()) >> 1
+        outline = "".join(shape("".join(run)) for _, run in itertools.groupby(word, kind))
+        length, recurrence = min(len(word.strip()), 23), min((at - last_seen.get(identity, at)).bit_length(), 15)
+        counts[[identity % 512, 512 + zlib.crc32(outline.encode()) % 512, 1024 + length, 1048 + recurrence]] += 1
+        last_seen[identity] = at
+    return np.sqrt(counts / len(words))
+
+
+def test_scores_equal_a_plain_latent_semantic_vote(spark, as_table, labelled):
+    def unit(matrix):
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    # Labels by chance make the neighbours disagree, so that every weight shows in the score.
+    rng = random.Random(1)
+    lessons = [row | {"quality": rng.randrange(2)} for row in labelled[:200]]
+    terms = np.array([plain_terms(row["text"]) for row in labelled[:300]])
+    weighted = terms * (1 + np.log(201 / (1 + np.count_nonzero(terms[:200], axis=0))))
+    vectors = unit(weighted @ np.linalg.svd(unit(weighted[:200]), full_matrices=False)[2][:48].T)
+    labels, expected = np.array([row["quality"] for row in lessons]), {}
+    for row, cosines in zip(labelled, vectors @ vectors[:200].T):
+        nearest = np.argsort(cosines)[-15:]
+        expected[row["text"]] = np.average(labels[nearest], weights=cosines[nearest])
+    model = fit_quality(as_table(lessons), as_table(lessons, LABELS))
+    assert dict(scores_of(spark, model, as_table(labelled[:300]))) == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_accuracy(spark, as_table, labelled, model):
     scores = dict(scores_of(spark, model, as_table(labelled[400:])))
     assert np.mean([(scores[row["text"]] >= 0.7) == row["quality"] for row in labelled[400:]]) >= 0.97
