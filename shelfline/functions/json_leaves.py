@@ -6,23 +6,25 @@ numbers are first turned into marked strings, ``"a"`` into ``"'a"`` and ``1.50``
 of a value then tell its kind. Nested objects are opened level by level within their row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import let
+from shelfline.functions.columns import is_one_of, let
 from shelfline.functions.json_values import INSIDE_STRING, from_strict_json
 
 MEMBERS = "map<string, string>"
 
 
-def leaves_of(record: Column, with_text: bool = True) -> Column:
+def leaves_of(record: Column) -> Column:
     """The leaves of a JSON object, as an array of ``path``, ``kind`` and ``text``. The text must be strict JSON.
 
     The object's own values come first, then those of its nested objects, depth first. Arrays stay whole.
     Of two leaves with one path, the later counts. ``text`` is a string's decoded text, a number as it is
     written, the compact JSON of a boolean or an array, and null for a null.
     """
-    return leaves_of_members(from_strict_json(marked(record), MEMBERS), with_text)
+    return leaves_of_members(from_strict_json(marked(record), MEMBERS))
 
 
 def marked(text: Column) -> Column:
@@ -51,9 +53,10 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def leaves_of_members(members: Column, with_text: bool = True) -> Column:
+def leaves_of_members(members: Column, with_text: bool = True, except_for: Collection[str] = ()) -> Column:
     """``leaves_of`` an object that was read as a map of text from ``marked`` JSON.
 
+    Leaving out the text of all leaves, or of those whose paths are in ``except_for``, saves work.
     Until it is described, a member is a ``key``, which is its marked path, and a marked ``value``.
     """
 
@@ -71,6 +74,8 @@ def leaves_of_members(members: Column, with_text: bool = True) -> Column:
     def described(member: Column) -> Column:
         path, value = F.substr(member["key"], F.lit(2)), member["value"]
         text = _text_of(value) if with_text else F.lit(None).cast("string")
+        if except_for:
+            text = F.when(~is_one_of(member["key"], map(marked_key, except_for)), text)
         return F.struct(path.alias("path"), kind_of(value).alias("kind"), text.alias("text"))
 
     return F.transform(let(_members(members), flattened), described)

@@ -11,6 +11,7 @@ from shelfline.functions.instants import STAMP_COLUMN, stamp_of
 from shelfline.operators.curation import (
     ADDED_COLUMNS,
     COMMON_NAMES,
+    DROPPED_FIELDS,
     FLAT_NAMES,
     NESTED_NAMES,
     REQUIRED_COLUMNS,
@@ -132,7 +133,7 @@ def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -
     # A response id is unique, so this join has no hot key.
     chosen = narrowed(responses).join(offsets.drop("feed_id", "page_no"), "response_id")
 
-    parsed = compute_once(parse_products(chosen), all_leaves=record_leaves())
+    parsed = compute_once(parse_products(chosen), all_leaves=record_leaves(except_for=DROPPED_FIELDS))
     items = F.transform(
         "products",
         lambda product, place: F.struct(

@@ -61,9 +61,9 @@ def record_texts() -> Column:
 
 
 @cache
-def record_leaves(with_text: bool = True) -> Column:
-    """For a parsed response, the ``leaves_of`` each record; null unless good."""
-    return F.transform(_marked_records(MEMBERS), lambda members: leaves_of_members(members, with_text))
+def record_leaves(with_text: bool = True, except_for: tuple[str, ...] = ()) -> Column:
+    """For a parsed response, the ``leaves_of_members`` of each record; null unless good."""
+    return F.transform(_marked_records(MEMBERS), lambda members: leaves_of_members(members, with_text, except_for))
 
 
 def shape_fault(body: Column) -> Column:
