@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.fm_index import BREAK, FmIndex, Intervals
@@ -27,6 +27,7 @@ from shelfline.llm.rows import shuffle_partitions, whole_text
 from shelfline.llm.tasks import bytes_of, keep_batches_small, offsets_of, valid_text
 from shelfline.operators.frames import measuring
 from shelfline.operators.joins import Dimension, lookup
+from shelfline.operators.ordered import number_rows
 from shelfline.storage.scratch import materialize
 
 MIN_COUNT = 100
@@ -35,6 +36,7 @@ UNKNOWN_LANGUAGE = "und"
 
 # A task indexes about this much text at a time, or one text if that is longer. It bounds the task's memory.
 SHARD_BYTES = 12 << 20
+_WORDS_PER_TASK = 1 << 20
 
 # The bytes that end a piece, and those that only part its words.
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -87,8 +89,9 @@ def count_phrases(
     answers = tallies.groupBy("bucket").applyInArrow(
         lambda bucket: _frequent_cells(bucket, min_count), "shard long, cells array<long>"
     )
-    wanted = answers.groupBy("shard").agg(F.flatten(F.collect_list("cells")).alias("frequent_cells"))
-    n_tasks = max(shuffle_partitions(docs), size["words"] // shard_bytes)
+    n_tasks = max(shuffle_partitions(docs), size["words"] // _WORDS_PER_TASK)
+    frequent_cells = F.flatten(F.collect_list("cells")).alias("frequent_cells")
+    wanted = answers.repartition(n_tasks, "shard").groupBy("shard").agg(frequent_cells)
     asked = shards.repartition(n_tasks, "shard").join(wanted.hint("shuffle_hash"), "shard")
     counts = asked.mapInArrow(partial(_spell_phrases, max_words, n_cells), _COUNTS)
     summed = counts.groupBy("lane", "lang").applyInArrow(lambda lane: _frequent_phrases(lane, min_count), _PHRASES)
@@ -125,14 +128,13 @@ def score_collocations(counts: PhraseCounts) -> DataFrame:
 def top_collocations(scored: DataFrame, n: int) -> DataFrame:
     """Each language's first ``n`` by falling score, falling count and rising phrase, with a ``rank`` from 1.
 
-    A language is first ranked in many lanes, so that its last task sees only the best of each.
+    All phrases are numbered by one parallel sort, so a large language is spread over many tasks.
     """
-
-    def best(rows: DataFrame, *lane: Column) -> DataFrame:
-        in_order = Window.partitionBy("lang", *lane).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(in_order).cast("long")).where(F.col("rank") <= n)
-
-    return best(best(scored, F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored)))))
+    falling = {"falling_score": -F.col("score"), "falling_count": -F.col("count")}
+    numbered = number_rows(scored.withColumns(falling), ["lang", *falling, "phrase"], "place")
+    placed = lookup(numbered, numbered.groupBy("lang").agg(F.min("place").alias("first_place")), ["lang"])
+    rank = F.col("place") - F.col("first_place") + 1
+    return placed.where(rank <= n).select(*scored.columns, rank.alias("rank"))
 
 
 def _encode_shards(shard_bytes: int, batches: Batches) -> Batches:
