@@ -46,7 +46,9 @@ class WalkFamily:
                 return cls(shortest, range(walks))
         raise ValueError(f"{_MOST_WALKS} walks do not reach a recall of {recall} at {edits} edits in {longest} symbols")
 
-    def keys(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray | int = 0) -> np.ndarray:
+    def keys(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: np.ndarray | int = 0
+    ) -> np.ndarray:
         """A column of keys for the window at each start. A pointer stops at ``ends``, where padding must lie.
 
         A window begins with ``leads`` copies of the symbol before its start, which for the first symbol is the last.
@@ -70,8 +72,12 @@ class WalkFamily:
 
 def closest_passage(pattern: list[int], text: list[int]) -> tuple[int, int, int]:
     """The least edit distance of ``pattern`` to any passage of ``text``, and the start and end of such a passage."""
+    copy = list(pattern)
+    for start in [at for at, symbol in enumerate(text) if symbol == copy[0]]:
+        if text[start : start + len(copy)] == copy:
+            return 0, start, start + len(copy)
     edits, end = _best_end(pattern, text)
-    _, length = _best_end(pattern[::-1], text[:end][::-1])
+    _, length = _best_end(pattern[::-1], text[:end][::-1][: len(pattern) + edits])
     return edits, end - length, end
 
 

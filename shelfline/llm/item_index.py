@@ -161,6 +161,8 @@ class _SizeClass:
     """The LSH table of some stretches of similar length, given by their item and their start within it."""
 
     def __init__(self, stretches: dict[tuple[int, int], tuple], share: float, recall: float, pairs: _PairTable):
+        if len(stretches) >= _MEMBER_MASK:
+            raise ValueError("A block of the benchmark has too many items; make the blocks smaller")
         lengths = np.array(list(map(len, stretches.values())))
         shortest, longest = _size_class(lengths[0])
         self._stretches, self._pairs, self._edits = list(stretches), pairs, int(_allowed_edits(longest, share))
@@ -178,6 +180,10 @@ class _SizeClass:
         embedded = self._keys_at(symbols, starts, np.zeros_like(starts))
         entries = [keys & ~_MEMBER_MASK | np.searchsorted(starts, some).astype(np.uint64) for some, keys in embedded]
         self._table = np.sort(np.concatenate(entries, axis=None))
+        # Few keys of a window are in the table. Most of the others are told by their first bits, without a search.
+        self._prefix_shift = 64 - min(len(self._table).bit_length() + 4, 24)
+        self._has_prefix = np.zeros(1 << 64 - self._prefix_shift, bool)
+        self._has_prefix[self._table >> self._prefix_shift] = True
         self._crowd = functools.lru_cache(1024)(lambda first, last: self._members(slice(first, last)).tobytes())
 
     def candidates(self, words: Ragged, marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -194,10 +200,8 @@ class _SizeClass:
 
     def _sharing(self, keys: np.ndarray) -> np.ndarray:
         """All stretches with one of these keys. Crowded buckets tend to be equal, and are then read once."""
-        keys = np.sort(keys & ~_MEMBER_MASK, axis=None)
-        first = self._table.searchsorted(keys)
-        is_hit = self._table.take(first, mode="clip") & ~_MEMBER_MASK == keys
-        first, last = first[is_hit], self._table.searchsorted(keys[is_hit] | _MEMBER_MASK, side="right")
+        keys = np.sort(keys[self._has_prefix.take((keys >> self._prefix_shift).view(np.int64))])
+        first, last = self._table.searchsorted(keys & ~_MEMBER_MASK), self._table.searchsorted(keys | _MEMBER_MASK)
         is_crowded, is_member = last - first > _CROWDED, np.zeros(len(self._stretches), bool)
         bucket, nth = count_off((last - first) * ~is_crowded)
         is_member[self._members(first[bucket] + nth)] = True
