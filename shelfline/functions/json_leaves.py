@@ -3,7 +3,8 @@
 Spark reads an object as a map of text in source order, with each nested value as JSON text again. That
 loses two things: a string looks like the value that it spells, and numbers are respelled. So strings and
 numbers are first turned into marked strings, ``"a"`` into ``"'a"`` and ``1.50`` into ``"1.50'"``. The ends
-of a value then tell its kind. Nested objects are opened level by level within their row.
+of a value then tell its kind. Nested objects are opened level by level within their row, which takes
+time in proportion to their size times their depth.
 """
 
 from collections.abc import Collection
@@ -12,9 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import is_one_of, let
-from shelfline.functions.json_values import INSIDE_STRING, from_strict_json
-
-MEMBERS = "map<string, string>"
+from shelfline.functions.json_scans import INSIDE_STRING
+from shelfline.functions.json_values import members_of
 
 
 def leaves_of(record: Column) -> Column:
@@ -24,7 +24,7 @@ def leaves_of(record: Column) -> Column:
     Of two leaves with one path, the later counts. ``text`` is a string's decoded text, a number as it is
     written, the compact JSON of a boolean or an array, and null for a null.
     """
-    return leaves_of_members(from_strict_json(marked(record), MEMBERS))
+    return leaves_of_members(members_of(marked(record)))
 
 
 def marked(text: Column) -> Column:
@@ -54,7 +54,7 @@ def kind_of(value: Column) -> Column:
 
 
 def leaves_of_members(members: Column, with_text: bool = True, except_for: Collection[str] = ()) -> Column:
-    """``leaves_of`` an object that was read as a map of text from ``marked`` JSON.
+    """``leaves_of`` an object, given the ``members_of`` its ``marked`` JSON.
 
     Leaving out the text of all leaves, or of those whose paths are in ``except_for``, saves work.
     Until it is described, a member is a ``key``, which is its marked path, and a marked ``value``.
@@ -78,11 +78,11 @@ def leaves_of_members(members: Column, with_text: bool = True, except_for: Colle
             text = F.when(~is_one_of(member["key"], map(marked_key, except_for)), text)
         return F.struct(path.alias("path"), kind_of(value).alias("kind"), text.alias("text"))
 
-    return F.transform(let(_members(members), flattened), described)
+    return F.transform(let(_once_per_key(members), flattened), described)
 
 
-def _members(by_key: Column) -> Column:
-    return let(F.map_entries(by_key), lambda found: _if_distinct(found, _last_of_each(found)))
+def _once_per_key(members: Column) -> Column:
+    return let(members, lambda found: _if_distinct(found, _last_of_each(found)))
 
 
 def _below(member: Column) -> Column:
@@ -92,7 +92,7 @@ def _below(member: Column) -> Column:
         def within(child: Column) -> Column:
             return child.withField("key", F.concat(parent["key"], F.lit("."), F.substr(child["key"], F.lit(2))))
 
-        children = F.transform(_members(from_strict_json(parent["value"], MEMBERS)), within)
+        children = F.transform(_once_per_key(members_of(parent["value"])), within)
         return F.when(_is_object(parent), children).otherwise(F.array(parent))
 
     levels = F.array_repeat(F.lit(0), _depth_of(member["value"]))

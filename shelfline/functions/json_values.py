@@ -2,25 +2,25 @@
 
 Reading a field as a variant keeps its JSON type, so the text "12" is never taken for a number.
 
-Documents, strings and numbers may have any length. As the JSON standard allows, Spark's parser refuses
-nesting beyond 999 levels and keys of over 50,000 characters; such a text counts as not JSON.
+Documents, keys, strings and numbers may have any length, and nesting any depth. What Spark's parser
+refuses for its size is read with ``json_scans``.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.functions.columns import let
+from shelfline.functions.json_scans import is_unwieldy, items_of, outline_of, without_long_keys
 
 # A variant holds 128 MiB at most, and can take several times the bytes of its text.
 MAX_VARIANT_TEXT_BYTES = 16 << 20
 
 JSON_SPACE = " \t\r\n"
-# A pattern for what lies between the quotes of a string.
-INSIDE_STRING = r'[^"\\]*(?:\\.[^"\\]*)*+'
+MEMBERS = "map<string, string>"
 
 # Random, so that no text can bring it along.
 _END_OF_FRAME = uuid.uuid4().hex
@@ -31,6 +31,9 @@ _STRICT = {
     "maxNumLen": str(2**31 - 1),
 }
 
+# Gives a document as the type that it is called with.
+AsType = Callable[[str], Column]
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys count in variants too, instead of failing the document."""
@@ -47,30 +50,72 @@ def from_strict_json(text: Column, schema: StructType | str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def parse_strict(text: Column, schema: str, confirm: Column | bool = True) -> Column:
-    """The document as ``schema``; null unless the whole text is strict JSON.
+def parse_strict(text: Column, schema: str) -> Column:
+    """The document as ``schema``; null unless the whole text is strict JSON."""
+    return read_strict(text, lambda as_type: as_type(schema))
+
+
+def read_strict(
+    text: Column, read: Callable[[AsType], Column], confirm: Callable[[Column], Column] | None = None
+) -> Column:
+    """What ``read`` makes of the document, which it can ask for as any type; null unless that is strict JSON.
 
     A part that does not have the shape of its type is null. A document that no variant can hold is
-    streamed, and only the variants in ``schema`` are built. That parser keeps an array or struct whose
-    key comes again in another shape, so its result only counts where ``confirm`` is true.
+    streamed, and only the variants in the type are built. That parser keeps an array or struct whose
+    key comes again in another shape, so its result only counts if ``confirm`` is true of the document.
+    The variants are for typed values near the top, since they may be built from the ``outline_of`` the text.
     """
-    streamed = from_strict_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {schema}")["value"]
+
+    def streamed(document: Column) -> Column:
+        member = F.concat(F.lit('{"value":'), document, F.lit("}"))
+        value = read(lambda schema: from_strict_json(member, f"value {schema}")["value"])
+        return F.when(confirm(document), value) if confirm else value
 
     def content(frame: Column) -> Column:
         is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_OF_FRAME
-        return F.when(is_whole, F.try_variant_get(frame, "$[0]", schema)).when(is_json(text) & confirm, streamed)
+        in_one_piece = F.when(is_whole, read(lambda schema: F.try_variant_get(frame, "$[0]", schema)))
+        return in_one_piece.when(is_json(text), let(outline_of(text), streamed))
 
     return let(F.when(F.octet_length(text) <= MAX_VARIANT_TEXT_BYTES, F.try_parse_json(_framed(text))), content)
 
 
 def is_json(text: Column) -> Column:
     """Whether the whole text, of any size, is strict JSON."""
-    return F.get(from_strict_json(_framed(text), "array<string>"), 1).eqNullSafe(_END_OF_FRAME)
+    is_read = F.get(from_strict_json(_framed(text), "array<string>"), 1).eqNullSafe(_END_OF_FRAME)
+    return is_read | let(without_long_keys(text), _can_be_skipped)
+
+
+def members_of(text: Column) -> Column:
+    """Each ``key`` and ``value`` of a strict JSON object, in source order and as ``text_of`` gives them."""
+
+    def paired(items: Column) -> Column:
+        keys = F.filter(items, lambda _, place: place % 2 == 0)
+        return F.transform(keys, lambda key, place: F.struct(key.alias("key"), items[2 * place + 1].alias("value")))
+
+    scanned = let(F.transform(items_of(text), text_of), paired)
+    return F.when(is_unwieldy(text), scanned).otherwise(F.map_entries(from_strict_json(text, MEMBERS)))
+
+
+def text_of(item: Column) -> Column:
+    """Of one of the ``items_of`` a text: a string's decoded text, null for a null, and else its JSON."""
+    parsed = from_strict_json(F.concat(F.lit("["), item, F.lit("]")), "array<string>")
+    return F.coalesce(parsed, F.array(item))[0]
 
 
 def array_length(text: Column) -> Column:
-    """The length of a JSON array. Spark's own function is the quicker, but gives up at a very long number."""
-    return F.coalesce(F.json_array_length(text), F.array_size(from_strict_json(text, "array<string>")))
+    """The length of a JSON array. Spark's own function is the quicker, but gives up beyond its limits."""
+    return F.coalesce(F.json_array_length(text), F.array_size(items_of(text)))
+
+
+def _can_be_skipped(text: Column) -> Column:
+    """The parser checks what it skips, at any depth. Only one value fits both after a key and into an array."""
+
+    def fits(before: str, after: str) -> Column:
+        framed = F.concat(F.lit(f'{{"skipped":{before}'), text, F.lit(f'{after},"{_END_OF_FRAME}":true}}'))
+        found = F.from_json(framed, f"`{_END_OF_FRAME}` boolean", {**_STRICT, "maxNestingDepth": str(2**31 - 1)})
+        return found[_END_OF_FRAME].eqNullSafe(True)
+
+    return fits("", "") & fits("[", "]")
 
 
 def _framed(text: Column) -> Column:

@@ -12,17 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import let
-from shelfline.functions.json_leaves import MEMBERS, kind_of, leaves_of_members, marked, marked_key, unmarked
+from shelfline.functions.json_leaves import kind_of, leaves_of_members, marked, marked_key
+from shelfline.functions.json_scans import is_unwieldy, items_of, outline_of
 from shelfline.functions.json_values import (
     JSON_SPACE,
+    MEMBERS,
+    AsType,
     allow_repeated_keys,
     from_strict_json,
     json_field,
     json_integer,
     json_number,
     json_text,
+    members_of,
     object_schema,
-    parse_strict,
+    read_strict,
+    text_of,
 )
 from shelfline.operators.frames import compute_once
 
@@ -49,21 +54,22 @@ def parse_responses(responses: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     return parsed.withColumns(described).drop("_payload")
 
 
+@cache
 def record_texts() -> Column:
     """For a parsed response, the JSON text of each record with its keys in order; null unless good."""
-    as_written = F.transform(_marked_records("string"), unmarked)
 
     def unless_respelled(texts: Column) -> Column:
         # Spark respells a number that is too large for a double as the string "Infinity".
-        return F.when(F.exists(texts, lambda text: text.contains('Infinity"')), as_written).otherwise(texts)
+        return F.when(~F.exists(texts, lambda text: text.contains('Infinity"')), texts)
 
-    return let(from_strict_json(_envelope(), f"{ENVELOPE_KEY} array<string>")[ENVELOPE_KEY], unless_respelled)
+    parsed = let(from_strict_json(_envelope(), f"{ENVELOPE_KEY} array<string>")[ENVELOPE_KEY], unless_respelled)
+    return F.coalesce(F.when(~is_unwieldy(F.col("body")), parsed), _records_as_written())
 
 
 @cache
 def record_leaves(with_text: bool = True, except_for: tuple[str, ...] = ()) -> Column:
     """For a parsed response, the ``leaves_of_members`` of each record; null unless good."""
-    return F.transform(_marked_records(MEMBERS), lambda members: leaves_of_members(members, with_text, except_for))
+    return F.transform(_marked_members(), lambda members: leaves_of_members(members, with_text, except_for))
 
 
 def shape_fault(body: Column) -> Column:
@@ -84,7 +90,7 @@ def shape_fault(body: Column) -> Column:
         has_records = is_envelope | (kind_of(document) == "array")
         return F.when(has_records, let(records, among)).otherwise(fault("wrong_shape", kind_of(document)))
 
-    return let(F.get(from_strict_json(F.concat(F.lit("["), marked(body), F.lit("]")), "array<string>"), 0), within)
+    return let(let(marked(outline_of(body)), text_of), within)
 
 
 def unwrap_records(responses: DataFrame, keep: Sequence[str] = ("response_id",), strict: bool = False) -> DataFrame:
@@ -144,12 +150,13 @@ def explode_products(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _response_columns(keys: tuple[str, ...]) -> tuple[Column, Column, dict[str, Column]]:
     """The steps of ``parse_responses``. Building such expressions takes many calls to the JVM, so they are kept."""
     records, body = f"array<{object_schema(keys)}>", F.col("body")
-    as_envelope = F.struct(parse_strict(body, records).alias(ENVELOPE_KEY), F.lit(None).cast("variant").alias("total"))
-    payload = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") >= FIRST_ERROR_STATUS), None)
-        .when(_is_array(body), as_envelope)
-        .otherwise(parse_strict(body, f"struct<{ENVELOPE_KEY}: {records}, total: variant>", _ends_with_records(body)))
-    )
+
+    def as_envelope(as_type: AsType) -> Column:
+        bare = F.struct(as_type(records).alias(ENVELOPE_KEY), F.lit(None).cast("variant").alias("total"))
+        return F.when(_is_array(body), bare).otherwise(as_type(f"struct<{ENVELOPE_KEY}: {records}, total: variant>"))
+
+    envelope = read_strict(body, as_envelope, lambda document: _is_array(document) | _ends_with_records(document))
+    payload = F.when(F.col("http_status") < FIRST_ERROR_STATUS, envelope)
     found, is_good = F.col("_payload")[ENVELOPE_KEY], F.col("is_good")
     described = {
         "shape": F.when(~is_good, "error").when(_is_array(body), "array").otherwise("envelope"),
@@ -188,9 +195,21 @@ def _envelope() -> Column:
     return F.when(F.col("shape") == "array", wrapped).when(F.col("shape") == "envelope", F.col("body"))
 
 
-def _marked_records(record_type: str) -> Column:
+@cache
+def _records_as_written() -> Column:
+    def last_list(items: Column) -> Column:
+        lists = F.filter(items, lambda _, place: (place % 2 == 1) & (text_of(F.get(items, place - 1)) == ENVELOPE_KEY))
+        return F.element_at(lists, -1)
+
+    return items_of(let(items_of(_envelope()), last_list))
+
+
+@cache
+def _marked_members() -> Column:
     key = marked_key(ENVELOPE_KEY)
-    return from_strict_json(marked(_envelope()), f"`{key}` array<{record_type}>")[key]
+    at_once = from_strict_json(marked(_envelope()), f"`{key}` array<{MEMBERS}>")[key]
+    one_by_one = F.transform(_records_as_written(), lambda record: members_of(marked(record)))
+    return F.when(is_unwieldy(F.col("body")), one_by_one).otherwise(F.transform(at_once, F.map_entries))
 
 
 def _ends_with_records(envelope: Column) -> Column:

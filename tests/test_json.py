@@ -4,17 +4,19 @@ import itertools
 import json
 import random
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.functions import json_values
+from shelfline.functions import json_scans, json_values
 from shelfline.functions.json_leaves import leaves_of
 from shelfline.operators import prefixes
 from shelfline.plans import feeds
+from shelfline.sources import responses as response_source
 from shelfline.sources.json_blocks import split_documents, unwrap_documents
-from shelfline.sources.responses import parse_responses, record_leaves, record_texts
+from shelfline.sources.responses import parse_responses, record_leaves, record_texts, shape_fault
 from shelfline.sources.rest import with_outcome
 from tests.support import documents, plain_feeds
 from tests.support.awkward import BODIES
@@ -36,6 +38,23 @@ CRAFTED = [
     '{"ids": [1, 2, 3], "products": [{}, {"n": 1e999, "t": "Infinity"}], "more": {"a": 1, "products": 2}}',
 ]
 
+# Beyond the limits of Spark's parser.
+DEEP, LONG_KEY = "[" * 1_200 + "]" * 1_200, json.dumps("k\n" * 30_000)
+
+
+@pytest.fixture
+def tune(monkeypatch) -> Iterator:
+    """Change a module's constant, and have the expressions that are kept between queries built anew."""
+
+    def forget() -> None:
+        for function in vars(response_source).values():
+            if hasattr(function, "cache_clear"):
+                function.cache_clear()
+
+    forget()
+    yield monkeypatch.setattr
+    forget()
+
 
 @pytest.fixture(scope="module")
 def bodies() -> list[str | None]:
@@ -62,8 +81,8 @@ def is_strict(body: str | None) -> bool:
 
 
 @pytest.mark.parametrize("limit", [json_values.MAX_VARIANT_TEXT_BYTES, -1], ids=["in one piece", "streamed"])
-def test_both_parsers_call_exactly_the_strict_lists_of_objects_good(spark, bodies, monkeypatch, limit):
-    monkeypatch.setattr(json_values, "MAX_VARIANT_TEXT_BYTES", limit)
+def test_both_parsers_call_exactly_the_strict_lists_of_objects_good(spark, bodies, tune, limit):
+    tune(json_values, "MAX_VARIANT_TEXT_BYTES", limit)
     parsed = with_outcome(parse_responses(responses(spark, bodies)))
     for n, outcome, is_good, texts in tuples_of(parsed.select("n", "outcome", "is_good", record_texts())):
         expected = documents.records_of(bodies[n])
@@ -108,10 +127,43 @@ def test_strings_and_numbers_may_have_any_length(spark):
     assert tuples_of(parsed.select("outcome", "n_records", *lengths)) == expected
 
 
-def test_what_is_beyond_the_parser_is_a_bad_response_and_no_crash(spark):
-    beyond = ['[{"id":' + "[" * 100_000 + "]" * 100_000 + "}]", '[{"' + "k" * 60_000 + '": 1}]']
-    parsed = with_outcome(parse_responses(responses(spark, beyond)))
-    assert tuples_of(parsed.select("outcome", "shape", record_leaves())) == [("not_json", "error", None)] * 2
+def test_scanning_gives_what_the_parser_gives(spark, bodies, tune):
+    by_parser = dict(tuples_of(parse_responses(responses(spark, bodies)).select("n", record_leaves())))
+    tune(json_scans, "_SAFE_BRACKETS", -1)
+    tune(json_scans, "_SHALLOW", r"\s*+[^\[{][\s\S]*")
+    tune(json_values, "MAX_VARIANT_TEXT_BYTES", -1)
+    parsed = parse_responses(responses(spark, bodies))
+    for n, texts, leaves in tuples_of(parsed.select("n", record_texts(), record_leaves())):
+        expected = documents.records_of(bodies[n])
+        assert json.dumps(texts and [json.loads(text) for text in texts]) == json.dumps(expected), bodies[n]
+        assert leaves == by_parser[n], bodies[n]
+
+
+def test_deep_values_and_long_keys_change_no_verdict(spark, bodies):
+    some = [body for body in bodies[:400] if body]
+    grown = [body.replace("[]", f"[{DEEP}]").replace('"b"', LONG_KEY, 1) for body in some]
+    small = [body.replace("[]", "[[]]") for body in some]
+    broken = [DEEP[:-1], DEEP + "]", DEEP[:-1] + "}", f"{DEEP},1", f'{DEEP},"a":1', f'{{{LONG_KEY[:-1]}\\x": 1}}']
+    parsed = with_outcome(parse_responses(responses(spark, [*grown, *small, *broken])))
+    fault = F.when((F.col("outcome") == "ok") & ~F.col("is_good"), F.to_json(shape_fault(F.col("body"))))
+    found = [rest for _, *rest in sorted(tuples_of(parsed.select("n", "outcome", "shape", "n_records", fault)))]
+    assert found[: len(some)] == found[len(some) : -len(broken)]
+    assert [outcome == "ok" for outcome, *_ in found] == [is_strict(body) for body in [*grown, *small, *broken]]
+    assert sum(DEEP in body for body in grown) > 50 and sum(LONG_KEY in body for body in grown) > 50
+
+
+def test_records_may_have_any_depth_and_keys_any_length(spark):
+    lists = ["[" * depth + "1.50" + "]" * depth for depth in (*range(995, 1_002), 100_000)]
+    keys = ["k" * length for length in (49_999, 50_000, 50_001, 300_000)]
+    expected = {f'{{"id":{text},"b":2}}': [("id", text), ("b", "2")] for text in lists}
+    expected |= {f'{{"{key}":{{"{key}":"é"}},"id":7}}': [("id", "7"), (f"{key}.{key}", "é")] for key in keys}
+    expected['{"k":' * 1_200 + "null" + "}" * 1_200] = [(".".join("k" * 1_200), None)]
+    records = [*expected, *expected]
+    texts = [frame % record for frame in ("[%s]", '{"products": [%s]}') for record in expected]
+    parsed = with_outcome(parse_responses(responses(spark, texts)))
+    for n, outcome, found, (leaves,) in tuples_of(parsed.select("n", "outcome", record_texts(), record_leaves())):
+        assert (outcome, found) == ("ok", [records[n]])
+        assert [(leaf["path"], leaf["text"]) for leaf in leaves] == expected[records[n]]
 
 
 def test_documents_cut_anywhere_give_the_records_of_a_serial_reader(spark, bodies, monkeypatch, as_if_large):
