@@ -13,6 +13,11 @@ from shelfline.storage.scratch import materialize
 
 MIN_COUNTERS = 1024
 
+# A sketch that tracks m of n keys overestimates a count by at most this factor times n / m.
+_ERROR_FACTOR = 2.625
+_TRACKED_PER_COUNTER, _MOST_TRACKED = 8, 1_000_000
+_MERGE_GROUPS = 128
+
 
 def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """Per row its ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -55,26 +60,21 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def misra_gries(keys: DataFrame, counters: int) -> DataFrame:
     """At most ``counters`` values of ``key``, among them all that more than one row in ``counters + 1`` has.
 
-    The keys are dealt out evenly by position, and each share is reduced to a summary. Those are merged as in
-    Agarwal et al., PODS 2012: add the counters up, and take the count of the first that does not fit off all.
+    Each task streams its keys through Spark's frequent-items sketch, which is Misra-Gries with the median counter
+    as the decrement (Anderson et al., IMC 2017). Only those sketches are shuffled, and merged in two steps. A
+    ``count`` is never too high. Beyond 125,000 counters the sketch is at its largest, and gets no finer.
     """
-    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(keys)))
-    counted = (
-        keys.select("key", share.alias("summary"))
-        .repartition("summary")
-        .groupBy("summary", "key")
-        .agg(F.count(F.lit(1)).alias("count"))
+    tracked = min(_TRACKED_PER_COUNTER * (counters + 1), _MOST_TRACKED)
+    sketches = keys.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked)).alias("sketch"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
-    merged = _decremented(counted, counters).groupBy("key").agg(F.sum("count").alias("count"))
-    largest = merged.orderBy(F.desc("count"), "key").limit(counters + 1)
-    return _decremented(largest.withColumn("summary", F.lit(0)), counters).select("key", "count")
-
-
-def _decremented(counted: DataFrame, counters: int) -> DataFrame:
-    by_count = Window.partitionBy("summary").orderBy(F.desc("count"), "key")
-    largest = counted.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= counters + 1)
-    overflow = F.max(F.when(F.col("rank") > counters, F.col("count")).otherwise(0)).over(Window.partitionBy("summary"))
-    return largest.withColumn("count", F.col("count") - overflow).where(F.col("count") > 0)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
+    # With a grouping column, no keys give no row instead of an empty sketch.
+    whole = sketches.groupBy(F.lit(True)).agg(merged, F.sum("n_rows").alias("n_rows"))
+    largest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(min(counters, tracked)))
+    at_least = (F.col("count") - F.floor(F.col("n_rows") * _ERROR_FACTOR / tracked)).alias("count")
+    return whole.select("n_rows", F.inline(largest)).select(F.col("item").alias("key"), at_least).where("count > 0")
 
 
 def _heavy_winners(digests: DataFrame, counters: int | None) -> DataFrame:

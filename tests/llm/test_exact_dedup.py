@@ -58,6 +58,12 @@ def test_the_summary_is_small_misses_no_frequent_key_and_never_overcounts(as_tab
     assert all(count - slack <= summary.get(key, 0) <= count for key, count in true.items())
 
 
+def test_only_sketches_are_shuffled_for_the_summary(as_table, as_if_large):
+    table = as_table([{"key": n} for n in range(100)], pa.schema({"key": pa.int64()}), n_files=3)
+    plan = misra_gries(table, 15)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_approx_top_k_accumulate" in plan.rpartition("Exchange")[2]
+
+
 def test_no_python_runs_on_the_executors(docs, stored_plans):
     plans = stored_plans(exact_dedup)
     plans.extend([plan_of(exact_duplicates(docs)), plan_of(drop_exact_duplicates(docs))])
