@@ -15,13 +15,15 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfline.llm.tasks import PerWorker, Ragged, count_off, offsets_of, slices, valid_text
 from shelfline.llm.tokenizer import Encoder, parse, read_definition
+from shelfline.operators.joins import Dimension, lookup
+from shelfline.operators.ordered import number_rows
 
 TURNS_PER_ROW = 512
 
@@ -80,16 +82,8 @@ def format_chats(
         F.col("turn").cast("long").alias("turn"),
         *[valid_text(F.col(name).cast("string")).alias(name) for name in ("role", "text")],
     ).withColumn("section", F.call_function("div", F.col("turn"), F.lit(turns_per_row)))
-    # Repeated turn numbers could overfill a section, so it is cut again by position.
-    position = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")) - 1
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    parts = (
-        rows.withColumn("part", F.call_function("div", position, F.lit(turns_per_row)))
-        .groupBy("conv_id", "section", "part")
-        .agg(F.min("turn").alias("first_turn"), in_order.alias("turns"))
-        .join(_single_rows(rows, turns_per_row).hint("shuffle_hash"), ["conv_id", "section"], "left")
-        .fillna({"is_whole": False})
-        .select(*_PLACE, F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    parts = _parts(rows, turns_per_row).select(
+        *_PLACE, F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +95,30 @@ def format_chats(
     return parts.mapInArrow(assemble, f"{_PLACE_TYPES}, ids array<int>, loss_mask array<boolean>")
 
 
+def _parts(rows: DataFrame, turns_per_row: int) -> DataFrame:
+    """The ``turns`` of each section, in order.
+
+    Repeated or null turn numbers can overfill a section. Such sections are numbered by a parallel sort,
+    and cut again by position.
+    """
+
+    def gathered(turns: DataFrame, part: Column) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+        return turns.groupBy("conv_id", "section", part.alias("part")).agg(F.min("turn").alias("first_turn"), in_order)
+
+    keyed = rows.withColumn("key", F.struct("conv_id", "section"))
+    overfull = Dimension(keyed.groupBy("key").count().where(F.col("count") > turns_per_row), ["key"])
+    ordinary = overfull.join_to(keyed, "anti") if overfull.n_rows else rows
+    parts = gathered(ordinary.repartition("conv_id", "section"), F.lit(0).cast("long"))
+    parts = parts.join(_single_rows(rows, turns_per_row).hint("shuffle_hash"), ["conv_id", "section"], "left")
+    if overfull.n_rows:
+        numbered = number_rows(overfull.join_to(keyed, "semi"), ["key", "turn", "role", "text"], "place")
+        placed = lookup(numbered, numbered.groupBy("key").agg(F.min("place").alias("first_place")), ["key"])
+        part = F.call_function("div", F.col("place") - F.col("first_place"), F.lit(turns_per_row))
+        parts = parts.unionByName(gathered(placed, part), allowMissingColumns=True)
+    return parts.fillna({"is_whole": False})
+
+
 def _single_rows(rows: DataFrame, turns_per_row: int) -> DataFrame:
     """The conversations that fit one row. They are found without their texts, and join on the texts' own shuffle."""
     n_turns = F.count(F.lit(1))
