@@ -40,10 +40,10 @@ def sheets_of_blocks(blocks: DataFrame) -> DataFrame:
     heads = cut.select("file_id", F.coalesce("opener", F.lit(-1)).alias("start"), "at", F.col("head").alias("text"))
     tails = cut.where(F.col("tail").isNotNull()).select("file_id", F.col("at").alias("start"), "at", "tail")
     joined = F.expr("listagg(text) WITHIN GROUP (ORDER BY `at`)")
-    spanning = heads.union(tails).groupBy("file_id", "start").agg(F.lit(True), joined)
-    whole = cut.select(*_BLOCK, F.lit(False).alias("is_spanning"), F.col("middle").alias("content"))
-    pieces = compute_once(whole.union(spanning), first=first_record(F.col("content")))
-    pieces = materialize(pieces.where(F.col("first").isNotNull()))
+    spanning = heads.union(tails).groupBy("file_id", "start").agg(joined.alias("content"))
+    spanning = materialize(spanning.withColumns({"first": first_record(F.col("content")), "is_spanning": F.lit(True)}))
+    whole = cut.select(*_BLOCK, F.col("middle").alias("content"), "first", F.lit(False).alias("is_spanning"))
+    pieces = whole.union(spanning).where(F.col("first").isNotNull())
 
     headers = pieces.groupBy("file_id").agg(F.min(F.struct(*PIECE_ORDER, "first")).alias("header"))
     has_header = (F.col("at") == F.col("header.at")) & (F.col("is_spanning") == F.col("header.is_spanning"))
@@ -56,7 +56,8 @@ def sheets_of_blocks(blocks: DataFrame) -> DataFrame:
 def _cut(blocks: DataFrame, last_at: int) -> DataFrame:
     """Each block as the ``head`` before its first line end, the ``tail`` after its last, and the ``middle``.
 
-    ``opener`` is the last earlier block of the file that has a line end outside quotes.
+    ``opener`` is the last earlier block of the file that has a line end outside quotes, and ``first`` is the
+    first record of the middle.
     """
     entered = [_entered_in(F.lit(state)) for state in (_START, _READY, _UNQUOTED, _QUOTED)]
     exits, breaks = F.array(*[let(text, _exit_state) for text in entered]), F.array(*map(has_line_end, entered))
@@ -74,7 +75,7 @@ def _cut(blocks: DataFrame, last_at: int) -> DataFrame:
             F.substr(lines[0], F.length(F.lit(_LEAD_INS)[F.col("state")]) + 1).alias("head"),
             F.array_join(F.slice(lines, 2, F.greatest(n_lines - 2, F.lit(0))), "\n").alias("middle"),
             F.when(n_lines > 1, F.element_at(lines, -1)).alias("tail"),
-        )
+        ).withColumn("first", first_record(F.col("middle")))
     )
 
 
