@@ -106,14 +106,15 @@ def export_catalogs(responses: DataFrame, destination: Column) -> CatalogExport:
     described = published.rows.join(columns, RUN, "left").select(
         *RUN, "rows_in", "rows_out", "sources", header.alias("columns"), destination.alias("destination")
     )
-    report = Dimension(described, RUN)
+    report = Dimension(described.withColumn("slots", F.zip_with("columns", "sources", _curated_slot)), RUN)
 
     products = label_products(records.where(F.col("position").isNotNull()))
     products = products.withColumn(STAMP_COLUMN, stamp_of(F.col("started_at")))
     targets = report.rows.select("feed_id", "destination", "columns").toDF("file_no", "uri", "header")
     write_csv_files(_file_rows(report.join_to(products)), targets)
     log.info("Published %d catalogs", report.n_rows)
-    return CatalogExport(products.select("feed_id", "position", *CURATED_COLUMNS), report.rows.drop("sources"), runs)
+    curated = products.select("feed_id", "position", *CURATED_COLUMNS)
+    return CatalogExport(curated, report.rows.drop("sources", "slots"), runs)
 
 
 def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -> DataFrame:
@@ -158,19 +159,22 @@ def _numbered_records(responses: DataFrame, pages: DataFrame, runs: Dimension) -
     )
 
 
+def _curated_slot(name: Column, source: Column) -> Column:
+    """Which of the ``CURATED_COLUMNS`` fills a column of a file, from 1; null if its source passes through."""
+    is_curated = source.isNull() | is_one_of(source, CURATED_FIELDS) | is_one_of(name, ADDED_COLUMNS)
+    slot = F.array_position(text_array(CURATED_COLUMNS), name).cast("int")
+    return F.when(is_curated & (slot > 0), slot)
+
+
 def _file_rows(products: DataFrame) -> DataFrame:
     """Each product's cells in the order of its own feed's header."""
 
-    def cell(name: Column, place: Column) -> Column:
-        source = F.get("sources", place)
-        is_curated = is_one_of(name, CURATED_COLUMNS) & (source.isNull() | is_one_of(source, CURATED_FIELDS))
-        value = F.when(is_curated | is_one_of(name, ADDED_COLUMNS), F.col("curated")[name])
-        return value.otherwise(F.col("passed")[source])
+    def cell(slot: Column, source: Column) -> Column:
+        return F.when(slot.isNull(), F.col("passed")[source]).otherwise(F.element_at("curated", slot))
 
-    texts = F.array(*[F.col(name).cast("string") for name in CURATED_COLUMNS])
-    curated = F.map_from_arrays(text_array(CURATED_COLUMNS), texts)
+    curated = F.array(*[F.col(name).cast("string") for name in CURATED_COLUMNS])
     return compute_once(products, curated=curated, passed=leaf_texts(F.col("leaves"))).select(
-        F.col("feed_id").alias("file_no"), "position", F.transform("columns", cell).alias("cells")
+        F.col("feed_id").alias("file_no"), "position", F.zip_with("slots", "sources", cell).alias("cells")
     )
 
 
