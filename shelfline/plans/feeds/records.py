@@ -10,6 +10,7 @@ from shelfline.functions.headers import normal_name_of
 from shelfline.functions.instants import STAMP_COLUMN
 from shelfline.functions.text import strip
 from shelfline.operators.cleaning import stamp, with_distinct_names
+from shelfline.operators.joins import lookup
 from shelfline.operators.nested import field_columns, leaf_fields
 from shelfline.plans.runs import DEFAULT_STAMP
 from shelfline.sinks.column_families import WideTable
@@ -47,6 +48,13 @@ def records_report(store: Store) -> DataFrame:
     return own.union(fields.withColumn("position", F.col("position") + len(_OWN_COLUMNS)).select(own.columns))
 
 
+def stored_values(store: Store) -> DataFrame:
+    """The ``cells`` of the table, each with the ``path`` that its record had it under."""
+    snapshot = store.snapshot()
+    paths = snapshot.read("fields").select("column_name", F.split("field", ":", 2)[1].alias("path"))
+    return lookup(RECORDS.cells(snapshot), paths, ["column_name"])
+
+
 def column_report(table: DataFrame) -> DataFrame:
     """Every column of a table that has rows, with its position from 1, its type and how many values it has."""
     counts = F.array(*[F.count(exact_column(name)) for name in table.columns])

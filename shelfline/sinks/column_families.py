@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from shelfline.functions.columns import exact_column, is_one_of
+from shelfline.functions.columns import exact_column, is_one_of, text_array
 from shelfline.operators.frames import counting
 from shelfline.operators.joins import lookup
 from shelfline.operators.ordered import number_rows
@@ -97,6 +97,28 @@ class WideTable:
 
         return reduce(joined, by_family, rows).select(*self.key, *map(exact_column, names))
 
+    def cells(self, snapshot: Snapshot) -> DataFrame:
+        """Every value that is not null, whatever its column: the key, the ``column_name`` and ``<type>_value``.
+
+        No name passes through the driver but those of the first family, and nothing is joined: each file of a
+        further family is unpivoted by the task that opens it, with the columns that it finds there.
+        """
+        rows = snapshot.read(self.name)
+        first_family = self.columns(snapshot).where(F.col("family") == 0).collect()
+
+        def of_type(column_type: str) -> DataFrame:
+            names = [column.column_name for column in first_family if column.column_type == column_type]
+            values = F.array(*map(exact_column, names)).cast(f"array<{column_type}>")
+            pairs = F.arrays_zip(text_array(names).alias("column_name"), values.alias(f"{column_type}_value"))
+            return rows.select(*self.key, F.inline(pairs)).where(F.col(f"{column_type}_value").isNotNull())
+
+        cells = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(of_type, _ARROW_TYPES))
+        if f"{self.name}_families" not in snapshot.tables:
+            return cells
+        folders = files.join(files.escape_glob(snapshot.root), f"{self.name}_families", "*", "family=*")
+        paths = snapshot.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path")
+        return cells.union(paths.mapInArrow(partial(_unpivot_files, list(self.key)), cells.schema))
+
     def _with_new_columns(self, transaction: Transaction, named: DataFrame) -> DataFrame:
         """New names follow the known ones, each with the others of the commonest layout that has it."""
         table, n_known = f"{self.name}_columns", 0
@@ -160,6 +182,23 @@ def _write_families(staging: str, batches: Batches) -> Batches:
             yield pa.record_batch({"table": [f"family={family}"], "file": [name]})
 
 
+def _unpivot_files(key: list[str], batches: Batches) -> Batches:
+    def cells_of(rows: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        filled = rows.select([*key, name]).filter(rows[name].is_valid())
+        values = {
+            f"{column_type}_value": filled[name] if filled[name].type == as_arrow else pa.nulls(len(filled), as_arrow)
+            for column_type, as_arrow in _ARROW_TYPES.items()
+        }
+        keys = {part: filled[part] for part in key}
+        return pa.record_batch({**keys, "column_name": pa.repeat(name, len(filled)), **values})
+
+    for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        filesystem, path = files.arrow_filesystem(uri)
+        with pq.ParquetFile(path, filesystem=filesystem) as stored:
+            for rows in stored.iter_batches(_ROWS_AT_ONCE):
+                yield pa.concat_batches([cells_of(rows, name) for name in rows.column_names[len(key) :]])
+
+
 def _spread(rows: pa.Table, columns: pa.Table) -> pa.Table:
     """The key of these rows, and their cells as typed columns."""
     lists, key = rows["cells"].combine_chunks(), rows.drop_columns(["family", "cells"])

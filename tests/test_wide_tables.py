@@ -11,7 +11,7 @@ import pytest
 from shelfline.functions.headers import distinct_names
 from shelfline.operators.cleaning import with_distinct_names
 from shelfline.plans import feeds
-from shelfline.plans.feeds.records import RECORDS
+from shelfline.plans.feeds.records import RECORDS, stored_values
 from shelfline.plans.sheets.evolving import ROWS, evolved_schema, load_evolving
 from shelfline.sinks import column_families
 from shelfline.storage.store import Store
@@ -73,6 +73,13 @@ def test_every_key_of_a_feed_that_uses_data_as_keys_is_a_typed_column(spark, tab
     rows = sorted(tuples_of(RECORDS.read(store.snapshot(), names).drop("response_id")))
     assert rows[2:] == [(2, 3, 7, None, 2.5, None), (3, None, None, "many", None, 5)]
 
+    typed = [f"{column_type}_value" for column_type in ("bigint", "double", "boolean", "string")]
+    cells = tuples_of(stored_values(store).select("record_no", "path", *typed))
+    read_back = Counter((*cell[:2], repr(value)) for cell in cells for value in cell[2:] if value is not None)
+    sold = [(2, f"sold.{key}", repr("[1]" if value == [1] else value)) for key, value in junk.items()]
+    others = [(0, "id", "1"), (1, "id", "2"), (2, "id", "3"), (3, "sold.day 9000", "'many'"), (3, "Record No", "5")]
+    assert read_back == Counter(sold + others) and len(cells) == len(read_back)
+
 
 def test_the_width_of_a_family_changes_no_column_and_no_value(spark, tables, store, monkeypatch, as_if_large):
     def loaded():
