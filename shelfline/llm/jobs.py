@@ -55,13 +55,13 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts of each known kind of secret, a digest of their spans, and all spans as text."""
+    """Per document, the counts of each known kind of secret, a digest of their whole matches, and all spans."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     known = F.filter("spans", lambda span: span["kind"] != secrets.RANDOM)
-    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secrets.find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *[count(rule.kind) for rule in secrets.RULES],
         F.sha2(_listed(known, "kind", "start", "end"), 256).alias("base_sha256"),

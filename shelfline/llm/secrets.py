@@ -52,16 +52,18 @@ def find_secrets(
     rules: tuple[Rule, ...] = RULES,
     dismissal_rates: Mapping[int, float] = DISMISSAL_RATES,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Per row its ``doc_id`` and ``spans``: ``kind``, ``start`` and exclusive ``end``, in code points.
 
     Each rule gives its leftmost matches that do not overlap, and the tests add spans of the kind
     ``random``. Spans are in the order of their starts, then of the rules. Null and empty texts have
     none, repeated rows are each scanned, and a token counts once toward the cut-off however often it occurs.
-    The texts are read once and never shuffled.
+    A rule's span is the secret alone. With ``whole_matches`` it is all of the match, such as the name that a
+    value is assigned to as well. The texts are read once and never shuffled.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    known = F.concat(*[_rule_spans(F.col("text"), rule, rank) for rank, rule in enumerate(rules)])
+    known = F.concat(*[_rule_spans(F.col("text"), rule, rank, whole_matches) for rank, rule in enumerate(rules)])
     tested = _tested_tokens(F.col("text"), min(dismissal_rates))
     scanned = materialize(texts.select("doc_id", known.alias("known"), tested.alias("tested")))
 
@@ -105,12 +107,14 @@ def _running_totals(numbers: Column) -> Column:
     return let(let(numbers, in_blocks), across)
 
 
-def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
+def _rule_spans(text: Column, rule: Rule, rank: int, whole_matches: bool) -> Column:
+    def length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], rule.pattern, rule.group) if rule.group else match["value"])
+
     def span(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["value"], rule.pattern, rule.group) if rule.group else match["value"])
-        return _span(match["end"] - length, rank, match["end"], rule.kind)
+        return _span(match["start"] if whole_matches else match["end"] - length(match), rank, match["end"], rule.kind)
 
-    return F.filter(F.transform(matches(text, rule.pattern), span), lambda s: s["end"] - s["start"] >= rule.shortest)
+    return F.transform(F.filter(matches(text, rule.pattern), lambda match: length(match) >= rule.shortest), span)
 
 
 def _tested_tokens(text: Column, shortest: int) -> Column:

@@ -59,13 +59,22 @@ def test_chat_digests_equal_their_sql(spark, sample_dir, tmp_path):
 
 def test_secret_scan(spark, corpus, texts):
     for row in rows_of(jobs.secret_scan(spark, corpus.path)):
-        spans = plain_spans(texts[row["doc_id"]])
+        spans = plain_spans(texts[row["doc_id"]], whole_matches=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(kind for kind, _, _ in spans)
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert (row["n_assign"], row["n_access"], row["n_hex"]) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == listed
 
 
+def test_secret_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = "🙂 Token = '0123456789abcdef' password=too-short secret:AKIA00000000000000"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = rows_of(jobs.secret_scan(spark, str(tmp_path)))
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (2, 1, 1)
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:27,hex:11:27,assign:48:73,access:55:73").hexdigest()
+
+
 def test_shard_placement(spark, corpus, texts):
     placed = rows_of(jobs.shard_placement(spark, corpus.path))
     assert sorted((row["doc_id"], row["text_crc32"]) for row in placed) == sorted(
