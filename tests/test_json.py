@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from shelfline.sources import responses as response_source
 from shelfline.sources.json_blocks import split_documents, unwrap_documents
 from shelfline.sources.responses import parse_responses, record_leaves, record_texts, shape_fault
 from shelfline.sources.rest import with_outcome
+from shelfline.storage import files
+from shelfline.storage.scratch import materialize
 from tests.support import documents, plain_feeds
 from tests.support.awkward import BODIES
 from tests.support.tables import plan_of, rows_of, tuples_of
@@ -192,3 +195,12 @@ def test_one_large_document_is_parsed_by_many_tasks_in_parts_no_larger_than_its_
     parts.sort(key=lambda part: part["part_no"])
     assert [record for part in parts for record in json.loads(part["body"])["products"]] == records
     assert max(len(part["body"]) for part in parts) < 10_020 and len({part["task"] for part in parts}) >= 4
+
+
+def test_long_parts_after_a_short_one_are_stored_in_small_row_groups(spark, tmp_path):
+    rng = random.Random(0)
+    texts = [("{}",), *[(rng.randbytes(1 << 19).hex(),) for _ in range(24)]]
+    materialize(spark.createDataFrame(texts, "text string").coalesce(1), str(tmp_path / "parts"), **files.LARGE_ROWS)
+    (footer,) = map(pq.read_metadata, tmp_path.glob("parts/*.parquet"))
+    assert footer.num_rows == len(texts)
+    assert max(footer.row_group(n).total_byte_size for n in range(footer.num_row_groups)) < 8 << 20
