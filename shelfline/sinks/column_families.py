@@ -8,7 +8,8 @@ family, next to the names that it occurs with, and a row is stored only in the f
     <root>/rows_families/*/family=7/...    the key and the columns of family 7, for the rows that have any
     <root>/rows_columns/...                each column's position, name, type and family
 
-A table with few names is only its first family, so it is a plain Parquet table.
+A table with few names is only its first family, so it is a plain Parquet table. Every row pays for every
+column of that family, so a large table that needs further ones keeps its rare names for those.
 """
 
 import uuid
@@ -41,6 +42,8 @@ FAMILY_WIDTH = 256
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 # A task spreads the cells of so many rows into columns at a time.
 _ROWS_AT_ONCE = 1 << 15
+# Up to so many cells, a first family that is nearly empty costs less than the files of another.
+_FEW_CELLS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,7 +67,7 @@ class WideTable:
         layouts = materialize(rows.groupBy("fields").agg(uses.alias("use"), _layout()))
         fields = layouts.select("layout", "use", F.posexplode("fields").alias("place", "field"))
         named = materialize(lookup(fields, columns.select("field", "column_name", "column_type"), ["field"]))
-        catalog = self._with_new_columns(transaction, named)
+        catalog = self._with_new_columns(transaction, named, layouts)
 
         slots = lookup(named.drop("column_type"), catalog, ["column_name"])
         slots, found = counting(slots, materialize, further=F.col("family") > 0)
@@ -119,15 +122,19 @@ class WideTable:
         paths = snapshot.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path")
         return cells.union(paths.mapInArrow(partial(_unpivot_files, list(self.key)), cells.schema))
 
-    def _with_new_columns(self, transaction: Transaction, named: DataFrame) -> DataFrame:
+    def _with_new_columns(self, transaction: Transaction, named: DataFrame, layouts: DataFrame) -> DataFrame:
         """New names follow the known ones, each with the others of the commonest layout that has it."""
-        table, n_known = f"{self.name}_columns", 0
-        new = named.groupBy("column_name", "column_type").agg(F.min(F.struct("use", "place")).alias("home"))
+        table, n_known, n_first = f"{self.name}_columns", 0, 0
+        new = named.groupBy("column_name", "column_type").agg(F.min(F.struct("use", "place")).alias("home"), _n_rows())
         if table in transaction.tables:
-            new, n_known = new.join(transaction.read(table), "column_name", "anti"), transaction.read(table).count()
-        position = F.col("rank") + n_known
-        numbered = number_rows(new, ["home"], "rank").withColumn("family", F.floor((position - 1) / FAMILY_WIDTH))
-        transaction.append(table, numbered.select(position.alias("position"), "column_name", "column_type", "family"))
+            known = transaction.read(table)
+            n_known, n_first = known.agg(F.count("family"), F.count_if(F.col("family") == 0)).first()
+            new = new.join(known, "column_name", "anti")
+        numbered = number_rows(new, ["home"], "rank").withColumn("position", F.col("rank") + n_known)
+        if n_first == n_known:
+            n_first = _width_of_first_family(numbered, layouts, n_known)
+        family = F.greatest(F.ceil((F.col("position") - n_first) / FAMILY_WIDTH), F.lit(0))
+        transaction.append(table, numbered.select("position", "column_name", "column_type", family.alias("family")))
         return transaction.read(table)
 
     def _write_further_families(self, rows: DataFrame, slots: DataFrame, folder: str) -> None:
@@ -152,6 +159,21 @@ def _layout() -> Column:
     return F.sha2(F.to_json("fields"), 256).alias("layout")
 
 
+def _n_rows() -> Column:
+    return (-F.sum("use.rarity")).alias("n_rows")
+
+
+def _width_of_first_family(new: DataFrame, layouts: DataFrame, n_known: int) -> int:
+    """If not all names fit, it ends with the last that at least one row in ``FAMILY_WIDTH`` has."""
+    uses = dict(new.where(F.col("position") <= FAMILY_WIDTH + 1).select("position", "n_rows").collect())
+    if uses.pop(FAMILY_WIDTH + 1, None) is None:
+        return FAMILY_WIDTH
+    (n_rows,) = layouts.agg(_n_rows()).first()
+    if n_rows * FAMILY_WIDTH <= _FEW_CELLS:
+        return FAMILY_WIDTH
+    return max([1, n_known, *[position for position, n_uses in uses.items() if n_uses * FAMILY_WIDTH >= n_rows]])
+
+
 def _first_family(rows: DataFrame, plain: list[Column], slots: DataFrame, columns: list[Row]) -> DataFrame:
     """Places are looked up once per layout, so a row costs one array access per column."""
     by_position = F.map_from_entries(F.collect_list(F.struct("position", "place"))).alias("by_position")
@@ -206,7 +228,14 @@ def _spread(rows: pa.Table, columns: pa.Table) -> pa.Table:
     column_nos = pc.index_in(cells.field("column_name"), columns["column_name"]).to_numpy()
     cell_at[column_nos, lists.value_parent_indices().to_numpy()] = np.arange(len(cells))
     values = [
-        cells.field("value").take(pa.array(places, mask=places < 0)).cast(_ARROW_TYPES[column_type])
+        _scattered(cells.field("value"), places, _ARROW_TYPES[column_type])
         for places, column_type in zip(cell_at, columns["column_type"].to_pylist())
     ]
     return pa.table([*key.columns, *values], [*key.column_names, *columns["column_name"].to_pylist()])
+
+
+def _scattered(texts: pa.Array, places: np.ndarray, column_type: pa.DataType) -> pa.Array:
+    """The texts at these places, typed, and null at negative ones. Only the few that are there are copied and cast."""
+    is_filled = places >= 0
+    filled = texts.take(places[is_filled]).cast(column_type)
+    return pc.replace_with_mask(pa.nulls(len(places), column_type), pa.array(is_filled), filled)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.functions.headers import distinct_names
 from shelfline.operators.cleaning import with_distinct_names
@@ -95,6 +96,28 @@ def test_the_width_of_a_family_changes_no_column_and_no_value(spark, tables, sto
     assert not list(Path(store.root, "records_families").rglob("*.parquet"))
 
 
+def test_many_rows_with_rare_names_pay_only_for_their_common_ones_in_the_first_family(spark, store):
+    table = column_families.WideTable("sales", ["id"])
+
+    def append(first_id: int, n_rows: int, n_names: int) -> None:
+        fields = F.array(F.lit("shop"), F.concat(F.lit("sku"), F.col("id") % n_names))
+        values = F.array(F.lit("7"), F.col("id").cast("string"))
+        rows = spark.range(first_id, first_id + n_rows).withColumns({"fields": fields, "values": values})
+        names = rows.select(F.explode("fields").alias("field")).distinct()
+        columns = names.withColumns({"column_name": F.col("field"), "column_type": F.lit("bigint")})
+        with store.transaction() as transaction:
+            table.append(transaction, rows, columns)
+
+    append(0, 6_000, 600)
+    append(6_000, 1_000, 1_000)
+    assert store.read("sales").columns == ["id", "shop"]
+    widths = Counter(family for (family,) in tuples_of(table.columns(store.snapshot()).select("family")))
+    assert widths == {0: 1, 1: 256, 2: 256, 3: 256, 4: 232}
+    sold = [(n, f"sku{n % (600 if n < 6_000 else 1_000)}", n) for n in range(7_000)]
+    cells = tuples_of(table.cells(store.snapshot()).select("id", "column_name", "bigint_value"))
+    assert Counter(cells) == Counter(sold + [(n, "shop", 7) for n in range(7_000)])
+
+
 def test_names_in_a_column_are_made_distinct_as_those_of_a_header_are(spark):
     names = ["a", "a", "a_1", "a", "a_3", "b", "a_1", "a_01", "_", "_", "a"]
     columns = spark.createDataFrame(list(enumerate(names)), "place int, column_name string")
