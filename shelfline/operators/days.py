@@ -1,18 +1,36 @@
 """Working through a table day by day."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.storage import files
+from shelfline.storage.scratch import temporary_folder
+
+# A reader cannot split a small Parquet file, so a day is written as many that tasks can share.
+_ROWS_PER_FILE = 50_000
+
 
 def days_of(df: DataFrame, time: str) -> list[date]:
     """The dates that occur in a time column, in order. The calendar bounds their number."""
     return sorted(day for (day,) in df.select(F.col(time).cast("date")).distinct().collect())
 
 
+def split_by_day(df: DataFrame, time: str) -> Callable[[Collection[date]], DataFrame]:
+    """Write the rows to a temporary folder per date, and return a reader of some days' rows without ``time``.
+
+    The table is read once, and reading a day then costs only that day, whatever order the rows were in.
+    """
+    spark, folder = df.sparkSession, temporary_folder(df.sparkSession, "days")
+    dated = df.withColumn(time, F.col(time).cast("date"))
+    dated.write.options(**files.WITHOUT_MARKER, maxRecordsPerFile=_ROWS_PER_FILE).parquet(folder, partitionBy=time)
+    stored = spark.read.schema(dated.schema).parquet(files.escape_glob(folder))
+    return lambda days: stored.where(F.col(time).isin(*days)).drop(time)
+
+
 class Calendar:
     """The dates of a table's ``time`` column, each with its number of rows and its range of ids.
 

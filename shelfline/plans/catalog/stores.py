@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.instants import ntz_literal
 from shelfline.operators.curation import complete_products
-from shelfline.operators.days import Calendar, days_of
+from shelfline.operators.days import Calendar, days_of, split_by_day
 from shelfline.operators.joins import lookup
 from shelfline.operators.snapshots import PRODUCT, RECENCY, with_night
 from shelfline.plans.catalog.changes import nightly_catalogs
@@ -36,7 +36,7 @@ CATALOG = KeyedTable("catalog", by_product, _merge_products)
 def merge_arrivals(records: DataFrame, store: Store, max_batches: int | None = None) -> int:
     """Merge each day's arrivals into the catalog in a commit of their own. Returns the batches merged.
 
-    A day is skipped if it was merged before and has not grown since.
+    A day is skipped if it was merged before and has not grown since. The records are read once for all days.
     """
     calendar, snapshot = Calendar(records, "landed_at", "record_id"), store.snapshot()
     batches = calendar.unfinished(snapshot.progress, days_per_batch=1)[:max_batches]
@@ -44,11 +44,13 @@ def merge_arrivals(records: DataFrame, store: Store, max_batches: int | None = N
         batches = [()]
     usable = complete_products(records.where(F.col("product_id").isNotNull()))
     seen = [F.col("fetched_at").alias(name) for name in ("first_seen", "last_seen")]
-    for days in batches:
-        with store.transaction() as transaction:
-            batch = usable.where(calendar.on(days))
-            CATALOG.merge(transaction, batch.select(*PRODUCT, *CATALOG_VALUES, *seen, "record_id"))
-            transaction.progress.update(calendar.progress(days))
+    due = usable.where(calendar.on([day for days in batches for day in days]))
+    with cleaned_up(store.spark):
+        arrivals_on = split_by_day(due.select(*PRODUCT, *CATALOG_VALUES, *seen, "record_id", "landed_at"), "landed_at")
+        for days in batches:
+            with store.transaction() as transaction:
+                CATALOG.merge(transaction, arrivals_on(days))
+                transaction.progress.update(calendar.progress(days))
     return len(batches)
 
 

@@ -183,6 +183,25 @@ def test_catalog_does_not_depend_on_the_order_of_its_batches(spark, tables, stor
     assert merge_arrivals(records, store) == 0
 
 
+def test_records_are_not_read_again_for_every_day_that_is_merged(spark, store):
+    n_read, n_days = spark.sparkContext.accumulator(0), 4
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    # The ids do not follow the landing order, so they cannot tell where a day's records are.
+    days = [datetime(2025, 3, 1 + n % n_days) for n in range(40)]
+    rows = [(n, 1, n % 5, day, day, f"title {n}", 5.0, "a", 4.0, 1) for n, day in enumerate(days)]
+    schema = """record_id long, feed_id long, product_id long, fetched_at timestamp_ntz, landed_at timestamp_ntz,
+        title string, price double, category string, rating_rate double, rating_count long"""
+    records = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+    assert merge_arrivals(records, store) == store.snapshot().version == n_days
+    assert n_read.value <= 2 * len(rows)
+    newest = [(n % 5, f"title {n}") for n in (23, 27, 31, 35, 39)]
+    assert sorted(tuples_of(read_catalog(store).select("product_id", "title"))) == sorted(newest)
+
+
 def test_rebuild_leaves_the_files_of_other_nights_untouched(spark, tables, store, tmp_path):
     records = read_flat_products(spark, tables.path)
     is_late = (F.dayofmonth("fetched_at") == 4) & (F.col("record_id") % 2 == 0)
