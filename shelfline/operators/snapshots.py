catalog_star_load: shuffle the listings by product once

Symptom: Loading 52 MB of records wrote and read 134 MB of shuffle.
Evidence: After the 50 MB shuffle that picks each night's newest record, the listings were shuffled by product twice more, for the latest title (14 MB) and to join their keys (21 MB).
Fix: Shuffle the records by product once and find the newest record, latest title and key there. A count per partition comes first, so that a hot product is still thinned before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 403 -> 396 s, shuffle 1.50 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.34 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1163 -> 1070 s, shuffle 9.17 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.05 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 388 -> 339 s, shuffle 1.09 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.48 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,6 +10,9 @@ PRODUCT = ["feed_id", "product_id"]
 # Of two records of a product, the one that is greater in these columns is the newer.
 RECENCY = ["fetched_at", "record_id"]
 
+# A partition is overfull if it gets more than this many times its share of the rows.
+_OVERFULL = 1.5
+
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``, where null is lowest.
@@ -37,3 +40,20 @@ def nightly_products(records: DataFrame) -> DataFrame:
     A product has at most one row per calendar day here, which bounds any window over a product.
     """
     return latest(with_night(records).where(F.col("product_id").isNotNull()), [*PRODUCT, "night"], RECENCY)
+
+
+def gather_products(records: DataFrame) -> DataFrame:
+    """Shuffle the records with an id by product, for ``nightly_products`` and the windows and joins after it.
+
+    They then share this one shuffle. It has no top-one before it, so the rows of each partition are counted
+    first, and one that a hot product would overfill is only sent the newest record of each product and night.
+    """
+    records = records.where(F.col("product_id").isNotNull())
+    n_partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*PRODUCT), F.lit(n_partitions))
+    sizes = dict(records.groupBy(partition).count().collect())
+    limit = _OVERFULL * sum(sizes.values()) / n_partitions
+    if overfull := [number for number, size in sizes.items() if size > limit]:
+        newest = nightly_products(records.where(partition.isin(overfull))).select(records.columns)
+        records = records.where(~partition.isin(overfull)).unionByName(newest)
+    return records.repartition(*PRODUCT)

@@ -2,14 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.instants import ntz_literal
 from shelfline.operators.curation import complete_products
 from shelfline.operators.days import Calendar, days_of, split_by_day
 from shelfline.operators.joins import lookup
-from shelfline.operators.snapshots import PRODUCT, RECENCY, with_night
+from shelfline.operators.snapshots import PRODUCT, RECENCY, gather_products, with_night
 from shelfline.plans.catalog.changes import nightly_catalogs
 from shelfline.sources.tables import read_flat_products
 from shelfline.storage.keyed import KeyedTable, by_product
@@ -112,38 +112,63 @@ def load_star(records: DataFrame, store: Store) -> None:
     """
     with cleaned_up(store.spark), store.transaction() as transaction:
         nights = days_of(records, "fetched_at")
-        listings = materialize(nightly_catalogs(records).select(*PRODUCT, "night", *CATALOG_VALUES))
-        newest = F.max(F.struct("night", "title"))
-        seen = listings.groupBy(*PRODUCT).agg(newest["night"].alias("last_night"), newest["title"].alias("title"))
+        catalogs = nightly_catalogs(gather_products(records)).select(*PRODUCT, "night", *CATALOG_VALUES)
+        listings = materialize(_with_product_keys(transaction, catalogs))
+        seen = listings.where("is_newest").select(*PRODUCT, F.col("night").alias("last_night"), "title", "product_key")
         _load_dimension(transaction, "product", PRODUCT, seen, newer_by="last_night")
         _load_dimension(transaction, "category", ["category"], listings.select("category").distinct())
-        products, categories = transaction.read("dim_product"), transaction.read("dim_category")
-        # A product has one listing per night at most, while one category may have most of them.
-        facts = lookup(listings, categories, ["category"]).join(products.select(*PRODUCT, "product_key"), PRODUCT)
+        # A listing without a feed names no product. One category may have most of the others.
+        facts = lookup(listings.where(F.col("feed_id").isNotNull()), transaction.read("dim_category"), ["category"])
         facts = facts.select("night", "product_key", "category_key", *MEASURES)
         transaction.replace_partitions("fact_listing", facts, "night", nights)
 
 
+def _with_product_keys(transaction: Transaction, listings: DataFrame) -> DataFrame:
+    """Add each product's known or else an unused ``product_key``, and mark its last listing as ``is_newest``.
+
+    A product has one listing per night at most. Listings that are partitioned by product are not shuffled again.
+    """
+    product = Window.partitionBy(*PRODUCT)
+    keyed = (
+        listings.withColumn("is_newest", F.lead("night").over(product.orderBy("night")).isNull())
+        .withColumn("product_key", F.when(F.col("is_newest"), _unused_key(transaction, "product")))
+        .withColumn("product_key", F.max("product_key").over(product))
+    )
+    if "dim_product" not in transaction.tables:
+        return keyed
+    known = transaction.read("dim_product").select(*PRODUCT, F.col("product_key").alias("known_key"))
+    keyed = keyed.join(known, PRODUCT, "left")
+    return keyed.withColumn("product_key", F.coalesce("known_key", "product_key")).drop("known_key")
+
+
+def _unused_key(transaction: Transaction, entity: str) -> Column:
+    """For each row, a key above all that exist. Keys have gaps, as each task numbers its own rows."""
+    name, last_key = f"dim_{entity}", 0
+    if name in transaction.tables:
+        last_key = transaction.read(name).agg(F.max(f"{entity}_key")).first()[0] or 0
+    return F.monotonically_increasing_id() + last_key + 1
+
+
 def _load_dimension(
     transaction: Transaction, entity: str, natural_key: list[str], seen: DataFrame, newer_by: str | None = None
 ) -> None:
-    """Give new members keys above all that exist. Keys have gaps, as each task numbers its own rows."""
+    """Known members keep their keys. New ones get the key that they have in ``seen``, or else an unused one."""
     name, key = f"dim_{entity}", f"{entity}_key"
+    new_key = F.col(key) if key in seen.columns else _unused_key(transaction, entity)
     if name not in transaction.tables:
-        transaction.replace(name, seen.withColumn(key, F.monotonically_increasing_id() + 1))
+        transaction.replace(name, seen.withColumn(key, new_key))
         return
     known = transaction.read(name)
-    last_key = known.agg(F.max(key)).first()[0] or 0
-    attributes = [column for column in seen.columns if column not in natural_key]
+    attributes = [column for column in seen.columns if column not in (*natural_key, key)]
     sides = known.select(*natural_key, F.struct(key, *attributes).alias("old")).join(
-        seen.select(*natural_key, F.struct(*seen.columns).alias("new")), natural_key, "full"
+        seen.withColumn("new", F.struct(*natural_key, *attributes)), natural_key, "full"
     )
     old, new = F.col("old"), F.col("new")
     takes_new = old.isNull() | (new[newer_by] >= old[newer_by]) if newer_by else old.isNull()
     merged = sides.select(
         *natural_key,
         *[F.when(takes_new, new[column]).otherwise(old[column]).alias(column) for column in attributes],
-        F.coalesce(old[key], F.monotonically_increasing_id() + last_key + 1).alias(key),
+        F.coalesce(old[key], new_key).alias(key),
     )
     transaction.replace(name, merged)
 
