@@ -34,12 +34,14 @@ def current_products(records: DataFrame) -> DataFrame:
     return latest(records.where(F.col("product_id").isNotNull()), PRODUCT, RECENCY)
 
 
-def nightly_products(records: DataFrame) -> DataFrame:
+def nightly_products(records: DataFrame, night_first: bool = False) -> DataFrame:
     """The newest record of each product in each night.
 
     A product has at most one row per calendar day here, which bounds any window over a product.
+    Each task's rows come sorted by product, or with ``night_first`` by night, which saves a later sort.
     """
-    return latest(with_night(records).where(F.col("product_id").isNotNull()), [*PRODUCT, "night"], RECENCY)
+    keys = ["night", *PRODUCT] if night_first else [*PRODUCT, "night"]
+    return latest(with_night(records).where(F.col("product_id").isNotNull()), keys, RECENCY)
 
 
 def gather_products(records: DataFrame) -> DataFrame:

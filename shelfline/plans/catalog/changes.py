@@ -15,9 +15,9 @@ from shelfline.sources.tables import read_flat_products
 from shelfline.storage.store import Store
 
 
-def nightly_catalogs(records: DataFrame) -> DataFrame:
+def nightly_catalogs(records: DataFrame, night_first: bool = False) -> DataFrame:
     """Each night's newest record of each product, if that record is complete, labelled."""
-    return complete_products(nightly_products(records))
+    return complete_products(nightly_products(records, night_first))
 
 
 def _over_nights(value: Column) -> Column:

@@ -22,6 +22,9 @@ CATALOG_VALUES = ("title", "price", "category", "rating_rate", "rating_count", "
 # Where the dated store is first built up to, before the rest of the records refresh it.
 DEFAULT_CUTOFF = datetime(2025, 3, 10)
 
+# A task writes a file for each night. Beyond a month of them, fewer files are worth another shuffle.
+_MAX_NIGHTS_PER_TASK = 31
+
 
 def _merge_products(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_seen", "record_id", *CATALOG_VALUES)).alias("newest")
@@ -73,9 +76,11 @@ def rebuild_nights(records: DataFrame, store: Store, arrivals: DataFrame | None
     """
     calendar = Calendar(records, "fetched_at", "record_id")
     nights = list(calendar.n_rows) if arrivals is None else days_of(arrivals, "fetched_at")
-    catalogs = nightly_catalogs(records.where(calendar.on(nights))).select(*PRODUCT, "night", *RECENCY, *CATALOG_VALUES)
+    # Choosing the newest records leaves them evenly spread and sorted by night, ready to be written.
+    catalogs = nightly_catalogs(records.where(calendar.on(nights)), night_first=True)
+    rows = catalogs.select(*PRODUCT, "night", *RECENCY, *CATALOG_VALUES)
     with store.transaction() as transaction:
-        transaction.replace_partitions("catalogs", catalogs, "night", nights)
+        transaction.replace_partitions("catalogs", rows, "night", nights, rebalance=len(nights) > _MAX_NIGHTS_PER_TASK)
     return nights
 
 

@@ -109,11 +109,16 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._write(name, rows, partition_by, kept=[])
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[object]) -> None:
-        """Replace the listed partitions, even by nothing, and leave all others untouched."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[object], rebalance: bool = True
+    ) -> None:
+        """Replace the listed partitions, even by nothing, and leave all others untouched.
+
+        Without ``rebalance`` the rows are not shuffled, and each task writes a file into every partition that it holds.
+        """
         folders = self.tables[name].folders if name in self.tables else []
         replaced = set(_of_partitions(folders, partitions))
-        self._write(name, rows, partition_by, kept=[folder for folder in folders if folder not in replaced])
+        self._write(name, rows, partition_by, [folder for folder in folders if folder not in replaced], rebalance)
 
     def written(self, name: str) -> DataFrame:
         """The rows of the last write to a table, read back so that they are not computed again."""
@@ -139,14 +144,16 @@ class Transaction(Snapshot):
         _finish_moves(self.spark, self.root, commit["moves"])
         self._staged, self._published = set(), live
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str], rebalance: bool = True
+    ) -> None:
         base, write_id = files.join(self.root, _STAGED, name), self._new_write_id()
         if partition_by is None:
             written = [f"{_WRITE}={write_id}"]
             rows.write.options(**files.WITHOUT_MARKER).parquet(files.join(base, *written))
         else:
             # Rebalancing gathers small partitions into few files and splits large ones.
-            tagged = rows.hint("rebalance", partition_by).withColumn(_WRITE, F.lit(write_id))
+            tagged = (rows.hint("rebalance", partition_by) if rebalance else rows).withColumn(_WRITE, F.lit(write_id))
             tagged.write.options(**files.WITHOUT_MARKER).parquet(base, "append", [partition_by, _WRITE])
             written = files.matching(self.spark, base, f"*/{_WRITE}={write_id}")
         self._record(name, Table(rows.schema.toNullable().jsonValue(), partition_by, kept + written), written)
