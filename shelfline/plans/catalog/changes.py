catalog_nightly_changes: compare nights within one shuffle by product

Symptom: Comparing the nights of 52 MB of records wrote and read 61 MB of shuffle.
Evidence: After the 24 MB shuffle that picks each night's newest record, every listing was doubled into an old and a new side and shuffled again to pair them: 1.2 million rows, 37 MB.
Fix: Shuffle the records by product once and compare each listing with the product's next one in the same sort. Listings that are the same a day later are dropped there; the rest go to scratch and are looked up in the feed's pulls.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 183 -> 176 s, shuffle 0.70 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 256 -> 84 MB; at 6 GB of input CPU 690 -> 446 s, shuffle 7.05 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.67 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 907 -> 303 MB; with hot keys, at 1 GB of input CPU 169 -> 178 s, shuffle 0.49 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 256 -> 84 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import is_finite
 from shelfline.operators.curation import complete_products, normalize_category
 from shelfline.operators.joins import lookup
-from shelfline.operators.snapshots import PRODUCT, nightly_products, with_night
+from shelfline.operators.snapshots import PRODUCT, gather_products, nightly_products, with_night
 from shelfline.sources.tables import read_flat_products
+from shelfline.storage.scratch import materialize
 from shelfline.storage.store import Store
 
 
@@ -30,17 +31,14 @@ def catalog_nightly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     pulls = with_night(records).select("feed_id", "night").distinct()
     pulls = pulls.withColumn("next_night", F.lead("night").over(Window.partitionBy("feed_id").orderBy("night")))
     values = F.struct("price", "category", F.col("rating_rate").alias("rating")).alias("values")
-    catalogs = lookup(nightly_catalogs(records).select(*PRODUCT, "night", values), pulls, ["feed_id", "night"])
-    # A row is the new side of its own night, and the old side of its feed's next night.
-    sides = catalogs.select(*PRODUCT, "values", F.posexplode(F.array("night", "next_night")).alias("is_old", "night"))
-    pairs = (
-        sides.where(F.col("night").isNotNull())
-        .groupBy("feed_id", "night", "product_id")
-        .agg(
-            F.max(F.when(F.col("is_old") == 1, F.col("values"))).alias("old"),
-            F.max(F.when(F.col("is_old") == 0, F.col("values"))).alias("new"),
-        )
-    )
+    catalogs = nightly_catalogs(gather_products(records)).select(*PRODUCT, "night", values)
+    # A lookup in many pulls reads its facts twice, which would repeat their shuffle.
+    steps = lookup(materialize(_steps_that_may_differ(catalogs)), pulls, ["feed_id", "night"])
+    is_in_next_pull = F.col("later_night").eqNullSafe(F.col("next_night"))
+    debut = _pair(F.when(F.col("is_first"), F.col("night")), F.lit(None), F.col("values"))
+    next_pull = _pair(F.col("next_night"), F.col("values"), F.when(is_in_next_pull, F.col("later_values")))
+    comeback = _pair(F.when(~is_in_next_pull, F.col("later_night")), F.lit(None), F.col("later_values"))
+    pairs = steps.select(*PRODUCT, F.inline(F.array(debut, next_pull, comeback))).where(F.col("night").isNotNull())
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     both_sides = [
@@ -50,6 +48,25 @@ def catalog_nightly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.select("feed_id", "night", "product_id", change.alias("change"), *both_sides)
 
 
+def _steps_that_may_differ(catalogs: DataFrame) -> DataFrame:
+    """Each listing with the night and values of its product's next one, and whether it is the product's first.
+
+    No pull lies between two nights running, so all but the first are left out if they are the same a day later.
+    """
+    steps = catalogs.where(F.col("night").isNotNull()).select(
+        "*",
+        _over_nights(F.lag("night")).isNull().alias("is_first"),
+        _over_nights(F.lead("night")).alias("later_night"),
+        _over_nights(F.lead("values")).alias("later_values"),
+    )
+    stays = F.col("later_night").eqNullSafe(F.date_add("night", 1)) & F.col("later_values").eqNullSafe(F.col("values"))
+    return steps.where(F.col("is_first") | ~stays)
+
+
+def _pair(night: Column, old: Column, new: Column) -> Column:
+    return F.struct(night.alias("night"), old.alias("old"), new.alias("new"))
+
+
 def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the versions of each product's price, category and rating label, with their validity."""
     tracked = ["price", "category", "rating_label"]
